@@ -44,7 +44,7 @@ class LinkStore:
 
     def merge_events(self, events: DataFrame, load: str) -> None:
         """Merge one named load of events. Loads may overlap, repeat and come in any order."""
-        self.unusable_events.append(events.where(~link_events.is_usable()), load)
+        self.unusable_events.append(events.where(link_events.is_unusable()), load)
         news = link_events.link_states(events)
         decided = self.states.read().where("event_time IS NOT NULL")
         rivals = decided.join(news.select(*LINK).distinct(), LINK, "left_semi")

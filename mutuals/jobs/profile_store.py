@@ -45,7 +45,7 @@ class ProfileStore:
 
     def merge_events(self, events: DataFrame, load: str) -> None:
         """Merge one named load of events. Loads may overlap, repeat and come in any order."""
-        self.unusable_events.append(events.where(~profile_events.is_usable()), load)
+        self.unusable_events.append(events.where(profile_events.is_unusable()), load)
         news = profile_events.profile_states(events)
         decided = self.states.read().where("event_time IS NOT NULL")
         rivals = decided.join(news.select("user_id").distinct(), "user_id", "left_semi")

@@ -15,13 +15,18 @@ EVENT_ORDER = ["event_time", "event_id"]
 
 
 def is_usable() -> Column:
-    """Whether an event is an add or a remove between two different known people. Never null."""
-    return F.expr("(user_id <> friend_id AND kind IN ('add', 'remove')) IS TRUE")
+    """Whether an event is an add or a remove between two different known people."""
+    return F.expr("user_id <> friend_id AND kind IN ('add', 'remove')")
+
+
+def is_unusable() -> Column:
+    """The complement of ``is_usable``, which also holds where a field is null."""
+    return ~is_usable().eqNullSafe(True)
 
 
 def is_add() -> Column:
-    """Whether an event is a usable add. Never null."""
-    return F.expr("(user_id <> friend_id AND kind = 'add') IS TRUE")
+    """Whether an event is a usable add."""
+    return F.expr("user_id <> friend_id AND kind = 'add'")
 
 
 def link_states(events: DataFrame) -> DataFrame:

@@ -15,8 +15,13 @@ _STATE = ["present", *ATTRIBUTES]
 
 
 def is_usable() -> Column:
-    """Whether an event is an upsert or a delete of a known user. Never null."""
-    return F.expr("(user_id IS NOT NULL AND kind IN ('upsert', 'delete')) IS TRUE")
+    """Whether an event is an upsert or a delete of a known user."""
+    return F.expr("user_id IS NOT NULL AND kind IN ('upsert', 'delete')")
+
+
+def is_unusable() -> Column:
+    """The complement of ``is_usable``, which also holds where the kind is null."""
+    return ~is_usable().eqNullSafe(True)
 
 
 def profile_states(events: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from mutuals.sources import folders
 
-PARTS_BEFORE_COMPACTION = 16
+COMPACTION_SETTING = "spark.mutuals.foldersBeforeCompaction"
+DEFAULT_FOLDERS_BEFORE_COMPACTION = 16
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)(?:-([\w.-]+))?")
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -103,7 +104,8 @@ class StoredTable:
 
     def compact_if_due(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Fold many small writes into one, leaving only the rows that ``keep`` returns."""
-        if len(self._live_writes()) > PARTS_BEFORE_COMPACTION:
+        limit = self.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_FOLDERS_BEFORE_COMPACTION))
+        if len(self._live_writes()) > int(limit):
             rows = self.read()
             self.replace(keep(rows) if keep else rows)
 

@@ -37,7 +37,7 @@ class HourlyActivity:
     def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start, or resume, on a stream of friend events."""
         on_time = at_most_after("received_at", "event_time", self._lateness)
-        reason = F.when(~link_events.is_usable(), "unusable").when(~on_time, "late")
+        reason = F.when(link_events.is_unusable(), "unusable").when(~on_time, "late")
         uncounted = events.withColumn("reason", reason).where("reason IS NOT NULL")
         # An event is both a sighting of itself and one of its user, so that a single
         # deduplication serves all three exact counts.

@@ -1,12 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from mutuals.operators.skew import ROWS_PER_SLICE_SETTING
+from mutuals.plans.catalog import all_queries
 from mutuals.sources.dataset import SCHEMAS
+from mutuals.sources.scratch import scratch_block
 from tests.support import awkward
-from tests.support.frames import settings, write_dataset
+from tests.support.frames import settings, stored_rows, tuples, write_dataset
+
+# A dozen rows make a hot key, so that small data takes the paths that are meant for hubs.
+TINY_SLICES = {ROWS_PER_SLICE_SETTING: 12}
+QUERIES_AT_ONCE = 5
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with a half-hour offset shows up anything that leans on the session's time zone.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -34,26 +41,48 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treats a dozen rows as a hot key, so that small data takes the paths meant for hubs."""
-    with settings(spark, {ROWS_PER_SLICE_SETTING: 12}):
+    with settings(spark, TINY_SLICES):
         yield
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dirs(tmp_path_factory):
+    return {
+        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+        "medium": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, [])),
+    }
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def query_runs(request, spark, data_dirs):
+    """Runs the queries of all selected tests, a few at a time: alone, each leaves most cores idle."""
 
+    def run(name, dataset):
+        session = spark.newSession()
+        with settings(session, TINY_SLICES if dataset == "awkward" else {}), scratch_block(session):
+            return all_queries()[name](session, data_dirs[dataset]).toArrow()
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables())
+    cases = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
+    wanted = dict.fromkeys((case["query"], case["dataset"]) for case in cases)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {case: pool.submit(run, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+@pytest.fixture
+def result(query_runs, query, dataset):
+    """What the ready-made query of a test marked with ``runs`` returned, as an Arrow table."""
+    return query_runs[query, dataset].result()
+
+
+@pytest.fixture
+def rows(result):
+    return tuples(result)
+
+
+@pytest.fixture
+def stored(data_dirs, dataset):
+    """Gives the rows of a table of the data set that the query ran on."""
+    return lambda name: stored_rows(data_dirs[dataset], name)

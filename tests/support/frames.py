@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from mutuals.sources.dataset import SCHEMAS, table_path
 
@@ -52,8 +53,24 @@ def write_dataset(folder, tables):
     return str(folder)
 
 
+def runs(query, *datasets):
+    """Marks a test as checking what a ready-made query returns on each of the data sets."""
+    return pytest.mark.parametrize("query, dataset", [(query, dataset) for dataset in datasets])
+
+
+def in_order(rows):
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def tuples(table):
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    """An Arrow table's rows as sorted tuples, nulls first."""
+    return in_order(zip(*(_values(column) for column in table.columns)))
+
+
+def _values(column):
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(_ARROW_TYPES["TIMESTAMP"])
+    return column.to_pylist()
 
 
 def stored_rows(data_dir, name):
@@ -61,8 +78,7 @@ def stored_rows(data_dir, name):
 
 
 def rows_of(result):
-    """A DataFrame's rows as sorted tuples, nulls first."""
-    return sorted(tuples(result.toArrow()), key=lambda row: [(v is not None, v) for v in row])
+    return tuples(result.toArrow())
 
 
 def run_sql(data_dir, sql):

@@ -16,11 +16,11 @@ from mutuals.operators.scoring import attach_profiles
 from mutuals.plans import models
 from mutuals.sources.dataset import read_tables
 from tests.support import brute_force
-from tests.support.frames import links_frame, rows_of, stored_rows
+from tests.support.frames import links_frame, rows_of, runs
 
 
-def examples(data_dir, held_out):
-    answered = {(*row[:3], row[4]) for row in stored_rows(data_dir, "shown_pairs")}
+def examples(stored, held_out):
+    answered = {(*row[:3], row[4]) for row in stored("shown_pairs")}
     return sorted(row for row in answered if None not in row and (row[1] % 5 == 0) == held_out)
 
 
@@ -32,28 +32,28 @@ def test_a_saved_model_loads_as_it_was(spark, tmp_path):
         LinearModel.load(spark, str(tmp_path / "nothing"))
 
 
-def test_score_weights_maximise_the_likelihood(spark, awkward_dir):
-    showings, profiles = read_tables(spark, awkward_dir, "shown_pairs", "profiles")
-    fitted = rows_of(models.learn_score_weights(spark, awkward_dir))
+@runs("learn_score_weights", "awkward")
+def test_score_weights_maximise_the_likelihood(spark, data_dirs, rows):
+    showings, profiles = read_tables(spark, data_dirs["awkward"], "shown_pairs", "profiles")
     terms = {**score.rule_flags(), "intercept": F.lit(True)}
-    columns = [terms[name].alias(name) for name, *_ in fitted]
+    columns = [terms[name].alias(name) for name, *_ in rows]
     table = np.array(rows_of(attach_profiles(reactions(showings), profiles).select(*columns, "accepted")))
     design, accepted = table[:, :-1].astype(float), table[:, -1]
 
-    chance = 1 / (1 + np.exp(-design @ np.log([row[2] for row in fitted])))
-    assert [row[1] for row in fitted] == design.sum(axis=0).tolist()
+    chance = 1 / (1 + np.exp(-design @ np.log([row[2] for row in rows])))
+    assert [row[1] for row in rows] == design.sum(axis=0).tolist()
     assert design.T @ (accepted - chance) == pytest.approx([0] * 8, abs=1e-6)
 
 
-def test_acceptance_is_predicted_for_held_out_users(spark, medium_dir):
-    rows = rows_of(models.learn_acceptance_model(spark, medium_dir))
-    assert [row[:4] for row in rows] == examples(medium_dir, held_out=True)
+@runs("learn_acceptance_model", "medium")
+def test_acceptance_is_predicted_for_held_out_users(rows, stored):
+    assert [row[:4] for row in rows] == examples(stored, held_out=True)
     accepted, dismissed = ([row[4] for row in rows if row[3] is label] for label in (True, False))
     assert brute_force.area_under_roc(accepted, dismissed) >= 0.66
 
 
-def test_held_out_reactions_do_not_reach_the_model(spark, awkward_dir, tmp_path, tiny_slices):
-    showings, *network = read_tables(spark, awkward_dir, "shown_pairs", "friendships", "profiles")
+def test_held_out_reactions_do_not_reach_the_model(spark, data_dirs, tmp_path, tiny_slices):
+    showings, *network = read_tables(spark, data_dirs["awkward"], "shown_pairs", "friendships", "profiles")
     held_out = F.expr(models.HELD_OUT_USERS)
     flipped = showings.withColumn("accepted", F.col("accepted") != held_out)
     first, second = (
@@ -65,16 +65,16 @@ def test_held_out_reactions_do_not_reach_the_model(spark, awkward_dir, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/metrics/*").first().examples == len(first)
 
 
-def test_learned_ranking_prefers_pairs_that_get_accepted(spark, medium_dir):
-    friends = brute_force.friend_sets(stored_rows(medium_dir, "friendships"))
+@runs("recommend_learned_ranking", "medium")
+def test_learned_ranking_prefers_pairs_that_get_accepted(rows, stored):
+    friends = brute_force.friend_sets(stored("friendships"))
     everyone = {row[:2] for row in brute_force.suggestions(friends, None)}
-    rows = rows_of(models.recommend_learned_ranking(spark, medium_dir))
     returned = {row[:2] for row in rows}
 
     brute_force.assert_ranked(rows, 10)
     assert returned <= everyone and len(rows) == len(brute_force.suggestions(friends, 10))
     inside, outside = (
-        statistics.mean(row[3] for row in examples(medium_dir, held_out=True) if row[1:3] in pairs)
+        statistics.mean(row[3] for row in examples(stored, held_out=True) if row[1:3] in pairs)
         for pairs in (returned, everyone - returned)
     )
     assert inside >= 1.2 * outside
@@ -91,12 +91,12 @@ def check_full_lists_of_strangers(rows, friends):
         assert np.isfinite(affinity)
 
 
-def test_latent_factors_foresee_later_adds(spark, medium_dir):
-    friends = brute_force.friend_sets(stored_rows(medium_dir, "friendships"))
+@runs("recommend_latent_factors", "medium")
+def test_latent_factors_foresee_later_adds(rows, stored):
+    friends = brute_force.friend_sets(stored("friendships"))
     followers = Counter(friend for own in friends.values() for friend in own)
     famous = {account for account, _ in followers.most_common(20)}
-    adds = {row[1:3] for row in stored_rows(medium_dir, "friend_events") if row[3] == "add"}
-    rows = rows_of(models.recommend_latent_factors(spark, medium_dir))
+    adds = {row[1:3] for row in stored("friend_events") if row[3] == "add"}
 
     check_full_lists_of_strangers(rows, friends)
     assert all(row[4] == (row[:2] in adds) for row in rows)
@@ -105,16 +105,17 @@ def test_latent_factors_foresee_later_adds(spark, medium_dir):
     assert {row[:2] for row in rows} - {row[:2] for row in brute_force.suggestions(friends, None)}
 
 
-def test_latent_factors_on_awkward_data(spark, awkward_dir, tiny_slices):
-    friends = brute_force.friend_sets(stored_rows(awkward_dir, "friendships"))
-    check_full_lists_of_strangers(rows_of(models.recommend_latent_factors(spark, awkward_dir)), friends)
+@runs("recommend_latent_factors", "awkward")
+def test_latent_factors_on_awkward_data(rows, stored):
+    friends = brute_force.friend_sets(stored("friendships"))
+    check_full_lists_of_strangers(rows, friends)
 
 
-def test_predicted_ages_beat_the_median(spark, medium_dir):
-    stated = {row[0]: row[2] for row in stored_rows(medium_dir, "profiles")}
+@runs("learn_missing_age", "medium")
+def test_predicted_ages_beat_the_median(rows, stored):
+    stated = {row[0]: row[2] for row in stored("profiles")}
     trusted = {user for user, age in stated.items() if age is not None and 14 <= age <= 100}
     teachers = {user for user in trusted if user % 5}
-    rows = rows_of(models.learn_missing_age(spark, medium_dir))
 
     assert [row[:3] for row in rows] == sorted(
         (user, user in trusted, stated[user]) for user in stated.keys() - teachers
@@ -124,8 +125,8 @@ def test_predicted_ages_beat_the_median(spark, medium_dir):
     assert sum(abs(age - p) for age, p in tested) <= 0.9 * sum(abs(age - median) for age, _ in tested)
 
 
-def test_held_out_ages_do_not_reach_any_prediction(spark, awkward_dir, tmp_path, tiny_slices):
-    profiles, links = read_tables(spark, awkward_dir, "profiles", "friendships")
+def test_held_out_ages_do_not_reach_any_prediction(spark, data_dirs, tmp_path, tiny_slices):
+    profiles, links = read_tables(spark, data_dirs["awkward"], "profiles", "friendships")
     held_out = F.expr(models.HELD_OUT_USERS)
     altered = profiles.withColumn("age", F.when(held_out, 99).otherwise(F.col("age")))
     first, second = (
@@ -136,9 +137,10 @@ def test_held_out_ages_do_not_reach_any_prediction(spark, awkward_dir, tmp_path,
     assert all(14 <= age <= 100 for age in first.values())
 
 
-def test_embeddings_place_held_out_friends_close_together(spark, medium_dir):
-    friends = brute_force.two_way_sets(stored_rows(medium_dir, "friendships"))
-    vector = {u: np.array(v) for u, v in rows_of(models.learn_user_embeddings(spark, medium_dir))}
+@runs("learn_user_embeddings", "medium")
+def test_embeddings_place_held_out_friends_close_together(rows, stored):
+    friends = brute_force.two_way_sets(stored("friendships"))
+    vector = {u: np.array(v) for u, v in rows}
     assert vector.keys() == friends.keys()
 
     chooser, users = random.Random(0), sorted(friends)
@@ -148,9 +150,9 @@ def test_embeddings_place_held_out_friends_close_together(spark, medium_dir):
     assert brute_force.area_under_roc(held_out, strangers) >= 0.8
 
 
-def test_embeddings_have_length_one_on_awkward_data(spark, awkward_dir, tiny_slices):
-    friends = brute_force.two_way_sets(stored_rows(awkward_dir, "friendships"))
-    rows = rows_of(models.learn_user_embeddings(spark, awkward_dir))
+@runs("learn_user_embeddings", "awkward")
+def test_embeddings_have_length_one_on_awkward_data(rows, stored):
+    friends = brute_force.two_way_sets(stored("friendships"))
     assert [(user, len(v), np.linalg.norm(v)) for user, v in rows] == [
         (user, 32, pytest.approx(1)) for user in sorted(friends)
     ]

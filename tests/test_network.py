@@ -7,27 +7,20 @@ from itertools import pairwise
 import pytest
 
 from mutuals.graph import components, similar_lists, spreading
-from mutuals.plans import network, reports
 from tests.support import brute_force
-from tests.support.frames import frame, links_frame, rows_of, stored_rows
-
-
-@pytest.fixture(params=["small", "awkward"])
-def data_dir(request):
-    if request.param == "awkward":
-        request.getfixturevalue("tiny_slices")
-    return request.getfixturevalue(f"{request.param}_dir")
+from tests.support.frames import frame, links_frame, rows_of, runs
 
 
 @pytest.fixture
-def links(data_dir):
-    return stored_rows(data_dir, "friendships")
+def links(stored):
+    return stored("friendships")
 
 
-def test_components(spark, data_dir, links):
+@runs("connected_components", "small", "awkward")
+def test_components(rows, links):
     everyone = {person for link in links for person in link} - {None}
     expected = brute_force.components(everyone, brute_force.neighbour_sets(links))
-    assert rows_of(network.connected_components(spark, data_dir)) == sorted(
+    assert rows == sorted(
         (user, *component) for user, component in expected.items()
     )
 
@@ -37,27 +30,31 @@ def test_a_long_chain_is_one_component(spark):
     assert rows_of(components.islands(chain)) == [(user, 0, 2000) for user in range(2000)]
 
 
-def test_circles(spark, data_dir, links):
+@runs("friend_circles", "small", "awkward")
+def test_circles(rows, links):
     expected = brute_force.circles(brute_force.two_way_sets(links))
-    assert rows_of(network.friend_circles(spark, data_dir)) == expected
+    assert rows == expected
 
 
-def test_communities_are_those_of_ten_sweeps_of_voting(spark, data_dir, links):
+@runs("friend_communities", "small", "awkward")
+def test_communities_are_those_of_ten_sweeps_of_voting(rows, links):
     groups = defaultdict(list)
     for user, label in brute_force.propagated_labels(brute_force.two_way_sets(links), 10).items():
         groups[label].append(user)
     expected = sorted((u, min(group), len(group)) for group in groups.values() for u in group)
-    assert rows_of(network.friend_communities(spark, data_dir)) == expected
+    assert rows == expected
 
 
-def test_core_numbers(spark, data_dir, links):
+@runs("core_numbers", "small", "awkward")
+def test_core_numbers(rows, links):
     expected = brute_force.core_numbers(brute_force.two_way_sets(links))
-    assert rows_of(network.core_numbers(spark, data_dir)) == expected
+    assert rows == expected
 
 
-def test_separation(spark, data_dir, links):
+@runs("degrees_of_separation", "small", "awkward")
+def test_separation(rows, links):
     expected = brute_force.separation(brute_force.two_way_sets(links))
-    assert rows_of(network.degrees_of_separation(spark, data_dir)) == expected
+    assert rows == expected
 
 
 def test_separation_from_a_chosen_source(spark):
@@ -71,42 +68,46 @@ def test_separation_from_a_chosen_source(spark):
     ]
 
 
-def test_inferred_cities(spark, data_dir, links):
-    stated = {row[0]: row[3] for row in stored_rows(data_dir, "profiles") if row[3] is not None}
+@runs("infer_missing_city", "small", "awkward")
+def test_inferred_cities(rows, links, stored):
+    stated = {row[0]: row[3] for row in stored("profiles") if row[3] is not None}
     expected = brute_force.inferred_cities(brute_force.two_way_sets(links), stated)
-    assert rows_of(network.infer_missing_city(spark, data_dir)) == expected
+    assert rows == expected
 
 
-def test_pagerank_is_within_one_percent(spark, data_dir, links):
+@runs("account_pagerank", "small", "awkward")
+def test_pagerank_is_within_one_percent(rows, links):
     place, visits = brute_force.walk_visits(brute_force.friend_sets(links))
     expected = dict(zip(place, visits.sum(axis=0) / visits.sum()))
-    actual = dict(rows_of(network.account_pagerank(spark, data_dir)))
+    actual = dict(rows)
     assert actual == pytest.approx(expected, rel=0.01)
     assert sum(actual.values()) == pytest.approx(1)
 
 
-def test_estimated_candidate_counts(spark, data_dir, links):
+@runs("approx_candidate_counts", "small", "awkward")
+def test_estimated_candidate_counts(rows, links):
     friends = brute_force.friend_sets(links)
-    estimates = rows_of(network.approx_candidate_counts(spark, data_dir))
-    assert [row[:2] for row in estimates] == sorted((u, len(own)) for u, own in friends.items())
-    for user, friend_count, estimate in estimates:
+    assert [row[:2] for row in rows] == sorted((u, len(own)) for u, own in friends.items())
+    for user, friend_count, estimate in rows:
         exact = len(brute_force.candidates(friends, user))
         assert abs(estimate - exact) <= max(2, 0.1 * (exact + friend_count))
 
 
-def test_estimated_hop_reach(spark, data_dir, links):
+@runs("approx_hop_reach", "small", "awkward")
+def test_estimated_hop_reach(rows, links):
     friends = brute_force.friend_sets(links)
     distances = [d for user in friends for d in brute_force.hops_from(friends, [user]).values()]
     people = len(brute_force.neighbour_sets(links))
-    assert rows_of(network.approx_hop_reach(spark, data_dir)) == [
+    assert rows == [
         (hops, people, pytest.approx(sum(0 < d <= hops for d in distances), rel=0.1))
         for hops in range(1, 7)
     ]
 
 
-def test_similar_lists(spark, data_dir, links):
+@runs("approx_similar_friend_lists", "small", "awkward")
+def test_similar_lists(rows, links):
     expected = brute_force.similar_lists(brute_force.friend_sets(links))
-    assert rows_of(network.approx_similar_friend_lists(spark, data_dir)) == expected
+    assert rows == expected
 
 
 def test_similar_lists_in_a_crowd_that_lists_the_same_few_accounts(spark, tiny_slices):
@@ -117,15 +118,15 @@ def test_similar_lists_in_a_crowd_that_lists_the_same_few_accounts(spark, tiny_s
     assert len(found) == len(expected.intersection(found)) >= 0.95 * len(expected) > 50
 
 
-def test_degree_quantiles(spark, data_dir, links):
-    cities = {row[0]: row[3] for row in stored_rows(data_dir, "profiles") if row[3] is not None}
+@runs("approx_degree_quantiles", "small", "awkward")
+def test_degree_quantiles(rows, links, stored):
+    cities = {row[0]: row[3] for row in stored("profiles") if row[3] is not None}
     sizes = defaultdict(list)
     for user, own in brute_force.friend_sets(links).items():
         for label in ("all", str(cities.get(user, "unknown"))):
             sizes[label].append(len(own))
-    report = rows_of(reports.approx_degree_quantiles(spark, data_dir))
-    assert [row[:3] for row in report] == sorted((k, len(v), max(v)) for k, v in sizes.items())
-    for label, count, _, *estimates in report:
+    assert [row[:3] for row in rows] == sorted((k, len(v), max(v)) for k, v in sizes.items())
+    for label, count, _, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             places = [p for p, size in enumerate(sorted(sizes[label]), 1) if size == estimate]
             assert any(abs(place - share * count) <= 0.005 * count + 1 for place in places)

@@ -9,33 +9,25 @@ from mutuals.plans.catalog import all_queries
 from tests.support.frames import assert_same_table, run_sql
 
 
-def _statement(query):
+def statement(query):
     module = f"{query.__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-QUERIES = {name: query for name, query in all_queries().items() if _statement(query)}
+STATEMENTS = {name: statement(query) for name, query in all_queries().items()}
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    expected = run_sql(data_dir, _statement(query))
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
-    return expected.num_rows
+@pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("query", [name for name, sql in STATEMENTS.items() if sql])
+def test_query_matches_its_statement(result, data_dirs, query, dataset):
+    expected = run_sql(data_dirs[dataset], STATEMENTS[query])
+    assert expected.num_rows > 0 or dataset == "empty"
+    assert_same_table(result, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_small_data_set(spark, small_dir, name):
-    assert check(spark, name, small_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_data_with_hot_keys_sliced(spark, awkward_dir, tiny_slices, name):
-    assert check(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("query", [name for name, sql in STATEMENTS.items() if not sql])
+def test_other_queries_accept_empty_tables(result, query):
+    assert result.num_rows == {"approx_hop_reach": 6, "learn_score_weights": 8}.get(query, 0)

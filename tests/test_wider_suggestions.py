@@ -1,30 +1,29 @@
 """The suggestion methods that loop or approximate, against brute force."""
 
 import numpy as np
-import pytest
 
 from mutuals.graph import undirected
 from mutuals.operators import exposure
 from mutuals.operators.recommend import recommend
-from mutuals.plans import recommendations
-from mutuals.sources.dataset import read_table
-from tests.support import brute_force
-from tests.support.frames import frame, rows_of, stored_rows
+from tests.support import awkward, brute_force
+from tests.support.frames import frame, rows_of, runs
 
+AWKWARD_LINKS = awkward.tables()["friendships"]
 
-def shortlists(data_dir):
-    return brute_force.suggestions(brute_force.friend_sets(stored_rows(data_dir, "friendships")), 10)
 
+def shortlists(links):
+    return brute_force.suggestions(brute_force.friend_sets(links), 10)
 
-def test_capped_exposure_equals_granting_one_by_one(spark, small_dir):
-    granted = recommendations.recommend_exposure_capped(spark, small_dir)
-    assert rows_of(granted) == brute_force.granted(shortlists(small_dir), 3, 20)
 
+@runs("recommend_exposure_capped", "medium", "awkward")
+def test_capped_exposure_equals_granting_one_by_one(rows, stored):
+    assert rows == brute_force.granted(shortlists(stored("friendships")), 3, 20)
 
-def test_tight_exposure_caps_on_awkward_data(spark, awkward_dir, tiny_slices):
-    best = recommend(read_table(spark, awkward_dir, "friendships"), 10)
+
+def test_tight_exposure_caps(spark, tiny_slices):
+    best = recommend(frame(spark, "friendships", AWKWARD_LINKS), 10)
     granted = exposure.cap_exposure(best, per_user=2, per_candidate=2)
-    assert rows_of(granted) == brute_force.granted(shortlists(awkward_dir), 2, 2)
+    assert rows_of(granted) == brute_force.granted(shortlists(AWKWARD_LINKS), 2, 2)
 
 
 def check_undirected(rows, links):
@@ -38,20 +37,21 @@ def check_undirected(rows, links):
     assert sum(row[2] for row in rows) >= 0.9 * sum(row[2] for row in best)
 
 
-def test_undirected_suggestions(spark, medium_dir):
-    rows = rows_of(recommendations.approx_recommend_undirected(spark, medium_dir))
-    check_undirected(rows, stored_rows(medium_dir, "friendships"))
+@runs("approx_recommend_undirected", "medium", "awkward")
+def test_undirected_suggestions(rows, stored):
+    check_undirected(rows, stored("friendships"))
 
 
-def test_undirected_suggestions_where_many_know_only_a_hub(spark, awkward_dir, tiny_slices):
-    star = [(leaf, 1000) for leaf in range(1001, 1060)] + [(1001, leaf) for leaf in range(1002, 1025)]
-    links = stored_rows(awkward_dir, "friendships") + star
+def test_undirected_suggestions_where_many_know_only_a_hub(spark, tiny_slices):
+    star = [(leaf, 1000) for leaf in range(1001, 1060)]
+    links = AWKWARD_LINKS + star + [(1001, leaf) for leaf in range(1002, 1025)]
     best = undirected.recommend_undirected(frame(spark, "friendships", links), 10, hub_size=30)
     check_undirected(rows_of(best), links)
 
 
-def check_random_walk(rows, links):
-    friends = brute_force.friend_sets(links)
+@runs("recommend_random_walk", "small", "medium", "awkward")
+def test_random_walk(rows, stored):
+    friends = brute_force.friend_sets(stored("friendships"))
     place, visits = brute_force.walk_visits(friends)
     affinity = visits / visits.sum(axis=1, keepdims=True)
     for user, index in place.items():
@@ -62,15 +62,3 @@ def check_random_walk(rows, links):
     assert exact.min() > 1e-12
     assert np.mean(np.abs(exact - [row[2] for row in rows]) <= 0.02) >= 0.95
     assert exact.sum() >= 0.85 * np.sort(affinity, axis=1)[:, -10:].sum()
-
-
-@pytest.mark.parametrize("size", ["small", "medium"])
-def test_random_walk(spark, request, size):
-    data_dir = request.getfixturevalue(f"{size}_dir")
-    rows = rows_of(recommendations.recommend_random_walk(spark, data_dir))
-    check_random_walk(rows, stored_rows(data_dir, "friendships"))
-
-
-def test_random_walk_on_awkward_data(spark, awkward_dir, tiny_slices):
-    rows = rows_of(recommendations.recommend_random_walk(spark, awkward_dir))
-    check_random_walk(rows, stored_rows(awkward_dir, "friendships"))
