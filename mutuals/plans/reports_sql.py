@@ -59,13 +59,14 @@ couples AS (
            a.people * (b.people - (a.value = b.value)::INT) AS possible
     FROM histogram a JOIN histogram b USING (rule_name)
     UNION ALL
-    SELECT a.rule_name, a.value, b.value, 1, 0
-    FROM edges e JOIN known a ON a.user_id = e.user_id
-    JOIN known b ON b.user_id = e.friend_id AND b.rule_name = a.rule_name),
+    SELECT unnest(['gender', 'age', 'city', 'education']),
+           unnest([u.gender, u.age, u.city, u.education]),
+           unnest([c.gender, c.age, c.city, c.education]), 1, 0
+    FROM {with_profiles("(SELECT user_id, friend_id AS candidate_id FROM edges)")}),
 judged AS (
     SELECT *, CASE rule_name WHEN 'age' THEN abs(x::HUGEINT - y) < 5
                              WHEN 'education' THEN x = 1 AND y = 1 ELSE x = y END AS met
-    FROM couples)
+    FROM couples WHERE x IS NOT NULL AND y IS NOT NULL)
 SELECT rule_name, count(*) FILTER (linked = 1) AS known_edges,
        count(*) FILTER (linked = 1 AND met) AS matching_edges,
        matching_edges / nullif(known_edges, 0) AS edge_share,
