@@ -2,12 +2,22 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutuals.graph.triangles import neighbour_counts, triangles
 from mutuals.operators.links import LINK, both_ways, ties, two_way_ties
-from mutuals.operators.skew import find_hot_keys, lookup, skew_join
+from mutuals.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    key_hash,
+    lookup,
+    rows_per_slice,
+    skew_join,
+    spread_by,
+)
 from mutuals.sources.scratch import LoopState, materialize
 
 _ENDS = ("low_id", "high_id")
@@ -17,18 +27,20 @@ def component_labels(couples: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     """Give each ``member`` of the couples a ``label`` that it shares with exactly its component.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): everybody merges into the lowest
-    hash among themselves and their neighbours, and the same is done to the merged graph until no
-    link is left. The graph shrinks by a constant factor each time, so even a chain of a million
-    takes only a few dozen steps. Every label is the id of one of its members.
+    hash among themselves and their neighbours, and the same is done to the merged graph. It shrinks
+    by a constant factor each time, however long its chains are. Once no network has more than one
+    slice of links left, each is finished inside a task. Every label is the id of one of its members.
     """
-    state = LoopState("contracted")
-    couples, left = state.save(couples.select(*scope, *_ENDS), couples=F.count("*"))
-    merges = []
-    while left["couples"] or not merges:
+    state, merges = LoopState("contracted"), []
+    while True:
+        couples, measured = state.save(couples.select(*scope, *_ENDS), left=F.count("*"))
+        large, *hubs = find_hot_keys(couples, scope, *([*scope, end] for end in _ENDS))
+        if not large and (scope or merges):
+            break
         merges.append(materialize(_merge_targets(couples, scope, seed=len(merges)), "merges"))
-        couples, left = state.save(_contract(couples, merges[-1], scope), couples=F.count("*"))
+        couples = _contract(couples, merges[-1], scope, hubs)
 
-    labels = merges.pop()
+    labels = _label_small_networks(couples, scope, measured["left"])
     for earlier in reversed(merges):
         later = labels.selectExpr(*scope, "member AS label", "label AS final_label")
         labels = earlier.join(later, [*scope, "label"], "left").selectExpr(
@@ -40,14 +52,16 @@ def component_labels(couples: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 def _merge_targets(couples: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     lower_hash = f"IF(xxhash64({seed}, low_id) < xxhash64({seed}, high_id), low_id, high_id)"
     return (
-        couples.selectExpr(*scope, f"{lower_hash} AS label", "explode(array(low_id, high_id)) member")
+        couples.withColumn("label", F.expr(lower_hash))
+        .withColumn("member", F.explode(F.array(*_ENDS)))
         .groupBy(*scope, "member")
         .agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
     )
 
 
-def _contract(couples: DataFrame, targets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    hubs = find_hot_keys(couples, *([*scope, end] for end in _ENDS))
+def _contract(
+    couples: DataFrame, targets: DataFrame, scope: Sequence[str], hubs: Sequence[HotKeys]
+) -> DataFrame:
     for end, hot in zip(_ENDS, hubs):
         of_end = targets.selectExpr(*scope, f"member AS {end}", f"label AS merged_{end}")
         couples = skew_join(couples, of_end, [*scope, end], left_hot=hot)
@@ -62,6 +76,26 @@ def _contract(couples: DataFrame, targets: DataFrame, scope: Sequence[str]) -> D
     )
 
 
+def _label_small_networks(couples: DataFrame, scope: Sequence[str], couple_count: int) -> DataFrame:
+    """Label networks of at most a slice each, in batches of about a slice."""
+    member = [*scope, "member"]
+
+    def label(batch: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat(batch[[*scope, end]].set_axis(member, axis=1) for end in _ENDS)
+        members, links = ends.drop_duplicates(), ends.groupby(member, sort=False).ngroup()
+        links, root = links.to_numpy().reshape(2, -1), np.arange(len(members))
+        while (root[links[0]] != root[links[1]]).any():
+            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return members.assign(label=members["member"].to_numpy()[root])
+
+    batches = couple_count // rows_per_slice(couples.sparkSession) + 1
+    batched = couples.withColumn("batch", F.expr(f"pmod({key_hash(scope)}, {batches})"))
+    schema = couples.toDF(*member, "label").schema
+    return spread_by(batched, "batch", row_count=couple_count).groupBy("batch").applyInPandas(label, schema)
+
+
 def name_groups(labelled: DataFrame, kind: str, scope: Sequence[str] = ()) -> DataFrame:
     """Replace each ``member``'s ``label`` by its group's lowest id and size."""
     labelled, group = materialize(labelled, "labelled"), [*scope, "label"]

@@ -30,7 +30,7 @@ def similar_lists(
     bar = Fraction(str(threshold))
     lists = friend_lists(links).with_friend_counts()
     lists = lists.transform(lambda blocks: blocks.where(F.col("friend_count") >= min_friends))
-    owners = materialize(_owners_by_list(lists.materialized()), "list-owners")
+    owners = materialize(_owners_by_list(lists), "list-owners")
     distinct = lists.join(owners.where("user_id = list_id").select("user_id")).materialized()
 
     same = owners.where("user_id <> list_id").selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutuals.operators.candidates import two_hop_paths
-from mutuals.operators.links import PAIR, as_pairs, both_ways, ties
+from mutuals.operators.links import PAIR, both_ways, ties
 from mutuals.operators.lists import FriendLists
 from mutuals.operators.skew import find_hot_keys, skew_join
 from mutuals.sources.scratch import materialize
@@ -31,7 +31,7 @@ def triangles(couples: DataFrame, counts: DataFrame) -> DataFrame:
         "IF(low_count <= high_count, high_id, low_id) AS friend_id",
     )
     uphill = FriendLists.pack(materialize(pointed, "uphill-links"))
-    closed = two_hop_paths(uphill).join(as_pairs(uphill.edges()), PAIR, "left_semi")
+    closed = two_hop_paths(uphill).join(uphill.pairs(), PAIR, "left_semi")
     return closed.selectExpr("user_id AS a", "via_id AS b", "candidate_id AS c")
 
 

@@ -99,8 +99,8 @@ class CalculationStore:
     def _write_results(self, lines: DataFrame, run: str) -> DataFrame:
         _suggest(lines, self._reading).write.parquet(f"{self._path}/pairs/run={run}")
         pairs = self._spark.read.schema(_PAIR_SCHEMA).parquet(f"{self._path}/pairs/run={run}")
-        (huge,) = find_hot_keys(pairs, [ID])
-        by_file = spread_by(pairs, ID, huge.one_slice([ID], PAIR))
+        huge, table = find_hot_keys(pairs, [ID], [])
+        by_file = spread_by(pairs, ID, huge.one_slice([ID], PAIR), row_count=table.row_count)
         writer = text.format_results(by_file).select(ID, "line_text").write.partitionBy(ID)
         writer.text(f"{self._path}/lines/run={run}")
         return pairs
@@ -123,7 +123,7 @@ def _suggest(lines: DataFrame, reading: Reading) -> DataFrame:
     scope = [ID, "scored", "top_n"]
     adjacency = lines.where("file_role = 'base' AND top_n > 0").select(*scope, "user_id", "friends")
     profiles = lines.where("file_role = 'secondary'").select(ID, "user_id", *ATTRIBUTES)
-    kept = recommend(links_of(adjacency), None, reading, scope).where("rank <= top_n")
+    kept = recommend(links_of(adjacency), F.col("top_n"), reading, scope)
     return score_pairs(kept, profiles, reading, [ID]).selectExpr(
         ID, *PAIR, "rank", "IF(scored, probability, NULL) AS probability"
     )

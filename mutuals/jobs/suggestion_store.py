@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mutuals.operators.links import PAIR
+from mutuals.operators.links import LINK, PAIR
 from mutuals.operators.lists import friend_lists
 from mutuals.operators.recommend import recommend, recommend_for
-from mutuals.operators.skew import lookup
 from mutuals.sources.scratch import materialize
 from mutuals.sources.stored import StoredTable
 
@@ -39,12 +38,11 @@ class SuggestionStore:
         """
         if self.suggestions.has(load):
             return
-        links = materialize(links.select("user_id", "friend_id"), "links")
-        owners = changed.select("user_id").distinct()
-        followers = lookup(links, owners.toDF("friend_id"), ["friend_id"], "left_semi")
-        affected = materialize(followers.select("user_id").union(owners).distinct(), "affected")
-        friends = lookup(links, affected, ["user_id"], "left_semi").select("friend_id")
-        nearby = lookup(links, affected.union(friends).distinct(), ["user_id"], "left_semi")
+        owners = _people(changed.select("user_id"))
+        followers = links.join(owners.toDF("friend_id"), "friend_id", "left_semi")
+        affected = _people(owners.union(followers.select("user_id")))
+        friends = links.join(affected, "user_id", "left_semi").select("friend_id")
+        nearby = links.join(_people(affected.union(friends)), "user_id", "left_semi").select(*LINK)
 
         old = self.suggestions.read().join(affected, "user_id", "left_semi")
         new = recommend_for(affected, friend_lists(materialize(nearby, "nearby-links")), self.n)
@@ -59,6 +57,11 @@ class SuggestionStore:
         )
 
 
+def _people(ids: DataFrame) -> DataFrame:
+    """Distinct ids with a known size: if they are few, the links are scanned and not shuffled."""
+    return materialize(ids.distinct(), "people")
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     old, new = (
         rows.selectExpr(*PAIR, f"rank AS {side}_rank", f"mutual_count AS {side}_mutual_count")

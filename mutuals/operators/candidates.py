@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mutuals.operators.links import PAIR, as_pairs
+from mutuals.operators.links import PAIR
 from mutuals.operators.lists import FriendLists
-from mutuals.operators.ordered import rank_in_place, top_per_group
+from mutuals.operators.ordered import Limit, rank_in_place, top_per_group
 from mutuals.operators.skew import find_hot_keys, spread_by
 from mutuals.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def two_hop_paths(lists: FriendLists) -> DataFrame:
 def introduction_paths(lists: FriendLists) -> DataFrame:
     """The two-hop paths that lead to somebody whom the user does not list yet."""
     outward = two_hop_paths(lists).where("user_id <> candidate_id")
-    new = outward.join(as_pairs(lists.edges()), PAIR, "left_anti")
+    new = outward.join(lists.pairs(), PAIR, "left_anti")
     return new.select("user_id", "via_id", "candidate_id")
 
 
@@ -56,7 +56,7 @@ class Candidates:
         wide = None if self.wide is None else step(self.wide)
         return replace(self, ordinary=step(self.ordinary), wide=wide)
 
-    def ranked(self, n: int | None, *measures: str) -> "Candidates":
+    def ranked(self, n: Limit, *measures: str) -> "Candidates":
         """Add ``rank`` by higher measures, then lower id, and keep each user's first ``n``."""
         order = [*map(F.desc, measures), "candidate_id"]
         wide = None if self.wide is None else top_per_group(self.wide, self.owner, order, n)
@@ -66,7 +66,7 @@ class Candidates:
         """Both lanes as one table."""
         return self.ordinary if self.wide is None else self.ordinary.unionByName(self.wide)
 
-    def top(self, n: int | None, *measures: str) -> DataFrame:
+    def top(self, n: Limit, *measures: str) -> DataFrame:
         """Each user's ``n`` best pairs (all for None), by default by ``mutual_count``."""
         return self.ranked(n, *(measures or ["mutual_count"])).pairs()
 
@@ -114,10 +114,13 @@ def find_candidates(
             .drop("known")
         )
 
+    def by_user(offered: DataFrame) -> DataFrame:
+        return spread_by(offered, *owner, row_count=first.link_count)
+
     is_wide = _has_wide_reach(first, second, known)
     if is_wide is None:
-        return Candidates(owner, tally(spread_by(offers(F.lit(True)), *owner)))
-    return Candidates(owner, tally(spread_by(offers(~is_wide), *owner)), tally(offers(is_wide)))
+        return Candidates(owner, tally(by_user(offers(F.lit(True)))))
+    return Candidates(owner, tally(by_user(offers(~is_wide))), tally(offers(is_wide)))
 
 
 def _has_wide_reach(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mutuals.operators.best import best_candidates
 from mutuals.operators.candidates import candidate_counts, find_candidates
 from mutuals.operators.links import PAIR, ties
 from mutuals.operators.lists import FriendLists, friend_lists
@@ -45,10 +46,9 @@ def cold_start(links: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
             "anywhere", "IF(anywhere, 0L, city) AS city", "user_id AS candidate_id", "follower_count"
         )
     )
-    most_followed = F.desc("follower_count")
-    drawn = draw_strangers(requests, members, ["anywhere", "city"], [most_followed], lists, n)
-    offered = drawn.select(*PAIR, "follower_count")
-    return top_per_group(offered, ["user_id"], [most_followed, "candidate_id"], n)
+    pool, measure = ["anywhere", "city"], "follower_count"
+    drawn = draw_strangers(requests, members, pool, measure, lists.pairs(), n).select(*PAIR, measure)
+    return top_per_group(drawn, ["user_id"], [F.desc(measure), "candidate_id"], n)
 
 
 def three_hop_fill(links: DataFrame, n: int) -> DataFrame:
@@ -64,12 +64,14 @@ def three_hop_fill(links: DataFrame, n: int) -> DataFrame:
         find_candidates(own, lists).pairs().selectExpr(*PAIR, "mutual_count AS path_count"),
         "second-hop",
     )
-    third_hop = find_candidates(
+    third_hop = best_candidates(
         FriendLists.pack(second_hop.withColumnRenamed("candidate_id", "friend_id")),
+        n,
         lists,
         excluded=[own],
         sums={"path_count": F.col("path_count")},
-    ).pairs()
+        by="path_count",
+    )
     reached = second_hop.selectExpr(*PAIR, "2 AS hops", "path_count").union(
         third_hop.selectExpr(*PAIR, "3 AS hops", "path_count")
     )

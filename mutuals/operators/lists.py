@@ -19,7 +19,7 @@ from mutuals.operators.skew import (
     skew_join,
     spread_by,
 )
-from mutuals.sources.scratch import materialize
+from mutuals.sources.scratch import materialize, materialize_with
 
 BLOCK_SIZE = 1_000
 
@@ -33,12 +33,16 @@ class FriendLists:
         scope: Columns that tell separate networks apart when one table holds many.
         long: The users whose lists are too long for one task.
         popular: The ids that are listed too often for one task.
+        link_count: How many links were packed.
+        peak_load: About how many two-hop paths run through the busiest block of a popular id.
     """
 
     blocks: DataFrame
     scope: Sequence[str]
     long: HotKeys
     popular: HotKeys
+    link_count: int
+    peak_load: int
 
     @classmethod
     def pack(
@@ -50,9 +54,9 @@ class FriendLists:
         adds such a column, ``copies``: how many times each link of the block was given.
         """
         owner = [*scope, "user_id"]
-        long, popular = find_hot_keys(links, owner, [*scope, "friend_id"])
+        long, popular, table = find_hot_keys(links, owner, [*scope, "friend_id"], [])
         if not long:
-            links = spread_by(links, *owner)
+            links = spread_by(links, *owner, row_count=table.row_count)
         if count_copies:
             edges = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
         else:
@@ -67,7 +71,13 @@ class FriendLists:
             .agg(F.sort_array(F.collect_list("friend_id")).alias("friends"))
             .drop("_slice", "_block")
         )
-        return cls(materialize(blocks, "friend-lists"), tuple(scope), long, popular)
+        blocks, measured = materialize_with(
+            blocks,
+            "friend-lists",
+            link_count=F.zeroifnull(F.sum(F.size("friends"))),
+            peak_load=F.zeroifnull(F.max(F.size("friends") * popular.size(owner))),
+        )
+        return cls(blocks, tuple(scope), long, popular, **measured)
 
     @property
     def owner(self) -> list[str]:
@@ -92,6 +102,10 @@ class FriendLists:
         """One row per distinct link."""
         return self.blocks.withColumn("friend_id", F.explode("friends")).drop("friends")
 
+    def pairs(self) -> DataFrame:
+        """The links under the column names of pairs, for matching one against the other."""
+        return self.blocks.select(*self.owner, F.explode("friends").alias("candidate_id"))
+
     def friend_counts(self) -> DataFrame:
         """``friend_count`` for each user who lists anybody."""
         return self.blocks.groupBy(*self.owner).agg(F.sum(F.size("friends")).alias("friend_count"))
@@ -108,7 +122,10 @@ class FriendLists:
 
     def with_friend_counts(self) -> "FriendLists":
         """The same lists, with the length of the whole list on each block as ``friend_count``."""
-        return self.join(self.friend_counts())
+        if self.long or set(self.blocks.columns) != {*self.owner, "friends"}:
+            return self.join(self.friend_counts()).materialized()
+        length = F.size("friends").cast("bigint")
+        return self.transform(lambda blocks: blocks.withColumn("friend_count", length))
 
     def attach(self, rows: DataFrame, on: str = "user_id", hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
         """Join each row to the blocks of the user in its column ``on``, whose hot ids are given."""

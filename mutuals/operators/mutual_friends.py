@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mutuals.operators.links import PAIR, as_pairs
+from mutuals.operators.links import PAIR
 from mutuals.operators.lists import FriendLists
 from mutuals.operators.skew import find_hot_keys, skew_join
 from mutuals.sources.scratch import materialize
@@ -53,7 +53,7 @@ def with_mutual_count(
 def classify_pairs(pairs: DataFrame, lists: FriendLists) -> DataFrame:
     """Each distinct pair's ``mutual_count`` and ``relation``: self, friend, candidate or stranger."""
     typed = pairs.selectExpr("CAST(user_id AS BIGINT)", "CAST(candidate_id AS BIGINT)")
-    listed = as_pairs(lists.edges()).withColumn("listed", F.lit(True))
+    listed = lists.pairs().withColumn("listed", F.lit(True))
     relation = (
         F.when(F.col("user_id") == F.col("candidate_id"), "self")
         .when(F.col("listed"), "friend")

@@ -11,6 +11,9 @@ from mutuals.sources.scratch import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# How many rows to keep per group: a number, a column that is constant in a group, or None for all.
+Limit = int | Column | None
+
 
 @dataclass(frozen=True)
 class Ordered:
@@ -115,7 +118,7 @@ class Ordered:
 
 
 def rank_in_place(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: Limit = None
 ) -> DataFrame:
     """Add ``rank`` with a plain window and keep the first ``n``. For groups of bounded size."""
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
@@ -123,14 +126,14 @@ def rank_in_place(
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int | None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: Limit
 ) -> DataFrame:
     """Add ``rank`` and keep each group's first ``n`` rows (all for None), whatever its size.
 
     For a small ``n`` Spark cuts every group to ``n`` rows in each task before it shuffles them.
     Beyond that the groups are numbered in slices.
     """
-    if n is not None and n <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    if isinstance(n, int) and n <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         return rank_in_place(rows, keys, order, n)
     ranked = Ordered.in_slices(rows, keys, order).running_sum(rank=F.lit(1)).result()
     kept = ranked if n is None else ranked.where(F.col("rank") <= n)

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mutuals.operators.links import PAIR, as_pairs
-from mutuals.operators.lists import BLOCK_SIZE, FriendLists
+from mutuals.operators.lists import BLOCK_SIZE
 from mutuals.operators.ordered import top_per_group
 from mutuals.operators.skew import lookup, spread_by
 from mutuals.sources.scratch import materialize, materialize_with
@@ -16,43 +15,47 @@ def draw_strangers(
     requests: DataFrame,
     members: DataFrame,
     pool: Sequence[str],
-    order: Sequence[Column | str],
-    known: FriendLists,
-    n: int,
+    measure: str,
+    skipped: DataFrame,
+    n: int | Column,
 ) -> DataFrame:
-    """Give each request at least the first ``n`` members of its pool whom the user does not know.
+    """Give each request at least the ``n`` best members of its pool that are not to be skipped.
 
-    A user with d friends has to skip at most d + 1 members, so it is enough to look at the first
-    n + d + 1 places. The work follows the size of the lists, not users times members.
+    A user with d pairs to skip passes over at most d + 1 members, themselves included, so it is
+    enough to look at the first n + d + 1 places. The work follows the number of skipped pairs, not
+    users times members.
 
     Args:
-        requests: Distinct rows of ``user_id`` and the ``pool`` columns.
-        members: The ``pool`` columns, ``candidate_id`` and whatever ``order`` reads.
-        known: The lists whose entries are not to be drawn.
+        requests: Distinct rows that name a user and, in the ``pool`` columns, a pool.
+        members: The ``pool`` columns, ``candidate_id`` and the ``measure``, of which more is better.
+        skipped: The columns that name a user, and ``candidate_id``.
 
     Returns:
-        ``user_id`` with the columns of ``members``.
+        The columns of ``requests`` and of ``members``.
     """
-    counted = lookup(materialize(requests, "requests"), known.friend_counts(), ["user_id"], "left")
-    depth = F.coalesce("friend_count", F.lit(0)) + n + 1
+    user, request = skipped.drop("candidate_id").columns, requests.columns
     wanted, measured = materialize_with(
-        counted.select("user_id", *pool, depth.alias("depth")), "depths", deepest=F.max("depth")
+        requests.join(skipped.groupBy(*user).count(), user, "left").select(
+            *request, (F.zeroifnull("count") + n + 1).alias("depth")
+        ),
+        "requests",
+        deepest=F.zeroifnull(F.max("depth")),
+        places=F.zeroifnull(F.sum("depth")),
     )
-    leaders = top_per_group(members, pool, [*order, "candidate_id"], measured["deepest"] or 0)
+    leaders = top_per_group(members, pool, [F.desc(measure), "candidate_id"], measured["deepest"])
     leaders = materialize(leaders.withColumn("rank", F.col("rank").cast("bigint")), "pool-leaders")
 
-    pool_sizes = leaders.groupBy(*pool).agg(F.count("*").alias("pool_size"))
     runs = (
-        lookup(wanted, pool_sizes, pool)
-        .withColumn("depth", F.least("depth", "pool_size"))
+        lookup(wanted.where("depth > 0"), leaders.groupBy(*pool).count(), pool)
+        .withColumn("depth", F.least("depth", "count"))
         .withColumn("start", F.expr(f"explode(sequence(1L, depth, {BLOCK_SIZE}L))"))
     )
-    places = spread_by(runs, "user_id", *pool, "start").selectExpr(
-        "user_id", *pool, f"explode(sequence(start, least(depth, start + {BLOCK_SIZE - 1}))) AS rank"
+    places = spread_by(runs, *request, "start", row_count=measured["places"]).selectExpr(
+        *request, f"explode(sequence(start, least(depth, start + {BLOCK_SIZE - 1}))) AS rank"
     )
     return (
-        lookup(places, leaders, [*pool, "rank"])
+        places.join(leaders, [*pool, "rank"])
         .where("user_id <> candidate_id")
-        .join(as_pairs(known.edges()), PAIR, "left_anti")
-        .select("user_id", *members.columns)
+        .join(skipped, skipped.columns, "left_anti")
+        .drop("rank")
     )

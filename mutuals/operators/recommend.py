@@ -6,23 +6,26 @@ returns at most ``n`` rows per user, numbered by ``rank``. Ties go to the lower
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutuals.functions import score
-from mutuals.operators.candidates import Candidates, find_candidates
+from mutuals.operators.best import best_candidates
+from mutuals.operators.candidates import find_candidates
 from mutuals.operators.links import LINK, PAIR, both_ways, usable_links
 from mutuals.operators.lists import FriendLists, friend_lists, two_way_lists
 from mutuals.operators.mutual_friends import mutual_friends
+from mutuals.operators.ordered import Limit
 from mutuals.operators.scoring import attach_profiles, score_pairs
 from mutuals.operators.skew import lookup
 from mutuals.reading import Reading
 from mutuals.sources.scratch import materialize
 
 
-def candidates_with_id_sums(links: DataFrame, scope: Sequence[str] = ()) -> Candidates:
-    """Candidates with the measures of both readings: ``mutual_count`` and ``mutual_id_sum``.
+def legacy_paths(links: DataFrame, scope: Sequence[str] = ()) -> dict[str, Any]:
+    """The arguments that make a search for candidates tally ``mutual_id_sum`` as well.
 
     Under the legacy rules every copy of a link makes paths of its own. Copies are counted and
     multiplied in rather than joined, and the sum is a decimal because 64-bit ids overflow a long.
@@ -30,12 +33,12 @@ def candidates_with_id_sums(links: DataFrame, scope: Sequence[str] = ()) -> Cand
     lists = FriendLists.pack(usable_links(links, scope), scope, count_copies=True)
     onward = lists.transform(lambda blocks: blocks.withColumnRenamed("copies", "onward_copies"))
     id_sum = F.expr("CAST(via_id AS DECIMAL(38, 0)) * copies * onward_copies")
-    return find_candidates(lists, onward, sums={"mutual_id_sum": id_sum})
+    return {"first": lists, "second": onward, "sums": {"mutual_id_sum": id_sum}}
 
 
 def recommend(
     links: DataFrame,
-    n: int | None = 1,
+    n: Limit = 1,
     reading: Reading | str = Reading.DOCUMENTED,
     scope: Sequence[str] = (),
 ) -> DataFrame:
@@ -46,13 +49,13 @@ def recommend(
     separate networks, all of which are served by the same job.
     """
     if Reading(reading) is Reading.AS_CODED:
-        return candidates_with_id_sums(links, scope).top(n, "mutual_id_sum")
-    return find_candidates(friend_lists(links, scope)).top(n)
+        return best_candidates(n=n, by="mutual_id_sum", **legacy_paths(links, scope))
+    return best_candidates(friend_lists(links, scope), n)
 
 
 def recommend_for(users: DataFrame, lists: FriendLists, n: int | None) -> DataFrame:
     """What ``recommend`` gives the distinct ``users``, without doing the work for anybody else."""
-    return find_candidates(lists.join(users, "left_semi"), lists).top(n)
+    return best_candidates(lists.join(users, "left_semi"), n, lists)
 
 
 def by_probability(links: DataFrame, profiles: DataFrame, n: int | None) -> DataFrame:
@@ -71,7 +74,7 @@ def by_adamic_adar(links: DataFrame, n: int | None) -> DataFrame:
     lists = friend_lists(links)
     weight = F.expr("CAST(1 / ln(1 + friend_count) AS DECIMAL(8, 6))")
     weighted = lists.with_friend_counts().transform(lambda rows: rows.withColumn("weight", weight))
-    best = find_candidates(lists, weighted, sums={"strength": F.col("weight")}).top(n, "strength")
+    best = best_candidates(lists, n, weighted, sums={"strength": F.col("weight")}, by="strength")
     return best.withColumn("strength", F.col("strength").cast("double"))
 
 
@@ -96,7 +99,7 @@ def by_jaccard(links: DataFrame, n: int | None) -> DataFrame:
 
 def through_two_way_friends(links: DataFrame, n: int | None) -> DataFrame:
     """Follow confirmed friendships only, and still leave out everybody the user lists."""
-    return find_candidates(two_way_lists(links), excluded=[friend_lists(links)]).top(n)
+    return best_candidates(two_way_lists(links), n, excluded=[friend_lists(links)])
 
 
 def within_city(links: DataFrame, profiles: DataFrame, n: int | None) -> DataFrame:
@@ -112,7 +115,7 @@ def within_city(links: DataFrame, profiles: DataFrame, n: int | None) -> DataFra
         labelled = lookup(links, cities.withColumnRenamed("user_id", end), [end])
         return FriendLists.pack(materialize(labelled, "links-by-city"), scope=["city"])
 
-    best = find_candidates(lists_by_city_of("user_id"), lists_by_city_of("friend_id")).top(n)
+    best = best_candidates(lists_by_city_of("user_id"), n, lists_by_city_of("friend_id"))
     return best.select(*PAIR, "city", "mutual_count", "rank")
 
 
@@ -123,7 +126,7 @@ def without_rejected(
     dismissed = showings.where("NOT accepted").selectExpr("user_id", "candidate_id AS friend_id")
     parted = both_ways(events.where("kind = 'remove'"), LINK)
     rejected = friend_lists(dismissed.unionByName(parted))
-    return find_candidates(friend_lists(links), excluded=[rejected]).top(n)
+    return best_candidates(friend_lists(links), n, excluded=[rejected])
 
 
 def with_reasons(links: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
@@ -132,7 +135,7 @@ def with_reasons(links: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
     The friends are looked up after the cut, so no array is built for a pair that is not kept.
     """
     lists = friend_lists(links)
-    best = materialize(find_candidates(lists).top(n), "suggestions")
+    best = materialize(best_candidates(lists, n), "suggestions")
     listed = (
         mutual_friends(best, lists)
         .groupBy(*best.columns)

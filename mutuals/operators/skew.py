@@ -18,6 +18,7 @@ MAX_HOT_KEYS = 1_000
 
 # Seeing this many rows of a key tells its size to about a tenth.
 _ROWS_TO_JUDGE_A_KEY = 100
+_SLICES_PER_TASK = 10
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -25,18 +26,30 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows to give a task that multiplies them or holds them all in memory."""
+    return _SLICES_PER_TASK * rows_per_slice(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle ahead of a step that multiplies rows.
+def spread_by(rows: DataFrame, *keys: Column | str, row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows ahead of a step that multiplies them.
 
-    The partition count is fixed, because adaptive execution sees only the compact input and would
-    merge it into too few tasks.
+    The number of tasks is set here, because adaptive execution sees only the compact input and
+    would merge it into too few.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, row_count // rows_per_task(spark))
+    return rows.repartition(min(tasks, shuffle_partitions(spark)), *keys)
+
+
+def key_hash(keys: Sequence[str]) -> str:
+    """The SQL expression that identifies a key. Without columns, all rows share one key."""
+    return f"xxhash64({', '.join(keys) or 0})"
 
 
 @dataclass(frozen=True)
@@ -50,19 +63,24 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
+    @property
+    def row_count(self) -> int:
+        """The estimated number of rows under all hot keys together."""
+        return sum(self.sizes.values())
+
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
         if not self:
             return F.lit(False)
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.sizes)
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+        hashes = ", ".join(f"{hot}L" for hot in self.sizes)
+        return F.expr(f"{key_hash(keys)} IN ({hashes})")
 
     def size(self, keys: Sequence[str]) -> Column:
         """The estimated row count of a row's key if it is hot, else 0."""
         if not self:
             return F.lit(0)
-        entries = ", ".join(f"{key_hash}L, {size}L" for key_hash, size in self.sizes.items())
-        return F.when(self.holds(keys), F.expr(f"map({entries})")[F.xxhash64(*keys)]).otherwise(0)
+        entries = ", ".join(f"{hot}L, {size}L" for hot, size in self.sizes.items())
+        return F.when(self.holds(keys), F.expr(f"map({entries})[{key_hash(keys)}]")).otherwise(0)
 
     def one_slice(self, keys: Sequence[str], by: Sequence[str]) -> Column:
         """A slice number chosen by the columns ``by``, so that a retried task chooses alike."""
@@ -86,14 +104,15 @@ def find_hot_keys(
     """Find, in one pass, the hot keys for each given set of key columns.
 
     A row counts as ``weight`` rows. Unweighted sizes are estimated from a fraction of the rows, as
-    Spark does for range boundaries, which keeps this pass little dearer than a scan.
+    Spark does for range boundaries, which keeps this pass little dearer than a scan. An empty set
+    of columns stands for the whole table.
     """
     spark = rows.sparkSession
     limit = rows_per_slice(spark)
     if weight is None:
         fraction = min(1.0, _ROWS_TO_JUDGE_A_KEY / limit)
         rows, weight = rows.sample(fraction, seed=0), F.lit(1 / fraction)
-    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
+    hashes = F.array(*(F.expr(key_hash(keys)) for keys in key_sets))
     heaviest_first = Window.partitionBy("key_set").orderBy(F.desc("size"))
     heaviest = (
         rows.select(weight.alias("weight"), F.posexplode(hashes).alias("key_set", "key_hash"))

@@ -26,8 +26,8 @@ def test_components(rows, links):
 
 
 def test_a_long_chain_is_one_component(spark):
-    chain = frame(spark, "friendships", list(pairwise(range(2000))))
-    assert rows_of(components.islands(chain)) == [(user, 0, 2000) for user in range(2000)]
+    chain = frame(spark, "friendships", list(pairwise(range(50_000))))
+    assert rows_of(components.islands(chain)) == [(user, 0, 50_000) for user in range(50_000)]
 
 
 @runs("friend_circles", "small", "awkward")
