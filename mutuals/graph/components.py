@@ -29,7 +29,7 @@ def component_labels(couples: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     Randomised contraction (Boegeholz, Brand and Todor, 2020): everybody merges into the lowest
     hash among themselves and their neighbours, and the same is done to the merged graph. It shrinks
     by a constant factor each time, however long its chains are. Once no network has more than one
-    slice of links left, each is finished inside a task. Every label is the id of one of its members.
+    slice of links left, each is finished inside a task. A label is the id of one of its members.
     """
     state, merges = LoopState("contracted"), []
     while True:
@@ -93,7 +93,8 @@ def _label_small_networks(couples: DataFrame, scope: Sequence[str], couple_count
     batches = couple_count // rows_per_slice(couples.sparkSession) + 1
     batched = couples.withColumn("batch", F.expr(f"pmod({key_hash(scope)}, {batches})"))
     schema = couples.toDF(*member, "label").schema
-    return spread_by(batched, "batch", row_count=couple_count).groupBy("batch").applyInPandas(label, schema)
+    by_batch = spread_by(batched, "batch", row_count=couple_count).groupBy("batch")
+    return by_batch.applyInPandas(label, schema)
 
 
 def name_groups(labelled: DataFrame, kind: str, scope: Sequence[str] = ()) -> DataFrame:

@@ -16,9 +16,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
     """
     lists = two_way_lists(links)
     state = LoopState("core-bounds")
-    bounds, _ = state.save(
-        lists.friend_counts().selectExpr("user_id", "friend_count two_way_count", "friend_count bound")
-    )
+    counts = lists.friend_counts().withColumnRenamed("friend_count", "two_way_count")
+    bounds, _ = state.save(counts.withColumn("bound", F.col("two_way_count")))
     unsettled = lists
     while True:
         supported = _supported_bounds(unsettled.fetch(bounds.select("user_id", "bound")))

@@ -22,7 +22,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
         raise ValueError("damping must be at least 0 and below 1")
     lists = friend_lists(links).with_friend_counts()
     state = LoopState("pagerank")
-    saved, _ = state.save(lists.degrees().select("user_id", F.lit(1 / (1 - damping)).alias("visits")))
+    even_start = F.lit(1 / (1 - damping)).alias("visits")
+    saved, _ = state.save(lists.degrees().select("user_id", even_start))
     shrink = damping**_STEPS_PER_CHECKPOINT
     while True:
         current, starters = saved, saved.selectExpr("user_id", "1D AS visits", "visits AS earlier")

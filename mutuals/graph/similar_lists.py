@@ -57,7 +57,7 @@ def _owners_by_list(lists: FriendLists) -> DataFrame:
 
 
 def _rarest_entries(lists: FriendLists, bar: Fraction) -> DataFrame:
-    """The entries at which a list can first meet a similar one, with how many are ``left`` there."""
+    """The entries where a list can first meet a similar one, and how many are ``left`` there."""
     in_order = Ordered.in_slices if lists.long else Ordered
     entries = lists.fetch(lists.follower_counts())
     return (
@@ -82,7 +82,9 @@ def _likely_couples(lists: FriendLists, bar: Fraction, crowd_size: int) -> DataF
 
     (hot,) = find_hot_keys(keyed, key)
     a, b = (
-        keyed.selectExpr(*key, f"user_id list_{side}", f"friend_count size_{side}", f"left left_{side}")
+        keyed.selectExpr(
+            *key, f"user_id AS list_{side}", f"friend_count AS size_{side}", f"left AS left_{side}"
+        )
         for side in "ab"
     )
     return (

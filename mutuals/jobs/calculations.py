@@ -4,6 +4,7 @@ The calculation id is simply a further key of every join and grouping, so a thou
 and one huge one cost what their rows cost.
 """
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ _LEDGER_SCHEMA = (
 _PAIR_SCHEMA = f"{ID} STRING, user_id BIGINT, candidate_id BIGINT, rank INT, probability DOUBLE"
 _NO_LIMIT = 2**31 - 1
 
+# Ids that Spark puts into a folder name unescaped, so that the folder is found without a listing.
+_PLAIN_FOLDER_NAME = re.compile(r"[0-9A-Za-z-]+")
+
 
 class CalculationStore:
     """The results of calculations under ``path``, and the ledger of how each one ended.
@@ -85,6 +89,8 @@ class CalculationStore:
         """``calculate_id`` and ``result_line`` from the text of one calculation, or of all."""
         wanted = F.lit(True) if calculate_id is None else F.col(ID) == calculate_id
         folders = self._folders("lines", self.ledger.read().where(wanted))
+        if calculate_id and _PLAIN_FOLDER_NAME.fullmatch(calculate_id):
+            folders = [f"{folder}/{ID}={calculate_id}" for folder in folders]
         schema = f"result_line STRING, run STRING, {ID} STRING"
         if not folders:
             return no_rows(self._spark, schema).select(ID, "result_line")

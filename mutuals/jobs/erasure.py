@@ -40,12 +40,15 @@ def erase_accounts(
         is_closed = closed.selectExpr(f"user_id AS {end}", f"true AS {end}_closed")
         flagged = skew_join(flagged, is_closed, [end], "left", left_hot=hot)
     flagged = materialize(flagged.where("user_id_closed IS NULL").distinct(), "flagged-links")
-    kept_links = publish(flagged.where("friend_id_closed IS NULL").select(*LINK), f"{output_path}/links")
-    kept_profiles = publish(profiles.join(closed, "user_id", "left_anti"), f"{output_path}/profiles")
+    open_links = flagged.where("friend_id_closed IS NULL").select(*LINK)
+    open_profiles = profiles.join(closed, "user_id", "left_anti")
+    kept_links = publish(open_links, f"{output_path}/links")
+    kept_profiles = publish(open_profiles, f"{output_path}/profiles")
 
     lose_a_friend = flagged.where("friend_id_closed").select("user_id")
     lose_a_suggestion = lookup(suggestions, closed.toDF("candidate_id"), ["candidate_id"], "semi")
-    affected = materialize(lose_a_friend.union(lose_a_suggestion.select("user_id")).distinct(), "affected")
+    lose_somebody = lose_a_friend.union(lose_a_suggestion.select("user_id"))
+    affected = materialize(lose_somebody.distinct(), "affected")
     refilled = (
         recommend_for(affected, friend_lists(kept_links), n)
         .join(suggestions.select(*PAIR, F.lit(False).alias("is_refill")), PAIR, "left")

@@ -95,7 +95,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_order.running_sum(line_no=F.lit(1)).result().select("line_no", "line_text")
 
 
-def validate_files(friend_lines: DataFrame, profile_lines: DataFrame, output_path: str) -> DataFrame:
+def validate_files(
+    friend_lines: DataFrame, profile_lines: DataFrame, output_path: str
+) -> DataFrame:
     """Store what is wrong with the numbered lines of both files as ``findings``, and return it."""
     return publish(check_lines(friend_lines, profile_lines), f"{output_path}/findings")
 
@@ -125,7 +127,10 @@ def export_files(
     incomplete = F.greatest(*map(F.isnull, ATTRIBUTES))
     complete = profiles.where(~incomplete).select("user_id", F.array(*ATTRIBUTES))
 
-    files = ExportedFiles(*(text.text_table(spark, f"{output_path}/{f}") for f in ExportedFiles._fields))
+    files = ExportedFiles(
+        friends=text.text_table(spark, f"{output_path}/friends"),
+        profiles=text.text_table(spark, f"{output_path}/profiles"),
+    )
     for file, rows in zip(files, (lists, complete)):
         file.replace(rows.select(numbers_line(rows[0], rows[1]).alias("line_text")))
     publish(profiles.where(incomplete), f"{output_path}/incomplete_profiles")

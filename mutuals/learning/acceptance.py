@@ -21,7 +21,12 @@ _FIRST_SLOT, _MIDDLE_SLOT, _LAST_SLOT = 1, 5.5, 10
 
 def pair_features() -> Features:
     """What is known of a pair before it is shown: its place in the graph and the rules it meets."""
-    counts = ("mutual_count", "user_friend_count", "candidate_friend_count", "candidate_follower_count")
+    counts = (
+        "mutual_count",
+        "user_friend_count",
+        "candidate_friend_count",
+        "candidate_follower_count",
+    )
     return {
         **{f"log_{name}": F.log1p(F.coalesce(name, F.lit(0))) for name in counts},
         **score.rule_flags(),

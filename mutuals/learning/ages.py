@@ -46,7 +46,8 @@ def predict_ages(
             F.avg("age").alias("mean_age"),
         )
     )
-    people, features = materialize(profiles.join(around, "user_id", "left"), "people"), age_features()
+    people = materialize(profiles.join(around, "user_id", "left"), "people")
+    features = age_features()
     model = fit_least_squares(people.where(teaches), features, F.col("age"), prior=_TYPICAL_AGE)
     model.save(profiles.sparkSession, model_path)
 

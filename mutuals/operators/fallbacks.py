@@ -43,12 +43,16 @@ def cold_start(links: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
         .join(cities, "user_id", "left")
         .withColumn("anywhere", F.explode(F.expr(pools)))
         .selectExpr(
-            "anywhere", "IF(anywhere, 0L, city) AS city", "user_id AS candidate_id", "follower_count"
+            "anywhere",
+            "IF(anywhere, 0L, city) AS city",
+            "user_id AS candidate_id",
+            "follower_count",
         )
     )
-    pool, measure = ["anywhere", "city"], "follower_count"
-    drawn = draw_strangers(requests, members, pool, measure, lists.pairs(), n).select(*PAIR, measure)
-    return top_per_group(drawn, ["user_id"], [F.desc(measure), "candidate_id"], n)
+    pool = ["anywhere", "city"]
+    drawn = draw_strangers(requests, members, pool, "follower_count", lists.pairs(), n)
+    order = [F.desc("follower_count"), "candidate_id"]
+    return top_per_group(drawn.select(*PAIR, "follower_count"), ["user_id"], order, n)
 
 
 def three_hop_fill(links: DataFrame, n: int) -> DataFrame:

@@ -71,13 +71,14 @@ def with_sessions(adds: DataFrame, gap: timedelta) -> DataFrame:
     """
     adds = adds.withColumn("period", period_number("event_time", gap))
     in_time = Window.partitionBy("user_id").orderBy("period")
+    sitting = Window.partitionBy("user_id", "first_add_at")
     continues = at_most_after("first", F.lag("last").over(in_time), gap)
     periods = (
         adds.groupBy("user_id", "period")
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("first_add_at", F.max("opening").over(in_time))
-        .withColumn("last_add_at", F.max("last").over(Window.partitionBy("user_id", "first_add_at")))
+        .withColumn("last_add_at", F.max("last").over(sitting))
         .select("user_id", "period", "first_add_at", "last_add_at")
     )
     return lookup(adds, periods, ["user_id", "period"]).drop("period")

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mutuals.operators.links import both_ways, two_way_ties, usable_links
+from mutuals.operators.links import both_ways, links_of, two_way_ties, usable_links
 from mutuals.operators.skew import (
     NO_HOT_KEYS,
     HotKeys,
@@ -100,7 +100,7 @@ class FriendLists:
 
     def edges(self) -> DataFrame:
         """One row per distinct link."""
-        return self.blocks.withColumn("friend_id", F.explode("friends")).drop("friends")
+        return links_of(self.blocks)
 
     def pairs(self) -> DataFrame:
         """The links under the column names of pairs, for matching one against the other."""
@@ -134,7 +134,7 @@ class FriendLists:
 
     def send(self, rows: DataFrame, on: str = "user_id", hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
         """Repeat each row for every ``friend_id`` of the user in its column ``on``."""
-        return self.attach(rows, on, hot).withColumn("friend_id", F.explode("friends")).drop("friends")
+        return links_of(self.attach(rows, on, hot))
 
     def fetch(self, values: DataFrame) -> DataFrame:
         """The links with their friend's row of ``values``, which has one row per ``user_id``."""

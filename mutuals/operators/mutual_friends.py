@@ -51,7 +51,7 @@ def with_mutual_count(
 
 
 def classify_pairs(pairs: DataFrame, lists: FriendLists) -> DataFrame:
-    """Each distinct pair's ``mutual_count`` and ``relation``: self, friend, candidate or stranger."""
+    """Each distinct pair's ``mutual_count`` and ``relation``: self, friend, candidate, stranger."""
     typed = pairs.selectExpr("CAST(user_id AS BIGINT)", "CAST(candidate_id AS BIGINT)")
     listed = lists.pairs().withColumn("listed", F.lit(True))
     relation = (

@@ -42,7 +42,8 @@ class Ordered:
         placed = (
             rows.repartitionByRange(*keys, *order)
             .sortWithinPartitions(*keys, *order)
-            .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+            .withColumn("_slice", F.spark_partition_id())
+            .withColumn("_place", F.monotonically_increasing_id())
         )
         return cls(materialize(placed, "slices"), keys, ["_place"], sliced=True)
 
@@ -101,7 +102,8 @@ class Ordered:
             return replace(self, rows=scanned)
 
         in_group = Window.partitionBy(*self.keys)
-        carried = F.struct(*(across(name, in_group.orderBy("_slice")).alias(name) for name in inputs))
+        by_slice = in_group.orderBy("_slice")
+        carried = F.struct(*(across(name, by_slice).alias(name) for name in inputs))
         carries = (
             rows.groupBy(*part)
             .agg(*(summary(name).alias(name) for name in inputs))

@@ -27,7 +27,7 @@ def draw_strangers(
 
     Args:
         requests: Distinct rows that name a user and, in the ``pool`` columns, a pool.
-        members: The ``pool`` columns, ``candidate_id`` and the ``measure``, of which more is better.
+        members: The ``pool`` columns, ``candidate_id`` and the ``measure``; more of it is better.
         skipped: The columns that name a user, and ``candidate_id``.
 
     Returns:

@@ -166,6 +166,6 @@ def skew_join(
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a table with one row per key, salting the hot keys that a pass over ``facts`` finds."""
+    """Join to a table with one row per key, salting the keys that are hot in ``facts``."""
     (hot,) = find_hot_keys(facts, on)
     return skew_join(facts, dimension, on, how, left_hot=hot)

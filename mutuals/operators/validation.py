@@ -43,5 +43,5 @@ def check_lines(friend_lines: DataFrame, profile_lines: DataFrame) -> DataFrame:
         .select("file_name", "line_no", F.explode(findings).alias("finding"), "line_text")
         .where("finding IS NOT NULL")
     )
-    failing = lines.where("malformed").selectExpr("file_name", "line_no", "'malformed'", "line_text")
-    return distorting.union(failing)
+    failing = lines.where("malformed").withColumn("finding", F.lit("malformed"))
+    return distorting.union(failing.select(distorting.columns))

@@ -1,7 +1,7 @@
 """Ready-made queries over a data set.
 
-Each public function takes a session and the folder of a data set (see ``sources.dataset``), runs one
-operator or job with the usual settings, and returns a DataFrame. Whatever a job stores goes to
+Each public function takes a session and the folder of a data set (see ``sources.dataset``), runs
+one operator or job with the usual settings, and returns a DataFrame. Whatever a job stores goes to
 scratch space; call the job itself to keep it.
 
 Each ``*_sql`` module states, in DuckDB SQL over the same tables, what the queries beside it return.

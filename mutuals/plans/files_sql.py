@@ -42,7 +42,8 @@ SELECT user_id, friends, len(friends)::INT AS friend_count FROM friend_rows WHER
 
 FRIEND_FILE_LINKS = f"WITH {FILES} SELECT * FROM file_links"
 
-INGEST_PROFILE_FILE = f"WITH {FILES} SELECT user_id, gender, age, city, education FROM file_profiles"
+INGEST_PROFILE_FILE = f"""
+WITH {FILES} SELECT user_id, gender, age, city, education FROM file_profiles"""
 
 VALIDATE_INPUT_FILES = f"""
 WITH {FILES},

@@ -17,7 +17,8 @@ paths AS (
     FROM edges a JOIN edges b ON a.friend_id = b.user_id),
 listed AS (SELECT user_id, friend_id AS candidate_id FROM edges),
 introductions AS (
-    SELECT * FROM paths ANTI JOIN listed USING (user_id, candidate_id) WHERE user_id <> candidate_id),
+    SELECT * FROM paths ANTI JOIN listed USING (user_id, candidate_id)
+    WHERE user_id <> candidate_id),
 candidates AS {candidates_of("edges")},
 friend_counts AS (SELECT user_id, count(*) AS friend_count FROM edges GROUP BY ALL),
 follower_counts AS (SELECT candidate_id, count(*) AS follower_count FROM listed GROUP BY ALL)"""
@@ -35,7 +36,8 @@ FROM {candidates_of("friendships")} QUALIFY rank <= 3"""
 
 RECOMMEND_ALL = f"""
 WITH {_GRAPH}
-SELECT user_id, candidate_id, mutual_count, {rank_by("mutual_count DESC")} AS rank FROM candidates"""
+SELECT user_id, candidate_id, mutual_count, {rank_by("mutual_count DESC")} AS rank
+FROM candidates"""
 
 RECOMMEND_THEN_SCORE = f"""
 WITH {_GRAPH}
@@ -146,6 +148,7 @@ pairs AS (
 counted AS (
     SELECT user_id, candidate_id, count(via_id) AS mutual_count
     FROM pairs LEFT JOIN paths USING (user_id, candidate_id) GROUP BY ALL)
-SELECT p.*, CASE WHEN p.user_id = p.candidate_id THEN 'self' WHEN e.user_id IS NOT NULL THEN 'friend'
+SELECT p.*, CASE WHEN p.user_id = p.candidate_id THEN 'self'
+                 WHEN e.user_id IS NOT NULL THEN 'friend'
                  WHEN mutual_count > 0 THEN 'candidate' ELSE 'stranger' END AS relation
 FROM counted p LEFT JOIN edges e ON e.user_id = p.user_id AND e.friend_id = p.candidate_id"""

@@ -80,7 +80,8 @@ sizes AS (SELECT user_id, count(*) AS size FROM {best_of(candidates_of("edges"),
 labelled AS (
     SELECT coalesce(city::VARCHAR, 'unknown') AS place, coalesce(size, 0) AS size,
            CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN 'under_25'
-                WHEN age < 40 THEN '25_to_39' WHEN age < 60 THEN '40_to_59' ELSE '60_plus' END AS band
+                WHEN age < 40 THEN '25_to_39' WHEN age < 60 THEN '40_to_59'
+                ELSE '60_plus' END AS band
     FROM profiles LEFT JOIN sizes USING (user_id))
 SELECT coalesce(place, 'all') AS city_label, coalesce(band, 'all') AS age_band,
        count(*) AS user_count, count(*) FILTER (size = 0) AS users_with_none,
@@ -113,7 +114,8 @@ WITH {_NEW_PAIRS}, {_BOTH_RANKS},
 marked AS (
     SELECT r.*, n.user_id AS hit FROM ranked r LEFT JOIN new_pairs n USING (user_id, candidate_id)),
 by_reading AS (UNPIVOT marked ON documented, as_coded INTO NAME reading VALUE rank),
-cells AS (SELECT unnest(['documented', 'as_coded']) AS reading, range::INT AS top_n FROM range(1, 11))
+cells AS (
+    SELECT unnest(['documented', 'as_coded']) AS reading, range::INT AS top_n FROM range(1, 11))
 SELECT c.reading, top_n, count(rank) AS suggestions, count(hit) AS hits,
        hits / nullif(suggestions, 0) AS hit_precision,
        hits / nullif((SELECT count(*) FROM new_pairs), 0) AS hit_recall
@@ -131,7 +133,8 @@ PROBABILITY_CALIBRATION = f"""
 WITH reactions AS (
     SELECT DISTINCT * FROM shown_pairs
     WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL AND accepted IS NOT NULL),
-scored AS (SELECT round({PROBABILITY} * 10)::INT AS score, accepted FROM {with_profiles("reactions")}),
+scored AS (
+    SELECT round({PROBABILITY} * 10)::INT AS score, accepted FROM {with_profiles("reactions")}),
 by_score AS (
     SELECT score AS score_tenths, count(*) AS showings, count(*) FILTER (accepted) AS accepted_count
     FROM scored GROUP BY ALL)
@@ -150,7 +153,8 @@ applied AS (
     FROM usable_events LEFT JOIN edges e USING (user_id, friend_id)),
 days AS (
     SELECT event_date, count(*) FILTER (after AND NOT before) AS gained,
-           count(*) FILTER (before AND NOT after) AS lost, count(*) FILTER (before = after) no_effect
+           count(*) FILTER (before AND NOT after) AS lost,
+           count(*) FILTER (before = after) AS no_effect
     FROM applied GROUP BY ALL)
 SELECT *, ((SELECT count(*) FROM edges) + sum(gained - lost) OVER (ORDER BY event_date))::BIGINT
     AS edges_at_end

@@ -18,7 +18,8 @@ SCORE_TERMS_BOTH_READINGS = f"""
 WITH pairs AS (
     SELECT DISTINCT user_id, candidate_id FROM shown_pairs
     WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL)
-SELECT p.*, {shared.GENDER_TERM} AS gender_term, {shared.LEGACY_GENDER_TERM} AS gender_term_as_coded,
+SELECT p.*,
+       {shared.GENDER_TERM} AS gender_term, {shared.LEGACY_GENDER_TERM} AS gender_term_as_coded,
        {shared.AGE_TERM} AS age_term, {shared.LEGACY_AGE_TERM} AS age_term_as_coded,
        {shared.CITY_TERM} AS city_term, {shared.EDUCATION_TERM} AS education_term,
        {shared.PROBABILITY} AS probability, {shared.LEGACY_PROBABILITY} AS probability_as_coded

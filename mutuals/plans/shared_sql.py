@@ -6,10 +6,11 @@ TWO_WAY = f"""{EDGES},
 two_way AS (SELECT * FROM edges INTERSECT SELECT friend_id, user_id FROM edges)"""
 
 NEIGHBOURS = f"""{EDGES},
-neighbours AS (SELECT DISTINCT * FROM (FROM edges UNION ALL SELECT friend_id, user_id FROM edges))"""
+neighbours AS (SELECT * FROM edges UNION SELECT friend_id, user_id FROM edges)"""
 
 USABLE_EVENTS = """usable_events AS (
-    SELECT DISTINCT * FROM friend_events WHERE user_id <> friend_id AND kind IN ('add', 'remove'))"""
+    SELECT DISTINCT * FROM friend_events
+    WHERE user_id <> friend_id AND kind IN ('add', 'remove'))"""
 
 FINAL_EDGES = f"""{EDGES}, {USABLE_EVENTS},
 deciding AS (
@@ -21,7 +22,8 @@ final_edges AS (
     WHERE kind IS DISTINCT FROM 'remove')"""
 
 PROFILE_EVENTS = """usable_profile_events AS (
-    SELECT DISTINCT * FROM profile_events WHERE user_id IS NOT NULL AND kind IN ('upsert', 'delete')),
+    SELECT DISTINCT * FROM profile_events
+    WHERE user_id IS NOT NULL AND kind IN ('upsert', 'delete')),
 last_profile_events AS (
     SELECT * FROM usable_profile_events QUALIFY row_number() OVER (
         PARTITION BY user_id ORDER BY event_time DESC, event_id DESC) = 1)"""

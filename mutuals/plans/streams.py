@@ -13,7 +13,8 @@ from mutuals.streaming.replay import Start, replay_feeds, replay_lines
 
 
 def _replay(spark: SparkSession, data_dir: str, start: Start, *feeds: str) -> None:
-    replay_feeds(start, "received_at", **{name: read_table(spark, data_dir, name) for name in feeds})
+    tables = {name: read_table(spark, data_dir, name) for name in feeds}
+    replay_feeds(start, "received_at", **tables)
 
 
 def stream_friend_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The write option that decides whether a finished folder gets its ``_SUCCESS`` marker.
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""

@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mutuals.sources.folders import locate
+from mutuals.sources.folders import MARK_COMPLETE, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -88,7 +88,7 @@ def _write(
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(metric.alias(key) for key, metric in metrics.items()))
-    rows.write.parquet(folder)
+    rows.write.option(MARK_COMPLETE, False).parquet(folder)
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return written, observation.get if metrics else {}
 

@@ -25,7 +25,6 @@ COMPACTION_SETTING = "spark.mutuals.foldersBeforeCompaction"
 DEFAULT_FOLDERS_BEFORE_COMPACTION = 16
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)(?:-([\w.-]+))?")
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Write(NamedTuple):
@@ -63,6 +62,11 @@ class StoredTable:
         """The folders that make up the present content, oldest first."""
         return [write.folder for write in self._live_writes()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for a retention job to expire."""
+        live = self._live_writes()
+        return [write.folder for write in self._writes() if live and write < live[0]]
+
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned DataFrame."""
         writes = self._live_writes()
@@ -102,6 +106,13 @@ class StoredTable:
         )
         self.compact_if_due()
 
+    def accumulate(self, amounts: DataFrame, label: str) -> None:
+        """Add every column outside the key to what is stored under that key."""
+        key, amounts = list(self.key), self._conform(amounts)
+        both = self.read().join(amounts, key, "left_semi").unionByName(amounts)
+        totals = (F.sum(name).alias(name) for name in amounts.drop(*key).columns)
+        self.upsert(both.groupBy(*key).agg(*totals), label)
+
     def compact_if_due(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Fold many small writes into one, leaving only the rows that ``keep`` returns."""
         limit = self.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_FOLDERS_BEFORE_COMPACTION))
@@ -116,7 +127,7 @@ class StoredTable:
         name = f"{number:06d}-{kind}" + ("" if label is None else f"-{label}")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
-        writer = rows(number).write.format(self.file_format).option(_MARK_COMPLETE, True)
+        writer = rows(number).write.format(self.file_format).option(folders.MARK_COMPLETE, True)
         writer.save(f"{self.path}/{name}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -45,6 +45,21 @@ def with_event_watermark(events: DataFrame, lateness: timedelta) -> DataFrame:
     return events.withWatermark("event_time", delay).union(brake)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs update mode.
+
+    On a stream ``dropDuplicates`` shuffles every copy of a row to one task. An aggregation is done
+    partly before the shuffle, so a flood of copies stays where it was read.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],

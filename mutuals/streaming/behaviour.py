@@ -117,7 +117,8 @@ class SuggestionConversions:
         self.recent_adds.append(adds.distinct(), label)
 
         earliest_add = adds.agg(F.min("event_time")).scalar()
-        waiting = self.conversions.read().where(at_most_after(earliest_add, "shown_at", self._within))
+        in_reach = at_most_after(earliest_add, "shown_at", self._within)
+        waiting = self.conversions.read().where(in_reach)
         answered = waiting.join(as_pairs(adds).distinct(), PAIR, "left_semi").select(*_SHOWING)
         new = arrivals.where("showing_id IS NOT NULL").select(*_SHOWING)
         showings = materialize(new.union(answered).distinct(), "open-showings")

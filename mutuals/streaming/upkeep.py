@@ -33,7 +33,9 @@ class CalculationStream:
         self._path, self._uploads_path = path, uploads_path
         self.store = CalculationStore(spark, path)
 
-    def start(self, requests: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+    def start(
+        self, requests: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    ) -> list[StreamingQuery]:
         """Start, or resume, on a stream of requests."""
         return [start_batches(requests, self._serve, f"{self._path}/checkpoint", trigger)]
 
@@ -43,7 +45,7 @@ class CalculationStream:
 
 
 class FriendFileStream:
-    """Builds one link table from all friend files that arrive, counting how often each is listed."""
+    """Builds one link table from all friend files that arrive, counting each link's entries."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
@@ -58,10 +60,7 @@ class FriendFileStream:
     def _add(self, lines: DataFrame, label: str) -> None:
         parsed = text.parse_friend_lines(lines)
         entries = links_of(text.set_aside_malformed(parsed, self.rejected_lines, label))
-        new = entries.groupBy(*LINK).agg(F.count("*").alias("times_listed"))
-        both = self.links.read().join(new, LINK, "left_semi").union(new)
-        totals = both.groupBy(*LINK).agg(F.sum("times_listed").alias("times_listed"))
-        self.links.upsert(totals, label)
+        self.links.accumulate(entries.groupBy(*LINK).agg(F.count("*").alias("times_listed")), label)
 
 
 class ProfileStream:

@@ -1,7 +1,7 @@
 """Counts over windows of event time.
 
-Both jobs keep their counts in Spark's state, which the watermark clears once a window can no longer
-change. They run in update mode, so the stored tables also show the windows that are still open.
+Spark's state remembers what each window has already seen, until the watermark closes the window.
+Whatever is new is added to stored counts at once, so the tables also show the open windows.
 """
 
 from datetime import timedelta
@@ -16,7 +16,15 @@ from mutuals.operators.links import LINK
 from mutuals.operators.ordered import top_per_group
 from mutuals.sources.dataset import SCHEMAS
 from mutuals.sources.stored import StoredTable
-from mutuals.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches, with_event_watermark
+from mutuals.streaming.batches import (
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    first_sightings,
+    start_batches,
+    with_event_watermark,
+)
+
+_ACCOUNT_IN_WINDOW = ["window_start", "friend_id"]
 
 
 class HourlyActivity:
@@ -41,25 +49,25 @@ class HourlyActivity:
         uncounted = events.withColumn("reason", reason).where("reason IS NOT NULL")
         # An event is both a sighting of itself and one of its user, so that a single
         # deduplication serves all three exact counts.
-        counts = (
+        sightings = first_sightings(
             with_event_watermark(events.where(reason.isNull()), self._lateness)
             .withColumn("window", F.window("event_time", "1 hour"))
             .selectExpr("window", "stack(2, kind, event_id, 'user', user_id) AS (sighting, id)")
-            .dropDuplicates()
-            .groupBy("window")
-            .agg(
-                F.expr("count_if(sighting = 'add') AS adds"),
-                F.expr("count_if(sighting = 'remove') AS removes"),
-                F.expr("count_if(sighting = 'user') AS active_users"),
-            )
-            .selectExpr("window.start AS window_start", "adds", "removes", "active_users")
         )
         checkpoints = f"{self._path}/checkpoint"
         return [
-            start_batches(counts, self.hours.upsert, f"{checkpoints}/counts", trigger, "update"),
+            start_batches(sightings, self._count, f"{checkpoints}/counts", trigger, "update"),
             start_batches(uncounted, self.set_aside.append, f"{checkpoints}/uncounted", trigger),
         ]
 
+    def _count(self, sightings: DataFrame, label: str) -> None:
+        counts = sightings.groupBy(F.col("window.start").alias("window_start")).agg(
+            F.expr("count_if(sighting = 'add') AS adds"),
+            F.expr("count_if(sighting = 'remove') AS removes"),
+            F.expr("count_if(sighting = 'user') AS active_users"),
+        )
+        self.hours.accumulate(counts, label)
+
 
 class TrendingAccounts:
     """The ``n`` accounts that the most people added, in each sliding window."""
@@ -75,33 +83,31 @@ class TrendingAccounts:
     ):
         self._path, self._n, self._lateness = path, n, lateness
         self._window = F.window("event_time", interval(length), interval(slide))
+        counts = "window_start TIMESTAMP, friend_id BIGINT, new_followers BIGINT"
+        self.followers = StoredTable(spark, f"{path}/followers", counts, key=_ACCOUNT_IN_WINDOW)
         self.rankings = StoredTable(
-            spark,
-            f"{path}/trending",
-            "window_start TIMESTAMP, friend_id BIGINT, new_followers BIGINT, rank INT",
-            key=["window_start"],
+            spark, f"{path}/trending", f"{counts}, rank INT", key=["window_start"]
         )
 
     def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start, or resume, on a stream of friend events."""
         on_time = at_most_after("received_at", "event_time", self._lateness)
-        counts = (
-            with_event_watermark(events.where(link_events.is_add() & on_time), self._lateness)
-            .select(self._window, *LINK)
-            .dropDuplicates()
-            .groupBy("window", "friend_id")
-            .count()
-            .selectExpr("window.start AS window_start", "friend_id", "count AS new_followers")
-        )
-        return [start_batches(counts, self._rerank, f"{self._path}/checkpoint", trigger, "update")]
+        adds = with_event_watermark(events.where(link_events.is_add() & on_time), self._lateness)
+        follows = first_sightings(adds.select(self._window, *LINK))
+        return [start_batches(follows, self._rerank, f"{self._path}/checkpoint", trigger, "update")]
+
+    def _rerank(self, follows: DataFrame, label: str) -> None:
+        follows = follows.withColumn("window_start", F.col("window.start"))
+        gains = follows.groupBy(*_ACCOUNT_IN_WINDOW).agg(F.count("*").alias("new_followers"))
+        self.followers.accumulate(gains, label)
 
-    def _rerank(self, risen: DataFrame, label: str) -> None:
         # Counts only rise, so the new leaders are among the old ones and those that just rose.
-        windows = risen.select("window_start").distinct()
+        risen = self.followers.read().join(gains, _ACCOUNT_IN_WINDOW, "left_semi")
+        windows = follows.select("window_start").distinct()
         leaders = self.rankings.read().join(windows, "window_start", "left_semi").drop("rank")
         contenders = (
             leaders.unionByName(risen)
-            .groupBy("window_start", "friend_id")
+            .groupBy(*_ACCOUNT_IN_WINDOW)
             .agg(F.max("new_followers").alias("new_followers"))
         )
         order = [F.desc("new_followers"), "friend_id"]

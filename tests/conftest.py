@@ -13,7 +13,9 @@ from tests.support.frames import settings, stored_rows, tuples, write_dataset
 
 # A dozen rows make a hot key, so that small data takes the paths that are meant for hubs.
 TINY_SLICES = {ROWS_PER_SLICE_SETTING: 12}
+AS_IF_HUGE = {**TINY_SLICES, "spark.sql.autoBroadcastJoinThreshold": -1}
 QUERIES_AT_ONCE = 5
+JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
 
 
 @pytest.fixture(scope="session")
@@ -28,9 +30,10 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset shows up anything that leans on the session's time zone.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -57,14 +60,15 @@ def data_dirs(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def query_runs(request, spark, data_dirs):
-    """Runs the queries of all selected tests, a few at a time: alone, each leaves most cores idle."""
+    """Runs the queries of all selected tests a few at a time; one alone leaves most cores idle."""
 
     def run(name, dataset):
         session = spark.newSession()
-        with settings(session, TINY_SLICES if dataset == "awkward" else {}), scratch_block(session):
+        with settings(session, AS_IF_HUGE if dataset == "awkward" else {}), scratch_block(session):
             return all_queries()[name](session, data_dirs[dataset]).toArrow()
 
-    cases = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
+    tests = request.session.items
+    cases = (test.callspec.params for test in tests if "result" in test.fixturenames)
     wanted = dict.fromkeys((case["query"], case["dataset"]) for case in cases)
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     yield {case: pool.submit(run, *case) for case in wanted}

@@ -145,7 +145,10 @@ def _calculations(chooser):
     for number, (name, profile_file, flag, top_n, spoiled) in enumerate(cases):
         requests.append((name, at(hours=number), "f.txt", profile_file, flag, top_n))
         people = list(range(30 if name == "007" else 8))
-        files = {"base": _friend_lines(chooser, people), "secondary": _profile_lines(chooser, people)}
+        files = {
+            "base": _friend_lines(chooser, people),
+            "secondary": _profile_lines(chooser, people),
+        }
         for role, lines in files.items():
             if role in spoiled:
                 lines[chooser.randrange(4)] = lines[6] = "1 2 3"

@@ -90,7 +90,8 @@ def inferred_cities(friends, stated):
     cities, hops = dict(stated), hops_from(friends, stated)
     for user in sorted(hops.keys() - stated.keys(), key=hops.get):
         cities[user] = commonest(cities[f] for f in friends[user] if hops[f] < hops[user])
-    return sorted((user, cities.get(user), hops.get(user)) for user in friends.keys() - stated.keys())
+    unstated = friends.keys() - stated.keys()
+    return sorted((user, cities.get(user), hops.get(user)) for user in unstated)
 
 
 def propagated_labels(friends, sweeps):
@@ -130,12 +131,12 @@ def walk_visits(friends, damping=0.85):
 
 def area_under_roc(positives, negatives):
     ordered = np.sort(negatives)
-    beaten = np.searchsorted(ordered, positives, "left") + np.searchsorted(ordered, positives, "right")
+    beaten = sum(np.searchsorted(ordered, positives, side) for side in ("left", "right"))
     return beaten.mean() / 2 / len(ordered)
 
 
 def assert_ranked(rows, n):
-    """Rows of user, candidate, measure and rank must number at most ``n`` distinct pairs in order."""
+    """Rows of user, candidate, measure and rank must number up to ``n`` distinct pairs in order."""
     lists = defaultdict(list)
     for user, candidate, measure, rank, *_ in rows:
         lists[user].append((-measure, candidate, rank))

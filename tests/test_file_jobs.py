@@ -61,7 +61,7 @@ def test_lenient_forms_of_profile_lines(spark, file_with):
 )
 def test_malformed_forms(spark, parse, lines):
     parsed = parse(frame(spark, text.LINE_SCHEMA, [(line,) for line in lines]))
-    assert rows_of(parsed.select("line_text", "malformed")) == sorted((line, True) for line in lines)
+    assert dict(rows_of(parsed.select("line_text", "malformed"))) == dict.fromkeys(lines, True)
 
 
 def test_a_very_long_compressed_line_is_read_whole(spark, file_with):
@@ -74,7 +74,7 @@ def test_a_very_long_compressed_line_is_read_whole(spark, file_with):
     "score, give_profiles, line",
     [(True, True, "1 4, 0.3"), (True, False, "1 4"), (False, True, "1 4")],
 )
-def test_scoring_needs_both_the_flag_and_the_file(spark, file_with, output, score, give_profiles, line):
+def test_scoring_needs_the_flag_and_the_file(spark, file_with, output, score, give_profiles, line):
     profiles_path = file_with(PROFILES, "profiles.txt") if give_profiles else None
     results = recommend_from_files(
         spark, file_with(FRIENDS), output, profiles_path=profiles_path, score=score
@@ -126,7 +126,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, file_with):
 
 
 def test_command_line_prints_the_result_folder(spark, file_with, output, capsys):
-    scoring = ["--profiles", file_with(PROFILES, "profiles.txt"), "--score", "--reading", "as_coded"]
+    profiles_path = file_with(PROFILES, "profiles.txt")
+    scoring = ["--profiles", profiles_path, "--score", "--reading", "as_coded"]
     assert cli.main(["recommend", file_with(FRIENDS), output, "-n", "all", *scoring]) == 0
     assert lines_in(capsys.readouterr().out.strip()) == ["1 4, 0.30000000000000004", "1 5, 0.1"]
 
@@ -138,4 +139,5 @@ def test_command_line_reports_a_malformed_line(spark, file_with, output, capsys)
 
 def test_command_line_validates_files(spark, file_with, output):
     cli.main(["validate", file_with("1 2\n\n1 x\n"), file_with(PROFILES, "profiles.txt"), output])
-    assert rows_of(spark.read.parquet(f"{output}/findings/*")) == [("friends", 3, "malformed", "1 x")]
+    findings = spark.read.parquet(f"{output}/findings/*")
+    assert rows_of(findings) == [("friends", 3, "malformed", "1 x")]

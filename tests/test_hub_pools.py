@@ -67,7 +67,9 @@ def test_pooling_with_a_limit_per_network(spark, pooled_hubs):
     rows = [(n, *link) for n in limits for link in links]
     networks = frame(spark, "n INT, user_id BIGINT, friend_id BIGINT", rows)
     assert rows_of(recommend(networks, F.col("n"), scope=["n"])) == [
-        (n, *row) for n in limits for row in brute_force.suggestions(brute_force.friend_sets(links), n)
+        (n, *suggestion)
+        for n in limits
+        for suggestion in brute_force.suggestions(brute_force.friend_sets(links), n)
     ]
     assert pooled_hubs == [2]
 

@@ -37,7 +37,8 @@ def test_score_weights_maximise_the_likelihood(spark, data_dirs, rows):
     showings, profiles = read_tables(spark, data_dirs["awkward"], "shown_pairs", "profiles")
     terms = {**score.rule_flags(), "intercept": F.lit(True)}
     columns = [terms[name].alias(name) for name, *_ in rows]
-    table = np.array(rows_of(attach_profiles(reactions(showings), profiles).select(*columns, "accepted")))
+    described = attach_profiles(reactions(showings), profiles)
+    table = np.array(rows_of(described.select(*columns, "accepted")))
     design, accepted = table[:, :-1].astype(float), table[:, -1]
 
     chance = 1 / (1 + np.exp(-design @ np.log([row[2] for row in rows])))
@@ -53,13 +54,16 @@ def test_acceptance_is_predicted_for_held_out_users(rows, stored):
 
 
 def test_held_out_reactions_do_not_reach_the_model(spark, data_dirs, tmp_path, tiny_slices):
-    showings, *network = read_tables(spark, data_dirs["awkward"], "shown_pairs", "friendships", "profiles")
+    tables = "shown_pairs", "friendships", "profiles"
+    showings, *network = read_tables(spark, data_dirs["awkward"], *tables)
     held_out = F.expr(models.HELD_OUT_USERS)
     flipped = showings.withColumn("accepted", F.col("accepted") != held_out)
-    first, second = (
-        [row[4] for row in rows_of(acceptance.train_and_test(rows, *network, held_out, str(tmp_path)))]
-        for rows in (showings, flipped)
-    )
+
+    def predictions(reactions_seen):
+        tested = acceptance.train_and_test(reactions_seen, *network, held_out, str(tmp_path))
+        return [row[4] for row in rows_of(tested)]
+
+    first, second = predictions(showings), predictions(flipped)
     assert first == pytest.approx(second, abs=1e-9)
     assert all(0 < chance < 1 for chance in first)
     assert spark.read.parquet(f"{tmp_path}/metrics/*").first().examples == len(first)
@@ -122,7 +126,8 @@ def test_predicted_ages_beat_the_median(rows, stored):
     )
     median = statistics.median(stated[user] for user in teachers)
     tested = [(age, predicted) for _, held_out, age, predicted in rows if held_out]
-    assert sum(abs(age - p) for age, p in tested) <= 0.9 * sum(abs(age - median) for age, _ in tested)
+    error = sum(abs(age - predicted) for age, predicted in tested)
+    assert error <= 0.9 * sum(abs(age - median) for age, _ in tested)
 
 
 def test_held_out_ages_do_not_reach_any_prediction(spark, data_dirs, tmp_path, tiny_slices):
@@ -163,7 +168,7 @@ def test_held_out_friendships_do_not_reach_the_embeddings(spark):
     ring = {**chain, 1: [2, 9], 9: [3, 1]}
     held_out = F.expr(models.HELD_OUT_FRIENDSHIPS)
     first, second = (
-        np.array([v for _, v in rows_of(embeddings.embed_users(links_frame(spark, lists), held_out))])
+        dict(rows_of(embeddings.embed_users(links_frame(spark, lists), held_out)))
         for lists in (chain, ring)
     )
-    assert first == pytest.approx(second)
+    assert first == {user: pytest.approx(vector) for user, vector in second.items()}

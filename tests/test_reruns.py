@@ -1,7 +1,5 @@
 """Batch jobs that keep stored tables can be repeated, reordered and stopped without harm."""
 
-from pathlib import Path
-
 import pytest
 
 from mutuals import CalculationStore, MalformedLineError, recommend
@@ -47,13 +45,15 @@ def test_merging_a_friend_file_again_changes_nothing(spark, tmp_path):
     assert [row[2] for row in rows_of(store.merge_friend_file(lines))] == (
         ["removed", "kept", "added", "removed", "kept"]
     )
-    assert rows_of(store.merge_friend_file(lines)) == [(1, 3, "kept"), (1, 4, "kept"), (3, 1, "kept")]
+    again = store.merge_friend_file(lines)
+    assert rows_of(again) == [(1, 3, "kept"), (1, 4, "kept"), (3, 1, "kept")]
     assert rows_of(store.edges()) == [(1, 3, None), (1, 4, None), (3, 1, None)]
     assert rows_of(store.rejected_lines.read()) == [("3 x",)]
 
 
 def test_upserting_a_profile_file_again_changes_nothing(spark, tmp_path):
-    store = ProfileStore(spark, str(tmp_path)).initialize(frame(spark, "profiles", TABLES["profiles"]))
+    profiles = frame(spark, "profiles", TABLES["profiles"])
+    store = ProfileStore(spark, str(tmp_path)).initialize(profiles)
     lines = frame(spark, "profile_lines", TABLES["profile_lines"])
     first = [row[:5] for row in rows_of(store.upsert_profile_file(lines))]
     assert rows_of(store.upsert_profile_file(lines)) == [(*row, "unchanged") for row in first]

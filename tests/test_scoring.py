@@ -58,4 +58,5 @@ def test_every_legacy_score_is_printed_with_its_shortest_digits(spark):
 def test_other_columns_stay_and_repeated_profiles_repeat_the_pair(spark):
     pairs = frame(spark, f"note STRING, {PAIRS}", [("kept", 1, 2)])
     profiles = frame(spark, "profiles", [(1, 0, 20, 1, 0)] * 2 + [(2, 0, 20, 2, 0)] * 3)
-    assert rows_of(score_pairs(pairs, profiles)) == [("kept", 1, 2, 0, 20, 1, 0, 0, 20, 2, 0, 0.7)] * 6
+    expected = ("kept", 1, 2, 0, 20, 1, 0, 0, 20, 2, 0, 0.7)
+    assert rows_of(score_pairs(pairs, profiles)) == [expected] * 6

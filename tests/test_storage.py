@@ -38,6 +38,8 @@ def test_upserts_replace_all_rows_of_their_keys(spark, keyed, max_folders):
         keyed.upsert(frame(spark, SCHEMA, [(2, "g"), (2, "h")]))
     assert rows_of(keyed.read()) == [(1, "f"), (2, "g"), (2, "h"), (4, "e")]
     assert len(keyed.live_folders()) == min(max_folders, 3)
+    written = sorted(map(str, Path(keyed.path).iterdir()))
+    assert keyed.superseded_folders() + keyed.live_folders() == written
 
 
 def test_a_label_is_written_once_even_after_compaction(spark, log):

@@ -38,7 +38,8 @@ def dying_once(job, written):
     def start(*streams):
         loads.append(streams)
         if len(loads) == 2:
-            with stops_after_writing(written), pytest.raises(StreamingQueryException, match="Stopped"):
+            dies = pytest.raises(StreamingQueryException, match="Stopped")
+            with stops_after_writing(written), dies:
                 run_to_end(job.start(*streams))
         return job.start(*streams)
 
