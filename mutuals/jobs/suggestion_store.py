@@ -46,7 +46,7 @@ class SuggestionStore:
 
         old = self.suggestions.read().join(affected, "user_id", "left_semi")
         new = recommend_for(affected, friend_lists(materialize(nearby, "nearby-links")), self.n)
-        self.last_changes.replace(_differences(old, new), load)
+        self.last_changes.replace(_differences(old, new))
         changes = self.last_changes.read()
         self.suggestions.upsert(
             changes.where("outcome <> 'left'").selectExpr(

@@ -71,6 +71,41 @@ class Candidates:
         return self.ranked(n, *(measures or ["mutual_count"])).pairs()
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """Which users are too wide for one task, as a test on their id; None if nobody is."""
+
+    owner: Sequence[str]
+    is_wide: Column | None
+    link_count: int
+
+    @classmethod
+    def of(
+        cls, first: FriendLists, second: FriendLists, excluded: Sequence[FriendLists] = ()
+    ) -> "Lanes":
+        """Wide users have a long list of their own, or a friend who has one in ``second``."""
+        wide = [lists.long for lists in (first, *excluded)]
+        if second.long:
+            friend = [*first.scope, "friend_id"]
+            into_long_lists = first.edges().where(second.long.holds(friend))
+            wide += find_hot_keys(into_long_lists, first.owner, weight=second.long.size(friend))
+        tests = [users.holds(first.owner) for users in wide if users]
+        return cls(first.owner, reduce(operator.or_, tests) if tests else None, first.link_count)
+
+    def tally(self, offers: DataFrame, *aggregates: Column) -> Candidates:
+        """Aggregate rows that offer a user an array ``friends``, per user and entry."""
+
+        def unpacked(rows: DataFrame) -> DataFrame:
+            entries = rows.withColumn("candidate_id", F.explode("friends"))
+            return entries.groupBy(*self.owner, "candidate_id").agg(*aggregates)
+
+        ordinary, wide = offers, None
+        if self.is_wide is not None:
+            ordinary, wide = offers.where(~self.is_wide), unpacked(offers.where(self.is_wide))
+        by_user = spread_by(ordinary, *self.owner, row_count=self.link_count)
+        return Candidates(self.owner, unpacked(by_user), wide)
+
+
 def find_candidates(
     first: FriendLists,
     second: FriendLists | None = None,
@@ -85,55 +120,27 @@ def find_candidates(
     of each expression in ``sums``. Those may read ``via_id`` and the further columns of both lists.
     """
     second, sums = second or first, dict(sums or {})
-    owner, known = first.owner, [first, *excluded]
-
-    def offers(users: Column) -> DataFrame:
-        steps = first.edges().where(users).withColumnRenamed("friend_id", "via_id")
-        offered = second.attach(steps, "via_id", first.popular).select(
-            *owner,
-            "friends",
-            F.lit(False).alias("known"),
-            *(amount.alias(name) for name, amount in sums.items()),
-        )
-        for lists in known:
-            own = lists.blocks.where(users).select(*owner, "friends", F.lit(True).alias("known"))
-            offered = offered.unionByName(own, allowMissingColumns=True)
-        return offered
-
-    def tally(offered: DataFrame) -> DataFrame:
-        return (
-            offered.select(*owner, "known", *sums, F.explode("friends").alias("candidate_id"))
-            .where("user_id <> candidate_id")
-            .groupBy(*owner, "candidate_id")
-            .agg(
-                F.count("*").alias("mutual_count"),
-                F.bool_or("known").alias("known"),
-                *(F.sum(name).alias(name) for name in sums),
-            )
-            .where("NOT known")
-            .drop("known")
-        )
-
-    def by_user(offered: DataFrame) -> DataFrame:
-        return spread_by(offered, *owner, row_count=first.link_count)
-
-    is_wide = _has_wide_reach(first, second, known)
-    if is_wide is None:
-        return Candidates(owner, tally(by_user(offers(F.lit(True)))))
-    return Candidates(owner, tally(by_user(offers(~is_wide))), tally(offers(is_wide)))
-
-
-def _has_wide_reach(
-    first: FriendLists, second: FriendLists, known: Sequence[FriendLists]
-) -> Column | None:
-    """A test for the users who have a long list or a friend with one; None if nobody has."""
-    wide = [lists.long for lists in known]
-    if second.long:
-        friend = [*first.scope, "friend_id"]
-        into_long_lists = first.edges().where(second.long.holds(friend))
-        wide += find_hot_keys(into_long_lists, first.owner, weight=second.long.size(friend))
-    tests = [users.holds(first.owner) for users in wide if users]
-    return reduce(operator.or_, tests) if tests else None
+    owner = first.owner
+    steps = first.edges().withColumnRenamed("friend_id", "via_id")
+    offers = second.attach(steps, "via_id", first.popular).select(
+        *owner,
+        "friends",
+        F.lit(False).alias("known"),
+        *(amount.alias(name) for name, amount in sums.items()),
+    )
+    for lists in (first, *excluded):
+        own = lists.blocks.select(*owner, "friends", F.lit(True).alias("known"))
+        offers = offers.unionByName(own, allowMissingColumns=True)
+
+    tallied = Lanes.of(first, second, excluded).tally(
+        offers,
+        F.count("*").alias("mutual_count"),
+        F.bool_or("known").alias("known"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+    return tallied.transform(
+        lambda pairs: pairs.where("user_id <> candidate_id AND NOT known").drop("known")
+    )
 
 
 def candidate_counts(lists: FriendLists, enough: int) -> DataFrame:

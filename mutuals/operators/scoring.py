@@ -20,13 +20,14 @@ def attach_people(pairs: DataFrame, people: DataFrame, scope: Sequence[str] = ()
     suggested to everybody.
     """
     facts = people.drop(*scope, "user_id").columns
-    enriched = pairs
+    added = [f"{role}_{name}" for role in ROLES for name in facts]
+    enriched = kept = pairs.drop(*added)
     for role in ROLES:
         side = people.selectExpr(
             *scope, f"user_id AS {role}_id", *(f"{name} AS {role}_{name}" for name in facts)
         )
         enriched = enriched.join(side, [*scope, f"{role}_id"], "left")
-    return enriched.select(*pairs.columns, *(f"{role}_{name}" for role in ROLES for name in facts))
+    return enriched.select(kept["*"], *added)
 
 
 def attach_profiles(pairs: DataFrame, profiles: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -26,25 +26,24 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows to give a task that multiplies them or holds them all in memory."""
-    return _SLICES_PER_TASK * rows_per_slice(spark)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks for the rows and for every core, within the session's shuffle partitions."""
+    needed = row_count // (_SLICES_PER_TASK * rows_per_slice(spark))
+    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
 def spread_by(rows: DataFrame, *keys: Column | str, row_count: int) -> DataFrame:
     """Shuffle about ``row_count`` rows ahead of a step that multiplies them.
 
     The number of tasks is set here, because adaptive execution sees only the compact input and
     would merge it into too few.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, row_count // rows_per_task(spark))
-    return rows.repartition(min(tasks, shuffle_partitions(spark)), *keys)
+    return rows.repartition(task_count(rows.sparkSession, row_count), *keys)
 
 
 def key_hash(keys: Sequence[str]) -> str:

@@ -3,8 +3,11 @@
 Each query returns the job's table as it stands when the whole feed has been delivered.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mutuals.operators.skew import task_count
 from mutuals.plans import SHORT_LIST
 from mutuals.sources.dataset import read_table, read_tables
 from mutuals.sources.scratch import new_folder
@@ -17,6 +20,11 @@ def _replay(spark: SparkSession, data_dir: str, start: Start, *feeds: str) -> No
     replay_feeds(start, "received_at", **tables)
 
 
+def _replay_with_state(spark: SparkSession, data_dir: str, start: Start) -> None:
+    partitions = task_count(spark, read_table(spark, data_dir, "friend_events").count())
+    _replay(spark, data_dir, partial(start, state_partitions=partitions), "friend_events")
+
+
 def stream_friend_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of the friend files that arrived, with how often it was listed."""
     job = upkeep.FriendFileStream(spark, new_folder(spark, "friend-files"))
@@ -51,14 +59,14 @@ def stream_score_new_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_friend_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds, removes and active users per hour, without the events that came over an hour late."""
     job = windows.HourlyActivity(spark, new_folder(spark, "activity"))
-    _replay(spark, data_dir, job.start, "friend_events")
+    _replay_with_state(spark, data_dir, job.start)
     return job.hours.read()
 
 
 def stream_trending_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most added accounts of each 24-hour window."""
     job = windows.TrendingAccounts(spark, new_folder(spark, "trending"))
-    _replay(spark, data_dir, job.start, "friend_events")
+    _replay_with_state(spark, data_dir, job.start)
     return job.rankings.read()
 
 

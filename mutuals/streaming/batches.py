@@ -46,7 +46,7 @@ def with_event_watermark(events: DataFrame, lateness: timedelta) -> DataFrame:
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs update mode.
+    """Each distinct row once, in the batch that first brings it. For ``start_stateful``.
 
     On a stream ``dropDuplicates`` shuffles every copy of a row to one task. An aggregation is done
     partly before the shuffle, so a flood of copies stays where it was read.
@@ -89,3 +89,30 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_stateful(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], object],
+    checkpoint_path: str,
+    trigger: Trigger,
+    state_partitions: int | None,
+) -> StreamingQuery:
+    """Like ``start_batches``, for the updates of an aggregation.
+
+    Every batch commits every partition of the state, whose number is fixed at the first start, so
+    it can be set apart from the session's shuffle partitions. Batches without data would only
+    evict, which the next real one does too. A query copies the session's settings as it starts.
+    """
+    settings = stream.sparkSession.conf
+    own = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+    if state_partitions is not None:
+        own["spark.sql.shuffle.partitions"] = state_partitions
+    before = {name: settings.get(name) for name in own}
+    try:
+        for name, value in own.items():
+            settings.set(name, value)
+        return start_batches(stream, handle, checkpoint_path, trigger, "update")
+    finally:
+        for name, value in before.items():
+            settings.set(name, value)

@@ -21,6 +21,7 @@ from mutuals.streaming.batches import (
     Trigger,
     first_sightings,
     start_batches,
+    start_stateful,
     with_event_watermark,
 )
 
@@ -42,7 +43,12 @@ class HourlyActivity:
             spark, f"{path}/uncounted_events", f"{SCHEMAS['friend_events']}, reason STRING"
         )
 
-    def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+    def start(
+        self,
+        events: DataFrame,
+        trigger: Trigger = UNTIL_CAUGHT_UP,
+        state_partitions: int | None = None,
+    ) -> list[StreamingQuery]:
         """Start, or resume, on a stream of friend events."""
         on_time = at_most_after("received_at", "event_time", self._lateness)
         reason = F.when(link_events.is_unusable(), "unusable").when(~on_time, "late")
@@ -54,10 +60,10 @@ class HourlyActivity:
             .withColumn("window", F.window("event_time", "1 hour"))
             .selectExpr("window", "stack(2, kind, event_id, 'user', user_id) AS (sighting, id)")
         )
-        checkpoints = f"{self._path}/checkpoint"
+        folder = f"{self._path}/checkpoint"
         return [
-            start_batches(sightings, self._count, f"{checkpoints}/counts", trigger, "update"),
-            start_batches(uncounted, self.set_aside.append, f"{checkpoints}/uncounted", trigger),
+            start_stateful(sightings, self._count, f"{folder}/counts", trigger, state_partitions),
+            start_batches(uncounted, self.set_aside.append, f"{folder}/uncounted", trigger),
         ]
 
     def _count(self, sightings: DataFrame, label: str) -> None:
@@ -89,12 +95,18 @@ class TrendingAccounts:
             spark, f"{path}/trending", f"{counts}, rank INT", key=["window_start"]
         )
 
-    def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+    def start(
+        self,
+        events: DataFrame,
+        trigger: Trigger = UNTIL_CAUGHT_UP,
+        state_partitions: int | None = None,
+    ) -> list[StreamingQuery]:
         """Start, or resume, on a stream of friend events."""
         on_time = at_most_after("received_at", "event_time", self._lateness)
         adds = with_event_watermark(events.where(link_events.is_add() & on_time), self._lateness)
         follows = first_sightings(adds.select(self._window, *LINK))
-        return [start_batches(follows, self._rerank, f"{self._path}/checkpoint", trigger, "update")]
+        folder = f"{self._path}/checkpoint"
+        return [start_stateful(follows, self._rerank, folder, trigger, state_partitions)]
 
     def _rerank(self, follows: DataFrame, label: str) -> None:
         follows = follows.withColumn("window_start", F.col("window.start"))

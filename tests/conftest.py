@@ -14,10 +14,15 @@ from tests.support.frames import settings, stored_rows, tuples, write_dataset
 # A dozen rows make a hot key, so that small data takes the paths that are meant for hubs.
 TINY_SLICES = {ROWS_PER_SLICE_SETTING: 12}
 AS_IF_HUGE = {**TINY_SLICES, "spark.sql.autoBroadcastJoinThreshold": -1}
-QUERIES_AT_ONCE = 5
+QUERIES_AT_ONCE = 3
 JVM_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
 
 
+def pytest_collection_modifyitems(items):
+    """The tests that wait for a background query go last, so that the others run meanwhile."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -58,7 +63,7 @@ def data_dirs(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def query_runs(request, spark, data_dirs):
     """Runs the queries of all selected tests a few at a time; one alone leaves most cores idle."""
 

@@ -2,6 +2,8 @@
 
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from mutuals import Reading, format_results, score_pairs
 from tests.support.awkward import LARGEST, SMALLEST
 from tests.support.frames import frame, rows_of
@@ -60,3 +62,10 @@ def test_other_columns_stay_and_repeated_profiles_repeat_the_pair(spark):
     profiles = frame(spark, "profiles", [(1, 0, 20, 1, 0)] * 2 + [(2, 0, 20, 2, 0)] * 3)
     expected = ("kept", 1, 2, 0, 20, 1, 0, 0, 20, 2, 0, 0.7)
     assert rows_of(score_pairs(pairs, profiles)) == [expected] * 6
+
+
+def test_scored_pairs_can_be_scored_again_whatever_their_columns_are_called(spark):
+    first = scored(spark, BOUNDARIES[:1], Reading.DOCUMENTED).withColumn("a.b c", F.lit(1))
+    again = score_pairs(first, frame(spark, "profiles", []))
+    assert sorted(again.columns) == sorted(first.columns)
+    assert again.first().probability == 0.1
