@@ -55,6 +55,7 @@ def _list_length(text: str) -> int | None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("mutuals", description="Friend-of-friend suggestions on Spark")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(dest="command", required=True)
     reading = {"choices": [choice.value for choice in Reading], "default": Reading.DOCUMENTED}
 
@@ -98,8 +99,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:32}{query.__doc__}")
         return 0
+    spark = SparkSession.getActiveSession() or (
+        SparkSession.builder.appName("mutuals").config("spark.ui.enabled", options.ui).getOrCreate()
+    )
     try:
-        options.run(SparkSession.builder.appName("mutuals").getOrCreate(), options)
+        options.run(spark, options)
     except MalformedLineError as error:
         print(error, file=sys.stderr)
         return 1

@@ -45,6 +45,11 @@ def _people(lists: FriendLists, profiles: DataFrame) -> DataFrame:
     return materialize(described, "people")
 
 
+def _examples(showings: DataFrame, lists: FriendLists, people: DataFrame) -> DataFrame:
+    answered = materialize(reactions(showings), "reactions")
+    return attach_people(with_mutual_count(answered, lists), people)
+
+
 def train_and_test(
     showings: DataFrame, links: DataFrame, profiles: DataFrame, held_out: Column, output_path: str
 ) -> DataFrame:
@@ -54,7 +59,7 @@ def train_and_test(
     """
     spark, lists, features = showings.sparkSession, friend_lists(links), showing_features()
     examples, training = materialize_with(
-        attach_people(with_mutual_count(reactions(showings), lists), _people(lists, profiles)),
+        _examples(showings, lists, _people(lists, profiles)),
         "examples",
         rate=(F.count_if(~held_out & F.col("accepted")) + 1) / (F.count_if(~held_out) + 2),
     )
@@ -91,12 +96,11 @@ def recommend_by_acceptance(
     """
     lists, features = friend_lists(links), pair_features()
     people = _people(lists, profiles)
-    examples = attach_people(with_mutual_count(reactions(showings), lists), people)
-    model = fit_logistic(examples, features, F.col("accepted"))
+    model = fit_logistic(_examples(showings, lists, people), features, F.col("accepted"))
     model.save(showings.sparkSession, f"{output_path}/model")
 
     predicted = model.chance(features).alias("predicted")
-    judged = find_candidates(lists).transform(
+    weighed = find_candidates(lists).transform(
         lambda pairs: attach_people(pairs, people).select(*PAIR, predicted)
     )
-    return publish(judged.top(n, "predicted"), f"{output_path}/suggestions")
+    return publish(weighed.top(n, "predicted"), f"{output_path}/suggestions")

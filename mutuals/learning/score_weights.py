@@ -1,4 +1,4 @@
-"""How much each demographic rule really matters, judging by reactions to shown suggestions."""
+"""How much each demographic rule really matters, going by reactions to shown suggestions."""
 
 import numpy as np
 from pyspark.sql import DataFrame

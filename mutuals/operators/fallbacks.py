@@ -7,7 +7,7 @@ from mutuals.operators.best import best_candidates
 from mutuals.operators.candidates import candidate_counts, find_candidates
 from mutuals.operators.links import PAIR, ties
 from mutuals.operators.lists import FriendLists, friend_lists
-from mutuals.operators.mutual_friends import with_mutual_count
+from mutuals.operators.mutual_friends import count_mutual_friends
 from mutuals.operators.ordered import top_per_group
 from mutuals.operators.pools import draw_strangers
 from mutuals.sources.scratch import materialize
@@ -23,7 +23,7 @@ def follow_back(links: DataFrame, n: int | None) -> DataFrame:
             "IF(low_lists_high, low_id, high_id) AS candidate_id",
         )
     )
-    counted = with_mutual_count(unreturned, friend_lists(links))
+    counted = count_mutual_friends(unreturned, friend_lists(links))
     return top_per_group(counted, ["user_id"], [F.desc("mutual_count"), "candidate_id"], n)
 
 

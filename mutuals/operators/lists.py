@@ -55,17 +55,21 @@ class FriendLists:
         """
         owner = [*scope, "user_id"]
         long, popular, table = find_hot_keys(links, owner, [*scope, "friend_id"], [])
-        if not long:
-            links = spread_by(links, *owner, row_count=table.row_count)
-        if count_copies:
-            edges = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
-        else:
-            edges = links.distinct()
+
+        def merged(rows: DataFrame) -> DataFrame:
+            if count_copies:
+                return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+            return rows.distinct()
+
         if long:
             size = min(BLOCK_SIZE, rows_per_slice(links.sparkSession))
             place = F.row_number().over(Window.partitionBy(*owner, "_slice").orderBy("friend_id"))
-            edges = edges.withColumn("_slice", long.one_slice(owner, ["friend_id"]))
+            edges = merged(links).withColumn("_slice", long.one_slice(owner, ["friend_id"]))
+            edges = spread_by(edges, *owner, "_slice", row_count=table.row_count)
             edges = edges.withColumn("_block", F.ceil(place / size))
+        else:
+            # No user has many rows, so one shuffle can both merge copies and gather the lists.
+            edges = merged(spread_by(links, *owner, row_count=table.row_count))
         blocks = (
             edges.groupBy(*edges.drop("friend_id").columns)
             .agg(F.sort_array(F.collect_list("friend_id")).alias("friends"))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from mutuals.operators.links import PAIR
 from mutuals.operators.lists import FriendLists
-from mutuals.operators.skew import find_hot_keys, skew_join
+from mutuals.operators.skew import HotKeys, find_hot_keys, key_hash, lookup, skew_join
 from mutuals.sources.scratch import materialize
 
+# A list this short is searched for each of its owner's pairs, however many those are.
+_SHORT_LIST_LENGTH = 100
+
 
 def mutual_friends(
     pairs: DataFrame, first: FriendLists, second: FriendLists | None = None
@@ -15,21 +18,22 @@ def mutual_friends(
     """Repeat each pair for every ``via_id`` whom the user lists and who lists the candidate.
 
     The user's step is taken in ``first`` and the friend's in ``second`` (by default the same). The
-    search starts from the user's friends, or from the candidate's followers if the user is the
-    larger hub. ``pairs`` is read more than once.
+    search starts from the user's friends. Where that is costly it starts from the candidate's
+    followers instead, unless the candidate is the larger hub. ``pairs`` is read more than once.
     """
     second = second or first
     hot_users, hot_candidates = find_hot_keys(pairs, ["user_id"], ["candidate_id"])
     first_steps = first.edges().selectExpr("user_id", "friend_id AS via_id")
     second_steps = second.edges().selectExpr("user_id AS via_id", "friend_id AS candidate_id")
-    backwards = first.long.size(["user_id"]) > second.popular.size(["candidate_id"])
+    costly = _costly_lists(first, hot_users)
+    backwards = costly.size(["user_id"]) > second.popular.size(["candidate_id"])
 
     from_user = (
         first.send(pairs.where(~backwards), hot=hot_users)
         .selectExpr(*pairs.columns, "friend_id AS via_id")
         .join(second_steps, ["via_id", "candidate_id"], "left_semi")
     )
-    if not first.long:
+    if not costly:
         return from_user
     from_candidate = skew_join(
         pairs.where(backwards),
@@ -41,15 +45,30 @@ def mutual_friends(
     return from_user.unionByName(from_candidate)
 
 
-def with_mutual_count(
+def _costly_lists(lists: FriendLists, hot_users: HotKeys) -> HotKeys:
+    """The lengths of the long lists, and of the hot users' lists that are not short."""
+    if not hot_users:
+        return lists.long
+    is_costly = hot_users.holds(["user_id"]) & (F.col("friend_count") > _SHORT_LIST_LENGTH)
+    costly = lists.friend_counts().where(is_costly)
+    lengths = dict(costly.selectExpr(key_hash(["user_id"]), "friend_count").collect())
+    return HotKeys({**lists.long.sizes, **lengths})
+
+
+def count_mutual_friends(
     pairs: DataFrame, first: FriendLists, second: FriendLists | None = None
 ) -> DataFrame:
-    """Add ``mutual_count``, 0 included, to distinct rows that each name a pair."""
+    """Add ``mutual_count``, 0 included, to a table with one row per pair."""
     pairs = materialize(pairs, "pairs")
     found = mutual_friends(pairs, first, second).unionByName(pairs, allowMissingColumns=True)
     return found.groupBy(*pairs.columns).agg(F.count("via_id").alias("mutual_count"))
 
 
+def with_mutual_count(rows: DataFrame, lists: FriendLists) -> DataFrame:
+    """Add ``mutual_count`` to rows that may repeat a pair, searching each pair only once."""
+    return lookup(rows, count_mutual_friends(rows.select(*PAIR).distinct(), lists), PAIR)
+
+
 def classify_pairs(pairs: DataFrame, lists: FriendLists) -> DataFrame:
     """Each distinct pair's ``mutual_count`` and ``relation``: self, friend, candidate, stranger."""
     typed = pairs.selectExpr("CAST(user_id AS BIGINT)", "CAST(candidate_id AS BIGINT)")
@@ -61,7 +80,7 @@ def classify_pairs(pairs: DataFrame, lists: FriendLists) -> DataFrame:
         .otherwise("stranger")
     )
     return (
-        with_mutual_count(typed.dropna().distinct(), lists)
+        count_mutual_friends(typed.dropna().distinct(), lists)
         .join(listed, PAIR, "left")
         .select(*PAIR, "mutual_count", relation.alias("relation"))
     )

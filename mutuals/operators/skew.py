@@ -17,7 +17,9 @@ DEFAULT_ROWS_PER_SLICE = 10_000
 MAX_HOT_KEYS = 1_000
 
 # Seeing this many rows of a key tells its size to about a tenth.
-_ROWS_TO_JUDGE_A_KEY = 100
+_ROWS_TO_SIZE_A_KEY = 100
+
+# A task that multiplies its input is given about this many slices of it.
 _SLICES_PER_TASK = 10
 
 
@@ -103,13 +105,13 @@ def find_hot_keys(
     """Find, in one pass, the hot keys for each given set of key columns.
 
     A row counts as ``weight`` rows. Unweighted sizes are estimated from a fraction of the rows, as
-    Spark does for range boundaries, which keeps this pass little dearer than a scan. An empty set
-    of columns stands for the whole table.
+    Spark does for range boundaries, which keeps this pass little dearer than a scan; the jobs that
+    use the estimate still process every row. An empty set of columns stands for the whole table.
     """
     spark = rows.sparkSession
     limit = rows_per_slice(spark)
     if weight is None:
-        fraction = min(1.0, _ROWS_TO_JUDGE_A_KEY / limit)
+        fraction = min(1.0, _ROWS_TO_SIZE_A_KEY / limit)
         rows, weight = rows.sample(fraction, seed=0), F.lit(1 / fraction)
     hashes = F.array(*(F.expr(key_hash(keys)) for keys in key_sets))
     heaviest_first = Window.partitionBy("key_set").orderBy(F.desc("size"))

@@ -63,7 +63,7 @@ couples AS (
            unnest([u.gender, u.age, u.city, u.education]),
            unnest([c.gender, c.age, c.city, c.education]), 1, 0
     FROM {with_profiles("(SELECT user_id, friend_id AS candidate_id FROM edges)")}),
-judged AS (
+compared AS (
     SELECT *, CASE rule_name WHEN 'age' THEN abs(x::HUGEINT - y) < 5
                              WHEN 'education' THEN x = 1 AND y = 1 ELSE x = y END AS met
     FROM couples WHERE x IS NOT NULL AND y IS NOT NULL)
@@ -72,7 +72,7 @@ SELECT rule_name, count(*) FILTER (linked = 1) AS known_edges,
        matching_edges / nullif(known_edges, 0) AS edge_share,
        sum(possible * met::INT) / nullif(sum(possible), 0) AS random_share,
        edge_share / nullif(random_share, 0) AS lift
-FROM rules LEFT JOIN judged USING (rule_name) GROUP BY rule_name"""
+FROM rules LEFT JOIN compared USING (rule_name) GROUP BY rule_name"""
 
 RECOMMENDATION_COVERAGE = f"""
 WITH {EDGES},

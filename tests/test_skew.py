@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mutuals.operators import skew
 from mutuals.operators.candidates import find_candidates
 from mutuals.operators.lists import friend_lists
+from mutuals.operators.mutual_friends import with_mutual_count
 from mutuals.operators.ordered import Ordered, top_per_group
 from tests.support import brute_force
 from tests.support.frames import frame, links_frame, rows_of, settings
@@ -97,3 +98,10 @@ def test_a_collector_and_its_follower_are_not_left_to_one_task(spark, tiny_slice
         for user in (0, 1):
             assert largest_task_share(candidates.pairs().where(F.col("user_id") == user)) < 0.25
         assert rows_of(candidates.top(None)) == brute_force.suggestions(friends, None)
+
+
+def test_a_user_in_many_pairs_does_not_have_their_list_searched_for_each(spark):
+    links = spark.range(1, 5_001).selectExpr("stack(2, 0L, id, id, -id) AS (user_id, friend_id)")
+    pairs = spark.range(1_000_000).selectExpr("0L AS user_id", "-(id DIV 2) AS candidate_id", "id")
+    counted = with_mutual_count(pairs, friend_lists(links))
+    assert rows_of(counted.groupBy("mutual_count").count()) == [(0, 990_000), (1, 10_000)]
