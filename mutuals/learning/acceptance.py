@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mutuals.functions import score
 from mutuals.learning.linear import Features, LinearModel, fit_logistic
-from mutuals.operators.candidates import find_candidates
+from mutuals.operators.candidates import described_candidates
 from mutuals.operators.evaluation import reactions
 from mutuals.operators.links import PAIR
 from mutuals.operators.lists import FriendLists, friend_lists
@@ -100,7 +100,6 @@ def recommend_by_acceptance(
     model.save(showings.sparkSession, f"{output_path}/model")
 
     predicted = model.chance(features).alias("predicted")
-    weighed = find_candidates(lists).transform(
-        lambda pairs: attach_people(pairs, people).select(*PAIR, predicted)
-    )
+    described = described_candidates(lists, people)
+    weighed = described.transform(lambda pairs: pairs.select(*PAIR, predicted))
     return publish(weighed.top(n, "predicted"), f"{output_path}/suggestions")

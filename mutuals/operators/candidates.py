@@ -93,10 +93,13 @@ class Lanes:
         return cls(first.owner, reduce(operator.or_, tests) if tests else None, first.link_count)
 
     def tally(self, offers: DataFrame, *aggregates: Column) -> Candidates:
-        """Aggregate rows that offer a user an array ``friends``, per user and entry."""
+        """Aggregate rows that offer a user an array ``friends``, per user and entry.
+
+        The aggregates may read ``position``, the entry's place in its array.
+        """
 
         def unpacked(rows: DataFrame) -> DataFrame:
-            entries = rows.withColumn("candidate_id", F.explode("friends"))
+            entries = rows.select("*", F.posexplode("friends").alias("position", "candidate_id"))
             return entries.groupBy(*self.owner, "candidate_id").agg(*aggregates)
 
         ordinary, wide = offers, None
@@ -112,22 +115,20 @@ def find_candidates(
     *,
     excluded: Sequence[FriendLists] = (),
     sums: Mapping[str, Column] | None = None,
+    facts: Mapping[str, Column] | None = None,
 ) -> Candidates:
     """Tally the paths that take one step in ``first`` and one in ``second`` (by default the same).
 
     A path does not count if it ends at the user, or on the user's list in ``first`` or in any of
     ``excluded``. Each pair gets ``mutual_count``, its number of paths, and the total over its paths
     of each expression in ``sums``. Those may read ``via_id`` and the further columns of both lists.
+    ``facts`` are such expressions that have the same value on all paths of a pair, which keeps it.
     """
-    second, sums = second or first, dict(sums or {})
+    second, sums, facts = second or first, sums or {}, facts or {}
     owner = first.owner
     steps = first.edges().withColumnRenamed("friend_id", "via_id")
-    offers = second.attach(steps, "via_id", first.popular).select(
-        *owner,
-        "friends",
-        F.lit(False).alias("known"),
-        *(amount.alias(name) for name, amount in sums.items()),
-    )
+    offers = second.attach(steps, "via_id", first.popular)
+    offers = offers.withColumns({"known": F.lit(False), **sums})
     for lists in (first, *excluded):
         own = lists.blocks.select(*owner, "friends", F.lit(True).alias("known"))
         offers = offers.unionByName(own, allowMissingColumns=True)
@@ -137,12 +138,33 @@ def find_candidates(
         F.count("*").alias("mutual_count"),
         F.bool_or("known").alias("known"),
         *(F.sum(name).alias(name) for name in sums),
+        *(F.max(fact).alias(name) for name, fact in facts.items()),
     )
     return tallied.transform(
         lambda pairs: pairs.where("user_id <> candidate_id AND NOT known").drop("known")
     )
 
 
+def described_candidates(lists: FriendLists, people: DataFrame) -> Candidates:
+    """Candidates with each further column of ``people`` as ``user_*`` and as ``candidate_*``.
+
+    ``people`` has one row per ``user_id``. It is joined to the links and travels inside the lists,
+    so the far more numerous pairs are never shuffled by candidate, a key on which they pile up.
+    """
+    names = people.drop("user_id").columns
+    blocks = (
+        lists.transform(lambda rows: rows.withColumn("block", F.get("friends", 0)))
+        .fetch(people, "left")
+        .groupBy("user_id", "block")
+        .agg(F.collect_list(F.struct("friend_id", *names)).alias("entries"))
+        .selectExpr("user_id", "entries.friend_id AS friends", *(f"entries.{n}" for n in names))
+    )
+    first = lists.join(people.withColumnsRenamed({name: f"user_{name}" for name in names}), "left")
+    facts = {f"user_{name}": F.col(f"user_{name}") for name in names}
+    facts |= {f"candidate_{name}": F.get(name, "position") for name in names}
+    return find_candidates(first, replace(lists, blocks=blocks).materialized(), facts=facts)
+
+
 def candidate_counts(lists: FriendLists, enough: int) -> DataFrame:
     """``candidate_count``, counted no further than ``enough``, for each user with a candidate.
 

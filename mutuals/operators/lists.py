@@ -140,10 +140,11 @@ class FriendLists:
         """Repeat each row for every ``friend_id`` of the user in its column ``on``."""
         return links_of(self.attach(rows, on, hot))
 
-    def fetch(self, values: DataFrame) -> DataFrame:
+    def fetch(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """The links with their friend's row of ``values``, which has one row per ``user_id``."""
+        friend = [*self.scope, "friend_id"]
         of_friend = values.withColumnRenamed("user_id", "friend_id")
-        return skew_join(self.edges(), of_friend, [*self.scope, "friend_id"], left_hot=self.popular)
+        return skew_join(self.edges(), of_friend, friend, how, left_hot=self.popular)
 
 
 def friend_lists(links: DataFrame, scope: Sequence[str] = ()) -> FriendLists:

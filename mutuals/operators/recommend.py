@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from mutuals.functions import score
 from mutuals.operators.best import best_candidates
-from mutuals.operators.candidates import find_candidates
+from mutuals.operators.candidates import described_candidates
 from mutuals.operators.links import LINK, PAIR, both_ways, usable_links
 from mutuals.operators.lists import FriendLists, friend_lists, two_way_lists
 from mutuals.operators.mutual_friends import mutual_friends
 from mutuals.operators.ordered import Limit
-from mutuals.operators.scoring import attach_profiles, score_pairs
+from mutuals.operators.scoring import attach_profiles
 from mutuals.operators.skew import lookup
 from mutuals.reading import Reading
+from mutuals.sources.dataset import ATTRIBUTES
 from mutuals.sources.scratch import materialize
 
 
@@ -60,9 +61,9 @@ def recommend_for(users: DataFrame, lists: FriendLists, n: int | None) -> DataFr
 
 def by_probability(links: DataFrame, profiles: DataFrame, n: int | None) -> DataFrame:
     """Score every candidate before the cut, so that demographics decide who is suggested."""
-    scored = find_candidates(friend_lists(links)).transform(
-        lambda pairs: score_pairs(pairs, profiles).select(*PAIR, "mutual_count", "probability")
-    )
+    described = described_candidates(friend_lists(links), profiles.select("user_id", *ATTRIBUTES))
+    probability = score.probability().alias("probability")
+    scored = described.transform(lambda pairs: pairs.select(*PAIR, "mutual_count", probability))
     return scored.top(n, "probability", "mutual_count")
 
 
@@ -81,20 +82,11 @@ def by_adamic_adar(links: DataFrame, n: int | None) -> DataFrame:
 def by_jaccard(links: DataFrame, n: int | None) -> DataFrame:
     """Rank by ``overlap`` between the user's friends and the candidate's followers."""
     lists = friend_lists(links)
-    degrees = materialize(lists.degrees(), "degrees")
-
-    def with_overlap(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(degrees.select("user_id", "friend_count"), "user_id")
-            .join(degrees.selectExpr("user_id AS candidate_id", "follower_count"), "candidate_id")
-            .selectExpr(
-                *PAIR,
-                "mutual_count",
-                "mutual_count / (friend_count + follower_count - mutual_count) AS overlap",
-            )
-        )
-
-    return find_candidates(lists).transform(with_overlap).top(n, "overlap", "mutual_count")
+    described = described_candidates(lists, materialize(lists.degrees(), "degrees"))
+    either = "user_friend_count + candidate_follower_count - mutual_count"
+    overlap = F.expr(f"mutual_count / ({either}) AS overlap")
+    measured = described.transform(lambda pairs: pairs.select(*PAIR, "mutual_count", overlap))
+    return measured.top(n, "overlap", "mutual_count")
 
 
 def through_two_way_friends(links: DataFrame, n: int | None) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from mutuals import recommend, score_pairs
 from mutuals.operators import link_events
+from mutuals.operators.recommend import by_probability
 from mutuals.sources.dataset import read_table, read_tables
 from tests.support.frames import settings
 
@@ -23,10 +24,18 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.mark.parametrize("reading", ["documented", "as_coded"])
-def test_paths_are_counted_and_ranked_without_being_shuffled(spark, data_dirs, plan_of, reading):
-    plan = plan_of(recommend(read_table(spark, data_dirs["small"], "friendships"), 3, reading))
-    after_unpacking = plan[: plan.index("Generate explode")]
+RANKINGS = {
+    "documented": lambda links, profiles: recommend(links, 3),
+    "as_coded": lambda links, profiles: recommend(links, 3, "as_coded"),
+    "by_probability": lambda links, profiles: by_probability(links, profiles, 3),
+}
+
+
+@pytest.mark.parametrize("ranking", RANKINGS)
+def test_paths_are_counted_and_ranked_without_being_shuffled(spark, data_dirs, plan_of, ranking):
+    tables = read_tables(spark, data_dirs["small"], "friendships", "profiles")
+    plan = plan_of(RANKINGS[ranking](*tables))
+    after_unpacking = plan[: plan.index("Generate posexplode")]
     assert "WindowGroupLimit" in after_unpacking and "HashAggregate" in after_unpacking
     assert "Exchange" not in after_unpacking
 
