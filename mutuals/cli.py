@@ -96,8 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command in the active Spark session, or in a new one, and return the exit code."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{query.__doc__}")
+        print("\n".join(f"{name:32}{query.__doc__}" for name, query in all_queries().items()))
         return 0
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName("mutuals").config("spark.ui.enabled", options.ui).getOrCreate()

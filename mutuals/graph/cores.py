@@ -1,10 +1,18 @@
 """How deeply each user sits in the network of confirmed friendships."""
 
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mutuals.operators.lists import two_way_lists
-from mutuals.sources.scratch import LoopState
+from mutuals.operators.lists import FriendLists, two_way_lists
+from mutuals.operators.skew import rows_per_task
+from mutuals.sources.scratch import LoopState, materialize
+
+# The working set is cut down whenever the undecided users hold this many times fewer links.
+_SHRINK_FACTOR = 3
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
@@ -12,23 +20,55 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
     Everybody starts with their number of friends as a bound and lowers it to the largest k for
     which k friends have a bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). The
-    bounds are exact once none moves. Only the friends of those who moved are looked at again.
+    bounds are exact once none moves. The last moves trickle on for long within a few levels, so the
+    work is narrowed to the users on those, and a remainder that fits one task is finished there.
     """
     lists = two_way_lists(links)
-    state = LoopState("core-bounds")
     counts = lists.friend_counts().withColumnRenamed("friend_count", "two_way_count")
-    bounds, _ = state.save(counts.withColumn("bound", F.col("two_way_count")))
-    unsettled = lists
+    bounds = materialize(counts.withColumn("bound", F.col("two_way_count")), "core-bounds")
+    found = []
+    while True:
+        bounds, undecided = _lower_until_few_are_undecided(lists, bounds)
+        found.append(bounds.select("user_id", "bound"))
+        if undecided is None:
+            break
+        lists = lists.join(undecided, "left_semi").materialized()
+        if lists.link_count <= rows_per_task(links.sparkSession):
+            found.append(_lower_in_one_task(lists, bounds))
+            break
+        involved = lists.blocks.selectExpr("explode(array_append(friends, user_id)) AS user_id")
+        bounds = bounds.join(involved.distinct(), "user_id", "left_semi")
+
+    lowest = F.min("bound").cast("int").alias("core_number")
+    return counts.join(reduce(DataFrame.union, found).groupBy("user_id").agg(lowest), "user_id")
+
+
+def _lower_until_few_are_undecided(
+    lists: FriendLists, bounds: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The lowered bounds, and the users whose bound may still move; None if nobody's can.
+
+    A level that nobody leaves in one step is never left again. After the first step, only the
+    friends of those who moved are looked at.
+    """
+    state, to_check, is_undecided = LoopState("core-bounds"), lists, F.lit(True)
     while True:
-        supported = _supported_bounds(unsettled.fetch(bounds.select("user_id", "bound")))
-        lowered = bounds.join(supported, "user_id", "left").selectExpr(
-            "user_id", "two_way_count", "least(bound, supported) bound", "supported < bound moved"
+        supported = _supported_bounds(to_check.fetch(bounds.select("user_id", "bound")))
+        bounds, measured = state.save(
+            bounds.join(supported, "user_id", "left").selectExpr(
+                "user_id", "two_way_count", "bound AS earlier", "least(bound, supported) AS bound"
+            ),
+            highest_left=F.expr("max(IF(bound < earlier, earlier, NULL))"),
+            lowest_left=F.expr("min(IF(bound < earlier, bound + 1, NULL))"),
+            undecided_links=F.sum(F.when(is_undecided, F.col("two_way_count")).otherwise(0)),
         )
-        bounds, measured = state.save(lowered, moved=F.count_if("moved"))
-        if not measured["moved"]:
-            return bounds.selectExpr("user_id", "two_way_count", "int(bound) AS core_number")
-        told = lists.send(bounds.where("moved")).selectExpr("friend_id AS user_id").distinct()
-        unsettled = lists.join(told, "left_semi")
+        if measured["highest_left"] is None:
+            return bounds, None
+        is_undecided = F.col("bound").between(measured["lowest_left"], measured["highest_left"])
+        if measured["undecided_links"] * _SHRINK_FACTOR <= lists.link_count:
+            return bounds, bounds.where(is_undecided)
+        told = lists.send(bounds.where("bound < earlier")).selectExpr("friend_id AS user_id")
+        to_check = lists.join(told.distinct(), "left_semi")
 
 
 def _supported_bounds(friends_bounds: DataFrame) -> DataFrame:
@@ -41,3 +81,23 @@ def _supported_bounds(friends_bounds: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max("supported").alias("supported"))
     )
+
+
+def _lower_in_one_task(lists: FriendLists, bounds: DataFrame) -> DataFrame:
+    """The final bounds of the owners of a few lists, whose other friends are already decided."""
+
+    def lower(links: pd.DataFrame) -> pd.DataFrame:
+        ids, ends = np.unique(links[["user_id", "friend_id"]], return_inverse=True)
+        user, friend = ends.reshape(-1, 2).T
+        bound = np.zeros(len(ids), dtype=np.int64)
+        bound[user], bound[friend] = links["own_bound"], links["bound"]
+        while True:
+            support = np.bincount(user, bound[friend] >= bound[user])
+            too_high = user[support[user] < bound[user]]
+            if not len(too_high):
+                return pd.DataFrame({"user_id": ids, "bound": bound})
+            bound[too_high] -= 1
+
+    owned = lists.join(bounds.selectExpr("user_id", "bound AS own_bound"))
+    remainder = owned.fetch(bounds.select("user_id", "bound")).groupBy()
+    return remainder.applyInPandas(lower, "user_id BIGINT, bound BIGINT")

@@ -1,16 +1,21 @@
 """Things that spread outwards over confirmed friendships, one hop at a time."""
 
-from collections.abc import Callable
+from collections import Counter, defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutuals.operators.lists import FriendLists, two_way_lists
+from mutuals.operators.skew import rows_per_task
 from mutuals.sources.scratch import materialize_counted
 
 # The lists are cut down whenever the unreached people have become this many times fewer.
-_SHRINK_FACTOR = 8
+_SHRINK_FACTOR = 4
+
+# A search that has not ended after this many waves may be creeping along a thin chain.
+_WAVES_BEFORE_CHAINS = 4
 
 
 def commonest(votes: DataFrame, value: str) -> DataFrame:
@@ -23,31 +28,6 @@ def commonest(votes: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
-def _spread(
-    lists: FriendLists, seeds: DataFrame, settle: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Breadth-first search from the seeds; one row per person, with nulls if never reached.
-
-    ``settle`` gets the latest wave's rows, repeated for each ``friend_id``, and returns the row of
-    each person they reach. Friendships are mutual, so only the last two waves can be met again.
-    """
-    people, unreached = materialize_counted(lists.blocks.select("user_id").distinct(), "people")
-    listed, waves, arrivals = unreached, [], seeds.join(people, "user_id", "left_semi")
-    while True:
-        wave, size = materialize_counted(arrivals.withColumn("step", F.lit(len(waves))), "wave")
-        if size == 0 or size == unreached:
-            return people.join(_union([*waves, wave]), "user_id", "left")
-        if unreached * _SHRINK_FACTOR < listed:
-            lists, listed = lists.join(_union(waves), "left_anti").materialized(), unreached
-        waves.append(wave)
-        unreached -= size
-        arrivals = settle(lists.send(wave)).join(_union(waves[-2:]), "user_id", "left_anti")
-
-
 def separation(links: DataFrame, source: int | None = None) -> DataFrame:
     """Everybody's ``hops`` from the source, and ``via_id``, their lowest friend one hop nearer.
 
@@ -59,19 +39,80 @@ def separation(links: DataFrame, source: int | None = None) -> DataFrame:
         start = sizes.orderBy(F.desc("friend_count"), "user_id").limit(1)
     else:
         start = sizes.where(F.col("user_id") == source)
-
-    def lowest_sender(sent: DataFrame) -> DataFrame:
-        return sent.groupBy("friend_id").agg(F.min("user_id")).toDF("user_id", "via_id")
-
-    reached = _spread(lists, start.selectExpr("user_id", "bigint(NULL) AS via_id"), lowest_sender)
-    return reached.selectExpr("user_id", "step AS hops", "via_id")
+    reached = _spread(lists, start.selectExpr("user_id", "bigint(NULL) AS value"), sent="user_id")
+    return reached.selectExpr("user_id", "step AS hops", "value AS via_id")
 
 
 def infer_cities(links: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give people without a city the commonest one among the first of their friends to have one."""
-    stated = profiles.select("user_id", "city").dropna()
+    stated = profiles.selectExpr("user_id", "bigint(city) AS value").dropna()
     return (
-        _spread(two_way_lists(links), stated, lambda sent: commonest(sent, "city"))
+        _spread(two_way_lists(links), stated, sent="value")
         .where("step IS DISTINCT FROM 0")
-        .selectExpr("user_id", "city AS inferred_city", "step AS round_no")
+        .selectExpr("user_id", "value AS inferred_city", "step AS round_no")
     )
+
+
+def _spread(lists: FriendLists, seeds: DataFrame, sent: str) -> DataFrame:
+    """Breadth-first search: each person's ``value`` and ``step``, both null if never reached.
+
+    Everybody in a wave sends their friends the column ``sent``. Those not yet reached take the
+    commonest message as their value and form the next wave. Friendships are mutual, so only the
+    last two waves can be met again. A small remainder is finished in one task, because a chain
+    would cost a job for each of its members.
+    """
+    people, unreached = materialize_counted(lists.blocks.select("user_id").distinct(), "people")
+    listed, waves, arrivals = unreached, [], people.join(seeds, "user_id")
+    while True:
+        wave, size = materialize_counted(arrivals.withColumn("step", F.lit(len(waves))), "wave")
+        waves.append(wave)
+        if size in (0, unreached):
+            break
+        if len(waves) > _WAVES_BEFORE_CHAINS and unreached * _SHRINK_FACTOR < listed:
+            lists, listed = lists.join(_union(waves[:-1]), "left_anti").materialized(), unreached
+            if lists.link_count <= rows_per_task(seeds.sparkSession):
+                waves.append(_spread_in_one_task(lists, wave, sent))
+                break
+        unreached -= size
+        arrivals = _heard(lists.send(wave), sent).join(_union(waves[-2:]), "user_id", "left_anti")
+    return people.join(_union(waves), "user_id", "left")
+
+
+def _union(waves: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, waves)
+
+
+def _heard(messages: DataFrame, sent: str) -> DataFrame:
+    if sent == "user_id":
+        # No id is heard twice, so the commonest is the lowest and nothing needs counting.
+        return messages.groupBy("friend_id").agg(F.min("user_id")).toDF("user_id", "value")
+    return commonest(messages, sent)
+
+
+def _spread_in_one_task(lists: FriendLists, wave: DataFrame, sent: str) -> DataFrame:
+    """All waves after ``wave``, given the lists of its members and of those not yet reached."""
+    schema = pa.schema({"user_id": pa.int64(), "value": pa.int64(), "step": pa.int32()})
+
+    def later_waves(blocks: pa.Table) -> pa.Table:
+        friends, reached = defaultdict(list), {}
+        for block in blocks.to_pylist():
+            friends[block["user_id"]] += block["friends"]
+            if block["step"] is not None:
+                reached[block["user_id"]] = block
+        senders, later = list(reached.values()), []
+        while senders:
+            heard, step = defaultdict(Counter), senders[0]["step"] + 1
+            for sender in senders:
+                for friend in friends[sender["user_id"]]:
+                    if friend in friends and friend not in reached:
+                        heard[friend][sender[sent]] += 1
+            senders = [
+                {"user_id": user, "value": max(sorted(votes), key=votes.get), "step": step}
+                for user, votes in heard.items()
+            ]
+            reached.update((sender["user_id"], sender) for sender in senders)
+            later += senders
+        return pa.Table.from_pylist(later, schema)
+
+    remainder = lists.join(wave, "left").blocks.groupBy()
+    return remainder.applyInArrow(later_waves, "user_id BIGINT, value BIGINT, step INT")

@@ -33,7 +33,7 @@ class FriendLists:
         scope: Columns that tell separate networks apart when one table holds many.
         long: The users whose lists are too long for one task.
         popular: The ids that are listed too often for one task.
-        link_count: How many links were packed.
+        link_count: How many links there were when the blocks were last written.
         peak_load: About how many two-hop paths run through the busiest block of a popular id.
     """
 
@@ -41,8 +41,8 @@ class FriendLists:
     scope: Sequence[str]
     long: HotKeys
     popular: HotKeys
-    link_count: int
-    peak_load: int
+    link_count: int = 0
+    peak_load: int = 0
 
     @classmethod
     def pack(
@@ -75,13 +75,7 @@ class FriendLists:
             .agg(F.sort_array(F.collect_list("friend_id")).alias("friends"))
             .drop("_slice", "_block")
         )
-        blocks, measured = materialize_with(
-            blocks,
-            "friend-lists",
-            link_count=F.zeroifnull(F.sum(F.size("friends"))),
-            peak_load=F.zeroifnull(F.max(F.size("friends") * popular.size(owner))),
-        )
-        return cls(blocks, tuple(scope), long, popular, **measured)
+        return cls(blocks, tuple(scope), long, popular).materialized()
 
     @property
     def owner(self) -> list[str]:
@@ -100,7 +94,13 @@ class FriendLists:
 
     def materialized(self) -> "FriendLists":
         """The same lists, computed once, for a selection that is read many times."""
-        return self.transform(lambda blocks: materialize(blocks, "friend-lists"))
+        blocks, measured = materialize_with(
+            self.blocks,
+            "friend-lists",
+            link_count=F.zeroifnull(F.sum(F.size("friends"))),
+            peak_load=F.zeroifnull(F.max(F.size("friends") * self.popular.size(self.owner))),
+        )
+        return replace(self, blocks=blocks, **measured)
 
     def edges(self) -> DataFrame:
         """One row per distinct link."""

@@ -19,7 +19,6 @@ MAX_HOT_KEYS = 1_000
 # Seeing this many rows of a key tells its size to about a tenth.
 _ROWS_TO_SIZE_A_KEY = 100
 
-# A task that multiplies its input is given about this many slices of it.
 _SLICES_PER_TASK = 10
 
 
@@ -28,6 +27,11 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows to give a task that multiplies them or holds them all in memory."""
+    return _SLICES_PER_TASK * rows_per_slice(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks for the rows and for every core, within the session's shuffle partitions."""
-    needed = row_count // (_SLICES_PER_TASK * rows_per_slice(spark))
+    needed = row_count // rows_per_task(spark)
     return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 

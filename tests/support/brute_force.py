@@ -64,11 +64,17 @@ def circles(friends):
 
 
 def core_numbers(friends):
-    inside, cores, k = set(friends), {}, 1
-    while inside:
-        fringe = {user for user in inside if len(friends[user] & inside) <= k}
-        cores.update(dict.fromkeys(fringe, k))
-        inside, k = inside - fringe, k + (not fringe)
+    left, cores = {user: len(own) for user, own in friends.items()}, {}
+    while left:
+        k = min(left.values())
+        fringe = [user for user, count in left.items() if count == k]
+        for user in fringe:
+            cores[user] = k
+            del left[user]
+            for friend in friends[user] & left.keys():
+                left[friend] -= 1
+                if left[friend] == k:
+                    fringe.append(friend)
     return sorted((user, len(friends[user]), core) for user, core in cores.items())
 
 

@@ -6,9 +6,11 @@ from itertools import pairwise
 
 import pytest
 
-from mutuals.graph import components, similar_lists, spreading
+from mutuals.graph import components, cores, similar_lists, spreading
+from mutuals.operators.skew import ROWS_PER_SLICE_SETTING
 from tests.support import brute_force
-from tests.support.frames import frame, links_frame, rows_of, runs
+from tests.support.awkward import LARGEST
+from tests.support.frames import frame, links_frame, rows_of, runs, settings
 
 
 @pytest.fixture
@@ -75,6 +77,27 @@ def test_inferred_cities(rows, links, stored):
     assert rows == expected
 
 
+def crowd_with_a_tail(tail):
+    """A dense crowd, with a ladder hanging off it that ends in a bare chain of huge ids."""
+    crowd = [(member, centre) for member in range(8, 16 * tail) for centre in range(4)]
+    rails = [[8, *range(-2 - side, -2 * tail, -2)] for side in (0, 1)]
+    ladder = [*pairwise(rails[0]), *pairwise(rails[1]), *zip(*rails)]
+    chain = list(pairwise([rails[0][-1], *range(LARGEST, LARGEST - tail, -1)]))
+    return [link for a, b in crowd + ladder + chain for link in ((a, b), (b, a))]
+
+
+@pytest.mark.parametrize("tail, rows_per_slice", [(1_000, 10_000), (4, 1)])
+def test_tails_are_followed_to_their_end_in_one_task_or_in_many(spark, tail, rows_per_slice):
+    rows, stated = crowd_with_a_tail(tail), {0: 7, -2: LARGEST, -3: 5}
+    links, friends = frame(spark, "friendships", rows), brute_force.two_way_sets(rows)
+    profiles = frame(spark, "user_id BIGINT, city BIGINT", list(stated.items()))
+    with settings(spark, {ROWS_PER_SLICE_SETTING: rows_per_slice}):
+        assert rows_of(cores.core_numbers(links)) == brute_force.core_numbers(friends)
+        assert rows_of(spreading.separation(links)) == brute_force.separation(friends)
+        inferred = spreading.infer_cities(links, profiles)
+        assert rows_of(inferred) == brute_force.inferred_cities(friends, stated)
+
+
 @runs("account_pagerank", "small", "awkward")
 def test_pagerank_is_within_one_percent(rows, links):
     place, visits = brute_force.walk_visits(brute_force.friend_sets(links))
