@@ -107,9 +107,10 @@ def _minhash_bands(lists: FriendLists) -> DataFrame:
 def _verified(couples: DataFrame, lists: FriendLists, bar: Fraction) -> DataFrame:
     couples = materialize(couples, "likely-couples")
     (hot,) = find_hot_keys(couples, ["list_a"])
+    of_b = lists.edges().withColumnRenamed("user_id", "list_b")
     return (
         lists.send(couples, "list_a", hot)
-        .join(lists.edges().withColumnRenamed("user_id", "list_b"), ["list_b", "friend_id"], "semi")
+        .join(of_b, ["list_b", "friend_id"], "left_semi")
         .groupBy(*couples.columns)
         .agg(F.count("*").alias("shared"))
         .where(_reaches(bar, "shared"))

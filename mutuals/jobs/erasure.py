@@ -35,18 +35,15 @@ def erase_accounts(
     are suggested one get a new list; ``is_refill`` marks the pairs that were not there before.
     """
     closed = materialize(closed.select("user_id").distinct(), "closed-accounts")
-    flagged = usable_links(links)
-    for end, hot in zip(LINK, find_hot_keys(flagged, *([end] for end in LINK))):
-        is_closed = closed.selectExpr(f"user_id AS {end}", f"true AS {end}_closed")
-        flagged = skew_join(flagged, is_closed, [end], "left", left_hot=hot)
-    flagged = materialize(flagged.where("user_id_closed IS NULL").distinct(), "flagged-links")
+    flagged = _links_of_open_accounts(usable_links(links), closed)
     open_links = flagged.where("friend_id_closed IS NULL").select(*LINK)
     open_profiles = profiles.join(closed, "user_id", "left_anti")
     kept_links = publish(open_links, f"{output_path}/links")
     kept_profiles = publish(open_profiles, f"{output_path}/profiles")
 
     lose_a_friend = flagged.where("friend_id_closed").select("user_id")
-    lose_a_suggestion = lookup(suggestions, closed.toDF("candidate_id"), ["candidate_id"], "semi")
+    gone = closed.toDF("candidate_id")
+    lose_a_suggestion = lookup(suggestions, gone, ["candidate_id"], "left_semi")
     lose_somebody = lose_a_friend.union(lose_a_suggestion.select("user_id"))
     affected = materialize(lose_somebody.distinct(), "affected")
     refilled = (
@@ -57,3 +54,12 @@ def erase_accounts(
     untouched = suggestions.join(affected.union(closed), "user_id", "left_anti")
     lists = refilled.unionByName(untouched.withColumn("is_refill", F.lit(False)))
     return ErasedTables(kept_links, kept_profiles, publish(lists, f"{output_path}/suggestions"))
+
+
+def _links_of_open_accounts(links: DataFrame, closed: DataFrame) -> DataFrame:
+    """The distinct links from open accounts, with ``friend_id_closed`` true or null."""
+    edges = links.distinct()
+    for end, hot in zip(LINK, find_hot_keys(links, *([end] for end in LINK))):
+        is_closed = closed.selectExpr(f"user_id AS {end}", f"true AS {end}_closed")
+        edges = skew_join(edges, is_closed, [end], "left", left_hot=hot)
+    return materialize(edges.where("user_id_closed IS NULL"), "flagged-links")
