@@ -2,23 +2,13 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutuals.graph.triangles import neighbour_counts, triangles
 from mutuals.operators.links import LINK, both_ways, ties, two_way_ties
-from mutuals.operators.skew import (
-    HotKeys,
-    find_hot_keys,
-    key_hash,
-    lookup,
-    rows_per_slice,
-    skew_join,
-    spread_by,
-)
-from mutuals.sources.scratch import LoopState, materialize
+from mutuals.operators.skew import HotKeys, find_hot_keys, lookup, skew_join
+from mutuals.sources.scratch import LoopState, materialize, materialize_counted
 
 _ENDS = ("low_id", "high_id")
 
@@ -28,22 +18,21 @@ def component_labels(couples: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): everybody merges into the lowest
     hash among themselves and their neighbours, and the same is done to the merged graph. It shrinks
-    by a constant factor each time, however long its chains are. Once no network has more than one
-    slice of links left, each is finished inside a task. A label is the id of one of its members.
+    by a constant factor each time, however long its chains are, until no link is left. A label is
+    the id of one of its members.
     """
     state, merges = LoopState("contracted"), []
-    while True:
-        couples, measured = state.save(couples.select(*scope, *_ENDS), left=F.count("*"))
-        large, *hubs = find_hot_keys(couples, scope, *([*scope, end] for end in _ENDS))
-        if not large and (scope or merges):
-            break
-        merges.append(materialize(_merge_targets(couples, scope, seed=len(merges)), "merges"))
-        couples = _contract(couples, merges[-1], scope, hubs)
-
-    labels = _label_small_networks(couples, scope, measured["left"])
-    for earlier in reversed(merges):
+    couples, measured = state.save(couples.select(*scope, *_ENDS), left=F.count("*"))
+    while measured["left"] or not merges:
+        merges.append(materialize_counted(_merge_targets(couples, scope, len(merges)), "merges"))
+        hubs = find_hot_keys(couples, *([*scope, end] for end in _ENDS), row_count=measured["left"])
+        contracted = _contract(couples, merges[-1][0], scope, hubs)
+        couples, measured = state.save(contracted, left=F.count("*"))
+
+    (labels, _), group = merges.pop(), [*scope, "label"]
+    for earlier, row_count in reversed(merges):
         later = labels.selectExpr(*scope, "member AS label", "label AS final_label")
-        labels = earlier.join(later, [*scope, "label"], "left").selectExpr(
+        labels = lookup(earlier, later, group, "left", row_count=row_count).selectExpr(
             *scope, "member", "coalesce(final_label, label) AS label"
         )
     return labels
@@ -76,27 +65,6 @@ def _contract(
     )
 
 
-def _label_small_networks(couples: DataFrame, scope: Sequence[str], couple_count: int) -> DataFrame:
-    """Label networks of at most a slice each, in batches of about a slice."""
-    member = [*scope, "member"]
-
-    def label(batch: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.concat(batch[[*scope, end]].set_axis(member, axis=1) for end in _ENDS)
-        members, links = ends.drop_duplicates(), ends.groupby(member, sort=False).ngroup()
-        links, root = links.to_numpy().reshape(2, -1), np.arange(len(members))
-        while (root[links[0]] != root[links[1]]).any():
-            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return members.assign(label=members["member"].to_numpy()[root])
-
-    batches = couple_count // rows_per_slice(couples.sparkSession) + 1
-    batched = couples.withColumn("batch", F.expr(f"pmod({key_hash(scope)}, {batches})"))
-    schema = couples.toDF(*member, "label").schema
-    by_batch = spread_by(batched, "batch", row_count=couple_count).groupBy("batch")
-    return by_batch.applyInPandas(label, schema)
-
-
 def name_groups(labelled: DataFrame, kind: str, scope: Sequence[str] = ()) -> DataFrame:
     """Replace each ``member``'s ``label`` by its group's lowest id and size."""
     labelled, group = materialize(labelled, "labelled"), [*scope, "label"]

@@ -104,16 +104,22 @@ NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(
-    rows: DataFrame, *key_sets: Sequence[str], weight: Column | None = None
+    rows: DataFrame,
+    *key_sets: Sequence[str],
+    weight: Column | None = None,
+    row_count: int | None = None,
 ) -> list[HotKeys]:
     """Find, in one pass, the hot keys for each given set of key columns.
 
     A row counts as ``weight`` rows. Unweighted sizes are estimated from a fraction of the rows, as
     Spark does for range boundaries, which keeps this pass little dearer than a scan; the jobs that
     use the estimate still process every row. An empty set of columns stands for the whole table.
+    A known ``row_count`` saves the pass if the whole table fits one slice.
     """
     spark = rows.sparkSession
     limit = rows_per_slice(spark)
+    if row_count is not None and row_count <= limit:
+        return [NO_HOT_KEYS for _ in key_sets]
     if weight is None:
         fraction = min(1.0, _ROWS_TO_SIZE_A_KEY / limit)
         rows, weight = rows.sample(fraction, seed=0), F.lit(1 / fraction)
@@ -169,8 +175,13 @@ def skew_join(
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Join to a table with one row per key, salting the keys that are hot in ``facts``."""
-    (hot,) = find_hot_keys(facts, on)
+    (hot,) = find_hot_keys(facts, on, row_count=row_count)
     return skew_join(facts, dimension, on, how, left_hot=hot)
