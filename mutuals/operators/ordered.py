@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mutuals.operators.skew import find_hot_keys
-from mutuals.sources.scratch import materialize
+from mutuals.sources.scratch import materialize, materialize_with
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -73,6 +74,11 @@ class Ordered:
         """Add each value as it is on the nearest later row where it is not null."""
         return self._nearest(values, "lead", F.min_by)
 
+    def stored(self, **metrics: Column) -> tuple["Ordered", dict[str, Any]]:
+        """Compute the columns added so far once, and give the values of whole-table aggregates."""
+        rows, measured = materialize_with(self.rows, "ordered", **metrics)
+        return replace(self, rows=rows), measured
+
     def result(self) -> DataFrame:
         """The rows with all added columns."""
         return self.rows.drop("_slice", "_place")

@@ -10,9 +10,10 @@ Everything goes into a uniquely named folder that this process creates under
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from mutuals.sources.folders import MARK_COMPLETE, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -35,8 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mutuals-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -111,6 +112,22 @@ def materialize_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     return written, measured["row_count"]
 
 
+def distil(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and give back all the space that it took on the way.
+
+    Its intermediate tables are released at the end. Its shuffle files go as soon as the table that
+    they fed is written, where Spark would keep them until some later garbage collection.
+    """
+    folder = new_folder(spark, name)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        with scratch_block(spark):
+            return _write(compute(), folder, {})[0]
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+
+
 class LoopState:
     """The state of a loop. Saving a step releases the one before, so the space used stays flat."""
 
