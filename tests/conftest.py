@@ -1,4 +1,3 @@
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,7 +8,7 @@ from mutuals.plans.catalog import all_queries
 from mutuals.sources.dataset import SCHEMAS
 from mutuals.sources.scratch import scratch_block
 from tests.support import awkward
-from tests.support.frames import settings, stored_rows, tuples, write_dataset
+from tests.support.frames import DataDirs, settings, stored_rows, tuples, write_dataset
 
 # A dozen rows make a hot key, so that small data takes the paths that are meant for hubs.
 TINY_SLICES = {ROWS_PER_SLICE_SETTING: 12}
@@ -55,12 +54,10 @@ def tiny_slices(spark):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    return {
-        "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
-        "medium": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, [])),
-    }
+    return DataDirs(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, [])),
+    )
 
 
 @pytest.fixture(scope="session", autouse=True)

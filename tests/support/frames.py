@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -19,10 +20,24 @@ _ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "STRING": pa.string(),
     "BOOLEAN": pa.bool_(),
+    "ARRAY<BIGINT>": pa.list_(pa.int64()),
+    "ARRAY<FLOAT>": pa.list_(pa.float32()),
+    "ARRAY<STRING>": pa.list_(pa.string()),
     "TIMESTAMP": pa.timestamp("us", tz="UTC"),
 }
 
 
+class DataDirs(dict):
+    """Data sets by name. Asking for a generated one skips the test if there are none."""
+
+    GENERATED = {"small": "sf0.001", "medium": "sf0.01"}
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return os.path.join(os.environ["TEST_DATA_DIR"], self.GENERATED[name])
+
+
 def at(**offset):
     return START + timedelta(**offset)
 
@@ -81,9 +96,9 @@ def rows_of(result):
     return tuples(result.toArrow())
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=tuple(SCHEMAS)):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return pa.table(connection.sql(sql))
 
