@@ -15,16 +15,12 @@ from mutuals.operators.candidates import find_candidates
 from mutuals.operators.lists import FriendLists
 from mutuals.operators.ordered import Limit, top_per_group
 from mutuals.operators.pools import draw_strangers
-from mutuals.operators.skew import NO_HOT_KEYS, HotKeys, key_hash
-from mutuals.sources.scratch import materialize
+from mutuals.sources.scratch import materialize, materialize_counted
 
 # Pooling costs further shuffles of all other pairs. It pays for a hub with this many paths per link
 # of the whole graph.
 PATHS_PER_LINK = 32
 
-# Every combination of pooled hubs that occurs is a pool. Any further hubs are expanded in slices.
-MAX_POOLED_HUBS = 10
-
 
 def best_candidates(
     first: FriendLists,
@@ -37,12 +33,12 @@ def best_candidates(
 ) -> DataFrame:
     """The same rows as ``find_candidates(...).top(n, by)``, for ``by`` one of its tallies."""
     second, sums = second or first, dict(sums or {})
-    hubs = NO_HOT_KEYS if n is None else _dominant_hubs(first, second)
-    if not hubs:
+    hubs = None if n is None else _dominant_hubs(first, second)
+    if hubs is None:
         return find_candidates(first, second, excluded=excluded, sums=sums).top(n, by)
 
     owner, pool, tallies = first.owner, [*first.scope, "pool"], ["mutual_count", *sums]
-    others = second.transform(lambda blocks: blocks.where(~hubs.holds(owner)))
+    others = second.join(hubs, "left_anti")
     near = materialize(find_candidates(first, others, excluded=excluded, sums=sums).pairs(), "near")
     memberships, offers = _pools(first, second, hubs, sums)
 
@@ -60,34 +56,26 @@ def best_candidates(
     return top_per_group(contenders, owner, [F.desc(by), "candidate_id"], n)
 
 
-def _dominant_hubs(first: FriendLists, second: FriendLists) -> HotKeys:
+def _dominant_hubs(first: FriendLists, second: FriendLists) -> DataFrame | None:
+    """All the hubs that are worth pooling, if any. They are fewer than the root of the links."""
     owner, limit = first.owner, PATHS_PER_LINK * max(first.link_count, second.link_count)
     if not second.long and second.peak_load <= limit:
-        return NO_HOT_KEYS
-    suspect = first.popular.holds(owner) | second.long.holds(owner)
-    paths = F.expr("double(follower_count) * friend_count")
-    busiest = (
-        first.follower_counts()
-        .where(suspect)
-        .join(second.friend_counts().where(suspect), owner)
-        .where(paths > limit)
-        .orderBy(paths.desc())
-        .selectExpr(key_hash(owner), "friend_count")
-        .take(MAX_POOLED_HUBS)
-    )
-    return HotKeys(dict(busiest))
+        return None
+    degrees = first.follower_counts().join(second.friend_counts(), owner)
+    busiest = degrees.where(f"double(follower_count) * friend_count > {limit}").select(*owner)
+    hubs, hub_count = materialize_counted(busiest, "pooled-hubs")
+    return hubs if hub_count else None
 
 
 def _pools(
-    first: FriendLists, second: FriendLists, hubs: HotKeys, sums: Mapping[str, Column]
+    first: FriendLists, second: FriendLists, hubs: DataFrame, sums: Mapping[str, Column]
 ) -> tuple[DataFrame, DataFrame]:
     """The ``pool`` of each user who lists a hub, and each pool's tallies per candidate."""
     owner, scope = first.owner, first.scope
-    steps = first.edges().withColumnRenamed("friend_id", "via_id")
+    steps = first.fetch(hubs, "left_semi").withColumnRenamed("friend_id", "via_id")
     step = F.struct(*steps.drop(*owner).columns)
     memberships = materialize(
-        steps.where(hubs.holds([*scope, "via_id"]))
-        .groupBy(*owner)
+        steps.groupBy(*owner)
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         .withColumn("pool", F.xxhash64("steps")),
         "pool-users",

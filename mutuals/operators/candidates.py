@@ -8,7 +8,6 @@ That would put a user with a huge reach into one task. Such users take a second
 paths are counted partly on the spot and then shuffled by pair.
 """
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -19,17 +18,28 @@ from pyspark.sql import functions as F
 from mutuals.operators.links import PAIR
 from mutuals.operators.lists import FriendLists
 from mutuals.operators.ordered import Limit, rank_in_place, top_per_group
-from mutuals.operators.skew import find_hot_keys, spread_by
+from mutuals.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, rows_per_slice, spread_by
 from mutuals.sources.scratch import materialize
 
+# A path is made inside its task, and costs about this many times less than a shuffled row.
+PATHS_PER_ROW = 100
+
 
 def two_hop_paths(lists: FriendLists) -> DataFrame:
     """Every path ``user_id`` -> ``via_id`` -> ``candidate_id``, even to the user or a friend."""
     steps = lists.edges().withColumnRenamed("friend_id", "via_id")
-    paths = lists.send(steps, "via_id", lists.popular)
+    paths = lists.send(steps, "via_id", _busy_middles(lists))
     return paths.selectExpr(*lists.owner, "via_id", "friend_id AS candidate_id")
 
 
+def _busy_middles(lists: FriendLists) -> HotKeys:
+    """The people with too many followers, or followers times friends, for one task."""
+    followers = lists.edges().selectExpr(*lists.scope, "friend_id AS user_id", "1L a", "0L b")
+    ends = followers.union(lists.blocks.selectExpr(*lists.owner, "0L", "size(friends)"))
+    work = F.expr(f"sum(a) * greatest(sum(b) / {PATHS_PER_ROW}, 1) AS work")
+    return find_hot_keys(ends.groupBy(*lists.owner).agg(work), lists.owner, weight=F.col("work"))[0]
+
+
 def introduction_paths(lists: FriendLists) -> DataFrame:
     """The two-hop paths that lead to somebody whom the user does not list yet."""
     outward = two_hop_paths(lists).where("user_id <> candidate_id")
@@ -73,24 +83,34 @@ class Candidates:
 
 @dataclass(frozen=True)
 class Lanes:
-    """Which users are too wide for one task, as a test on their id; None if nobody is."""
+    """Which users are too ``wide`` for one task."""
 
     owner: Sequence[str]
-    is_wide: Column | None
+    wide: HotKeys
     link_count: int
 
     @classmethod
     def of(
         cls, first: FriendLists, second: FriendLists, excluded: Sequence[FriendLists] = ()
     ) -> "Lanes":
-        """Wide users have a long list of their own, or a friend who has one in ``second``."""
-        wide = [lists.long for lists in (first, *excluded)]
+        """Weigh users by the sizes of their friends' lists in ``second``, and by their own.
+
+        Long lists count in full, and other paths ``PATHS_PER_ROW`` to a row. Those can add up to a
+        slice only for somebody with more friends than that, so nobody else's are looked up.
+        """
+        owner, friend, loads = first.owner, [*first.scope, "friend_id"], []
+        for own in (lists for lists in (first, *excluded) if lists.long):
+            loads.append(own.blocks.selectExpr(*owner, "size(friends) AS load"))
         if second.long:
-            friend = [*first.scope, "friend_id"]
-            into_long_lists = first.edges().where(second.long.holds(friend))
-            wide += find_hot_keys(into_long_lists, first.owner, weight=second.long.size(friend))
-        tests = [users.holds(first.owner) for users in wide if users]
-        return cls(first.owner, reduce(operator.or_, tests) if tests else None, first.link_count)
+            loads.append(second.long.with_size(first.edges(), friend, "load").where("load > 0"))
+        if second.link_count > PATHS_PER_ROW * rows_per_slice(first.blocks.sparkSession):
+            many = first.friend_counts().where(F.col("friend_count") > PATHS_PER_ROW)
+            sizes = second.friend_counts().selectExpr(*owner, f"friend_count / {PATHS_PER_ROW} load")
+            loads.append(first.join(materialize(many, "well-linked"), "left_semi").fetch(sizes))
+        if not loads:
+            return cls(owner, NO_HOT_KEYS, first.link_count)
+        together = reduce(DataFrame.union, (rows.select(*owner, "load") for rows in loads))
+        return cls(owner, *find_hot_keys(together, owner, weight=F.col("load")), first.link_count)
 
     def tally(self, offers: DataFrame, *aggregates: Column) -> Candidates:
         """Aggregate rows that offer a user an array ``friends``, per user and entry.
@@ -103,8 +123,11 @@ class Lanes:
             return entries.groupBy(*self.owner, "candidate_id").agg(*aggregates)
 
         ordinary, wide = offers, None
-        if self.is_wide is not None:
-            ordinary, wide = offers.where(~self.is_wide), unpacked(offers.where(self.is_wide))
+        if self.wide:
+            sized = self.wide.with_size(offers, self.owner, "_load")
+            anywhere = F.xxhash64(*offers.columns)
+            spread = spread_by(sized.where("_load > 0"), anywhere, row_count=self.link_count)
+            ordinary, wide = sized.where("_load = 0"), unpacked(spread)
         by_user = spread_by(ordinary, *self.owner, row_count=self.link_count)
         return Candidates(self.owner, unpacked(by_user), wide)
 

@@ -64,7 +64,7 @@ class FriendLists:
         if long:
             size = min(BLOCK_SIZE, rows_per_slice(links.sparkSession))
             place = F.row_number().over(Window.partitionBy(*owner, "_slice").orderBy("friend_id"))
-            edges = merged(links).withColumn("_slice", long.one_slice(owner, ["friend_id"]))
+            edges = long.with_one_slice(merged(links), owner, ["friend_id"])
             edges = spread_by(edges, *owner, "_slice", row_count=table.row_count)
             edges = edges.withColumn("_block", F.ceil(place / size))
         else:
@@ -94,11 +94,12 @@ class FriendLists:
 
     def materialized(self) -> "FriendLists":
         """The same lists, computed once, for a selection that is read many times."""
+        followers = self.popular.size_if_heaviest(self.owner)
         blocks, measured = materialize_with(
             self.blocks,
             "friend-lists",
             link_count=F.zeroifnull(F.sum(F.size("friends"))),
-            peak_load=F.zeroifnull(F.max(F.size("friends") * self.popular.size(self.owner))),
+            peak_load=F.zeroifnull(F.max(F.size("friends") * followers)),
         )
         return replace(self, blocks=blocks, **measured)
 

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from mutuals.operators.links import PAIR
 from mutuals.operators.lists import FriendLists
-from mutuals.operators.skew import HotKeys, find_hot_keys, key_hash, lookup, skew_join
+from mutuals.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    lookup,
+    rows_per_slice,
+    skew_join,
+)
 from mutuals.sources.scratch import materialize
 
 # A list this short is searched for each of its owner's pairs, however many those are.
@@ -26,17 +33,19 @@ def mutual_friends(
     first_steps = first.edges().selectExpr("user_id", "friend_id AS via_id")
     second_steps = second.edges().selectExpr("user_id AS via_id", "friend_id AS candidate_id")
     costly = _costly_lists(first, hot_users)
-    backwards = costly.size(["user_id"]) > second.popular.size(["candidate_id"])
+    sized = costly.with_size(pairs, ["user_id"], "_cost")
+    sized = second.popular.with_size(sized, ["candidate_id"], "_followers")
+    backwards = F.col("_cost") / _cost_per_friend(pairs) > F.col("_followers")
 
-    from_user = (
-        first.send(pairs.where(~backwards), hot=hot_users)
-        .selectExpr(*pairs.columns, "friend_id AS via_id")
-        .join(second_steps, ["via_id", "candidate_id"], "left_semi")
-    )
+    forth = first.send(sized.where(~backwards).select(pairs.columns), hot=hot_users)
+    from_user = forth.selectExpr(*pairs.columns, "friend_id AS via_id")
+    step = ["via_id", "candidate_id"]
+    (well_trodden,) = find_hot_keys(from_user, step) if hot_candidates else [NO_HOT_KEYS]
+    from_user = skew_join(from_user, second_steps, step, "left_semi", left_hot=well_trodden)
     if not costly:
         return from_user
     from_candidate = skew_join(
-        pairs.where(backwards),
+        sized.where(backwards).select(pairs.columns),
         second_steps,
         ["candidate_id"],
         left_hot=hot_candidates,
@@ -45,14 +54,19 @@ def mutual_friends(
     return from_user.unionByName(from_candidate)
 
 
+def _cost_per_friend(rows: DataFrame) -> float:
+    """A weight at which a list that is long, or else not short, counts as a hot key."""
+    return max(rows_per_slice(rows.sparkSession) / _SHORT_LIST_LENGTH, 1)
+
+
 def _costly_lists(lists: FriendLists, hot_users: HotKeys) -> HotKeys:
-    """The lengths of the long lists, and of the hot users' lists that are not short."""
-    if not hot_users:
-        return lists.long
-    is_costly = hot_users.holds(["user_id"]) & (F.col("friend_count") > _SHORT_LIST_LENGTH)
-    costly = lists.friend_counts().where(is_costly)
-    lengths = dict(costly.selectExpr(key_hash(["user_id"]), "friend_count").collect())
-    return HotKeys({**lists.long.sizes, **lengths})
+    """The weighted lengths of the long lists, and of the hot users' lists that are not short."""
+    if not hot_users and not lists.long:
+        return NO_HOT_KEYS
+    lengths = hot_users.with_size(lists.friend_counts(), ["user_id"], "pairs")
+    costly = lengths.where(f"pairs > 0 OR friend_count > {rows_per_slice(lengths.sparkSession)}")
+    weight = F.col("friend_count") * _cost_per_friend(costly)
+    return find_hot_keys(costly, ["user_id"], weight=weight)[0]
 
 
 def count_mutual_friends(

@@ -39,14 +39,16 @@ def draw_strangers(
             *request, (F.zeroifnull("count") + n + 1).alias("depth")
         ),
         "requests",
+        requests=F.count("*"),
         deepest=F.zeroifnull(F.max("depth")),
         places=F.zeroifnull(F.sum("depth")),
     )
     leaders = top_per_group(members, pool, [F.desc(measure), "candidate_id"], measured["deepest"])
     leaders = materialize(leaders.withColumn("rank", F.col("rank").cast("bigint")), "pool-leaders")
 
+    sizes = leaders.groupBy(*pool).count()
     runs = (
-        lookup(wanted.where("depth > 0"), leaders.groupBy(*pool).count(), pool)
+        lookup(wanted.where("depth > 0"), sizes, pool, row_count=measured["requests"])
         .withColumn("depth", F.least("depth", "count"))
         .withColumn("start", F.expr(f"explode(sequence(1L, depth, {BLOCK_SIZE}L))"))
     )
@@ -54,7 +56,7 @@ def draw_strangers(
         *request, f"explode(sequence(start, least(depth, start + {BLOCK_SIZE - 1}))) AS rank"
     )
     return (
-        places.join(leaders, [*pool, "rank"])
+        lookup(places, leaders, [*pool, "rank"], row_count=measured["requests"])
         .where("user_id <> candidate_id")
         .join(skipped, skipped.columns, "left_anti")
         .drop("rank")

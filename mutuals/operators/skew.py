@@ -9,12 +9,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mutuals.sources.scratch import materialize
+
 ROWS_PER_SLICE_SETTING = "spark.mutuals.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 10_000
 
-# Hot keys travel inside the plan, so their number is bounded. A key outside the heaviest thousand
-# holds under a thousandth of the rows; it is processed unsliced, by operators that can spill.
-MAX_HOT_KEYS = 1_000
+# The sizes of the heaviest keys travel inside the plan. Those of all other hot keys are joined in.
+KEYS_IN_THE_PLAN = 1_000
 
 # Seeing this many rows of a key tells its size to about a tenth.
 _ROWS_TO_SIZE_A_KEY = 100
@@ -59,45 +60,64 @@ def key_hash(keys: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The estimated row counts of the heaviest keys, by key hash. False if there are none."""
+    """The estimated row counts of the hot keys, by key hash. False if there are none.
+
+    Attributes:
+        sizes: Those of the heaviest keys.
+        others: A stored table of ``key_hash`` and ``size`` for any further ones.
+    """
 
     sizes: Mapping[int, int] = field(default_factory=dict)
     rows_per_slice: int = DEFAULT_ROWS_PER_SLICE
     max_slices: int = 1
+    others: DataFrame | None = None
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
     @property
     def row_count(self) -> int:
-        """The estimated number of rows under all hot keys together."""
+        """The estimated number of rows under the heaviest keys together."""
         return sum(self.sizes.values())
 
-    def holds(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is hot."""
-        if not self:
-            return F.lit(False)
-        hashes = ", ".join(f"{hot}L" for hot in self.sizes)
-        return F.expr(f"{key_hash(keys)} IN ({hashes})")
-
-    def size(self, keys: Sequence[str]) -> Column:
-        """The estimated row count of a row's key if it is hot, else 0."""
+    def size_if_heaviest(self, keys: Sequence[str]) -> Column:
+        """The estimated row count of a row's key if it is among the heaviest, else 0."""
         if not self:
             return F.lit(0)
+        hashed, hashes = key_hash(keys), ", ".join(f"{hot}L" for hot in self.sizes)
         entries = ", ".join(f"{hot}L, {size}L" for hot, size in self.sizes.items())
-        return F.when(self.holds(keys), F.expr(f"map({entries})[{key_hash(keys)}]")).otherwise(0)
+        return F.expr(f"IF({hashed} IN ({hashes}), map({entries})[{hashed}], 0)")
+
+    def with_size(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the estimated row count of each row's key if it is hot, else 0."""
+        size = self.size_if_heaviest(keys)
+        if self.others is None:
+            return rows.withColumn(name, size)
+        # This join is salted as well. The heaviest keys need no match, so their rows go anywhere.
+        salts = min(min(self.sizes.values()) // self.rows_per_slice + 1, KEYS_IN_THE_PLAN)
+        anywhere = F.xxhash64(*rows.columns)
+        salt = F.when(size > 0, anywhere).otherwise(F.pmod(anywhere, salts))
+        others = self.others.selectExpr(
+            "key_hash AS _hash", "size AS _size", f"explode(sequence(0L, {salts - 1})) AS _salt"
+        )
+        match = (F.expr(key_hash(keys)) == F.col("_hash")) & (salt == F.col("_salt"))
+        joined = rows.join(others, match, "left").withColumn(name, F.coalesce("_size", size))
+        return joined.drop(*others.columns)
 
-    def one_slice(self, keys: Sequence[str], by: Sequence[str]) -> Column:
-        """A slice number chosen by the columns ``by``, so that a retried task chooses alike."""
-        return F.pmod(F.xxhash64(*by), self._slice_count(keys))
+    def with_one_slice(
+        self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], name: str = "_slice"
+    ) -> DataFrame:
+        """Add a slice number chosen by the columns ``by``, so that a retried task chooses alike."""
+        chosen = F.pmod(F.xxhash64(*by), self._slice_count(name))
+        return self.with_size(rows, keys, name).withColumn(name, chosen)
 
-    def every_slice(self, keys: Sequence[str]) -> Column:
-        """A generator that repeats a row for each slice of its key."""
-        return F.explode(F.sequence(F.lit(0), self._slice_count(keys) - 1))
+    def with_every_slice(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Repeat each row with every slice number of its key."""
+        numbers = F.explode(F.sequence(F.lit(0), self._slice_count(name) - 1))
+        return self.with_size(rows, keys, name).withColumn(name, numbers)
 
-    def _slice_count(self, keys: Sequence[str]) -> Column:
-        needed = F.floor(self.size(keys) / self.rows_per_slice) + 1
-        return F.least(needed, F.lit(self.max_slices))
+    def _slice_count(self, size: str) -> Column:
+        return F.expr(f"least({size} div {self.rows_per_slice} + 1, {self.max_slices})")
 
 
 NO_HOT_KEYS = HotKeys()
@@ -114,7 +134,7 @@ def find_hot_keys(
     A row counts as ``weight`` rows. Unweighted sizes are estimated from a fraction of the rows, as
     Spark does for range boundaries, which keeps this pass little dearer than a scan; the jobs that
     use the estimate still process every row. An empty set of columns stands for the whole table.
-    A known ``row_count`` saves the pass if the whole table fits one slice.
+    A ``row_count`` that no key can exceed saves the pass if it fits one slice.
     """
     spark = rows.sparkSession
     limit = rows_per_slice(spark)
@@ -125,23 +145,23 @@ def find_hot_keys(
         rows, weight = rows.sample(fraction, seed=0), F.lit(1 / fraction)
     hashes = F.array(*(F.expr(key_hash(keys)) for keys in key_sets))
     heaviest_first = Window.partitionBy("key_set").orderBy(F.desc("size"))
-    heaviest = (
+    hot = (
         rows.select(weight.alias("weight"), F.posexplode(hashes).alias("key_set", "key_hash"))
         .groupBy("key_set", "key_hash")
         .agg(F.sum("weight").cast("bigint").alias("size"))
         .where(f"size > {limit}")
-        .withColumn("place", F.row_number().over(heaviest_first))
-        .where(f"place <= {MAX_HOT_KEYS}")
-        .collect()
     )
-    return [
-        HotKeys(
-            {key.key_hash: key.size for key in heaviest if key.key_set == number},
-            limit,
-            shuffle_partitions(spark),
-        )
-        for number in range(len(key_sets))
-    ]
+    ranked = hot.withColumn("place", F.row_number().over(heaviest_first))
+    heaviest = ranked.where(f"place <= {KEYS_IN_THE_PLAN}").collect()
+
+    def hot_keys(number: int) -> HotKeys:
+        sizes, others = {key.key_hash: key.size for key in heaviest if key.key_set == number}, None
+        if len(sizes) == KEYS_IN_THE_PLAN:
+            lighter = hot.where((F.col("key_set") == number) & ~F.col("key_hash").isin(*sizes))
+            others = materialize(lighter.drop("key_set"), "hot-keys")
+        return HotKeys(sizes, limit, shuffle_partitions(spark), others)
+
+    return list(map(hot_keys, range(len(key_sets))))
 
 
 def skew_join(
@@ -152,24 +172,26 @@ def skew_join(
     *,
     left_hot: HotKeys = NO_HOT_KEYS,
     right_hot: HotKeys = NO_HOT_KEYS,
+    hot_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """An equi-join that salts each side's hot keys and repeats the other side's rows for them.
 
     A key that is hot on both sides is joined as a grid of slices. Only an inner join can slice its
-    right side; left, semi and anti joins can slice their left.
+    right side; left, semi and anti joins can slice their left. ``hot_on`` names the columns that
+    the hot keys were found on, if those are only some of ``on``.
     """
     if right_hot and how != "inner":
         raise ValueError(f"A {how} join cannot slice its right side")
     if (left_hot or right_hot) and left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"The key columns {list(on)} must have the same types on both sides")
-    salts = []
+    keys, salts = hot_on or on, []
     if left_hot:
-        left = left.withColumn("_left_slice", left_hot.one_slice(on, left.columns))
-        right = right.withColumn("_left_slice", left_hot.every_slice(on))
+        left = left_hot.with_one_slice(left, keys, left.columns, "_left_slice")
+        right = left_hot.with_every_slice(right, keys, "_left_slice")
         salts.append("_left_slice")
     if right_hot:
-        right = right.withColumn("_right_slice", right_hot.one_slice(on, right.columns))
-        left = left.withColumn("_right_slice", right_hot.every_slice(on))
+        right = right_hot.with_one_slice(right, keys, right.columns, "_right_slice")
+        left = right_hot.with_every_slice(left, keys, "_right_slice")
         salts.append("_right_slice")
     return left.join(right, [*on, *salts], how).drop(*salts)
 

@@ -128,6 +128,23 @@ def distil(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) ->
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
 
 
+class GrowingTable:
+    """What the steps of a loop leave behind, read as one table however many steps there were."""
+
+    def __init__(self, name: str):
+        self._name, self._folders = name, []
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Write more rows; return them as a scan, with their number."""
+        self._folders.append(new_folder(rows.sparkSession, self._name))
+        self._latest, measured = _write(rows, self._folders[-1], {"row_count": F.count("*")})
+        return self._latest, measured["row_count"]
+
+    def read(self) -> DataFrame:
+        """All the rows that have been added so far."""
+        return self._latest.sparkSession.read.schema(self._latest.schema).parquet(*self._folders)
+
+
 class LoopState:
     """The state of a loop. Saving a step releases the one before, so the space used stays flat."""
 

@@ -1,6 +1,7 @@
 """Hubs with both many friends and many followers are pooled, and the lists stay exact."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,15 +34,15 @@ def data_dir(tmp_path_factory):
 
 @pytest.fixture
 def pooled_hubs(monkeypatch, tiny_slices):
-    """Makes pooling pay on a small graph, and records how many hubs each search pooled."""
+    """Makes pooling pay on a small graph, and records how many hubs the test's searches pooled."""
     counts, pools = [], best._pools
 
     def recording(first, second, hubs, sums):
-        counts.append(len(hubs.sizes))
+        if threading.current_thread() is threading.main_thread():
+            counts.append(hubs.count())
         return pools(first, second, hubs, sums)
 
     monkeypatch.setattr(best, "PATHS_PER_LINK", 2)
-    monkeypatch.setattr(best, "MAX_POOLED_HUBS", 2)
     monkeypatch.setattr(best, "_pools", recording)
     return counts
 
@@ -59,7 +60,7 @@ def pooled_hubs(monkeypatch, tiny_slices):
 def test_pooled_rankings_match_their_statements(spark, data_dir, pooled_hubs, name):
     expected = run_sql(data_dir, getattr(recommendations_sql, name.upper()))
     assert_same_table(getattr(recommendations, name)(spark, data_dir).toArrow(), expected)
-    assert pooled_hubs == [2]
+    assert len(pooled_hubs) == 1 and pooled_hubs[0] >= 2
 
 
 def test_pooling_with_a_limit_per_network(spark, pooled_hubs):
@@ -71,10 +72,18 @@ def test_pooling_with_a_limit_per_network(spark, pooled_hubs):
         for n in limits
         for suggestion in brute_force.suggestions(brute_force.friend_sets(links), n)
     ]
-    assert pooled_hubs == [2]
+    assert len(pooled_hubs) == 1 and pooled_hubs[0] >= 2
 
 
 def test_a_star_with_ten_billion_paths_takes_linear_work(spark):
     star = spark.range(1, 100_001).selectExpr("stack(2, id, 0L, 0L, id) AS (user_id, friend_id)")
     suggested = recommend(star, 2).groupBy("candidate_id", "rank").count()
     assert rows_of(suggested) == [(1, 1, 99_999), (2, 1, 1), (2, 2, 99_998), (3, 2, 2)]
+
+
+def test_any_number_of_hubs_is_pooled(spark, pooled_hubs):
+    stars = [(hub, 100 * hub + leaf) for hub in range(1, 16) for leaf in range(70)]
+    links = stars + [(leaf, hub) for hub, leaf in stars]
+    expected = brute_force.suggestions(brute_force.friend_sets(links), 2)
+    assert rows_of(recommend(frame(spark, "friendships", links), 2)) == expected
+    assert pooled_hubs == [15]

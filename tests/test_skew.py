@@ -1,12 +1,13 @@
 """Hot keys are found and split without changing any result."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from mutuals.operators import skew
-from mutuals.operators.candidates import find_candidates
+from mutuals.operators.candidates import find_candidates, two_hop_paths
 from mutuals.operators.lists import friend_lists
 from mutuals.operators.mutual_friends import with_mutual_count
 from mutuals.operators.ordered import Ordered, top_per_group
@@ -37,9 +38,30 @@ def test_sizes_of_hot_keys_are_estimated_closely(spark):
     assert list(by_key.sizes.values()) == [pytest.approx(200_000, rel=0.1)] and not by_id
 
 
-def test_the_number_of_hot_keys_is_bounded(spark, tiny_slices):
-    (hot,) = skew.find_hot_keys(spark.range(5_000), ["id"], weight=F.col("id"))
-    assert sorted(hot.sizes.values()) == list(range(5_000 - skew.MAX_HOT_KEYS, 5_000))
+def test_a_hot_key_beyond_those_in_the_plan_is_spread_too(spark, tiny_slices):
+    heavier = spark.range(skew.KEYS_IN_THE_PLAN * 200).selectExpr("id div 200 AS key", "id")
+    rows = heavier.union(spark.range(190).selectExpr("-1L", "id"))
+    names = spark.range(-2, skew.KEYS_IN_THE_PLAN).selectExpr("id AS key", "-id AS name")
+    with settings(spark, NO_BROADCAST | MANY_TASKS):
+        (hot,) = skew.find_hot_keys(rows, ["key"])
+        joined = skew.skew_join(rows, names, ["key"], left_hot=hot)
+        assert set(hot.sizes.values()) == {200} and len(hot.sizes) == skew.KEYS_IN_THE_PLAN
+        assert largest_task_share(joined.where("key = -1")) < 0.3
+        assert joined.where("name = -key").count() == rows.count()
+
+
+def test_many_middling_lists_make_a_user_wide_and_a_middle_busy(spark):
+    """No list or account is hot by itself: 400 friends list 200 people each, in slices of 500."""
+    onward = spark.range(80_000).selectExpr("1 + id div 200 AS user_id", "-1 - id AS friend_id")
+    links = onward.union(spark.range(1, 401).selectExpr("stack(2, 0L, id, 1000 + id, 0L)"))
+    with settings(spark, NO_BROADCAST | MANY_TASKS | {skew.ROWS_PER_SLICE_SETTING: 500}):
+        lists = replace(friend_lists(links), long=skew.NO_HOT_KEYS, popular=skew.NO_HOT_KEYS)
+        candidates = find_candidates(lists).transform(lambda pairs: pairs.where("user_id = 0"))
+        assert largest_task_share(candidates.pairs()) < 0.1
+        assert rows_of(candidates.top(2)) == [(0, -80_000, 1, 1), (0, -79_999, 1, 2)]
+        through_the_middle = two_hop_paths(lists).where("via_id = 0")
+        assert largest_task_share(through_the_middle) < 0.6
+        assert through_the_middle.count() == 400 * 400
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
