@@ -1,12 +1,18 @@
 """The suggestion methods that loop or approximate, against brute force."""
 
+from itertools import permutations
+from random import Random
+
 import numpy as np
+import pytest
 
 from mutuals.graph import undirected
+from mutuals.graph.random_walk import by_random_walk
 from mutuals.operators import exposure
 from mutuals.operators.recommend import recommend
+from mutuals.operators.skew import ROWS_PER_SLICE_SETTING
 from tests.support import awkward, brute_force
-from tests.support.frames import frame, rows_of, runs
+from tests.support.frames import frame, rows_of, runs, settings
 
 AWKWARD_LINKS = awkward.tables()["friendships"]
 
@@ -34,7 +40,7 @@ def check_undirected(rows, links):
     for user, candidate, count, _ in rows:
         assert candidate != user and candidate not in neighbours[user]
         assert count == len(neighbours[user] & neighbours[candidate]) > 0
-    assert sum(row[2] for row in rows) >= 0.9 * sum(row[2] for row in best)
+    assert sum(row[2] for row in rows) == sum(row[2] for row in best)
 
 
 @runs("approx_recommend_undirected", "medium", "awkward")
@@ -49,9 +55,22 @@ def test_undirected_suggestions_where_many_know_only_a_hub(spark, tiny_slices):
     check_undirected(rows_of(best), links)
 
 
-@runs("recommend_random_walk", "small", "medium", "awkward")
-def test_random_walk(rows, stored):
-    friends = brute_force.friend_sets(stored("friendships"))
+def test_undirected_suggestions_where_everybody_lists_a_few_of_the_same_accounts(spark):
+    """The accounts have about 750 neighbours each, so some are hubs and some are not."""
+    chooser = Random(0)
+    links = [(user, -one) for user in range(3_000) for one in chooser.sample(range(1, 21), 5)]
+    best = undirected.recommend_undirected(frame(spark, "friendships", links), 10, hub_size=730)
+    check_undirected(rows_of(best), links)
+
+
+def test_undirected_suggestions_in_a_large_star_take_linear_work(spark):
+    star = spark.range(1, 50_001).selectExpr("id AS user_id", "0L AS friend_id")
+    counts = undirected.recommend_undirected(star, 2).groupBy("mutual_count").count()
+    assert rows_of(counts) == [(1, 100_000)]
+
+
+def check_walk(rows, links):
+    friends = brute_force.friend_sets(links)
     place, visits = brute_force.walk_visits(friends)
     affinity = visits / visits.sum(axis=1, keepdims=True)
     for user, index in place.items():
@@ -62,3 +81,26 @@ def test_random_walk(rows, stored):
     assert exact.min() > 1e-12
     assert np.mean(np.abs(exact - [row[2] for row in rows]) <= 0.02) >= 0.95
     assert exact.sum() >= 0.85 * np.sort(affinity, axis=1)[:, -10:].sum()
+    assert len(rows) == np.minimum((affinity > 1e-12).sum(axis=1), 10).sum()
+
+
+@runs("recommend_random_walk", "small", "medium", "awkward")
+def test_random_walk(rows, stored):
+    check_walk(rows, stored("friendships"))
+
+
+def test_walks_leave_a_ring_of_cliques_alike_however_the_work_is_sliced(spark):
+    firsts = range(0, 900, 30)
+    links = [link for first in firsts for link in permutations(range(first, first + 30), 2)]
+    links += [link for first in firsts for link in permutations((first, (first + 30) % 900))]
+    rows = rows_of(by_random_walk(frame(spark, "friendships", links), 10))
+    check_walk(rows, links)
+    with settings(spark, {ROWS_PER_SLICE_SETTING: 93}):
+        assert rows_of(by_random_walk(frame(spark, "friendships", links), 10)) == rows
+
+
+def test_the_followers_of_a_hub_share_its_walk(spark):
+    links = spark.range(1, 15_001).selectExpr("stack(2, 0L, id, -id, 0L) AS (user_id, friend_id)")
+    affinity = pytest.approx(0.85**2 / 15_000 / (1 + 0.85 + 0.85**2))
+    suggested = by_random_walk(links, 10).groupBy("candidate_id", "rank", "affinity").count()
+    assert rows_of(suggested) == [(rank, rank, affinity, 15_000) for rank in range(1, 11)]
