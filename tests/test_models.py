@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mutuals.functions import score
-from mutuals.learning import acceptance, ages, embeddings
+from mutuals.learning import acceptance, ages, embeddings, factors, retrieval
 from mutuals.learning.linear import LinearModel
 from mutuals.operators.evaluation import reactions
 from mutuals.operators.scoring import attach_profiles
@@ -115,6 +115,22 @@ def test_latent_factors_on_awkward_data(rows, stored):
     check_full_lists_of_strangers(rows, friends)
 
 
+def test_suggestions_are_the_saved_factors_own_best_ten(spark, data_dirs, tmp_path, monkeypatch):
+    monkeypatch.setattr(retrieval, "_ACCOUNTS_PER_CELL", 20)
+    (links,) = read_tables(spark, data_dirs["small"], "friendships")
+    rows = rows_of(factors.recommend_by_factors(links, str(tmp_path), 10))
+    tastes, appeals = (
+        dict(rows_of(spark.read.parquet(f"{tmp_path}/{side}_factors/*"))) for side in ("user", "account")
+    )
+    friends = brute_force.friend_sets(rows_of(links))
+    check_full_lists_of_strangers(rows, friends)
+    for user, own in friends.items():
+        strangers = (appeals.keys() | friends.keys()) - own - {user}
+        exact = {c: np.dot(tastes[user], appeals[c]) if c in appeals else 0 for c in strangers}
+        chosen = sorted(exact[row[1]] for row in rows if row[0] == user)
+        assert chosen == pytest.approx(sorted(exact.values())[-10:], abs=1e-6)
+
+
 @runs("learn_missing_age", "medium")
 def test_predicted_ages_beat_the_median(rows, stored):
     stated = {row[0]: row[2] for row in stored("profiles")}
