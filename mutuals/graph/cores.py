@@ -1,19 +1,23 @@
 """How deeply each user sits in the network of confirmed friendships."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mutuals.graph.components import component_labels
 from mutuals.operators.lists import FriendLists, two_way_lists
-from mutuals.operators.skew import rows_per_task
+from mutuals.operators.skew import lookup
 from mutuals.sources.scratch import LoopState, materialize
 
 # The working set is cut down whenever the undecided users hold this many times fewer links.
 _SHRINK_FACTOR = 3
 
+# Following cascades to their end costs about as much as this many steps, so it is done that often.
+_STEPS_PER_CASCADE = 12
+
 
 def core_numbers(links: DataFrame) -> DataFrame:
     """Each user's ``core_number``: the largest k of a group in which all have k friends inside.
@@ -21,21 +25,18 @@ def core_numbers(links: DataFrame) -> DataFrame:
     Everybody starts with their number of friends as a bound and lowers it to the largest k for
     which k friends have a bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). The
     bounds are exact once none moves. The last moves trickle on for long within a few levels, so the
-    work is narrowed to the users on those, and a remainder that fits one task is finished there.
+    work is narrowed to the users on those, and chains of forced moves are made all at once.
     """
     lists = two_way_lists(links)
     counts = lists.friend_counts().withColumnRenamed("friend_count", "two_way_count")
     bounds = materialize(counts.withColumn("bound", F.col("two_way_count")), "core-bounds")
-    found = []
+    found, steps = [], count(1)
     while True:
-        bounds, undecided = _lower_until_few_are_undecided(lists, bounds)
+        bounds, undecided = _lower_until_few_are_undecided(lists, bounds, steps)
         found.append(bounds.select("user_id", "bound"))
         if undecided is None:
             break
         lists = lists.join(undecided, "left_semi").materialized()
-        if lists.link_count <= rows_per_task(links.sparkSession):
-            found.append(_lower_in_one_task(lists, bounds))
-            break
         involved = lists.blocks.selectExpr("explode(array_append(friends, user_id)) AS user_id")
         bounds = bounds.join(involved.distinct(), "user_id", "left_semi")
 
@@ -44,7 +45,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
 
 def _lower_until_few_are_undecided(
-    lists: FriendLists, bounds: DataFrame
+    lists: FriendLists, bounds: DataFrame, steps: Iterator[int]
 ) -> tuple[DataFrame, DataFrame | None]:
     """The lowered bounds, and the users whose bound may still move; None if nobody's can.
 
@@ -54,6 +55,9 @@ def _lower_until_few_are_undecided(
     state, to_check, is_undecided = LoopState("core-bounds"), lists, F.lit(True)
     while True:
         supported = _supported_bounds(to_check.fetch(bounds.select("user_id", "bound")))
+        if next(steps) % _STEPS_PER_CASCADE == 0:
+            both = supported.union(_cascades(lists, bounds.select("user_id", "bound")))
+            supported = both.groupBy("user_id").agg(F.min("supported").alias("supported"))
         bounds, measured = state.save(
             bounds.join(supported, "user_id", "left").selectExpr(
                 "user_id", "two_way_count", "bound AS earlier", "least(bound, supported) AS bound"
@@ -83,21 +87,20 @@ def _supported_bounds(friends_bounds: DataFrame) -> DataFrame:
     )
 
 
-def _lower_in_one_task(lists: FriendLists, bounds: DataFrame) -> DataFrame:
-    """The final bounds of the owners of a few lists, whose other friends are already decided."""
-
-    def lower(links: pd.DataFrame) -> pd.DataFrame:
-        ids, ends = np.unique(links[["user_id", "friend_id"]], return_inverse=True)
-        user, friend = ends.reshape(-1, 2).T
-        bound = np.zeros(len(ids), dtype=np.int64)
-        bound[user], bound[friend] = links["own_bound"], links["bound"]
-        while True:
-            support = np.bincount(user, bound[friend] >= bound[user])
-            too_high = user[support[user] < bound[user]]
-            if not len(too_high):
-                return pd.DataFrame({"user_id": ids, "bound": bound})
-            bound[too_high] -= 1
-
-    owned = lists.join(bounds.selectExpr("user_id", "bound AS own_bound"))
-    remainder = owned.fetch(bounds.select("user_id", "bound")).groupBy()
-    return remainder.applyInPandas(lower, "user_id BIGINT, bound BIGINT")
+def _cascades(lists: FriendLists, bounds: DataFrame) -> DataFrame:
+    """One less than the bound of everybody who is sure to lose it.
+
+    Somebody with no supporter to spare falls as soon as one of them does. Such people on one level
+    form components, and each component that holds somebody with too few falls as a whole.
+    """
+    support = lists.join(bounds.toDF("user_id", "level")).fetch(bounds)
+    supporters = F.count_if(F.col("bound") >= F.col("level")).alias("supporters")
+    tight = support.groupBy("user_id", "level").agg(supporters).where("supporters <= level")
+    tight = materialize(tight, "tight-users")
+    levels = tight.select("user_id", "level")
+    couples = lists.join(levels).fetch(levels.toDF("user_id", "bound"))
+    couples = couples.where("level = bound AND user_id < friend_id").select("user_id", "friend_id")
+    labels = component_labels(couples.toDF("low_id", "high_id")).toDF("user_id", "label")
+    labelled = materialize(tight.join(labels, "user_id"), "tight-groups")
+    falling = labelled.where("supporters < level").select("label").distinct()
+    return lookup(labelled, falling, ["label"]).selectExpr("user_id", "level - 1")

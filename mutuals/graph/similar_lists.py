@@ -10,22 +10,13 @@ from mutuals.operators.ordered import Ordered
 from mutuals.operators.skew import find_hot_keys, lookup, skew_join
 from mutuals.sources.scratch import materialize
 
-# More lists than this that share a rare friend are told apart by MinHash before they are compared.
-CROWD_SIZE = 64
 
-# Two lists of similarity 0.7 agree in at least one band with a chance above 99%.
-BANDS = 18
-HASHES_PER_BAND = 4
-
-
-def similar_lists(
-    links: DataFrame, threshold: float = 0.7, min_friends: int = 10, crowd_size: int = CROWD_SIZE
-) -> DataFrame:
+def similar_lists(links: DataFrame, threshold: float = 0.7, min_friends: int = 10) -> DataFrame:
     """The couples of users whose lists have a Jaccard ``similarity`` of at least ``threshold``.
 
     Identical lists are compared once for all their owners. Two similar lists must share one of
     their rarest friends (Bayardo, Ma and Srikant, 2007), so widely listed accounts pair nobody up.
-    Every reported value is exact; a couple can be missed only where MinHash thins out a crowd.
+    How many friends those are follows from the threshold, and no couple is missed.
     """
     bar = Fraction(str(threshold))
     lists = friend_lists(links).with_friend_counts()
@@ -36,7 +27,7 @@ def similar_lists(
     same = owners.where("user_id <> list_id").selectExpr(
         "list_id AS list_a", "list_id AS list_b", "friend_count AS shared_friends", "1D similarity"
     )
-    matches = _verified(_likely_couples(distinct, bar, crowd_size), distinct, bar)
+    matches = _verified(_likely_couples(distinct, bar), distinct, bar)
     couples = materialize(matches.union(same.distinct()), "similar-lists")
     (copied,) = find_hot_keys(owners, ["list_id"])
     for side in "ab":
@@ -69,17 +60,8 @@ def _rarest_entries(lists: FriendLists, bar: Fraction) -> DataFrame:
     )
 
 
-def _likely_couples(lists: FriendLists, bar: Fraction, crowd_size: int) -> DataFrame:
-    rarest = materialize(_rarest_entries(lists, bar), "rarest-friends")
-    crowds = rarest.groupBy("friend_id").agg((F.count("*") > crowd_size).alias("crowded"))
-    rarest = materialize(lookup(rarest, crowds, ["friend_id"]), "rarest-friends")
-    crowded = rarest.where("crowded")
-    bands = _minhash_bands(lists.join(crowded.select("user_id").distinct(), "left_semi"))
-    keyed = skew_join(crowded, bands, ["user_id"], left_hot=lists.long).unionByName(
-        rarest.where("NOT crowded").withColumn("band", F.lit(0))
-    )
-    keyed, key = materialize(keyed, "meeting-points"), ["friend_id", "band"]
-
+def _likely_couples(lists: FriendLists, bar: Fraction) -> DataFrame:
+    keyed, key = materialize(_rarest_entries(lists, bar), "rarest-friends"), ["friend_id"]
     (hot,) = find_hot_keys(keyed, key)
     a, b = (
         keyed.selectExpr(
@@ -95,15 +77,6 @@ def _likely_couples(lists: FriendLists, bar: Fraction, crowd_size: int) -> DataF
     )
 
 
-def _minhash_bands(lists: FriendLists) -> DataFrame:
-    def band(number: int) -> str:
-        seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64({seed}, friend_id))' for seed in seeds)})"
-
-    bands = F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS bands")
-    return lists.edges().groupBy("user_id").agg(bands).selectExpr("user_id", "explode(bands) band")
-
-
 def _verified(couples: DataFrame, lists: FriendLists, bar: Fraction) -> DataFrame:
     couples = materialize(couples, "likely-couples")
     (hot,) = find_hot_keys(couples, ["list_a"])

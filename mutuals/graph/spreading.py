@@ -1,21 +1,25 @@
-"""Things that spread outwards over confirmed friendships, one hop at a time."""
+"""Things that spread outwards over confirmed friendships.
+
+One hop per round would make a chain cost a round for each of its members. Both the search for
+distances and the passing on of cities therefore double their stride wherever the network is thin.
+"""
 
-from collections import Counter, defaultdict
 from functools import reduce
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mutuals.operators.links import LINK
 from mutuals.operators.lists import FriendLists, two_way_lists
-from mutuals.operators.skew import rows_per_task
-from mutuals.sources.scratch import materialize_counted
+from mutuals.operators.skew import find_hot_keys, lookup, skew_join
+from mutuals.sources.scratch import GrowingTable, LoopState, materialize, materialize_counted
 
-# The lists are cut down whenever the unreached people have become this many times fewer.
-_SHRINK_FACTOR = 4
+# Most people are reached within this many rounds, so shortcuts are made only among the rest.
+_ROUNDS_BEFORE_SHORTCUTS = 4
 
-# A search that has not ended after this many waves may be creeping along a thin chain.
-_WAVES_BEFORE_CHAINS = 4
+# Only somebody with so few links, shortcuts or inputs is jumped over, which keeps that work linear.
+_THIN = 24
 
 
 def commonest(votes: DataFrame, value: str) -> DataFrame:
@@ -39,80 +43,139 @@ def separation(links: DataFrame, source: int | None = None) -> DataFrame:
         start = sizes.orderBy(F.desc("friend_count"), "user_id").limit(1)
     else:
         start = sizes.where(F.col("user_id") == source)
-    reached = _spread(lists, start.selectExpr("user_id", "bigint(NULL) AS value"), sent="user_id")
-    return reached.selectExpr("user_id", "step AS hops", "value AS via_id")
+    hops = _distances(lists, start)
+    via = _nearer_friends(lists, hops).groupBy("user_id").agg(F.min("friend_id").alias("via_id"))
+    return sizes.select("user_id").join(hops, "user_id", "left").join(via, "user_id", "left")
 
 
 def infer_cities(links: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give people without a city the commonest one among the first of their friends to have one."""
-    stated = profiles.selectExpr("user_id", "bigint(city) AS value").dropna()
+    lists = two_way_lists(links)
+    stated = profiles.selectExpr("user_id", "bigint(city) AS city").dropna()
+    hops = _distances(lists, stated)
+    cities = _passed_on(_nearer_friends(lists, hops.join(stated, "user_id", "left")))
+    return (
+        lists.friend_counts()
+        .join(hops, "user_id", "left")
+        .where("hops IS DISTINCT FROM 0")
+        .join(cities, "user_id", "left")
+        .selectExpr("user_id", "city AS inferred_city", "hops AS round_no")
+    )
+
+
+def _distances(lists: FriendLists, seeds: DataFrame) -> DataFrame:
+    """The ``hops`` from the nearest seed, for everybody who can be reached.
+
+    Whoever has come nearer tells their friends, until nobody has. A shortcut is the length of a
+    real path, so telling along shortcuts too can only bring that end sooner.
+    """
+    state, shortcuts = LoopState("distances"), GrowingTable("shortcuts")
+    hops = materialize(seeds.selectExpr("user_id", "0 AS hops", "true AS is_news"), "seeds")
+    stride = stride_count = None
+    for number in count(-_ROUNDS_BEFORE_SHORTCUTS):
+        news = hops.where("is_news")
+        told = [lists.send(news).selectExpr("friend_id", "hops + 1")]
+        if number == 0:
+            stride, stride_count = shortcuts.add(_thin_links(lists, hops))
+        if number > 0:
+            told.append(_along(shortcuts.read(), news))
+        if stride_count:
+            stride, stride_count = shortcuts.add(_doubled(stride, 2**number, shortcuts.read()))
+            told.append(_along(stride, hops))
+
+        heard = reduce(DataFrame.union, told).withColumn("is_news", F.lit(True))
+        nearest = hops.withColumn("is_news", F.lit(False)).union(heard).groupBy("user_id")
+        is_news = F.min(2 * F.col("hops") + F.col("is_news").cast("int")) % 2 == 1
+        hops, measured = state.save(
+            nearest.agg(F.min("hops").alias("hops"), is_news.alias("is_news")),
+            news=F.count_if("is_news"),
+        )
+        if not measured["news"]:
+            return hops.drop("is_news")
+
+
+def _along(shortcuts: DataFrame, hops: DataFrame) -> DataFrame:
+    return hops.join(shortcuts, "user_id").selectExpr("friend_id", "hops + span")
+
+
+def _thin_links(lists: FriendLists, reached: DataFrame) -> DataFrame:
+    """The links among unreached people with few friends, and their paths of no length."""
+    few = lists.friend_counts().where(F.col("friend_count") <= _THIN)
+    thin = few.select("user_id").join(reached, "user_id", "left_anti")
+    blocks = lists.join(thin, "left_semi").blocks
+    ends = blocks.selectExpr("user_id", "explode(array_append(friends, user_id)) AS friend_id")
+    among = skew_join(ends, thin.toDF("friend_id"), ["friend_id"], left_hot=lists.popular)
+    return among.selectExpr(*LINK, "int(user_id <> friend_id) AS span")
+
+
+def _doubled(shortcuts: DataFrame, span: int, known: DataFrame) -> DataFrame:
+    """Join shortcuts of ``span`` hops into those of twice as many, each or up to two less.
+
+    Detours and paths that turn back would pile up. A shorter join or ``known`` shortcut shows them.
+    """
+    onward = shortcuts.toDF("via_id", "friend_id", "onward_span")
     return (
-        _spread(two_way_lists(links), stated, sent="value")
-        .where("step IS DISTINCT FROM 0")
-        .selectExpr("user_id", "value AS inferred_city", "step AS round_no")
+        shortcuts.withColumnRenamed("friend_id", "via_id")
+        .join(onward, "via_id")
+        .unionByName(known.withColumn("onward_span", F.lit(0)), allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy(*LINK)
+        .agg(F.min(F.col("span") + F.col("onward_span")).alias("span"))
+        .where(f"span >= {2 * span - 2}")
+        .withColumn("ends", F.expr("count(*) OVER (PARTITION BY user_id)"))
+        .where(F.col("ends") <= _THIN)
+        .drop("ends")
     )
 
 
-def _spread(lists: FriendLists, seeds: DataFrame, sent: str) -> DataFrame:
-    """Breadth-first search: each person's ``value`` and ``step``, both null if never reached.
+def _nearer_friends(lists: FriendLists, hops: DataFrame) -> DataFrame:
+    """The links to friends who are one hop nearer, with those friends' further columns."""
+    own = hops.where("hops > 0").selectExpr("user_id", "hops AS own_hops")
+    return lists.join(own).fetch(hops).where("hops < own_hops").drop("hops", "own_hops")
 
-    Everybody in a wave sends their friends the column ``sent``. Those not yet reached take the
-    commonest message as their value and form the next wave. Friendships are mutual, so only the
-    last two waves can be met again. A small remainder is finished in one task, because a chain
-    would cost a job for each of its members.
+
+def _passed_on(nearer: DataFrame) -> DataFrame:
+    """The commonest ``city`` among each user's nearer friends, once all of those have one.
+
+    An input is a city, or a ``friend_id`` whose city is awaited. Somebody with a single input only
+    copies it, and somebody with two votes takes the lower city. Whoever waits for a copier, or
+    takes the lowest and waits for another who does, waits for that person's inputs instead.
     """
-    people, unreached = materialize_counted(lists.blocks.select("user_id").distinct(), "people")
-    listed, waves, arrivals = unreached, [], people.join(seeds, "user_id")
+    nearer, row_count = materialize_counted(nearer, "nearer-friends")
+    rules = nearer.groupBy("user_id").agg((F.count("*") > 2).alias("by_vote"))
+    inputs = lookup(nearer, rules, ["user_id"], row_count=row_count).selectExpr(
+        "user_id", "by_vote", "IF(city IS NULL, friend_id, NULL) AS friend_id", "city", "1L AS votes"
+    )
+    state, tallies = LoopState("city-inputs"), GrowingTable("city-tallies")
     while True:
-        wave, size = materialize_counted(arrivals.withColumn("step", F.lit(len(waves))), "wave")
-        waves.append(wave)
-        if size in (0, unreached):
-            break
-        if len(waves) > _WAVES_BEFORE_CHAINS and unreached * _SHRINK_FACTOR < listed:
-            lists, listed = lists.join(_union(waves[:-1]), "left_anti").materialized(), unreached
-            if lists.link_count <= rows_per_task(seeds.sparkSession):
-                waves.append(_spread_in_one_task(lists, wave, sent))
-                break
-        unreached -= size
-        arrivals = _heard(lists.send(wave), sent).join(_union(waves[-2:]), "user_id", "left_anti")
-    return people.join(_union(waves), "user_id", "left")
-
-
-def _union(waves: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, waves)
-
-
-def _heard(messages: DataFrame, sent: str) -> DataFrame:
-    if sent == "user_id":
-        # No id is heard twice, so the commonest is the lowest and nothing needs counting.
-        return messages.groupBy("friend_id").agg(F.min("user_id")).toDF("user_id", "value")
-    return commonest(messages, sent)
-
-
-def _spread_in_one_task(lists: FriendLists, wave: DataFrame, sent: str) -> DataFrame:
-    """All waves after ``wave``, given the lists of its members and of those not yet reached."""
-    schema = pa.schema({"user_id": pa.int64(), "value": pa.int64(), "step": pa.int32()})
-
-    def later_waves(blocks: pa.Table) -> pa.Table:
-        friends, reached = defaultdict(list), {}
-        for block in blocks.to_pylist():
-            friends[block["user_id"]] += block["friends"]
-            if block["step"] is not None:
-                reached[block["user_id"]] = block
-        senders, later = list(reached.values()), []
-        while senders:
-            heard, step = defaultdict(Counter), senders[0]["step"] + 1
-            for sender in senders:
-                for friend in friends[sender["user_id"]]:
-                    if friend in friends and friend not in reached:
-                        heard[friend][sender[sent]] += 1
-            senders = [
-                {"user_id": user, "value": max(sorted(votes), key=votes.get), "step": step}
-                for user, votes in heard.items()
-            ]
-            reached.update((sender["user_id"], sender) for sender in senders)
-            later += senders
-        return pa.Table.from_pylist(later, schema)
-
-    remainder = lists.join(wave, "left").blocks.groupBy()
-    return remainder.applyInArrow(later_waves, "user_id BIGINT, value BIGINT, step INT")
+        votes = F.expr("IF(by_vote, sum(votes), 1L) AS votes")
+        merged = inputs.groupBy(*LINK, "by_vote", "city").agg(votes)
+        inputs, measured = state.save(merged, size=F.count("*"), awaited=F.count("friend_id"))
+        tally, _ = tallies.add(
+            inputs.groupBy("user_id").agg(
+                F.count("*").alias("inputs"),
+                (F.count("friend_id") == 0).alias("is_decided"),
+                F.min(F.struct(-F.col("votes"), "city"))["city"].alias("choice"),
+            )
+        )
+        if not measured["awaited"]:
+            return tallies.read().where("is_decided").selectExpr("user_id", "choice AS city")
+
+        wide, awaited = find_hot_keys(inputs, *([end] for end in LINK), row_count=measured["size"])
+        undecided = skew_join(inputs, tally.where("NOT is_decided"), ["user_id"], left_hot=wide)
+        stand_ins = (
+            undecided.where(f"inputs = 1 OR NOT by_vote AND inputs <= {_THIN}")
+            .selectExpr("user_id", "friend_id", "city", "inputs = 1 AS is_copy")
+            .union(tally.where("is_decided").selectExpr("user_id", "NULL", "choice", "true"))
+            .selectExpr(
+                "user_id AS friend_id",
+                "struct(friend_id, city) AS stand_in",
+                "explode(IF(is_copy, array(false, true), array(false))) AS by_vote",
+            )
+        )
+        key = ["friend_id", "by_vote"]
+        inputs = (
+            skew_join(undecided, stand_ins, key, "left", left_hot=awaited, hot_on=["friend_id"])
+            .withColumn("input", F.coalesce("stand_in", F.struct("friend_id", "city")))
+            .select("user_id", "by_vote", "input.*", "votes")
+        )

@@ -1,10 +1,37 @@
 """Slow, obvious versions of the graph computations, on sets and dictionaries."""
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, namedtuple
 from itertools import combinations
 
 import numpy as np
 
+Profile = namedtuple("Profile", "gender age city education", defaults=[None] * 4)
+
+
+class Profiles(dict):
+    """Profiles by user, with an all-unknown one for anybody else."""
+
+    def __init__(self, rows):
+        super().__init__((user, Profile(*attributes)) for user, *attributes in rows)
+
+    def __missing__(self, user):
+        return Profile()
+
+
+def rules_met(one, other):
+    """Whether each attribute's rule holds, or None if either side is unknown."""
+    rules = int.__eq__, lambda a, b: abs(a - b) < 5, int.__eq__, lambda a, b: a == b == 1
+    return [None if None in pair else rule(*pair) for rule, *pair in zip(rules, one, other)]
+
+
+def score_tenths(one, other):
+    gender, age, city, _ = rules_met(one, other)
+    total = (3 if gender else 1) + (5 if city else 0)
+    if age is not None:
+        total += 4 if age else 2 if abs(one.age - other.age) <= 10 else -2
+    total += (0, 1, 3)[(one.education, other.education).count(1)]
+    return min(max(total, 0), 10)
+
 
 def friend_sets(links):
     friends = defaultdict(set)
@@ -117,13 +144,13 @@ def granted(shortlists, per_user, per_candidate):
     return sorted(grants)
 
 
-def similar_lists(friends):
+def similar_lists(friends, tenths=7):
     users = sorted(user for user in friends if len(friends[user]) >= 10)
     sizes = (
         (a, b, len(friends[a] & friends[b]), len(friends[a] | friends[b]))
         for a, b in combinations(users, 2)
     )
-    return [(a, b, both, both / either) for a, b, both, either in sizes if 10 * both >= 7 * either]
+    return [(a, b, both, both / any_) for a, b, both, any_ in sizes if 10 * both >= tenths * any_]
 
 
 def walk_visits(friends, damping=0.85):

@@ -87,7 +87,7 @@ def crowd_with_a_tail(tail):
 
 
 @pytest.mark.parametrize("tail, rows_per_slice", [(1_000, 10_000), (4, 1)])
-def test_tails_are_followed_to_their_end_in_one_task_or_in_many(spark, tail, rows_per_slice):
+def test_tails_are_followed_to_their_end(spark, tail, rows_per_slice):
     rows, stated = crowd_with_a_tail(tail), {0: 7, -2: LARGEST, -3: 5}
     links, friends = frame(spark, "friendships", rows), brute_force.two_way_sets(rows)
     profiles = frame(spark, "user_id BIGINT, city BIGINT", list(stated.items()))
@@ -133,12 +133,12 @@ def test_similar_lists(rows, links):
     assert rows == expected
 
 
-def test_similar_lists_in_a_crowd_that_lists_the_same_few_accounts(spark, tiny_slices):
+@pytest.mark.parametrize("tenths", [4, 7])
+def test_similar_lists_in_a_crowd_that_lists_the_same_few_accounts(spark, tiny_slices, tenths):
     chooser = random.Random(1)
-    friends = {user: set(chooser.sample(range(20), 12)) for user in range(100, 200)}
-    expected = set(brute_force.similar_lists(friends))
-    found = rows_of(similar_lists.similar_lists(links_frame(spark, friends), crowd_size=5))
-    assert len(found) == len(expected.intersection(found)) >= 0.95 * len(expected) > 50
+    friends = {user: set(chooser.sample(range(20), 12)) for user in range(100, 250)}
+    found = rows_of(similar_lists.similar_lists(links_frame(spark, friends), tenths / 10))
+    assert found == brute_force.similar_lists(friends, tenths) and len(found) > 50
 
 
 @runs("approx_degree_quantiles", "small", "awkward")
