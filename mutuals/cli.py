@@ -12,6 +12,7 @@ from mutuals.plans.catalog import all_queries
 from mutuals.reading import Reading
 from mutuals.sources.dataset import SCHEMAS
 from mutuals.sources.text import MalformedLineError
+from mutuals.sources.uploads import read_upload_folder
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -36,7 +37,10 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     requests = spark.read.schema(SCHEMAS["calc_requests"]).parquet(options.requests)
-    uploads = spark.read.schema(SCHEMAS["upload_lines"]).parquet(options.uploads)
+    if options.text_files:
+        uploads = read_upload_folder(spark, options.uploads)
+    else:
+        uploads = spark.read.schema(SCHEMAS["upload_lines"]).parquet(options.uploads)
     served = CalculationStore(spark, options.output, options.reading).serve(requests, uploads)
     print(f"Served {served} calculations")
 
@@ -79,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("requests", help="a Parquet table of requests")
     serve.add_argument("uploads", help="a Parquet table of their files' lines")
     serve.add_argument("output", help="the folder for results and the ledger")
+    serve.add_argument("--text-files", action="store_true", help="uploads is a folder of text files")
     serve.add_argument("--reading", **reading)
     serve.set_defaults(run=_serve)
 

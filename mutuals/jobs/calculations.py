@@ -15,18 +15,21 @@ from mutuals.operators.recommend import recommend
 from mutuals.operators.scoring import score_pairs
 from mutuals.operators.skew import find_hot_keys, lookup, spread_by
 from mutuals.reading import Reading
-from mutuals.sources import text
+from mutuals.sources import folders, text
 from mutuals.sources.dataset import ATTRIBUTES
 from mutuals.sources.scratch import materialize, materialize_counted, scratch_block
 from mutuals.sources.stored import StoredTable, no_rows
-
-ID = "calculate_id"
+from mutuals.sources.uploads import ID, IS_SCORED, read_upload_folder
 
 _LEDGER_SCHEMA = (
     f"{ID} STRING, scored BOOLEAN, status STRING, bad_file STRING, bad_line_no BIGINT, "
     "line_count BIGINT, run STRING"
 )
 _PAIR_SCHEMA = f"{ID} STRING, user_id BIGINT, candidate_id BIGINT, rank INT, probability DOUBLE"
+_LAYOUTS = {
+    "pairs": ("parquet", f"{_PAIR_SCHEMA}, run STRING"),
+    "lines": ("text", f"result_line STRING, run STRING, {ID} STRING"),
+}
 _NO_LIMIT = 2**31 - 1
 
 # Ids that Spark puts into a folder name unescaped, so that the folder is found without a listing.
@@ -43,22 +46,30 @@ class CalculationStore:
 
     def __init__(self, spark: SparkSession, path: str, reading: Reading | str = Reading.DOCUMENTED):
         self._spark, self._path, self._reading = spark, path, Reading(reading)
-        self.ledger = StoredTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
+        self.submitted = StoredTable(spark, f"{path}/submitted", f"{ID} STRING", bucket_by=ID)
+        self.ledger = StoredTable(spark, f"{path}/ledger", _LEDGER_SCHEMA, bucket_by=ID)
+
+    def submit(self, requests: DataFrame) -> None:
+        """Make the requests known, so that they count as pending until they are served."""
+        self.submitted.append(requests)
+        self.submitted.compact_if_due()
 
-    def serve(self, requests: DataFrame, uploads: DataFrame) -> int:
+    def serve(self, requests: DataFrame, uploads: DataFrame | StoredTable) -> int:
         """Run the requests that are not in the ledger yet, and return how many those were.
 
-        A malformed line fails its own calculation, which then leaves no result, and no other.
+        A malformed line fails its own calculation, which then leaves no result, and no other. Of
+        a stored ``upload_table``, only the buckets of the waiting requests are read.
         """
         with scratch_block(self._spark):
-            waiting = requests.join(self.ledger.read(), ID, "left_anti").selectExpr(
-                ID,
-                "use_secondary_file AND secondary_file_name IS NOT NULL AS scored",
-                f"coalesce(top_n, {_NO_LIMIT}) AS top_n",
+            waiting = requests.join(self.ledger.read_for(requests), ID, "left_anti").selectExpr(
+                ID, f"{IS_SCORED} AS scored", f"coalesce(top_n, {_NO_LIMIT}) AS top_n"
             )
             waiting, served = materialize_counted(waiting.distinct(), "waiting")
             if not served:
                 return 0
+            self.submit(waiting)
+            if isinstance(uploads, StoredTable):
+                uploads = uploads.read_for(waiting)
             lines = materialize(_parse_uploads(waiting, uploads), "uploads")
             failures = materialize(_first_bad_lines(lines), "failures")
             run = uuid4().hex
@@ -75,45 +86,80 @@ class CalculationStore:
 
     def statuses(self, requests: DataFrame) -> DataFrame:
         """The ledger entry of each request, with the status 'pending' if it has none yet."""
-        entries = requests.select(ID).join(self.ledger.read().drop("run"), ID, "left")
+        entries = requests.select(ID).join(self.ledger.read_for(requests).drop("run"), ID, "left")
         return entries.fillna("pending", ["status"])
 
+    def fetch(self, ids: DataFrame) -> DataFrame:
+        """The ``status`` of each distinct ``calculate_id``, once with each ``result_line``.
+
+        The status is completed, failed, pending or not_found. Without any line there is one row
+        with a null one. Nothing is computed or changed.
+        """
+        ids = materialize(ids.select(ID).distinct(), "wanted-ids")
+        known = self.submitted.read_for(ids).distinct().withColumn("waiting", F.lit("pending"))
+        entries = ids.join(self.ledger.read_for(ids), ID, "left").join(known, ID, "left")
+        status = F.coalesce("status", "waiting", F.lit("not_found")).alias("status")
+        entries = materialize(entries.select(ID, "run", "line_count", status), "wanted-entries")
+        lines = lookup(self._scan("lines"), entries, [ID, "run"]).select(ID, "status", "result_line")
+        empty = entries.where("coalesce(line_count, 0) = 0").selectExpr(ID, "status", "NULL")
+        return lines.union(empty)
+
     def pairs(self) -> DataFrame:
         """The suggestions of all completed calculations; ``probability`` is null if unscored."""
-        folders = self._folders("pairs", self.ledger.read())
-        if not folders:
-            return no_rows(self._spark, _PAIR_SCHEMA)
-        return self._spark.read.schema(_PAIR_SCHEMA).parquet(*folders)
+        return self._of_finished_runs(self._scan("pairs")).select(ID, *PAIR, "rank", "probability")
 
     def result_lines(self, calculate_id: str | None = None) -> DataFrame:
-        """``calculate_id`` and ``result_line`` from the text of one calculation, or of all."""
-        wanted = F.lit(True) if calculate_id is None else F.col(ID) == calculate_id
-        folders = self._folders("lines", self.ledger.read().where(wanted))
-        if calculate_id and _PLAIN_FOLDER_NAME.fullmatch(calculate_id):
-            folders = [f"{folder}/{ID}={calculate_id}" for folder in folders]
-        schema = f"result_line STRING, run STRING, {ID} STRING"
-        if not folders:
-            return no_rows(self._spark, schema).select(ID, "result_line")
-        reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/lines")
+        """``calculate_id`` and ``result_line`` from the text of one calculation, or of all.
+
+        ``fetch`` tells why a calculation has none.
+        """
+        if calculate_id is None:
+            return self._of_finished_runs(self._scan("lines")).select(ID, "result_line")
+        wanted = self._spark.range(1).select(F.lit(calculate_id).alias(ID))
+        entry = self.ledger.read_for(wanted).join(wanted, ID).where("line_count > 0").first()
+        if entry is None:
+            return no_rows(self._spark, f"{ID} STRING, result_line STRING")
+        own = f"/{ID}={calculate_id}" if _PLAIN_FOLDER_NAME.fullmatch(calculate_id) else ""
+        lines = self._scan("lines", f"/run={entry.run}{own}")
+        return lines.where(F.col(ID) == calculate_id).select(ID, "result_line")
+
+    def _scan(self, kind: str, within: str = "") -> DataFrame:
+        """The stored lines or pairs with their ``run``, whether or not it finished."""
+        (file_format, schema), root = _LAYOUTS[kind], f"{self._path}/{kind}"
+        if not folders.exists(self._spark, root):
+            return no_rows(self._spark, schema)
         # A folder name cannot tell an empty id from a null one.
-        return reader.text(folders).fillna("", [ID]).where(wanted).select(ID, "result_line")
+        rows = self._spark.read.load(root + within, file_format, schema, basePath=root)
+        return rows.fillna("", [ID]) if rows.inputFiles() else no_rows(self._spark, schema)
 
-    def _folders(self, kind: str, entries: DataFrame) -> list[str]:
-        runs = entries.where("line_count > 0").select("run").distinct().collect()
-        return [f"{self._path}/{kind}/run={entry.run}" for entry in runs]
+    def _of_finished_runs(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.ledger.read().select("run").distinct(), ["run"], "left_semi")
 
     def _write_results(self, lines: DataFrame, run: str) -> DataFrame:
         _suggest(lines, self._reading).write.parquet(f"{self._path}/pairs/run={run}")
         pairs = self._spark.read.schema(_PAIR_SCHEMA).parquet(f"{self._path}/pairs/run={run}")
         huge, table = find_hot_keys(pairs, [ID], [])
-        by_file = spread_by(pairs, ID, huge.one_slice([ID], PAIR), row_count=table.row_count)
+        sliced = huge.with_one_slice(pairs, [ID], PAIR)
+        by_file = spread_by(sliced, ID, "_slice", row_count=table.row_count)
         writer = text.format_results(by_file).select(ID, "line_text").write.partitionBy(ID)
         writer.text(f"{self._path}/lines/run={run}")
         return pairs
 
 
+def calculate_from_folder(
+    requests: DataFrame, folder: str, output_path: str, reading: Reading | str = Reading.DOCUMENTED
+) -> CalculationStore:
+    """Serve the requests from their own text files in an upload folder, into the returned store."""
+    spark = requests.sparkSession
+    store = CalculationStore(spark, output_path, reading)
+    with scratch_block(spark):
+        store.serve(requests, read_upload_folder(spark, folder))
+    return store
+
+
 def _parse_uploads(requests: DataFrame, uploads: DataFrame) -> DataFrame:
-    lines = lookup(uploads, requests, [ID])
+    lines = uploads.select(ID, "file_role", "line_no", "line_text").dropna(subset="line_text")
+    lines = materialize(lookup(lines, requests, [ID]), "requested-lines")
     friends = text.parse_friend_lines(lines.where("file_role = 'base'"))
     profiles = text.parse_profile_lines(lines.where("file_role = 'secondary' AND scored"))
     return friends.unionByName(profiles, allowMissingColumns=True).drop("line_text")

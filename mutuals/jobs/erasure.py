@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutuals.operators.links import LINK, PAIR, usable_links
@@ -10,15 +10,17 @@ from mutuals.operators.lists import friend_lists
 from mutuals.operators.recommend import recommend_for
 from mutuals.operators.skew import find_hot_keys, lookup, skew_join
 from mutuals.sources.scratch import materialize
-from mutuals.sources.stored import publish
+from mutuals.sources.stored import StoredTable, publish
+from mutuals.sources.text import text_table
 
 
 class ErasedTables(NamedTuple):
-    """The three tables as written."""
+    """The three tables as written, and the earlier folders that may still hold closed accounts."""
 
     links: DataFrame
     profiles: DataFrame
     suggestions: DataFrame
+    folders_to_expire: list[str]
 
 
 def erase_accounts(
@@ -33,6 +35,9 @@ def erase_accounts(
 
     ``suggestions`` is the stored best ``n`` for ``links``. Only users who list a closed account or
     are suggested one get a new list; ``is_refill`` marks the pairs that were not there before.
+
+    Nothing stored is deleted here. If earlier erasures wrote to the same path, this one is complete
+    only once its ``folders_to_expire`` are gone. They are also stored as text under that name.
     """
     closed = materialize(closed.select("user_id").distinct(), "closed-accounts")
     flagged = _links_of_open_accounts(usable_links(links), closed)
@@ -53,7 +58,17 @@ def erase_accounts(
     )
     untouched = suggestions.join(affected.union(closed), "user_id", "left_anti")
     lists = refilled.unionByName(untouched.withColumn("is_refill", F.lit(False)))
-    return ErasedTables(kept_links, kept_profiles, publish(lists, f"{output_path}/suggestions"))
+    kept_lists = publish(lists, f"{output_path}/suggestions")
+    stale = _record_stale_folders(links.sparkSession, output_path)
+    return ErasedTables(kept_links, kept_profiles, kept_lists, stale)
+
+
+def _record_stale_folders(spark: SparkSession, output_path: str) -> list[str]:
+    paths = (f"{output_path}/{name}" for name in ("links", "profiles", "suggestions"))
+    stale = [old for path in paths for old in StoredTable(spark, path, "").superseded_folders()]
+    listed = F.explode(F.lit(stale).cast("array<string>")).alias("line_text")
+    text_table(spark, f"{output_path}/folders_to_expire").replace(spark.range(1).select(listed))
+    return stale
 
 
 def _links_of_open_accounts(links: DataFrame, closed: DataFrame) -> DataFrame:

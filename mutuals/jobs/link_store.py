@@ -11,22 +11,25 @@ from mutuals.sources.dataset import SCHEMAS
 from mutuals.sources.scratch import materialize
 from mutuals.sources.stored import StoredTable
 
-_STATE_SCHEMA = f"{SCHEMAS['friendships']}, event_time TIMESTAMP, event_id BIGINT, present BOOLEAN"
-
-
-def _without_events(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr(*LINK, "NULL AS event_time", "NULL AS event_id", "true AS present")
+# A change from a file comes just after the last event that was known for its row.
+STATE_ORDER = [*link_events.EVENT_ORDER, "from_file"]
+STATE_COLUMNS = "event_time TIMESTAMP, event_id BIGINT, from_file BOOLEAN, present BOOLEAN"
+BEFORE_ALL_EVENTS = ("NULL AS event_time", "NULL AS event_id", "false AS from_file")
 
 
 class LinkStore:
-    """Links under ``path``, each with the event that last decided it.
+    """Links under ``path``, each with the last event about it.
 
-    A removed link stays as a row that is not ``present``. That memory is what keeps an older add,
-    arriving late, from bringing the link back.
+    A removed link stays as a row that is not ``present``, whether an event or a file removed it.
+    That memory is what keeps an older add, arriving late, from bringing the link back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.states = StoredTable(spark, f"{path}/links", _STATE_SCHEMA, key=LINK)
+        pairs = SCHEMAS["friendships"]
+        self.states = StoredTable(
+            spark, f"{path}/links", f"{pairs}, {STATE_COLUMNS}", LINK, bucket_by="user_id"
+        )
+        self.followers = StoredTable(spark, f"{path}/followers", pairs, LINK, bucket_by="friend_id")
         self.unusable_events = StoredTable(
             spark, f"{path}/unusable_friend_events", SCHEMAS["friend_events"]
         )
@@ -35,20 +38,40 @@ class LinkStore:
     def initialize(self, links: DataFrame) -> "LinkStore":
         """Store the links as they were before all events, unless the store already has content."""
         if not self.states.exists():
-            self.states.replace(_without_events(usable_links(links).distinct()))
+            edges = usable_links(links).distinct()
+            self.states.replace(edges.selectExpr(*LINK, *BEFORE_ALL_EVENTS, "true AS present"))
+        return self
+
+    def index_followers(self) -> "LinkStore":
+        """From now on, keep every link that has been present a second time, by ``friend_id``."""
+        if not self.followers.exists():
+            self.followers.replace(self.edges())
         return self
 
     def edges(self) -> DataFrame:
         """The present links, with ``last_added_at`` for those that an event decided."""
-        return self.states.read().where("present").selectExpr(*LINK, "event_time AS last_added_at")
+        present = self.states.read().where("present")
+        return present.selectExpr(*LINK, "IF(from_file, NULL, event_time) AS last_added_at")
+
+    def links_from(self, users: DataFrame) -> DataFrame:
+        """The present links of the buckets that hold these users' lists."""
+        return self.states.read_for(users).where("present").select(*LINK)
+
+    def links_to(self, users: DataFrame) -> DataFrame:
+        """At least the present links to these users; without an index of followers, all links."""
+        if not self.followers.exists():
+            return self.edges().select(*LINK)
+        return self.followers.read_for(users.selectExpr("user_id AS friend_id"))
 
     def merge_events(self, events: DataFrame, load: str) -> None:
         """Merge one named load of events. Loads may overlap, repeat and come in any order."""
         self.unusable_events.append(events.where(link_events.is_unusable()), load)
-        news = link_events.link_states(events)
-        decided = self.states.read().where("event_time IS NOT NULL")
+        news = link_events.link_states(events).withColumn("from_file", F.lit(False))
+        decided = self.states.read_for(news).where("event_time IS NOT NULL")
         rivals = decided.join(news.select(*LINK).distinct(), LINK, "left_semi")
-        self.states.upsert(link_events.latest_link_states(news.unionByName(rivals)), load)
+        self._index(news.where("present"), load)
+        latest = link_events.latest_link_states(news.unionByName(rivals), STATE_ORDER)
+        self.states.upsert(latest, load)
 
     def merge_friend_file(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Replace the list of every user whom the lines name, and leave all others alone.
@@ -67,8 +90,15 @@ class LinkStore:
             .agg(F.expr(outcome).alias("outcome")),
             "link-changes",
         )
-        self.states.upsert(
-            _without_events(changes.where("outcome = 'added'")),
-            clear=changes.where("outcome = 'removed'"),
+        moved = changes.where("outcome <> 'kept'").selectExpr(
+            *LINK, "true AS from_file", "outcome = 'added' AS present"
         )
+        last_events = self.states.read_for(moved).select(*LINK, *link_events.EVENT_ORDER).dropna()
+        self._index(moved.where("present"))
+        self.states.upsert(moved.join(last_events, LINK, "left"))
         return changes
+
+    def _index(self, added: DataFrame, load: str | None = None) -> None:
+        """Written ahead of the links themselves, so that no stop leaves the index short of one."""
+        if self.followers.exists():
+            self.followers.upsert(added.select(*LINK).distinct(), load)

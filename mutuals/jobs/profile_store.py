@@ -3,30 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mutuals.jobs.link_store import BEFORE_ALL_EVENTS, STATE_COLUMNS, STATE_ORDER
 from mutuals.operators import profile_events
+from mutuals.operators.link_events import EVENT_ORDER
 from mutuals.sources import text
 from mutuals.sources.dataset import ATTRIBUTES, SCHEMAS
 from mutuals.sources.scratch import materialize
 from mutuals.sources.stored import StoredTable
 
-_STATE_SCHEMA = f"{SCHEMAS['profiles']}, event_time TIMESTAMP, event_id BIGINT, present BOOLEAN"
-
-
-def _without_events(profiles: DataFrame) -> DataFrame:
-    return profiles.selectExpr(
-        "user_id", *ATTRIBUTES, "NULL AS event_time", "NULL AS event_id", "true AS present"
-    )
+_STATE_SCHEMA = f"{SCHEMAS['profiles']}, {STATE_COLUMNS}"
 
 
 class ProfileStore:
-    """Profiles under ``path``, each with the event that last decided it.
+    """Profiles under ``path``, each with the last event about it, even after a file changed it.
 
     A deleted profile stays as a row without attributes, so that an older upsert, arriving late,
     cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.states = StoredTable(spark, f"{path}/profiles", _STATE_SCHEMA, key=["user_id"])
+        self.states = StoredTable(
+            spark, f"{path}/profiles", _STATE_SCHEMA, key=["user_id"], bucket_by="user_id"
+        )
         self.unusable_events = StoredTable(
             spark, f"{path}/unusable_profile_events", SCHEMAS["profile_events"]
         )
@@ -35,21 +33,23 @@ class ProfileStore:
     def initialize(self, profiles: DataFrame) -> "ProfileStore":
         """Store the profiles as they were before all events, unless the store has content."""
         if not self.states.exists():
-            self.states.replace(_without_events(profiles))
+            self.states.replace(profiles.selectExpr("*", *BEFORE_ALL_EVENTS, "true AS present"))
         return self
 
     def profiles(self) -> DataFrame:
         """The present profiles, with ``updated_at`` for those that an event decided."""
         present = self.states.read().where("present")
-        return present.selectExpr("user_id", *ATTRIBUTES, "event_time AS updated_at")
+        updated_at = "IF(from_file, NULL, event_time) AS updated_at"
+        return present.selectExpr("user_id", *ATTRIBUTES, updated_at)
 
     def merge_events(self, events: DataFrame, load: str) -> None:
         """Merge one named load of events. Loads may overlap, repeat and come in any order."""
         self.unusable_events.append(events.where(profile_events.is_unusable()), load)
-        news = profile_events.profile_states(events)
-        decided = self.states.read().where("event_time IS NOT NULL")
+        news = profile_events.profile_states(events).withColumn("from_file", F.lit(False))
+        decided = self.states.read_for(news).where("event_time IS NOT NULL")
         rivals = decided.join(news.select("user_id").distinct(), "user_id", "left_semi")
-        self.states.upsert(profile_events.latest_profile_states(news.unionByName(rivals)), load)
+        latest = profile_events.latest_profile_states(news.unionByName(rivals), STATE_ORDER)
+        self.states.upsert(latest, load)
 
     def upsert_profile_file(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Set each named user's profile from their line with the highest ``line_no``.
@@ -72,5 +72,8 @@ class ProfileStore:
             .selectExpr("user_id", "profile.*", f"{outcome} AS outcome"),
             "profile-changes",
         )
-        self.states.upsert(_without_events(changes.where("outcome <> 'unchanged'")))
+        moved = changes.where("outcome <> 'unchanged'")
+        last_events = self.states.read_for(moved).select("user_id", *EVENT_ORDER).dropna()
+        dated = moved.join(last_events, "user_id", "left")
+        self.states.upsert(dated.selectExpr("*", "true AS from_file", "true AS present"))
         return changes

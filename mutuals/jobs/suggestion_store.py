@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mutuals.operators.links import LINK, PAIR
+from mutuals.jobs.link_store import LinkStore
+from mutuals.operators.links import PAIR, usable_links
 from mutuals.operators.lists import friend_lists
 from mutuals.operators.recommend import recommend, recommend_for
+from mutuals.operators.skew import lookup
 from mutuals.sources.scratch import materialize
 from mutuals.sources.stored import StoredTable
 
@@ -20,7 +22,9 @@ class SuggestionStore:
 
     def __init__(self, spark: SparkSession, path: str, n: int):
         self.n = n
-        self.suggestions = StoredTable(spark, f"{path}/suggestions", _SUGGESTION_SCHEMA, key=PAIR)
+        self.suggestions = StoredTable(
+            spark, f"{path}/suggestions", _SUGGESTION_SCHEMA, key=PAIR, bucket_by="user_id"
+        )
         self.last_changes = StoredTable(spark, f"{path}/suggestion_changes", _CHANGE_SCHEMA)
 
     def initialize(self, links: DataFrame) -> "SuggestionStore":
@@ -29,22 +33,23 @@ class SuggestionStore:
             self.suggestions.replace(recommend(links, self.n))
         return self
 
-    def refresh(self, links: DataFrame, changed: DataFrame, load: str) -> None:
+    def refresh(self, links: DataFrame | LinkStore, changed: DataFrame, load: str) -> None:
         """Make the table equal to a full run over ``links``, the graph as it now stands.
 
         ``changed`` names, as ``user_id``, at least everybody whose own list has changed. A list
         matters only to its owner and to the owner's followers, so nobody else is recomputed, and
-        only the lists of those users and of their friends are packed.
+        only the lists of those users and of their friends are packed. From a store, only the
+        buckets of those lists are read.
         """
         if self.suggestions.has(load):
             return
         owners = _people(changed.select("user_id"))
-        followers = links.join(owners.toDF("friend_id"), "friend_id", "left_semi")
+        followers = _links_at(links, "friend_id", owners)
         affected = _people(owners.union(followers.select("user_id")))
-        friends = links.join(affected, "user_id", "left_semi").select("friend_id")
-        nearby = links.join(_people(affected.union(friends)), "user_id", "left_semi").select(*LINK)
+        friends = _links_at(links, "user_id", affected).select("friend_id")
+        nearby = _links_at(links, "user_id", _people(affected.union(friends)))
 
-        old = self.suggestions.read().join(affected, "user_id", "left_semi")
+        old = self.suggestions.read_for(affected).join(affected, "user_id", "left_semi")
         new = recommend_for(affected, friend_lists(materialize(nearby, "nearby-links")), self.n)
         self.last_changes.replace(_differences(old, new))
         changes = self.last_changes.read()
@@ -57,9 +62,16 @@ class SuggestionStore:
         )
 
 
+def _links_at(links: DataFrame | LinkStore, end: str, people: DataFrame) -> DataFrame:
+    """The links that have one of the people at this end."""
+    if isinstance(links, LinkStore):
+        links = links.links_from(people) if end == "user_id" else links.links_to(people)
+    return lookup(usable_links(links), people.toDF(end), [end], "left_semi")
+
+
 def _people(ids: DataFrame) -> DataFrame:
     """Distinct ids with a known size: if they are few, the links are scanned and not shuffled."""
-    return materialize(ids.distinct(), "people")
+    return materialize(ids.selectExpr("bigint(user_id) AS user_id").distinct(), "people")
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

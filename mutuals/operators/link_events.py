@@ -1,5 +1,6 @@
 """Making sense of the feed of adds and removes, which arrive late, repeated and out of order."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,9 +35,9 @@ def link_states(events: DataFrame) -> DataFrame:
     return events.where(is_usable()).selectExpr(*LINK, *EVENT_ORDER, "kind = 'add' AS present")
 
 
-def latest_link_states(states: DataFrame) -> DataFrame:
-    """The deciding state of each link: the last by event time, then by event id."""
-    latest = F.max(F.struct(*EVENT_ORDER, "present")).alias("latest")
+def latest_link_states(states: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """The deciding state of each link: by default the last by event time, then by event id."""
+    latest = F.max(F.struct(*order, "present")).alias("latest")
     return states.groupBy(*LINK).agg(latest).select(*LINK, "latest.*")
 
 

@@ -1,5 +1,7 @@
 """Profiles over time, from the stored table and its feed of upserts and deletes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ def profile_states(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_profile_states(states: DataFrame) -> DataFrame:
-    """The deciding state of each user: the last by event time, then by event id."""
-    latest = F.max(F.struct(*EVENT_ORDER, *_STATE)).alias("latest")
+def latest_profile_states(states: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """The deciding state of each user: by default the last by event time, then by event id."""
+    latest = F.max(F.struct(*order, *_STATE)).alias("latest")
     return states.groupBy("user_id").agg(latest).select("user_id", "latest.*")
 
 

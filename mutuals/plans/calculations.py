@@ -2,13 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mutuals.jobs.calculations import CalculationStore
-from mutuals.sources.dataset import read_table, read_tables, table_path
+from mutuals.jobs.calculations import CalculationStore, calculate_from_folder
+from mutuals.reading import Reading
+from mutuals.sources.dataset import read_table, read_tables
 from mutuals.sources.scratch import new_folder
+from mutuals.sources.uploads import ID, load_upload_folder, store_upload_lines, write_upload_folder
 from mutuals.streaming.replay import load_conditions, replay_feeds
 from mutuals.streaming.upkeep import CalculationStream
 
 
+def _as_upload_folder(spark: SparkSession, data_dir: str) -> str:
+    folder = new_folder(spark, "uploads")
+    write_upload_folder(*read_tables(spark, data_dir, "calc_requests", "upload_lines"), folder)
+    return folder
+
+
+def ingest_upload_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a folder of uploaded files, numbered and checked file by file."""
+    folder, path = _as_upload_folder(spark, data_dir), new_folder(spark, "upload-lines")
+    lines = load_upload_folder(spark, folder, path).read()
+    return lines.select(ID, "file_role", "file_name", "line_no", "line_text", "line_form")
+
+
+def calculation_folder_job_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result lines of all calculations, from their own text files and by the legacy rules."""
+    requests = read_table(spark, data_dir, "calc_requests")
+    folder, path = _as_upload_folder(spark, data_dir), new_folder(spark, "calculations")
+    return calculate_from_folder(requests, folder, path, Reading.AS_CODED).result_lines()
+
+
+def fetch_calculation_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and stored result lines for every id that has a request or an upload."""
+    requests, uploads = read_tables(spark, data_dir, "calc_requests", "upload_lines")
+    store = CalculationStore(spark, new_folder(spark, "calculations"))
+    store.serve(requests, uploads)
+    return store.fetch(requests.select(ID).union(uploads.select(ID)))
+
+
 def calculation_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suggestions of all calculations, served together."""
     store = CalculationStore(spark, new_folder(spark, "calculations"))
@@ -30,8 +60,8 @@ def calculation_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_calculation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result lines of all calculations, served as a stream in order of submission."""
-    uploads_path = table_path(data_dir, "upload_lines")
-    job = CalculationStream(spark, new_folder(spark, "calculations"), uploads_path)
-    requests = read_table(spark, data_dir, "calc_requests")
+    requests, lines = read_tables(spark, data_dir, "calc_requests", "upload_lines")
+    uploads = store_upload_lines(lines, new_folder(spark, "upload-lines"))
+    job = CalculationStream(spark, new_folder(spark, "calculations"), uploads)
     replay_feeds(job.start, "submitted_at", calc_requests=requests)
     return job.store.result_lines()

@@ -1,6 +1,11 @@
 """What the queries of ``calculations`` return, in DuckDB SQL."""
 
-from mutuals.plans.shared_sql import PROBABILITY, parsed_friend_lines, parsed_profile_lines
+from mutuals.plans.shared_sql import (
+    LEGACY_PROBABILITY,
+    PROBABILITY,
+    parsed_friend_lines,
+    parsed_profile_lines,
+)
 
 _RESULTS = f"""
 requests AS (
@@ -44,3 +49,49 @@ WITH {_RESULTS}
 SELECT calculate_id,
        concat(user_id, ' ', candidate_id, printf(', %.1f', probability)) AS result_line
 FROM results"""
+
+FETCH_CALCULATION_RESULTS = f"""
+WITH {_RESULTS}
+SELECT calculate_id,
+       CASE WHEN scored IS NULL THEN 'not_found' WHEN bad_file IS NULL THEN 'completed'
+            ELSE 'failed' END AS status,
+       user_id || concat(' ', candidate_id, printf(', %.1f', probability)) AS result_line
+FROM (SELECT calculate_id FROM calc_requests UNION SELECT calculate_id FROM upload_lines)
+LEFT JOIN requests USING (calculate_id) LEFT JOIN failures USING (calculate_id)
+LEFT JOIN results USING (calculate_id)"""
+
+CALCULATION_FOLDER_JOB_AS_CODED = f"""
+WITH {_RESULTS},
+entries AS (
+    SELECT calculate_id, user_id, unnest(friends) AS friend_id
+    FROM base ANTI JOIN failures USING (calculate_id)),
+by_id_sum AS (
+    SELECT a.calculate_id, a.user_id, b.friend_id AS candidate_id, row_number() OVER (
+        PARTITION BY a.calculate_id, a.user_id ORDER BY sum(a.friend_id) DESC, b.friend_id) AS rank
+    FROM entries a JOIN entries b ON a.calculate_id = b.calculate_id AND a.friend_id = b.user_id
+    ANTI JOIN links k
+        ON k.calculate_id = a.calculate_id AND k.user_id = a.user_id AND k.friend_id = b.friend_id
+    WHERE a.user_id <> b.friend_id GROUP BY a.calculate_id, a.user_id, b.friend_id)
+SELECT p.calculate_id,
+       concat(p.user_id, ' ', candidate_id, if(r.scored, ', ' || {LEGACY_PROBABILITY}, ''))
+           AS result_line
+FROM by_id_sum p JOIN requests r ON r.calculate_id = p.calculate_id
+LEFT JOIN secondary u ON u.calculate_id = p.calculate_id AND u.user_id = p.user_id
+LEFT JOIN secondary c ON c.calculate_id = p.calculate_id AND c.user_id = p.candidate_id
+WHERE r.top_n IS NULL OR rank <= r.top_n"""
+
+INGEST_UPLOAD_FOLDER = f"""
+WITH {_RESULTS},
+files AS (
+    SELECT calculate_id, 'base' AS file_role, base_file_name AS file_name FROM requests
+    UNION ALL SELECT calculate_id, 'secondary', secondary_file_name FROM requests WHERE scored),
+forms AS (
+    SELECT calculate_id, file_role, line_no, well_formed
+    FROM (FROM base UNION ALL BY NAME FROM secondary))
+SELECT calculate_id, file_role, file_name,
+       count(line_text) OVER (PARTITION BY calculate_id, file_role ORDER BY l.line_no) AS line_no,
+       line_text,
+       CASE WHEN line_text IS NULL THEN 'empty_file' WHEN well_formed THEN 'well_formed'
+            WHEN forms.line_no IS NULL THEN 'blank' ELSE 'malformed' END AS line_form
+FROM files LEFT JOIN upload_lines l USING (calculate_id, file_role)
+LEFT JOIN forms USING (calculate_id, file_role, line_no)"""

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mutuals.operators import evaluation, exposure, link_events, reports
+from mutuals.operators import audit, evaluation, exposure, link_events, reports
 from mutuals.operators.recommend import recommend
 from mutuals.plans import FULL_LIST
 from mutuals.sources.dataset import read_table, read_tables
+from mutuals.sources.scratch import new_folder
+from mutuals.sources.stored import publish
 
 
 def graph_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +64,10 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links gained and lost per day, which tells how fast stored suggestions go stale."""
     return link_events.daily_growth(*read_tables(spark, data_dir, "friendships", "friend_events"))
+
+
+def audit_shown_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each suggestion was fit to be shown, by the network as it stood at that moment."""
+    names = ("shown_pairs", "friendships", "friend_events", "profile_events")
+    verdicts = audit.audit_showings(*read_tables(spark, data_dir, *names))
+    return publish(verdicts, new_folder(spark, "verdicts"))

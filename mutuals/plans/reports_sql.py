@@ -159,3 +159,36 @@ days AS (
 SELECT *, ((SELECT count(*) FROM edges) + sum(gained - lost) OVER (ORDER BY event_date))::BIGINT
     AS edges_at_end
 FROM days"""
+
+AUDIT_SHOWN_SUGGESTIONS = f"""
+WITH {EDGES}, {USABLE_EVENTS},
+periods AS (
+    SELECT user_id, friend_id, kind, event_time AS since, lead(event_time, 1, 'infinity') OVER (
+        PARTITION BY user_id, friend_id ORDER BY event_time, event_id) AS until
+    FROM (SELECT user_id, friend_id, kind, event_time, event_id FROM usable_events
+          UNION ALL SELECT *, 'add', '-infinity'::TIMESTAMP, NULL FROM edges)
+    QUALIFY kind = 'add'),
+shown AS (
+    SELECT DISTINCT showing_id, user_id, candidate_id, shown_at FROM shown_pairs
+    WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL),
+friends_then AS (
+    SELECT s.*, p.friend_id FROM shown s JOIN periods p
+    ON p.user_id = s.user_id AND since <= shown_at AND shown_at < until),
+mutual AS (
+    SELECT showing_id, count(*) AS mutual_count FROM friends_then f JOIN periods p
+    ON p.user_id = f.friend_id AND p.friend_id = f.candidate_id
+    WHERE since <= shown_at AND shown_at < until GROUP BY ALL),
+closed AS (
+    SELECT showing_id FROM shown JOIN profile_events e ON e.user_id = candidate_id
+    WHERE event_time <= shown_at AND kind IN ('upsert', 'delete')
+    GROUP BY showing_id HAVING last(kind ORDER BY event_time, event_id) = 'delete')
+SELECT s.*, coalesce(mutual_count, 0) AS mutual_count,
+       CASE WHEN user_id = candidate_id THEN 'self'
+            WHEN showing_id IN (FROM closed) THEN 'closed'
+            WHEN showing_id IN (SELECT showing_id FROM friends_then WHERE friend_id = candidate_id)
+                THEN 'already_friend'
+            WHEN EXISTS (FROM shown_pairs d WHERE d.user_id = s.user_id AND NOT d.accepted
+                         AND d.candidate_id = s.candidate_id AND d.shown_at < s.shown_at)
+                THEN 'dismissed_before'
+            WHEN mutual_count IS NULL THEN 'no_mutual_friend' ELSE 'fit' END AS verdict
+FROM shown s LEFT JOIN mutual USING (showing_id)"""

@@ -53,7 +53,7 @@ def stream_score_new_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     links, profiles = read_tables(spark, data_dir, "friendships", "profiles")
     job = upkeep.NewFriendScores(spark, new_folder(spark, "scored-adds"), links, profiles)
     _replay(spark, data_dir, job.start, "friend_events")
-    return job.scores.read().drop("received_at")
+    return job.scores.read().drop("received_on")
 
 
 def stream_friend_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = LinkStore(spark, path).initialize(links)
     store = SuggestionStore(spark, path, FULL_LIST).initialize(links)
     graph.merge_events(events, load)
-    store.refresh(graph.edges(), events.where(link_events.is_usable()), load)
+    store.refresh(graph, events.where(link_events.is_usable()), load)
     return store.last_changes.read()
 
 

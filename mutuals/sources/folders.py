@@ -1,5 +1,7 @@
 """Looking at folders through Hadoop, so that any file system Spark can write to will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # The write option that decides whether a finished folder gets its ``_SUCCESS`` marker.
@@ -18,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make(spark: SparkSession, path: str) -> str:
+    """Make sure of a folder, and return the URI by which PyArrow reaches it from a task."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, location = locate(spark, path)

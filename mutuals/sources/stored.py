@@ -5,6 +5,7 @@ counts only once Spark has marked it complete::
 
     000001-full            a whole new content, which supersedes every folder before it
     000002-part-batch-0    rows that are added or, in a keyed table, replace those of their keys
+    000019-since2          the writes from number 2 on, folded into one that supersedes them
 
 A write may carry a label, such as the name of a load. A label that is already stored is not written
 again, which makes repeating work after a stop harmless. Each table takes one writer at a time.
@@ -15,16 +16,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mutuals.operators.skew import shuffle_partitions
 from mutuals.sources import folders
 
 COMPACTION_SETTING = "spark.mutuals.foldersBeforeCompaction"
 DEFAULT_FOLDERS_BEFORE_COMPACTION = 16
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|part)(?:-([\w.-]+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(full|part|since\d+)(?:-([\w.-]+))?")
+
+# A write has a power of two of buckets, up to this many. With n, they are named n to 2n - 1.
+_MAX_BUCKETS = 1 << 16
+_BUCKET_NAME = re.compile(r"bucket=(\d+)")
 
 
 class _Write(NamedTuple):
@@ -33,6 +39,13 @@ class _Write(NamedTuple):
     label: str | None
     folder: str
 
+    @property
+    def first_number(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        if self.kind == "part":
+            return self.number
+        return 0 if self.kind == "full" else int(self.kind.removeprefix("since"))
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -42,13 +55,18 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. It needs a ``key`` to take upserts, and none to take appends."""
+    """A table at ``path``. It needs a ``key`` to take upserts, and none to take appends.
+
+    With ``bucket_by``, a column of the key if there is one, whole and folded writes are partitioned
+    by its hash, so that ``read_for`` can leave most of the table unread.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
     file_format: str = "parquet"
+    bucket_by: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -65,21 +83,21 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to expire."""
         live = self._live_writes()
-        return [write.folder for write in self._writes() if live and write < live[0]]
+        older = (write for write in self._writes() if live and write < live[-1])
+        return [write.folder for write in older if write not in live]
 
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned DataFrame."""
-        writes = self._live_writes()
-        parts = [write for write in writes if write.kind == "part"]
-        if not self.key or not parts:
-            return self._scan(writes, self.schema)
-        base = self._scan([write for write in writes if write.kind == "full"], self.schema)
-        changes = self._scan(parts, f"{self.schema}, _write BIGINT, _deleted BOOLEAN")
-        untouched = base.join(changes, list(self.key), "left_anti").select(base.columns)
-        if len(parts) > 1:
-            newest = F.max("_write").over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where("_write = _newest")
-        return untouched.union(changes.where(~F.col("_deleted")).select(base.columns))
+        return self._content(self._live_writes())
+
+    def read_for(self, values: DataFrame) -> DataFrame:
+        """The buckets that hold the rows with these values of ``bucket_by``, and no others."""
+        writes, name = self._live_writes(), self.bucket_by
+        if all(write.kind == "part" for write in writes):
+            return self._content(writes)
+        typed = F.col(name).cast(StructType.fromDDL(self.schema)[name].dataType)
+        hashes = values.select(F.pmod(F.xxhash64(typed), _MAX_BUCKETS)).distinct()
+        return self._content(writes, set(hashes.toArrow()[0].to_pylist()))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -114,11 +132,43 @@ class StoredTable:
         self.upsert(both.groupBy(*key).agg(*totals), label)
 
     def compact_if_due(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Fold many small writes into one, leaving only the rows that ``keep`` returns."""
-        limit = self.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_FOLDERS_BEFORE_COMPACTION))
-        if len(self._live_writes()) > int(limit):
-            rows = self.read()
-            self.replace(keep(rows) if keep else rows)
+        """Fold the recent writes into one if there are many.
+
+        An older write is taken in only if it is at most twice the size of those after it, so a row
+        is rewritten a logarithmic number of times. With ``keep``, the whole table is rewritten to
+        the rows that it returns.
+        """
+        limit = int(self.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_FOLDERS_BEFORE_COMPACTION)))
+        writes = self._live_writes()
+        if len(writes) <= limit:
+            return
+        sizes = [folders.byte_count(self.spark, write.folder) for write in writes]
+        outweighed = (place for place in range(limit) if sizes[place] <= 2 * sum(sizes[place + 1 :]))
+        first = next(outweighed, max(limit - 1, 0))
+        if keep or first == 0:
+            self.replace(keep(self.read()) if keep else self.read())
+        else:
+            recent = writes[first:]
+            rows = self._changes(recent) if self.key else self._scan(recent, self.schema)
+            self._commit(f"since{recent[0].first_number}", None, lambda number: rows)
+
+    def _content(self, writes: list[_Write], hashes: set[int] | None = None) -> DataFrame:
+        later = [write for write in writes if write.kind != "full"]
+        if not self.key or not later:
+            return self._scan(writes, self.schema, hashes)
+        base = self._scan([write for write in writes if write.kind == "full"], self.schema, hashes)
+        changes = self._changes(later, hashes)
+        changed = self._scan(later, self.schema, hashes)
+        untouched = base.join(changed, list(self.key), "left_anti").select(base.columns)
+        return untouched.union(changes.where(~F.col("_deleted")).select(base.columns))
+
+    def _changes(self, writes: list[_Write], hashes: set[int] | None = None) -> DataFrame:
+        """The rows and deletions of each key's newest write."""
+        changes = self._scan(writes, f"{self.schema}, _write BIGINT, _deleted BOOLEAN", hashes)
+        if len(writes) == 1:
+            return changes
+        newest = F.max("_write").over(Window.partitionBy(*self.key))
+        return changes.withColumn("_newest", newest).where("_write = _newest").drop("_newest")
 
     def _commit(self, kind: str, label: str | None, rows: Callable[[int], DataFrame]) -> None:
         if label is not None and self.has(label):
@@ -127,17 +177,36 @@ class StoredTable:
         name = f"{number:06d}-{kind}" + ("" if label is None else f"-{label}")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
-        writer = rows(number).write.format(self.file_format).option(folders.MARK_COMPLETE, True)
-        writer.save(f"{self.path}/{name}")
+        content = rows(number)
+        writer = self._in_buckets(content) if self.bucket_by and kind != "part" else content.write
+        writer.option(folders.MARK_COMPLETE, True).save(f"{self.path}/{name}", self.file_format)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrameWriter:
+        """About one bucket per shuffle partition; a crowded one is written by several tasks."""
+        count = min(1 << (shuffle_partitions(self.spark) - 1).bit_length(), _MAX_BUCKETS)
+        placed = rows.withColumn("bucket", count + F.pmod(F.xxhash64(self.bucket_by), count))
+        return placed.hint("rebalance", "bucket").write.partitionBy("bucket")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields))
 
-    def _scan(self, writes: list[_Write], schema: str) -> DataFrame:
-        if not writes:
+    def _scan(self, writes: list[_Write], schema: str, hashes: set[int] | None = None) -> DataFrame:
+        paths = [path for write in writes for path in self._paths(write, hashes)]
+        if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.load([write.folder for write in writes], self.file_format, schema)
+        return self.spark.read.load(paths, self.file_format, schema)
+
+    def _paths(self, write: _Write, hashes: set[int] | None) -> list[str]:
+        """A write's folder or, if it has buckets, those that hold any of the hashes."""
+        names = folders.child_names(self.spark, write.folder) if self.bucket_by else []
+        buckets = {int(match[1]) for match in map(_BUCKET_NAME.fullmatch, names) if match}
+        if not buckets:
+            return [write.folder]
+        if hashes is not None:
+            count = 1 << min(buckets).bit_length() - 1
+            buckets &= {count + hashed % count for hashed in hashes}
+        return [f"{write.folder}/bucket={bucket}" for bucket in sorted(buckets)]
 
     def _writes(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, folders.child_names(self.spark, self.path))
@@ -145,10 +214,9 @@ class StoredTable:
 
     def _live_writes(self) -> list[_Write]:
         live = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            live.insert(0, write)
-            if write.kind == "full":
-                break
+        for write in reversed(self._writes()):
+            if (not live or write.number < live[0].first_number) and self._is_complete(write):
+                live.insert(0, write)
         return live
 
     def _is_complete(self, write: _Write) -> bool:

@@ -1,9 +1,10 @@
 """Reading and writing friend, profile and result files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutuals.functions import lines as forms
+from mutuals.sources import folders
 from mutuals.sources.dataset import ATTRIBUTES
 from mutuals.sources.scratch import materialize
 from mutuals.sources.stored import StoredTable
@@ -29,18 +30,32 @@ def text_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless text file, folder or glob as ``line_text``."""
-    return spark.read.schema(LINE_SCHEMA).text(path)
+    """Read a headerless text file, folder, glob or stored text table as ``line_text``.
 
+    Raises ``ValueError`` for a folder whose only content lies in other sub-folders, or in writes
+    that never finished. Spark would take it for an empty file.
+    """
+    lines = spark.read.schema(LINE_SCHEMA).text(path)
+    if lines.inputFiles():
+        return lines
+    if (table := text_table(spark, path)).exists():
+        return table.read()
+    if any(not name.startswith(("_", ".")) for name in folders.child_names(spark, path)):
+        raise ValueError(f"{path} holds only sub-folders; name the files to read")
+    return lines
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Add ``line_text`` to a text folder, exactly one line per row.
 
-    Characters that would be lost or would split the row become the replacement character, so a
-    malformed row is still one malformed line when it is read back.
+def writable(line: Column) -> Column:
+    """The line with the replacement character for those that would be lost or would split it.
+
+    A malformed line is thus still one malformed line when it is read back.
     """
-    writable = lines.select(F.regexp_replace("line_text", _UNWRITABLE, _REPLACEMENT))
-    writable.write.mode("append").text(path)
+    return F.regexp_replace(line, _UNWRITABLE, _REPLACEMENT)
+
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Add ``line_text`` to a text folder, exactly one line per row."""
+    lines.select(writable(F.col("line_text"))).write.mode("append").text(path)
 
 
 def parse_friend_lines(lines: DataFrame) -> DataFrame:
@@ -49,8 +64,8 @@ def parse_friend_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.where(~forms.is_blank(line)).withColumns(
         {"user_id": forms.leading_id(line), "friends": forms.listed_numbers(line)}
     )
-    too_large = F.col("user_id").isNull() | F.exists("friends", F.isnull)
-    return parsed.withColumn("malformed", ~line.rlike(forms.FRIEND_LINE) | too_large)
+    numbers = F.array_prepend("friends", F.col("user_id"))
+    return parsed.withColumn("malformed", _is_malformed(line, forms.FRIEND_LINE, numbers))
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
@@ -62,8 +77,25 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
         .withColumns({name: F.get("fields", place) for place, name in enumerate(ATTRIBUTES)})
         .drop("fields")
     )
-    too_large = F.greatest(*map(F.isnull, ("user_id", *ATTRIBUTES)))
-    return parsed.withColumn("malformed", ~line.rlike(forms.PROFILE_LINE) | too_large)
+    numbers = F.array("user_id", *ATTRIBUTES)
+    return parsed.withColumn("malformed", _is_malformed(line, forms.PROFILE_LINE, numbers))
+
+
+def is_malformed_friend_line(line: Column) -> Column:
+    """Whether ``parse_friend_lines`` would flag a line that is not blank."""
+    numbers = F.array_prepend(forms.listed_numbers(line), forms.leading_id(line))
+    return _is_malformed(line, forms.FRIEND_LINE, numbers)
+
+
+def is_malformed_profile_line(line: Column) -> Column:
+    """Whether ``parse_profile_lines`` would flag a line that is not blank."""
+    fields = F.slice(forms.listed_numbers(line), 1, len(ATTRIBUTES))
+    return _is_malformed(line, forms.PROFILE_LINE, F.array_prepend(fields, forms.leading_id(line)))
+
+
+def _is_malformed(line: Column, form: str, numbers: Column) -> Column:
+    """A number that is too large for 64 bits has the right form, but is parsed as null."""
+    return ~line.rlike(form) | F.exists(numbers, F.isnull)
 
 
 def set_aside_malformed(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mutuals.functions.instants import utc_date
 from mutuals.jobs.calculations import CalculationStore
 from mutuals.jobs.link_store import LinkStore
 from mutuals.jobs.profile_store import ProfileStore
@@ -16,8 +17,10 @@ from mutuals.operators.links import LINK, links_of
 from mutuals.operators.lists import friend_lists
 from mutuals.operators.mutual_friends import with_mutual_count
 from mutuals.operators.scoring import score_pairs
+from mutuals.reading import Reading
 from mutuals.sources import text
 from mutuals.sources.dataset import SCHEMAS
+from mutuals.sources.scratch import materialize
 from mutuals.sources.stored import StoredTable
 from mutuals.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
 
@@ -25,13 +28,19 @@ from mutuals.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_batches
 class CalculationStream:
     """Serves calculation requests as they arrive; the ledger keeps any from running twice.
 
-    ``uploads_path`` is a Parquet table of upload lines. It is listed anew for every batch, so a
-    request's files only have to be there before the request is.
+    ``uploads`` is an ``upload_table``. Each batch reads the buckets of its own requests anew, so a
+    request's lines only have to be appended before the request arrives.
     """
 
-    def __init__(self, spark: SparkSession, path: str, uploads_path: str):
-        self._path, self._uploads_path = path, uploads_path
-        self.store = CalculationStore(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        uploads: StoredTable,
+        reading: Reading | str = Reading.DOCUMENTED,
+    ):
+        self._path, self._uploads = path, uploads
+        self.store = CalculationStore(spark, path, reading)
 
     def start(
         self, requests: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -40,8 +49,7 @@ class CalculationStream:
         return [start_batches(requests, self._serve, f"{self._path}/checkpoint", trigger)]
 
     def _serve(self, requests: DataFrame, label: str) -> None:
-        reader = requests.sparkSession.read.schema(SCHEMAS["upload_lines"])
-        self.store.serve(requests, reader.parquet(self._uploads_path))
+        self.store.serve(requests, self._uploads)
 
 
 class FriendFileStream:
@@ -80,7 +88,7 @@ class SuggestionStream:
 
     def __init__(self, spark: SparkSession, path: str, links: DataFrame, n: int):
         self._path = path
-        self.links = LinkStore(spark, path).initialize(links)
+        self.links = LinkStore(spark, path).initialize(links).index_followers()
         self.store = SuggestionStore(spark, path, n).initialize(links)
 
     def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
@@ -91,7 +99,7 @@ class SuggestionStream:
         # The users come from the events and not from what the merge changed, so a retry still
         # finds them after a stop between the two writes.
         self.links.merge_events(events, label)
-        self.store.refresh(self.links.edges(), events.where(link_events.is_usable()), label)
+        self.store.refresh(self.links, events.where(link_events.is_usable()), label)
 
 
 class NewFriendScores:
@@ -103,19 +111,20 @@ class NewFriendScores:
             spark,
             f"{path}/scored_adds",
             "event_id BIGINT, user_id BIGINT, friend_id BIGINT, mutual_count BIGINT, "
-            "probability DOUBLE, received_at TIMESTAMP",
+            "probability DOUBLE, received_on DATE",
+            bucket_by="received_on",
         )
 
     def start(self, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
         """Start, or resume, on a stream of friend events."""
-        adds = events.where(link_events.is_add()).select("event_id", *LINK, "received_at")
+        arrival = utc_date("received_at").alias("received_on")
+        adds = events.where(link_events.is_add()).select("event_id", *LINK, arrival)
         return [start_batches(adds, self._score, f"{self._path}/checkpoint", trigger)]
 
     def _score(self, adds: DataFrame, label: str) -> None:
-        # Copies of an event share its time of arrival, so older scores need not be searched.
-        earliest = adds.agg(F.min("received_at")).scalar()
-        scored = self.scores.read().where(F.col("received_at") >= earliest)
-        new = adds.distinct().join(scored, "event_id", "left_anti")
+        # Copies of an event share its time of arrival, so other days' scores need not be searched.
+        new = adds.distinct().join(self.scores.read_for(adds), "event_id", "left_anti")
+        new = materialize(new, "new-adds")
         pairs = with_mutual_count(new.withColumnRenamed("friend_id", "candidate_id"), self._lists)
         scores = score_pairs(pairs, self._profiles).withColumnRenamed("candidate_id", "friend_id")
         self.scores.append(scores, label)

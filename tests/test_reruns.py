@@ -4,9 +4,11 @@ import pytest
 
 from mutuals import CalculationStore, MalformedLineError, recommend
 from mutuals.jobs.erasure import erase_accounts
+from mutuals.jobs.files import export_files, recommend_from_files
 from mutuals.jobs.link_store import LinkStore
 from mutuals.jobs.profile_store import ProfileStore
 from mutuals.jobs.suggestion_store import SuggestionStore
+from mutuals.sources.text import read_lines
 from tests.support import awkward, brute_force
 from tests.support.frames import at, frame, links_frame, rows_of
 from tests.support.stops import Stopped, stops_before_writing
@@ -25,6 +27,25 @@ def test_a_late_older_add_does_not_bring_a_link_back(spark, tmp_path):
     assert rows_of(store.edges()) == [(2, 1, None)]
 
 
+def test_a_link_that_a_file_removed_is_not_brought_back_by_an_add_from_before(spark, tmp_path):
+    store, add = LinkStore(spark, str(tmp_path)), event(spark, 1, "add", hour=10)
+    store.merge_events(add, "first")
+    store.merge_friend_file(frame(spark, "friend_lines", [(1, "1")]))
+    store.merge_events(event(spark, 2, "add", hour=4).union(add), "late")
+    assert rows_of(store.edges()) == []
+    store.merge_events(event(spark, 3, "add", hour=11), "newer")
+    assert rows_of(store.edges()) == [(1, 2, at(hours=11))]
+
+
+def test_a_profile_from_a_file_is_not_overwritten_by_an_upsert_from_before(spark, tmp_path):
+    upserts = [(n, 1, "upsert", 0, 20 + n, 0, 0, at(hours=n), at(days=1)) for n in (10, 4)]
+    store = ProfileStore(spark, str(tmp_path))
+    store.merge_events(frame(spark, "profile_events", upserts[:1]), "first")
+    store.upsert_profile_file(frame(spark, "profile_lines", [(1, "1 0, 40, 0, 0")]))
+    store.merge_events(frame(spark, "profile_events", upserts), "late")
+    assert rows_of(store.profiles()) == [(1, 0, 40, 0, 0, None)]
+
+
 def test_repeating_a_stopped_load_sets_its_unusable_events_aside_once(spark, tmp_path):
     store = LinkStore(spark, str(tmp_path))
     load = event(spark, 1, "add", hour=1).union(event(spark, 2, "block", hour=2))
@@ -79,13 +100,35 @@ def test_erasing_again_changes_nothing_and_leaves_no_closed_account(spark, tmp_p
     profiles = frame(spark, "profiles", [(1, 0, 20, 0, 0), (9, 0, 20, 0, 0)])
     inputs = frame(spark, "user_id BIGINT", [(9,)]), links, profiles, recommend(links)
     for _ in range(2):
-        assert list(map(rows_of, erase_accounts(*inputs, str(tmp_path), n=1))) == [
+        assert list(map(rows_of, erase_accounts(*inputs, str(tmp_path), n=1)[:3])) == [
             [(1, 2), (2, 3), (2, 4), (3, 1)],
             [(1, 0, 20, 0, 0)],
             [(1, 3, 1, 1, True), (2, 1, 1, 1, False), (3, 2, 1, 1, False)],
         ]
 
 
+def test_an_erasure_names_the_folders_that_still_hold_closed_accounts(spark, tmp_path):
+    links = links_frame(spark, {1: [8, 9], 8: [2]})
+    tables = links, frame(spark, "profiles", [(8, 0, 20, 0, 0)]), recommend(links)
+    first, second = (
+        erase_accounts(frame(spark, "user_id BIGINT", closed), *tables, str(tmp_path), n=1)
+        for closed in ([(9,)], [(8,), (9,)])
+    )
+    stale = [f"{tmp_path}/{name}/000001-full" for name in ("links", "profiles", "suggestions")]
+    assert (first.folders_to_expire, second.folders_to_expire) == ([], stale)
+    assert rows_of(read_lines(spark, f"{tmp_path}/folders_to_expire")) == list(zip(stale))
+
+
+def test_a_file_job_reads_only_the_newest_export_from_its_plain_folder(spark, tmp_path):
+    export, profiles = str(tmp_path / "export"), frame(spark, "profiles", [])
+    for lists in ({1: [2], 2: [3]}, {1: [2], 2: [4]}):
+        export_files(links_frame(spark, lists), profiles, export)
+    results = recommend_from_files(spark, f"{export}/friends", str(tmp_path / "out"), n=None)
+    assert rows_of(read_lines(spark, results.path)) == [("1 4",)]
+    with pytest.raises(ValueError, match="sub-folders"):
+        read_lines(spark, export)
+
+
 def test_calculations_resume_without_redoing_or_doubling_anything(spark, tmp_path):
     files = {"early": ["1 2", "2 3"], "bad": ["1 2", "2 3", "x"], "late": ["1 2", "2 4"]}
     requests = frame(spark, "calc_requests", [(name, at(), "f", None, False, 1) for name in files])

@@ -5,8 +5,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mutuals.plans import calculations_sql, streams_sql
-from mutuals.sources.dataset import read_table, table_path
+from mutuals.sources.dataset import read_table
 from mutuals.sources.stored import COMPACTION_SETTING
+from mutuals.sources.uploads import store_upload_lines
 from mutuals.streaming import behaviour, upkeep, windows
 from mutuals.streaming.batches import watch_feed
 from mutuals.streaming.replay import replay_feeds, replay_lines, run_to_end
@@ -53,9 +54,9 @@ def test_friend_files(spark, tmp_path, table, check):
     assert job.rejected_lines.read().count() == len(MALFORMED_FRIEND_LINES)
 
 
-def test_calculations(spark, tmp_path, data_dirs, table, check):
-    uploads_path = table_path(data_dirs["awkward"], "upload_lines")
-    job = upkeep.CalculationStream(spark, str(tmp_path), uploads_path)
+def test_calculations(spark, tmp_path, table, check):
+    uploads = store_upload_lines(table("upload_lines"), str(tmp_path / "uploads"))
+    job = upkeep.CalculationStream(spark, str(tmp_path), uploads)
     start = dying_once(job, job.store.ledger)
     replay_feeds(start, "submitted_at", loads=2, calc_requests=table("calc_requests"))
     check(job.store.result_lines(), calculations_sql.STREAM_CALCULATION_REQUESTS)
@@ -81,7 +82,7 @@ def test_scores_of_a_feed_that_is_delivered_twice(spark, tmp_path, table, check)
     for delivery in (table("friend_events").where("user_id > 20"), table("friend_events")):
         delivery.write.mode("append").parquet(inbox)
         run_to_end(start(watch_feed(spark, inbox, "friend_events")))
-    check(job.scores.read().drop("received_at"), streams_sql.STREAM_SCORE_NEW_FRIENDS)
+    check(job.scores.read().drop("received_on"), streams_sql.STREAM_SCORE_NEW_FRIENDS)
 
 
 def test_hourly_activity(spark, tmp_path, table, check):
