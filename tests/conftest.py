@@ -7,7 +7,7 @@ from mutuals.operators.skew import ROWS_PER_SLICE_SETTING
 from mutuals.plans.catalog import all_queries
 from mutuals.sources.dataset import SCHEMAS
 from mutuals.sources.scratch import scratch_block
-from tests.support import awkward
+from tests.support import awkward, boundaries
 from tests.support.frames import DataDirs, settings, stored_rows, tuples, write_dataset
 
 # A dozen rows make a hot key, so that small data takes the paths that are meant for hubs.
@@ -56,6 +56,7 @@ def tiny_slices(spark):
 def data_dirs(tmp_path_factory):
     return DataDirs(
         awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        boundaries=write_dataset(tmp_path_factory.mktemp("boundaries"), boundaries.tables()),
         empty=write_dataset(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, [])),
     )
 
