@@ -144,7 +144,7 @@ def _passed_on(nearer: DataFrame) -> DataFrame:
     nearer, row_count = materialize_counted(nearer, "nearer-friends")
     rules = nearer.groupBy("user_id").agg((F.count("*") > 2).alias("by_vote"))
     inputs = lookup(nearer, rules, ["user_id"], row_count=row_count).selectExpr(
-        "user_id", "by_vote", "IF(city IS NULL, friend_id, NULL) AS friend_id", "city", "1L AS votes"
+        "user_id", "by_vote", "nvl2(city, NULL, friend_id) AS friend_id", "city", "1L AS votes"
     )
     state, tallies = LoopState("city-inputs"), GrowingTable("city-tallies")
     while True:
@@ -158,15 +158,16 @@ def _passed_on(nearer: DataFrame) -> DataFrame:
                 F.min(F.struct(-F.col("votes"), "city"))["city"].alias("choice"),
             )
         )
+        decided = tallies.read().where("is_decided")
         if not measured["awaited"]:
-            return tallies.read().where("is_decided").selectExpr("user_id", "choice AS city")
+            return decided.selectExpr("user_id", "choice AS city")
 
         wide, awaited = find_hot_keys(inputs, *([end] for end in LINK), row_count=measured["size"])
         undecided = skew_join(inputs, tally.where("NOT is_decided"), ["user_id"], left_hot=wide)
         stand_ins = (
             undecided.where(f"inputs = 1 OR NOT by_vote AND inputs <= {_THIN}")
             .selectExpr("user_id", "friend_id", "city", "inputs = 1 AS is_copy")
-            .union(tally.where("is_decided").selectExpr("user_id", "NULL", "choice", "true"))
+            .union(decided.selectExpr("user_id", "NULL", "choice", "true"))
             .selectExpr(
                 "user_id AS friend_id",
                 "struct(friend_id, city) AS stand_in",
