@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("requests", help="a Parquet table of requests")
     serve.add_argument("uploads", help="a Parquet table of their files' lines")
     serve.add_argument("output", help="the folder for results and the ledger")
-    serve.add_argument("--text-files", action="store_true", help="uploads is a folder of text files")
+    serve.add_argument("--text-files", action="store_true", help="uploads is a folder of files")
     serve.add_argument("--reading", **reading)
     serve.set_defaults(run=_serve)
 

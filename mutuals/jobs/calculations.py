@@ -100,9 +100,9 @@ class CalculationStore:
         entries = ids.join(self.ledger.read_for(ids), ID, "left").join(known, ID, "left")
         status = F.coalesce("status", "waiting", F.lit("not_found")).alias("status")
         entries = materialize(entries.select(ID, "run", "line_count", status), "wanted-entries")
-        lines = lookup(self._scan("lines"), entries, [ID, "run"]).select(ID, "status", "result_line")
+        lines = lookup(self._scan("lines"), entries, [ID, "run"])
         empty = entries.where("coalesce(line_count, 0) = 0").selectExpr(ID, "status", "NULL")
-        return lines.union(empty)
+        return lines.select(ID, "status", "result_line").union(empty)
 
     def pairs(self) -> DataFrame:
         """The suggestions of all completed calculations; ``probability`` is null if unscored."""

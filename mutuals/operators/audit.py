@@ -67,11 +67,11 @@ def audit_showings(
     closures = profile_events.profile_states(account_events).selectExpr(
         "user_id", *link_events.EVENT_ORDER, "NOT present AS present"
     )
-    closed = _present(candidates, closures, ["user_id"]).selectExpr("showing_id", "present is_closed")
+    closed = _present(candidates, closures, ["user_id"])
     return (
         skew_join(shown, pairs, PAIR, left_hot=often_shown)
         .join(counted, "showing_id")
-        .join(closed, "showing_id")
+        .join(closed.selectExpr("showing_id", "present AS is_closed"), "showing_id")
         .selectExpr("showing_id", *PAIR, "shown_at", "mutual_count", _VERDICT)
     )
 

@@ -105,7 +105,7 @@ class Lanes:
             loads.append(second.long.with_size(first.edges(), friend, "load").where("load > 0"))
         if second.link_count > PATHS_PER_ROW * rows_per_slice(first.blocks.sparkSession):
             many = first.friend_counts().where(F.col("friend_count") > PATHS_PER_ROW)
-            sizes = second.friend_counts().selectExpr(*owner, f"friend_count / {PATHS_PER_ROW} load")
+            sizes = second.friend_counts().withColumn("load", F.col("friend_count") / PATHS_PER_ROW)
             loads.append(first.join(materialize(many, "well-linked"), "left_semi").fetch(sizes))
         if not loads:
             return cls(owner, NO_HOT_KEYS, first.link_count)

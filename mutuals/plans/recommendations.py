@@ -114,7 +114,7 @@ def recommend_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommend_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the top tens when every link counts in both directions."""
+    """The top tens when every link counts in both directions, up to ties."""
     return undirected.recommend_undirected(read_table(spark, data_dir, "friendships"), FULL_LIST)
 
 

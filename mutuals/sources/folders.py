@@ -20,10 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make(spark: SparkSession, path: str) -> str:
-    """Make sure of a folder, and return the URI by which PyArrow reaches it from a task."""
+def make(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
+
+
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which PyArrow, inside a task, reaches what Spark would find at the path."""
+    file_system, location = locate(spark, path)
     return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 

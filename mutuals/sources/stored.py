@@ -143,7 +143,7 @@ class StoredTable:
         if len(writes) <= limit:
             return
         sizes = [folders.byte_count(self.spark, write.folder) for write in writes]
-        outweighed = (place for place in range(limit) if sizes[place] <= 2 * sum(sizes[place + 1 :]))
+        outweighed = (at for at in range(limit) if sizes[at] <= 2 * sum(sizes[at + 1 :]))
         first = next(outweighed, max(limit - 1, 0))
         if keep or first == 0:
             self.replace(keep(self.read()) if keep else self.read())

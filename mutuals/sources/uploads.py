@@ -67,7 +67,8 @@ def write_upload_folder(requests: DataFrame, uploads: DataFrame, folder: str) ->
     line = F.concat(text.writable(F.col("line_text")), F.lit("\n"))
     lines = lookup(uploads, files, [ID, "file_role"]).select("file", "line_no", line.alias("line"))
     contents = lines.union(files.selectExpr("file", "NULL", "''"))
-    target = folders.make(requests.sparkSession, folder)
+    target = folders.task_uri(requests.sparkSession, folder)
+    folders.make(requests.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(target)
@@ -97,7 +98,8 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
         "monotonically_increasing_id() AS place_in_block",
     )
     in_order = Ordered.in_slices(_named(placed), ["file"], ["file_block_start", "place_in_block"])
-    numbered = in_order.running_sum(line_no=F.lit(1)).result().select("file", "line_no", "line_text")
+    numbered = in_order.running_sum(line_no=F.lit(1)).result()
+    numbered = numbered.select("file", "line_no", "line_text")
 
     # Only Spark's own listing of the folder knows of the files that give no row.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(lines.inputFiles(), pa.string())}))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mutuals.sources.folders import locate
+from mutuals.sources import folders
 from mutuals.sources.scratch import new_folder
 from mutuals.sources.text import write_lines
 from mutuals.streaming.batches import watch_feed, watch_lines
@@ -59,6 +59,5 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
 
 def _new_inbox(feed: DataFrame) -> str:
     folder = new_folder(feed.sparkSession, "inbox")
-    file_system, location = locate(feed.sparkSession, folder)
-    file_system.mkdirs(location)
+    folders.make(feed.sparkSession, folder)
     return folder

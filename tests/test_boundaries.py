@@ -28,7 +28,8 @@ def test_a_window_owns_its_start_and_takes_adds_exactly_a_day_late(rows):
 @runs("stream_suggestion_conversions", "boundaries")
 def test_an_add_converts_from_the_same_instant_until_exactly_a_day_later(rows):
     assert len(rows) == 12
-    assert {row[0]: row[4] for row in rows if row[4]} == dict.fromkeys([2, 3, 5], at(days=11))
+    days = {2: 11, 3: 11, 5: 11, 7: 21, 8: 21, 9: 22}
+    assert {row[0]: row[4] for row in rows if row[4]} == {n: at(days=d) for n, d in days.items()}
 
 
 @runs("profile_history", "boundaries")

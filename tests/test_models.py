@@ -119,9 +119,8 @@ def test_suggestions_are_the_saved_factors_own_best_ten(spark, data_dirs, tmp_pa
     monkeypatch.setattr(retrieval, "_ACCOUNTS_PER_CELL", 20)
     (links,) = read_tables(spark, data_dirs["small"], "friendships")
     rows = rows_of(factors.recommend_by_factors(links, str(tmp_path), 10))
-    tastes, appeals = (
-        dict(rows_of(spark.read.parquet(f"{tmp_path}/{side}_factors/*"))) for side in ("user", "account")
-    )
+    saved = (spark.read.parquet(f"{tmp_path}/{side}_factors/*") for side in ("user", "account"))
+    tastes, appeals = (dict(rows_of(side)) for side in saved)
     friends = brute_force.friend_sets(rows_of(links))
     check_full_lists_of_strangers(rows, friends)
     for user, own in friends.items():

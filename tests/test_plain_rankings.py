@@ -30,8 +30,10 @@ def ranked(offers, n=10):
 
 
 def each_candidate(friends, offer, n=10):
-    found = {user: brute_force.candidates(friends, user) for user in friends}
-    return ranked({u: list(filter(None, (offer(u, *c) for c in own))) for u, own in found.items()}, n)
+    def offers(user):
+        return filter(None, (offer(user, *met) for met in brute_force.candidates(friends, user)))
+
+    return ranked({user: offers(user) for user in friends}, n)
 
 
 def between(friends, user, candidate):

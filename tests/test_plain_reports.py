@@ -37,7 +37,7 @@ def orders(friends, stored):
     copies, found = Counter(stored("friendships")), {"documented": {}, "as_coded": {}}
     for user, own in friends.items():
         if candidates := [candidate for candidate, _ in brute_force.candidates(friends, user)]:
-            sums = {c: sum(via * copies[user, via] * copies[via, c] for via in own) for c in candidates}
+            sums = {c: sum(v * copies[user, v] * copies[v, c] for v in own) for c in candidates}
             found["documented"][user] = candidates
             found["as_coded"][user] = sorted(sorted(sums), key=sums.get, reverse=True)
     return found
@@ -48,7 +48,10 @@ def ratio(part, whole):
 
 
 def assert_rows(rows, expected):
-    assert rows == [pytest.approx(row, rel=0, abs=1e-12) for row in in_order(expected)]
+    def nearly(value):
+        return pytest.approx(value, abs=1e-12) if isinstance(value, float) else value
+
+    assert rows == [tuple(map(nearly, row)) for row in in_order(expected)]
 
 
 @runs("graph_quality_report", "awkward")
@@ -105,10 +108,11 @@ def test_coverage(rows, friends, profiles):
         band = "unknown" if age is None else bands[sum(age >= least for least in (25, 40, 60))]
         for group in product(["all", "unknown" if city is None else str(city)], ["all", band]):
             sizes[group].append(min(len(brute_force.candidates(friends, user)), 10))
-    assert_rows(
-        rows,
-        [(*key, len(own), own.count(0), own.count(10), sum(own) / len(own)) for key, own in sizes.items()],
-    )
+
+    def row(group, own):
+        return *group, len(own), own.count(0), own.count(10), sum(own) / len(own)
+
+    assert_rows(rows, map(row, sizes, sizes.values()))
 
 
 @runs("candidate_exposure", "awkward")
@@ -117,7 +121,7 @@ def test_exposure(rows, friends):
     shown, first = (Counter(row[1] for row in best if row[3] <= n) for n in (10, 1))
     order = sorted(sorted(shown), key=shown.get, reverse=True)
     totals = enumerate(zip(order, accumulate(map(shown.get, order))), 1)
-    assert_rows(rows, [(c, shown[c], first[c], rank, upto / len(best)) for rank, (c, upto) in totals])
+    assert_rows(rows, [(c, shown[c], first[c], n, upto / len(best)) for n, (c, upto) in totals])
 
 
 @runs("ranking_readings_diff", "awkward")

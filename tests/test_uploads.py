@@ -23,14 +23,16 @@ def test_from_uploaded_files_to_legacy_results_and_statuses(spark, tmp_path):
     files = {"done": graph, "bad": ["1 x"], "empty": []}
     requests = [(name, at(), "друзья.gz", "p.txt", name == "done", 1) for name in files]
     uploads = [(name, "base", *line) for name in files for line in enumerate(files[name])]
-    uploads += [("done", "secondary", 1, "1 0, 20, 1, 0"), ("done", "secondary", 2, "5 0, 27, 2, 0")]
-    requests, folder, output = frame(spark, "calc_requests", requests), tmp_path / "in", tmp_path / "out"
+    profiles = ["1 0, 20, 1, 0", "5 0, 27, 2, 0"]
+    uploads += [("done", "secondary", *line) for line in enumerate(profiles)]
+    requests = frame(spark, "calc_requests", requests)
+    folder, output = tmp_path / "in", tmp_path / "out"
     write_upload_folder(requests, frame(spark, "upload_lines", uploads), str(folder))
     assert (folder / "secondary_file_done_p.txt").read_text() == "1 0, 20, 1, 0\n5 0, 27, 2, 0\n"
 
     store = calculate_from_folder(requests, str(folder), str(output), "as_coded")
     store.submit(frame(spark, "calculate_id STRING", [("later",)]))
-    ids = frame(spark, "calculate_id STRING", [(name,) for name in [*files, "later", "DONE", "done"]])
+    ids = frame(spark, "calculate_id STRING", list(zip([*files, "later", "DONE", "done"])))
     assert rows_of(CalculationStore(spark, str(output)).fetch(ids)) == [
         ("DONE", "not_found", None),
         ("bad", "failed", None),
