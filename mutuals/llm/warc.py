@@ -152,9 +152,7 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _bundle_folder(spark: SparkSession, path: str) -> str:
-    """The URI of an archive's bundles, on the file system where Spark would look for the path."""
-    file_system, location = folders.locate(spark, f"{path}/bundles")
-    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+    return folders.task_uri(spark, f"{path}/bundles")
 
 
 def _open(folder: str, bundle: str) -> pa.NativeFile:

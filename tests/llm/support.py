@@ -1,4 +1,4 @@
-"""A small corpus of awkward rows. All of its texts, keys and addresses are made up for the tests."""
+"""A small corpus of awkward rows. Its texts, keys and addresses are made up for the tests."""
 
 from random import Random
 
@@ -15,7 +15,8 @@ TEXTS = "doc_id BIGINT, text STRING"
 # Names that the operators use for their results or on the way to them.
 CLASHING = (
     "row key count size shard slot group score strength text_key n_words n_shingles shingles "
-    "component_id n_tokens secrets turns host path stack payload record cell distance rank dotted.name"
+    "component_id n_tokens secrets turns host path stack payload record cell distance rank "
+    "dotted.name"
 ).split()
 
 SECRET = "3f9a1c7be2d04856a7c3e91b5d2f60a8c4e7b193"
@@ -50,7 +51,8 @@ def changed(text, *places, to="other"):
 def clashing(spark, schema, rows):
     """The rows, with extra columns under every name that an operator might trip over."""
     table = frame(spark, SCHEMAS.get(schema, schema), rows)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    names = (name for name in CLASHING if name not in table.columns)
+    return table.withColumns(dict.fromkeys(names, F.lit("extra")))
 
 
 def yields(query, *corpora):
@@ -100,19 +102,22 @@ def _documents():
         *[(702, prose(702)), (702, f"{prose(703)} {QUOTED}"), (-7, prose(5))],
     ]
     return [
-        (doc_id, text, "en" if place % 7 else None, "web" if place % 5 else None, text and len(text) or 0)
+        (doc_id, text, "en" if place % 7 else None, "web" if place % 5 else None, len(text or ""))
         for place, (doc_id, text) in enumerate(texts)
     ]
 
 
 def _pages():
+    hosts = "a.example.org", "EXAMPLE.org", "notexample.org"
+    paths = "", "/", "/es/x", "/en/1", "/en/12?q=/es/", "/EN/1", "?/es/", "#/es/"
     urls = [
-        *(f"https://{host}{path}" for host in ("a.example.org", "EXAMPLE.org", "notexample.org")
-          for path in ("", "/", "/es/x", "/en/1", "/en/12?q=/es/", "/EN/1", "?/es/", "#/es/")),
-        *["http://com/de/", "http://x.com/de", "http://x.com:80/de/", "ftp://x.com/fr/é", "x.com/de/"],
+        *(f"https://{host}{path}" for host in hosts for path in paths),
+        *["http://com/de/", "http://x.com/de", "http://x.com:80/de/"],
+        *["ftp://x.com/fr/é", "x.com/de/"],
         *["http://a.org/go?to=http://b.com/de/", "://", "", None, "http://a.org/\r\n\r\nb c"],
     ]
-    bodies = ["<p>same</p>", "<p>same</p>", "", None, "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"]
+    like_a_record = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
+    bodies = ["<p>same</p>", "<p>same</p>", "", None, like_a_record]
     pages = [(90 - place, url, bodies[place % 5]) for place, url in enumerate(urls)]
     return pages + [
         *[(None, "http://x.com/de/a", bodies[0]), (None, "http://x.net/", "only nameless")],

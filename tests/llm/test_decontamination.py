@@ -32,8 +32,9 @@ def scanned(docs, items, width, slop):
                 if None not in places:
                     spans.append((places[-1] - first < len(window), first, places[-1]))
         for exact, first, last in sorted(spans):
-            if passages and passages[-1][:3] == [doc_id, item_id, exact] and first <= passages[-1][4]:
-                passages[-1][4:] = max(last, passages[-1][4]), passages[-1][5] + 1
+            latest = passages[-1] if passages else []
+            if latest[:3] == [doc_id, item_id, exact] and first <= latest[4]:
+                latest[4:] = max(last, latest[4]), latest[5] + 1
             else:
                 passages.append([doc_id, item_id, exact, first, last, 1])
     return sorted(map(tuple, passages))
@@ -54,10 +55,10 @@ def test_the_stored_index_holds_every_word_once(index):
     assert sum(len(row.positions) for row in postings) == words
 
 
-@pytest.mark.parametrize("width, slop, block_bytes", [(4, 0, 1 << 20), (5, 2, 150), (1, 1, 1 << 20)])
-def test_search_finds_exactly_the_passages_that_a_scan_finds(spark, index, width, slop, block_bytes):
+@pytest.mark.parametrize("width, slop, block", [(4, 0, 1 << 20), (5, 2, 150), (1, 1, 1 << 20)])
+def test_search_finds_exactly_the_passages_that_a_scan_finds(spark, index, width, slop, block):
     items = drawn(1, 15, 9) + [(99, "a b unseen c")]
-    found = index.search(clashing(spark, ITEMS, items + items[:3]), width, slop, block_bytes)
+    found = index.search(clashing(spark, ITEMS, items + items[:3]), width, slop, block)
     assert rows_of(found.select(PASSAGE)) == scanned(drawn(0, 60, 40), items, width, slop)
 
 

@@ -17,11 +17,12 @@ from tests.support.frames import frame, rows_of
 def corpus():
     """Families of edits, a chain, templates, boilerplate, and a pair exactly on four fifths."""
     random, letters = Random(0), [f"w{number}" for number in range(12)]
-    texts = [
-        changed(prose(seed, 40), *random.sample(range(40), random.randint(0, 3)), to=random.choice("xy"))
-        for seed in range(4)
-        for _ in range(25)
-    ]
+
+    def edited(text):
+        places = random.sample(range(40), random.randint(0, 3))
+        return changed(text, *places, to=random.choice("xy"))
+
+    texts = [edited(prose(seed, 40)) for seed in range(4) for _ in range(25)]
     texts += [" ".join(prose(9, 120).split()[start : start + 40]) for start in range(0, 60, 3)]
     texts += [changed(prose(10, 40), 20, to=f"id{number}") for number in range(6)]
     texts += [changed(prose(11, 30), 15, to=f"id{number}") for number in range(6)]
@@ -39,7 +40,8 @@ def shingles(text, n):
 
 def all_links(docs, n, threshold):
     sets = {doc_id: shingles(text, n) for doc_id, text in docs}
-    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    pairs = combinations(sets, 2)
+    sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs)
     return [link for link in sizes if link[2] and link[2] >= Fraction(str(threshold)) * link[3]]
 
 
@@ -53,8 +55,8 @@ def test_classes_and_link_counts_equal_brute_force(spark, tiny_slices, threshold
             component[a] = component[b] = min(component[a], component[b])
     found = similarity_classes(clashing(spark, TEXTS, docs), Similarity(3, threshold, block_rows))
     assert rows_of(found.drop("text_key")) == [
-        (doc_id, len(shingles(text, 3)), component[doc_id], degree[doc_id], component[doc_id] == doc_id)
-        for doc_id, text in docs
+        (one, len(shingles(text, 3)), component[one], degree[one], component[one] == one)
+        for one, text in docs
     ]
 
 

@@ -37,7 +37,8 @@ def test_ties_hot_vectors_and_negative_scores(spark, tiny_slices):
     points = random.integers(0, 3, (200, 3)).tolist() + [[2, 2, 2]] * 100
     data = list(zip(random.permutation(300).tolist(), points))
     queries = [(0, [-1, -2, -1]), (1, [0, 0, 0]), (2, [1]), (3, [1, 1, 1, 7]), *data[-9:]]
-    found = top_k_join(*(frame(spark, VECTORS, rows) for rows in (queries, data)), 30, False, SMALL_TASKS)
+    tables = (frame(spark, VECTORS, rows) for rows in (queries, data))
+    found = top_k_join(*tables, 30, skip_own_id=False, layout=SMALL_TASKS)
     assert rows_of(found) == brute_force(queries, data, 30, skip_own_id=False)
 
 

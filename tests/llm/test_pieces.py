@@ -71,7 +71,7 @@ def test_no_unigram_segmentation_scores_higher(model):
         marked, best = library.normalize(text), [0.0]
         for end in range(1, len(marked) + 1):
             ids = [library.piece_to_id(marked[start:end]) for start in range(end)]
-            scores = [library.get_score(one) if one != library.unk_id() else -math.inf for one in ids]
+            scores = [-math.inf if library.is_unknown(n) else library.get_score(n) for n in ids]
             best.append(max(map(sum, zip(best, scores))))
         (ids,) = codec.encode(pa.array([text])).to_pylist()
         assert sum(library.get_score(ids)) == pytest.approx(best[-1])
@@ -86,7 +86,8 @@ def test_every_document_gets_the_librarys_ids_and_comes_back(outcome, given, lib
 
 
 def test_odd_rows_and_further_columns_survive_both_ways(spark, model):
-    texts = [(None, None), (1, ""), (2, "again"), (2, "again"), (3, "x" * 30_000 + " end" * 300_000)]
+    long = "x" * 30_000 + " end" * 300_000
+    texts = [(None, None), (1, ""), (2, "again"), (2, "again"), (3, long)]
     encoded = pieces.encode(clashing(spark, TEXTS, texts), model)
     assert set(encoded.columns) == {"doc_id", "token_ids", *CLASHING}
     rows = pieces.decode(encoded, model).collect()

@@ -1,4 +1,4 @@
-"""Archives are ordinary Zstandard and WARC, can be entered at any frame, and give back the pages."""
+"""Archives are plain Zstandard and WARC, can be entered at any frame, and give back the pages."""
 
 import base64
 import hashlib
@@ -55,10 +55,8 @@ def test_the_index_and_the_seek_tables_lead_to_each_record(archive):
 
 
 def test_a_plain_decompressor_reads_all_records(archive):
-    content = b"".join(
-        zstandard.ZstdDecompressor().stream_reader(file.read_bytes(), read_across_frames=True).read()
-        for file in (archive[0] / "bundles").iterdir()
-    )
+    stored = b"".join(file.read_bytes() for file in (archive[0] / "bundles").iterdir())
+    content = zstandard.ZstdDecompressor().stream_reader(stored, read_across_frames=True).read()
     assert content.count(b"WARC/1.1\r\n") == len(PAGES)
     assert content.count(b"WARC-Type: revisit") == 31
 
@@ -89,12 +87,13 @@ def test_single_records_are_fetched_by_their_ids(spark, archive):
 def test_a_changed_payload_fails_its_digest(spark):
     # The record is deliberately wrong for the test.
     record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nWARC-Payload-Digest: sha1:A"
-    records = frame(spark, "record STRING", [(f"{record}\r\n\r\nHTTP/1.1 200 OK\r\n\r\nx\r\n\r\n",)])
+    record += "\r\n\r\nHTTP/1.1 200 OK\r\n\r\nx\r\n\r\n"
+    records = frame(spark, "record STRING", [(record,)])
     with pytest.raises(Exception, match="does not match its digest in <a>"):
         warc_records.parsed(records.selectExpr("CAST(record AS BINARY)")).collect()
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:-1], lambda data: data.replace(b"abc", b"abd")])
+@pytest.mark.parametrize("damage", [lambda raw: raw[:-1], lambda raw: raw.replace(b"abc", b"abd")])
 def test_damaged_files_are_noticed(damage):
     writer = FrameWriter()
     writer.add(b"abc")
