@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from mutuals.graph.components import component_labels
 from mutuals.llm.batches import add_columns, lists_of
 from mutuals.llm.block_product import linked_pairs, spanning_links
+from mutuals.llm.bloom import maybe_among
 from mutuals.llm.tables import document_key, numbered, text_key
 from mutuals.llm.words import AT_WHITESPACE, Words, shingle_counts
 from mutuals.operators.ordered import Ordered
@@ -85,7 +86,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES
 
     def classes() -> DataFrame:
         matrix = _Matrix.of(docs, similarity)
-        placed = lookup(matrix.documents, _classes_of_texts(matrix), ["text_key"], "left")
+        of_texts = materialize(_classes_of_texts(matrix), "classes")
+        placed = lookup(matrix.documents, of_texts, ["text_key"], "left")
         first = F.coalesce("first", _seniority())
         return placed.select(
             "doc_id",
@@ -264,7 +266,8 @@ def _shared_shingles(docs: DataFrame, texts: DataFrame, similarity: Similarity)
     """The texts that can still link, with the ``shingles`` that others have too, rarest first."""
     key = document_key(F.col("text_key")).alias("key")
     wanted = texts.select("first.*").select(key, "row")
-    once = docs.select(key, "text").join(wanted, "key").drop("key").dropDuplicates(["row"])
+    likely = maybe_among(docs.select(key, "text"), wanted, "key", texts.count())
+    once = likely.join(wanted, "key").drop("key").dropDuplicates(["row"])
     sets = materialize(_with_shingles(once, similarity.words), "shingles")
     entries = sets.select("row", F.explode("shingles").alias("shingle"))
     holders = materialize(entries.groupBy("shingle").count().where("count > 1"), "holders")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from mutuals.llm.block_product import overlaps
+from mutuals.llm.bloom import maybe_among
 from mutuals.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm.support import TEXTS, changed, clashing, prose
 from tests.support.frames import frame, rows_of
@@ -76,6 +77,13 @@ def test_sparse_and_dense_columns_add_up_to_the_intersections():
     assert counts.tolist() == [[len(one & other) for other in right] for one in left]
 
 
+@pytest.mark.parametrize("key_count, most", [(1_000, 1_300), (1, 20_000)])
+def test_the_bloom_filter_loses_no_match_even_if_it_is_full(spark, key_count, most):
+    passed = maybe_among(spark.range(20_000), spark.range(1_000), "id", key_count)
+    ids = [row.id for row in passed.collect()]
+    assert set(ids) >= set(range(1_000)) and len(set(ids)) == len(ids) <= most
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     kept = [(None, prose(3)), (1, prose(1)), (5, prose(2)), (6, None), (7, None), (8, "")]
     dropped = [(2, prose(1)), (3, changed(prose(1), 60)), (None, prose(1)), (5, prose(2))]
