@@ -93,6 +93,8 @@ def add_columns(
                 part = batch[run]
                 made = map(_as_arrow, compute(*(part[place] for place in given)), types)
                 yield pa.record_batch([*(part[place] for place in carried), *made], names)
+            # A worker outlives its task, and Arrow would hold on to the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     return plain.mapInArrow(extend, schema).toDF(*kept.columns, *new.names)
 

@@ -11,7 +11,7 @@ path obeys that everywhere, so the same pass yields SentencePiece's ids for thes
 
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -93,16 +93,9 @@ class PieceSearch:
             winners[ends[won]] = pieces[won]
         return winners
 
-    def _follow(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
-        reached = self._edges(states, characters)
-        while len(failed := np.flatnonzero((reached == 0) & (states != 0))):
-            states[failed] = self._failures[states[failed]]
-            reached[failed] = self._edges(states[failed], characters[failed])
-        return reached
-
     @cached_property
     def _next_state(self) -> Callable:
-        return _remembering(self._follow)
+        return _remembering(partial(_follow, self._edges, self._failures))
 
     @cached_property
     def _is_inside(self) -> Callable:
@@ -169,6 +162,17 @@ class _PairTable:
         return np.where(self._keys[places] == keys, self._values[places], 0)
 
 
+def _follow(
+    edges: _PairTable, failures: np.ndarray, states: np.ndarray, characters: np.ndarray
+) -> np.ndarray:
+    """The states after one more character, taking failure links until an edge fits."""
+    reached = edges(states, characters)
+    while len(failed := np.flatnonzero((reached == 0) & (states != 0))):
+        states[failed] = failures[states[failed]]
+        reached[failed] = edges(states[failed], characters[failed])
+    return reached
+
+
 def _remembering(compute: Callable) -> Callable:
     """A function of arrays of pairs, with its results kept in a table of fixed size."""
     known, results = np.zeros(_MEMO_SLOTS, np.int64), np.zeros(_MEMO_SLOTS, np.int32)

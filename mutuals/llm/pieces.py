@@ -31,7 +31,7 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 
 # Many texts at once share more of their words, while short runs of those stay in the CPU's cache.
-_BYTES_PER_STEP, _BYTES_PER_RUN = 8 << 20, 1 << 18
+_BYTES_PER_STEP, _BYTES_PER_RUN = 4 << 20, 1 << 18
 
 
 def read_model(path: str | None = None, spark: SparkSession | None = None) -> bytes:
