@@ -12,6 +12,9 @@ which parts of it can reach the threshold ``t``:
    block only if they share a column early enough, rarest first, for the sizes on both sides.
 4. One task multiplies each such pair of blocks and discards the pairs below their bound.
 
+Counting the links of a crowd of near copies takes all its pairs of blocks. Its class alone does not:
+the crowd first meets one of its blocks, and then only the rows that this left out meet the rest.
+
 Words are the runs between ASCII white space, with A-Z lower-cased. Shingles are compared by 64-bit
 hashes.
 """
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutuals.graph.components import component_labels
+from mutuals.llm import meetings
 from mutuals.llm.batches import add_columns, lists_of
 from mutuals.llm.block_product import linked_pairs, spanning_links
 from mutuals.llm.bloom import maybe_among
@@ -72,12 +76,15 @@ class Similarity:
 NEAR_DUPLICATES = Similarity()
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, count_links: bool = True
+) -> DataFrame:
     """Each row's ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     The component is named by the smallest id that links can reach, and ``is_first`` marks the one
     row of each that has this id. Links are counted inside the tasks and never listed, so a large
-    group of copies gives few rows.
+    group of copies gives few rows. Without ``count_links`` there is no ``n_links``; the classes are
+    the same, and a crowd of near copies takes linear work.
 
     Every input row is a document, also with a null or repeated id; repeated rows link with each
     other, and a component without any id has a null one. A similarity exactly on the threshold
@@ -86,7 +93,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES
 
     def classes() -> DataFrame:
         matrix = _Matrix.of(docs, similarity)
-        of_texts = materialize(_classes_of_texts(matrix), "classes")
+        links = _all_links(matrix) if count_links else _connecting_links(matrix)
+        of_texts = materialize(_classes_of_texts(matrix, links), "classes")
         placed = lookup(matrix.documents, of_texts, ["text_key"], "left")
         first = F.coalesce("first", _seniority())
         return placed.select(
@@ -96,7 +104,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES
             first["doc_id"].alias("component_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             (first["row"] == F.col("row")).alias("is_first"),
-        )
+        ).drop(*([] if count_links else ["n_links"]))
 
     return distil(docs.sparkSession, "similarity-classes", classes)
 
@@ -112,7 +120,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
         matrix = _Matrix.of(docs, similarity, merge_twins=False)
         schema = "doc_id BIGINT, other_id BIGINT, n_shared BIGINT, n_union BIGINT"
         ends = F.array_sort(F.array("doc_id", "other_id"))
-        found = matrix.multiply(linked_pairs, schema)
+        found = matrix.multiply(meetings.among(matrix.entries()), linked_pairs, schema)
         return found.withColumns({"doc_id": ends[0], "other_id": ends[1]})
 
     return distil(docs.sparkSession, "similar-pairs", pairs)
@@ -123,7 +131,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
 
     Wordless texts link with nothing and all stay, except that rows of equal id and text stay once.
     """
-    firsts = similarity_classes(docs, similarity).where("is_first")
+    firsts = similarity_classes(docs, similarity, count_links=False).where("is_first")
     keys = firsts.select(document_key(F.col("text_key")).alias("key"))
     keyed = docs.select(document_key(text_key()).alias("key"), F.struct("*").alias("document"))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
@@ -162,43 +170,29 @@ class _Matrix:
         rows = rows.withColumns({"row": F.col("first.row"), "n_shared": F.size("shingles")})
         return cls(similarity, documents, texts, members, materialize(rows, "matrix"))
 
-    def multiply(self, report: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
-        """Apply ``report`` to the rows that have to meet in each pair of blocks."""
+    def multiply(
+        self, planned: DataFrame, report: Callable[[pa.Table, Fraction], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``report`` to the rows that the planned meetings bring to each pair of blocks."""
         ratio = self.similarity.ratio
         rows = self.rows.select("row", "first.doc_id", "n_shingles", "weight", "shingles")
-        tiles = self._meetings().join(rows, "row").groupBy("low_block", "high_block")
+        planned, meeting_count = materialize_counted(planned.distinct(), "meetings")
+        sent = lookup(planned, rows, ["row"], row_count=meeting_count)
+        tiles = sent.groupBy("low_block", "high_block")
         return tiles.applyInArrow(lambda tile: report(tile, ratio), schema)
 
-    def _meetings(self) -> DataFrame:
-        """Each ``row`` and its ``block``, once for every pair of blocks in which it may link.
+    def entries(self) -> DataFrame:
+        """The leading entries of all rows, as ``meetings`` takes them.
 
         Two rows overlap in no more than what either has left at their first common column.
         """
         remaining = F.col("n_shared") - F.col("place")
-        entries = (
+        return (
             self._blocks()
             .select("*", F.posexplode("leading").alias("place", "shingle"))
             .withColumn("largest", self.similarity.largest_partner(remaining))
             .select("shingle", "row", "block", "n_shingles", "largest")
         )
-        columns = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-            F.count("*").alias("holders"),
-            F.min("n_shingles").alias("other_size"),
-            F.max("largest").alias("other_largest"),
-        )
-        (hot,) = find_hot_keys(entries, ["shingle"])
-        return (
-            skew_join(entries, columns, ["shingle"], left_hot=hot)
-            .where("other_size <= largest AND n_shingles <= other_largest")
-            .where("block <> other OR holders > 1")
-            .selectExpr(
-                "row",
-                "block",
-                "least(block, other) AS low_block",
-                "greatest(block, other) AS high_block",
-            )
-            .distinct()
-        )
 
     def _blocks(self) -> DataFrame:
         """Each row's ``block``, and the ``leading`` columns of which every partner has one.
@@ -277,18 +271,42 @@ def _shared_shingles(docs: DataFrame, texts: DataFrame, similarity: Similarity)
     return shared.join(texts, "row").where(similarity.may_link(F.size("shingles")))
 
 
-def _classes_of_texts(matrix: _Matrix) -> DataFrame:
+def _links(matrix: _Matrix, planned: DataFrame) -> DataFrame:
+    """The ``spanning_links`` of the planned meetings."""
+    schema = "row BIGINT, root BIGINT, links BIGINT"
+    return materialize(matrix.multiply(planned, spanning_links, schema), "links")
+
+
+def _all_links(matrix: _Matrix) -> DataFrame:
+    return _links(matrix, meetings.among(matrix.entries()))
+
+
+def _connecting_links(matrix: _Matrix) -> DataFrame:
+    """Links with the same components as all links. Only pairs already connected are skipped."""
+    ordinary, crowded = meetings.split_crowded(matrix.entries(), matrix.similarity.block_rows)
+    planned = meetings.among(ordinary)
+    if crowded is None:
+        return _links(matrix, planned)
+    found = _links(matrix, planned.union(meetings.with_anchors(crowded)))
+    labelled = crowded.join(_labels(found), "row", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "row")), "labelled")
+    return found.union(_links(matrix, meetings.with_outsiders(labelled)))
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    """The ``label`` of each linked ``row``'s component."""
+    forest = links.where("row <> root").selectExpr("root AS low_id", "row AS high_id")
+    return component_labels(forest).withColumnRenamed("member", "row")
+
+
+def _classes_of_texts(matrix: _Matrix, found: DataFrame) -> DataFrame:
     """The ``first`` document of each screened text's component, and the text's ``n_links``."""
-    found = matrix.multiply(spanning_links, "row BIGINT, root BIGINT, links BIGINT")
-    found = materialize(found, "links")
-    forest = found.where("row <> root").selectExpr("root AS low_id", "row AS high_id")
-    labels = component_labels(forest).withColumnRenamed("member", "row")
     twins_link = matrix.similarity.largest_partner(F.col("n_shared")) >= F.col("n_shingles")
     linked = (
         matrix.rows.select("row", "twin_key", "first", "weight", twins_link.alias("twins_link"))
         .join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
         .where("twins_link OR links > 0")
-        .join(labels, "row", "left")
+        .join(_labels(found), "row", "left")
         .withColumn("label", F.coalesce("label", "row"))
     )
     linked, row_count = materialize_counted(linked, "linked")

@@ -8,6 +8,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from mutuals.llm import meetings
 from mutuals.llm.block_product import overlaps
 from mutuals.llm.bloom import maybe_among
 from mutuals.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
@@ -46,21 +47,48 @@ def all_links(docs, n, threshold):
     return [link for link in sizes if link[2] and link[2] >= Fraction(str(threshold)) * link[3]]
 
 
-@pytest.mark.parametrize("threshold, block_rows", [(0.8, 7), (0.45, 1024)])
-def test_classes_and_link_counts_equal_brute_force(spark, tiny_slices, threshold, block_rows):
-    docs = corpus()
-    links = [link[:2] for link in all_links(docs, 3, threshold)]
+def all_classes(docs, n, threshold):
+    """Each document's id, set size, component and number of links, and whether it comes first."""
+    links = [link[:2] for link in all_links(docs, n, threshold)]
     component, degree = {doc_id: doc_id for doc_id, _ in docs}, Counter(sum(links, ()))
     while apart := [(a, b) for a, b in links if component[a] != component[b]]:
         for a, b in apart:
             component[a] = component[b] = min(component[a], component[b])
-    found = similarity_classes(clashing(spark, TEXTS, docs), Similarity(3, threshold, block_rows))
-    assert rows_of(found.drop("text_key")) == [
-        (one, len(shingles(text, 3)), component[one], degree[one], component[one] == one)
+    return [
+        (one, len(shingles(text, n)), component[one], degree[one], component[one] == one)
         for one, text in docs
     ]
 
 
+@pytest.mark.parametrize("threshold, block_rows", [(0.8, 7), (0.45, 1024)])
+def test_classes_and_link_counts_equal_brute_force(spark, tiny_slices, threshold, block_rows):
+    docs = corpus()
+    found = similarity_classes(clashing(spark, TEXTS, docs), Similarity(3, threshold, block_rows))
+    assert rows_of(found.drop("text_key")) == all_classes(docs, 3, threshold)
+
+
+def test_skipping_the_connected_pairs_of_crowds_changes_no_class(spark, tiny_slices):
+    docs, in_tiny_blocks = corpus(), Similarity(3, 0.8, block_rows=2)
+    found = similarity_classes(frame(spark, TEXTS, docs), in_tiny_blocks, count_links=False)
+    expected = [(*described, is_first) for *described, _, is_first in all_classes(docs, 3, 0.8)]
+    assert rows_of(found.drop("text_key")) == expected
+
+
+def test_a_crowd_that_its_anchor_connects_takes_linearly_many_meetings(spark):
+    rows, blocks = 2_000, 200
+    entries = spark.range(rows).selectExpr(
+        "explode(array(7L, 8L, 9L)) AS shingle",
+        "id AS row",
+        f"id % {blocks} AS block",
+        "100L AS n_shingles",
+        "120L AS largest",
+        "IF(id = 55, id, 0) AS label",
+    )
+    assert meetings.among(entries).distinct().count() == rows * blocks
+    assert rows <= meetings.with_anchors(entries).distinct().count() < 2 * rows
+    assert meetings.with_outsiders(entries).distinct().count() == rows - 1 + blocks
+
+
 def test_pairs_between_different_texts_equal_brute_force(spark):
     docs = corpus()
     firsts = sorted({text: (doc_id, text) for doc_id, text in reversed(docs)}.values())
