@@ -43,7 +43,8 @@ def shard_documents(
     A row's ``size`` is the UTF-8 bytes of its text plus ``RECORD_OVERHEAD``. No shard exceeds the
     mean size by more than the share ``slack``, or else by one lot: about a 256th of a shard, or a
     single larger document. A group that fits no shard is split. ``text_crc32`` lets a reader of
-    the shards check what it got.
+    the shards check what it got. The same rows get the same places, in whatever order and however
+    partitioned they come.
 
     Every row is placed, also with a null or repeated id. A null text has no bytes and equals no
     other. Links with a null or unknown end are ignored, repeated ones count once, and those of a
@@ -58,7 +59,7 @@ def shard_documents(
         F.crc32(content).alias("text_crc32"),
         digest(F.col("text")).alias("text_key"),
     )
-    rows = numbered(measured, "sizes")
+    rows = _numbered_by_content(measured)
     capacity = (rows.agg(F.sum("size")).first()[0] or 0) * (1 + slack) / shards
     memberships = materialize(_memberships(rows, links), "memberships")
 
@@ -75,6 +76,12 @@ def shard_documents(
     )
 
 
+def _numbered_by_content(measured: DataFrame) -> DataFrame:
+    """Add ``row``, the place in the order of ids and texts, from which all lots are drawn."""
+    in_order = Ordered.in_slices(numbered(measured, "sizes"), [], ["doc_id", "text_key", "row"])
+    return materialize(in_order.running_sum(row=F.lit(1)).result(), "rows")
+
+
 def _memberships(rows: DataFrame, links: DataFrame | None) -> DataFrame:
     """Each ``row`` of each ``group`` of two or more."""
     by_text = rows.where("text_key IS NOT NULL").selectExpr("row", "xxhash64(text_key) AS group")

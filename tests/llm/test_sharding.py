@@ -7,7 +7,7 @@ from random import Random
 from mutuals.llm import queries
 from mutuals.llm.sharding import shard_documents
 from tests.llm.support import TEXTS, clashing, yields
-from tests.support.frames import frame
+from tests.support.frames import frame, rows_of
 
 
 def loads(rows):
@@ -58,3 +58,13 @@ def test_propagation_cuts_few_links_between_communities_even_if_all_are_linked(s
     shard = {row.doc_id: row.shard for row in rows}
     assert max(loads(rows).values()) <= 1.05 * 12 * 800 / 4
     assert sum(shard[one] != shard[other] for one, other in links) < 0.15 * len(links)
+
+
+def test_order_and_partitioning_of_the_input_change_no_place(spark):
+    texts = [(doc_id, f"text {doc_id % 150}") for doc_id in range(200)]
+    texts += [(None, "a"), (None, "b"), (None, None), (7, None), (7, ""), texts[0], texts[0]]
+    one, other = (
+        rows_of(shard_documents(docs, 5))
+        for docs in (frame(spark, TEXTS, texts), frame(spark, TEXTS, texts[::-1]).repartition(3))
+    )
+    assert one == other and len(one) == len(texts)
