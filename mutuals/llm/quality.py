@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutuals.llm.batches import add_columns, lists_of
+from mutuals.llm.tables import shielded
 from mutuals.llm.text_features import FEATURE_COUNT, text_features
 from mutuals.sources.scratch import materialize
 
@@ -133,10 +134,11 @@ def keep_good(docs: DataFrame, ranker: Ranker, reject_share: float | None = None
     """
     strengths = with_strength(docs.select("text"), ranker, keep_text=False)
     threshold = strength_threshold(strengths, ranker, reject_share)
-    judged = add_columns(
-        docs, ["text"], lambda texts: [ranker.strengths(texts) >= threshold], "_is_good BOOLEAN"
-    )
-    return judged.where("_is_good").drop("_is_good")
+
+    def strong_enough(rows: DataFrame) -> DataFrame:
+        return with_strength(rows, ranker).where(F.col("strength") >= threshold).drop("strength")
+
+    return shielded(docs, ["text"], strong_enough)
 
 
 def _by_hash(rows: DataFrame, count: int) -> DataFrame:

@@ -6,7 +6,7 @@ travels to the tasks as a few arrays, so scanning and redacting a corpus takes n
 
 from collections.abc import Mapping, Set
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -98,13 +98,14 @@ def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFram
     """One row per candidate, to be labelled: ``doc_id``, ``start``, ``end`` and its context."""
 
     def listed(texts: pa.Array, paths: pa.Array) -> list[list]:
-        found = _candidates_by_text(texts.to_pylist(), paths.to_pylist())
+        found = _candidates_by_text(texts.to_pylist(), paths)
         return [[[(start, end, *candidate) for start, end, candidate in own] for own in found]]
 
     fields = ", ".join(f"{name}: STRING" for name in Candidate._fields)
     added = f"found ARRAY<STRUCT<start: INT, end: INT, {fields}>>"
-    texts = _with_path(docs, path_column).select("doc_id", "text", "_path")
-    found = add_columns(texts, ["text", "_path"], listed, added, keep_inputs=False)
+    path = F.col(path_column) if path_column else F.lit("")
+    texts = docs.select("doc_id", "text", path.alias("path"))
+    found = add_columns(texts, ["text", "path"], listed, added, keep_inputs=False)
     return found.select("doc_id", F.inline("found"))
 
 
@@ -119,26 +120,23 @@ def redact_secrets(
     row is scanned by itself, and its other columns stay unless they have the name of an added one.
     """
 
-    def scan(texts: pa.Array, paths: pa.Array) -> tuple[list, list, list]:
+    def scan(texts: pa.Array, paths: pa.Array | None = None) -> tuple[list, list, list]:
         originals = texts.to_pylist()
-        found = _candidates_by_text(originals, paths.to_pylist())
+        found = _candidates_by_text(originals, paths)
         votes = iter(model.probabilities([candidate for *_, candidate in chain(*found)]))
         judged = ([(start, end, next(votes)) for start, end, _ in own] for own in found)
         secrets = [[span for span in own if span[2] >= threshold] for own in judged]
         return list(map(_redacted, originals, secrets)), list(map(len, found)), secrets
 
     added = f"text STRING, n_candidates BIGINT, secrets {_SECRETS}"
-    rows = _with_path(docs, path_column)
-    return add_columns(rows, ["text", "_path"], scan, added, keep_inputs=False)
+    return add_columns(docs, ["text", path_column] if path_column else ["text"], scan, added)
 
 
-def _with_path(docs: DataFrame, path_column: str | None) -> DataFrame:
-    path = F.col(path_column).cast("string") if path_column else F.lit("")
-    return docs.withColumn("_path", path)
-
-
-def _candidates_by_text(texts: list, paths: list) -> list[list[tuple[int, int, Candidate]]]:
-    return [list(candidates_in(text or "", path or "")) for text, path in zip(texts, paths)]
+def _candidates_by_text(
+    texts: list, paths: pa.Array | None
+) -> list[list[tuple[int, int, Candidate]]]:
+    places = repeat("") if paths is None else paths.cast(pa.string()).fill_null("").to_pylist()
+    return [list(candidates_in(text or "", path)) for text, path in zip(texts, places)]
 
 
 def _candidates(columns: tuple[pa.Array, ...]) -> list[Candidate]:

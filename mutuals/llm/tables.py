@@ -1,5 +1,7 @@
 """The tables of a corpus, and how their rows are told apart."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,18 @@ def document_key(text_digest: Column) -> Column:
 def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store the rows, each with a unique ``row`` number that no retry can change afterwards."""
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()), name)
+
+
+def shielded(
+    rows: DataFrame, visible: Collection[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step to the ``visible`` columns. The others pass through it under aliases.
+
+    The step can therefore name its working columns freely, without overwriting the caller's.
+    """
+    aliases = [
+        name if name.lower() in visible else f"_passing_{place}"
+        for place, name in enumerate(rows.columns)
+    ]
+    result, names = step(rows.toDF(*aliases)), dict(zip(aliases, rows.columns))
+    return result.toDF(*(names.get(alias, alias) for alias in result.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mutuals.llm.batches import add_columns, lengths_of, lists_of, offsets_of
+from mutuals.llm.tables import shielded
 
 ROLES = ("system", "user", "assistant")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -109,6 +110,10 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
     end. A null or blank text has no turns. Every row is parsed by itself, without a shuffle, and
     its other columns stay unless one is named ``turns``.
     """
+    return shielded(transcripts, ["text", "turns"], lambda rows: _with_turns(rows, model))
+
+
+def _with_turns(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     observed = _observed(transcripts).drop("text").withColumn("_observed", F.flatten("_observed"))
     tagged = add_columns(
         observed,

@@ -16,7 +16,7 @@ TEXTS = "doc_id BIGINT, text STRING"
 CLASHING = (
     "row key count size shard slot group score strength text_key n_words n_shingles shingles "
     "component_id n_tokens secrets turns host path stack payload record cell distance rank "
-    "dotted.name"
+    "dotted.name _0 _key _lines _observed _passing_0 _path _slice _starts _tags _word"
 ).split()
 
 SECRET = "3f9a1c7be2d04856a7c3e91b5d2f60a8c4e7b193"

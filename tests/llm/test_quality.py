@@ -66,7 +66,7 @@ def test_filtering_keeps_whole_rows_and_agrees_with_the_scores(spark, ranker):
     docs = clashing(spark, TEXTS, DOCS)
     kept = quality.keep_good(docs, ranker, reject_share=0.5)
     scored = quality.score_quality(docs, ranker, reject_share=0.5).where("predicted = 1")
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and set(kept.first()[2:]) == {"extra"}
     for rows in (kept, scored):
         assert sorted(row.doc_id for row in rows.collect()) == list(range(12))
 

@@ -65,6 +65,13 @@ def test_blank_repeated_and_very_long_texts(spark, model):
     assert turns_of(spark, model, []) == []
 
 
+def test_other_columns_stay_whatever_their_names(spark, model):
+    transcripts = clashing(spark, TEXTS, [(1, "User: Is it far?")])
+    parsed = parse_transcripts(transcripts, model).first().asDict()
+    assert list(map(tuple, parsed.pop("turns"))) == [("user", "Is it far?")]
+    assert parsed == transcripts.drop("text", "turns").first().asDict()
+
+
 def test_without_examples_no_text_is_lost(spark):
     untrained = fit_transcript_model(frame(spark, LABELLED, []))
     (turns,) = turns_of(spark, untrained, ["one\ntwo"])
