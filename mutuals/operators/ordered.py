@@ -22,12 +22,17 @@ class Ordered:
 
     Ordinary groups use plain windows. Oversized ones are range-partitioned into consecutive slices
     instead: the window runs within each slice, and one summary per slice carries the rest across.
+
+    Attributes:
+        slice_count: How many slices there are; 0 for plain windows.
+        gathered: Whether each slice is already in a task of its own.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
-    sliced: bool = False
+    slice_count: int = 0
+    gathered: bool = False
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
@@ -46,7 +51,8 @@ class Ordered:
             .withColumn("_slice", F.spark_partition_id())
             .withColumn("_place", F.monotonically_increasing_id())
         )
-        return cls(materialize(placed, "slices"), keys, ["_place"], sliced=True)
+        stored, measured = materialize_with(placed, "slices", last=F.max("_slice"))
+        return cls(stored, keys, ["_place"], slice_count=(measured["last"] or 0) + 1)
 
     def where(self, condition: Column) -> "Ordered":
         """Keep some rows, in the same order."""
@@ -77,7 +83,7 @@ class Ordered:
     def stored(self, **metrics: Column) -> tuple["Ordered", dict[str, Any]]:
         """Compute the columns added so far once, and give the values of whole-table aggregates."""
         rows, measured = materialize_with(self.rows, "ordered", **metrics)
-        return replace(self, rows=rows), measured
+        return replace(self, rows=rows, gathered=False), measured
 
     def result(self) -> DataFrame:
         """The rows with all added columns."""
@@ -101,12 +107,15 @@ class Ordered:
         combine: Callable[[Column, Column], Column],
     ) -> "Ordered":
         rows = self.rows.withColumns(inputs)
-        part = [*self.keys, "_slice"] if self.sliced else list(self.keys)
+        part = [*self.keys, "_slice"] if self.slice_count else list(self.keys)
         in_part = Window.partitionBy(*part).orderBy(*self.order)
-        scanned = rows.withColumns({name: within(name, in_part) for name in inputs})
-        if not self.sliced:
-            return replace(self, rows=scanned)
+        windows = {name: within(name, in_part) for name in inputs}
+        if not self.slice_count:
+            return replace(self, rows=rows.withColumns(windows))
 
+        # The window's own shuffle would hash several slices to one task and leave others idle.
+        gathered = rows if self.gathered else rows.repartitionById(self.slice_count, "_slice")
+        scanned = gathered.withColumns(windows)
         in_group = Window.partitionBy(*self.keys)
         by_slice = in_group.orderBy("_slice")
         carried = F.struct(*(across(name, by_slice).alias(name) for name in inputs))
@@ -122,7 +131,7 @@ class Ordered:
         combined = scanned.join(F.broadcast(carries), same_part, "left").withColumns(
             {name: combine(F.col(name), F.col(f"_carried.{name}")) for name in inputs}
         )
-        return replace(self, rows=combined.drop("_part", "_carried"))
+        return replace(self, rows=combined.drop("_part", "_carried"), gathered=True)
 
 
 def rank_in_place(

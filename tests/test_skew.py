@@ -102,6 +102,14 @@ def test_scans_in_slices_equal_plain_windows(spark, keys):
     assert scanned(sliced) == scanned(Ordered(rows, keys, [F.desc("place")]))
 
 
+def test_no_task_scans_more_than_one_slice(spark):
+    rows = spark.range(3_200).withColumn("key", F.col("id") % 3)
+    with settings(spark, MANY_TASKS):
+        scanned = Ordered.in_slices(rows, ["key"], ["id"]).running_sum(place=F.lit(1)).rows
+        placed = rows_of(scanned.select("_slice", F.spark_partition_id(), "place"))
+    assert {row[:2] for row in placed} == {(number, number) for number in range(16)}
+
+
 def test_a_long_top_list_is_numbered_in_slices(spark):
     rows = spark.range(3_000).withColumn("key", F.lit(1))
     with settings(spark, MANY_TASKS):
