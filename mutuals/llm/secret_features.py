@@ -8,10 +8,12 @@ from collections.abc import Iterator, Mapping, Set
 from itertools import pairwise
 from typing import NamedTuple
 
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
+
 # Each alternative captures the candidate: a private key, a URL's password, a value that is assigned
 # to a name, or a long run of the characters that keys are made of.
 _CANDIDATE = re.compile(
-    r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*-----END [A-Z ]{0,20}PRIVATE KEY-----)"
+    rf"(-----BEGIN {_KEY_LABEL}-----(?:-?[^-]++)*+-----END {_KEY_LABEL}-----)"
     r"|://[^\s/:@]+:([^\s/@]+)@"
     r"""|[=:][ \t]{0,8}(?:["']([^\s"']{8,})|(?![=:]|//)([^\s"'&,;]{8,}))"""
     r"""|((?<![\w+/-])[\w+/-]{16,}(?:\.[\w+/-]{8,})*(?:={1,2}(?![^\s"',;]|["'][^\s"']{8}))?)""",
