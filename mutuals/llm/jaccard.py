@@ -12,7 +12,7 @@ which parts of it can reach the threshold ``t``:
    block only if they share a column early enough, rarest first, for the sizes on both sides.
 4. One task multiplies each such pair of blocks and discards the pairs below their bound.
 
-Counting the links of a crowd of near copies takes all its pairs of blocks. Its class alone does not:
+Counting the links of a crowd of near copies takes all its pairs of blocks, but its class does not:
 the crowd first meets one of its blocks, and then only the rows that this left out meet the rest.
 
 Words are the runs between ASCII white space, with A-Z lower-cased. Shingles are compared by 64-bit
@@ -36,7 +36,7 @@ from mutuals.llm.bloom import maybe_among
 from mutuals.llm.tables import document_key, numbered, text_key
 from mutuals.llm.words import AT_WHITESPACE, Words, shingle_counts
 from mutuals.operators.ordered import Ordered
-from mutuals.operators.skew import find_hot_keys, lookup, skew_join
+from mutuals.operators.skew import lookup
 from mutuals.sources.scratch import distil, materialize, materialize_counted
 
 
