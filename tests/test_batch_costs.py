@@ -17,12 +17,16 @@ MANY_BUCKETS = {"spark.sql.shuffle.partitions": 32}
 
 
 @contextmanager
-def buckets_read():
-    """Gives the buckets that are read inside the block, by the name of their table."""
+def buckets_read(folder):
+    """Gives the buckets that are read inside the block, by the name of their table in the folder.
+
+    Other tests' queries run in the background meanwhile, and read tables of the same names.
+    """
     read, load = {}, DataFrameReader.load
+    in_folder = rf"{re.escape(str(folder))}(?:/[\w-]+)*/([\w-]+)/\d+-\w+/bucket=(\d+)"
 
     def recording(reader, paths, *arguments, **options):
-        for table, bucket in re.findall(r"/([\w-]+)/\d+-\w+/bucket=(\d+)", str(paths)):
+        for table, bucket in re.findall(in_folder, str(paths)):
             read.setdefault(table, set()).add(bucket)
         return load(reader, paths, *arguments, **options)
 
@@ -36,7 +40,7 @@ def test_one_event_reads_a_few_buckets_of_the_links_and_suggestions(spark, tmp_p
         links = LinkStore(spark, str(tmp_path)).initialize(chain).index_followers()
         store = SuggestionStore(spark, str(tmp_path), 3).initialize(chain)
     event = frame(spark, "friend_events", [(1, 10, 500, "add", at(), at())])
-    with buckets_read() as read:
+    with buckets_read(tmp_path) as read:
         links.merge_events(event, "load")
         store.refresh(links, event, "load")
     assert read.keys() == {"links", "followers", "suggestions"}
@@ -50,7 +54,7 @@ def test_one_request_reads_one_bucket_of_the_uploads(spark, tmp_path):
     with settings(spark, MANY_BUCKETS):
         uploads = store_upload_lines(frame(spark, "upload_lines", lines), str(tmp_path / "uploads"))
     store = CalculationStore(spark, str(tmp_path / "store"))
-    with buckets_read() as read:
+    with buckets_read(tmp_path) as read:
         store.serve(frame(spark, "calc_requests", [("c7", at(), "f", None, False, 1)]), uploads)
     assert len(read["uploads"]) == 1
     assert rows_of(store.result_lines()) == [("c7", "1 3")]
