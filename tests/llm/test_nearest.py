@@ -25,7 +25,14 @@ def test_clustered_data_is_pruned_without_losing_an_answer(spark, monkeypatch):
     random = np.random.default_rng(0)
     points = 1000 * np.eye(12, dtype=int)[np.arange(900) % 12] + random.integers(-40, 40, (900, 12))
     data, needs, find_needs = list(enumerate(points.tolist())), [], nearest._needs
-    monkeypatch.setattr(nearest, "_needs", lambda *of: needs.append(find_needs(*of)) or needs[0])
+
+    def recording(queries, summary):
+        found = find_needs(queries, summary)
+        if queries.sparkSession is spark:
+            needs.append(found)
+        return found
+
+    monkeypatch.setattr(nearest, "_needs", recording)
     queries, vectors = (clashing(spark, VECTORS, rows) for rows in (data[:72], data))
     found = top_k_join(queries, vectors, 5, layout=SMALL_TASKS)
     assert rows_of(found) == brute_force(data[:72], data, 5)
