@@ -9,6 +9,7 @@ import pytest
 from mutuals.graph import undirected
 from mutuals.graph.random_walk import by_random_walk
 from mutuals.operators import exposure
+from mutuals.operators.pools import draw_strangers
 from mutuals.operators.recommend import recommend
 from mutuals.operators.skew import ROWS_PER_SLICE_SETTING
 from tests.support import awkward, brute_force
@@ -104,3 +105,39 @@ def test_the_followers_of_a_hub_share_its_walk(spark):
     affinity = pytest.approx(0.85**2 / 15_000 / (1 + 0.85 + 0.85**2))
     suggested = by_random_walk(links, 10).groupBy("candidate_id", "rank", "affinity").count()
     assert rows_of(suggested) == [(rank, rank, affinity, 15_000) for rank in range(1, 11)]
+
+
+def test_strangers_whom_several_hubs_share_beat_the_first_of_each_hub(spark):
+    hubs, shared = range(1, 6), range(9_000, 9_010)
+    links = [(one // 1_000, one) for one in range(1_000, 6_000)]
+    links += [(hub, one) for hub in hubs for one in shared]
+    followers = {-1: hubs, -2: hubs, -3: [1, 2], -4: [*hubs, 9_000], -5: [*hubs, 9_001], -6: [3]}
+    links += [(user, friend) for user, friends in followers.items() for friend in friends]
+    rows = rows_of(by_random_walk(frame(spark, "friendships", links), 10))
+    assert {user: {row[1] for row in rows if row[0] == user} for user in followers} == {
+        **dict.fromkeys([-1, -2, -3], set(shared)),
+        -4: {1_000, *shared} - {9_000},
+        -5: {1_000, *shared} - {9_001},
+        -6: set(range(3_000, 3_010)),
+    }
+    affinity = pytest.approx(0.85**2 / 1_010 / (1 + 0.85 + 0.85**2))
+    assert [row[2] for row in rows if row[0] == -1] == [affinity] * 10
+
+
+def test_drawing_from_hubs_equals_ranking_all_that_they_offer(spark, monkeypatch):
+    def draw_everybody(requests, members, pool, measure, skipped, n):
+        if requests.sparkSession is not spark:
+            return draw_strangers(requests, members, pool, measure, skipped, n)
+        drawn = requests.join(members, pool).where("user_id <> candidate_id")
+        return drawn.join(skipped, skipped.columns, "left_anti")
+
+    chooser, hubs, people = Random(0), range(1, 7), range(100, 400)
+    links = [(hub, one) for hub in hubs for one in chooser.sample(people, 60 + 10 * hub)]
+    links += [(one, chooser.choice(people)) for one in chooser.sample(people, 60)]
+    for user in range(-80, 0):
+        friends = chooser.sample(hubs, user % 4 + 1) + chooser.sample(people, user % 3)
+        links += [(user, friend) for friend in friends]
+    links = frame(spark, "friendships", links)
+    rows = rows_of(by_random_walk(links, 10, hub_size=50))
+    monkeypatch.setattr("mutuals.graph.random_walk.draw_strangers", draw_everybody)
+    assert rows == rows_of(by_random_walk(links, 10, hub_size=50))
