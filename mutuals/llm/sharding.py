@@ -2,8 +2,9 @@
 
 Linked documents start evenly spread. In each round, joins count everybody's neighbours per shard,
 and those who would gain ask to move. Moves are granted, best gain per byte first, as far as each
-shard's capacity allows (Ugander and Backstrom, 2013). Unlinked documents take no part in the
-rounds; they come last and level the shards.
+shard's capacity allows (Ugander and Backstrom, 2013). Groups that fit no shard join in only after
+the others have gathered, since they leave no room wherever they go. Unlinked documents take no
+part in the rounds; they come last and level the shards.
 
 A group of documents that are all linked is held as memberships and never as pairs. A single link
 is a group of two.
@@ -20,14 +21,13 @@ from pyspark.sql import functions as F
 from mutuals.llm.tables import digest, numbered
 from mutuals.operators.ordered import Ordered
 from mutuals.operators.skew import HotKeys, find_hot_keys, lookup, skew_join
-from mutuals.sources.scratch import LoopState, materialize
+from mutuals.sources.scratch import LoopState, materialize, materialize_counted
 
 RECORD_OVERHEAD = 8
 
 # Room is dealt out to lots of documents, so that only a bounded table of totals is ever collected:
 # this many per shard when filling, and per pair of shards when moving.
 _LOTS_PER_SHARD, _LOTS_PER_ROUTE = 256, 32
-_LEAST_IMPROVEMENT = 0.01
 
 
 def shard_documents(
@@ -64,8 +64,11 @@ def shard_documents(
     memberships = materialize(_memberships(rows, links), "memberships")
 
     loads = np.zeros(shards, np.int64)
-    linked = _fill(rows.join(memberships, "row", "left_semi").select("row", "size"), loads)
-    linked = _propagate(linked, memberships, loads, capacity, max_rounds)
+    linked = rows.selectExpr("row", "size", "0L AS shard").limit(0)
+    for groups in _fitting_first(memberships, rows, capacity):
+        new = rows.join(groups, "row", "left_semi").join(linked, "row", "left_anti")
+        linked = linked.unionByName(_fill(new.select("row", "size"), loads))
+        linked = _propagate(linked, groups, loads, capacity, max_rounds)
     everyone = materialize(rows.drop("text_key").join(linked.drop("size"), "row", "left"), "placed")
     loose = _fill(everyone.where("shard IS NULL").drop("shard"), loads)
 
@@ -96,6 +99,17 @@ def _memberships(rows: DataFrame, links: DataFrame | None) -> DataFrame:
     return copies.unionByName(lookup(named, ids, ["id"]).drop("id"))
 
 
+def _fitting_first(memberships: DataFrame, rows: DataFrame, capacity: float) -> list[DataFrame]:
+    """The memberships of the groups that fit a shard and then, if there are others, all of them."""
+    sizes = lookup(memberships, rows.select("row", "size"), ["row"]).groupBy("group").sum("size")
+    oversized = sizes.where(F.col("sum(size)") > capacity).select("group")
+    oversized, oversized_count = materialize_counted(oversized, "oversized-groups")
+    if not oversized_count:
+        return [memberships]
+    fitting = lookup(memberships, oversized, ["group"], "left_anti")
+    return [materialize(fitting, "memberships"), memberships]
+
+
 def _fill(rows: DataFrame, loads: np.ndarray) -> DataFrame:
     """Add ``shard``, giving the heaviest lot left to the lightest shard, and update ``loads``."""
     rows = rows.withColumn("lot", F.pmod(F.xxhash64("row"), _LOTS_PER_SHARD * len(loads)))
@@ -114,24 +128,24 @@ def _fill(rows: DataFrame, loads: np.ndarray) -> DataFrame:
 def _propagate(
     placed: DataFrame, memberships: DataFrame, loads: np.ndarray, capacity: float, max_rounds: int
 ) -> DataFrame:
-    """Move rows, and update ``loads``, until nobody asks to or the cut has stopped falling."""
+    """Move rows, and update ``loads``, until nobody wants to move.
+
+    A shard that turned rows away stays full until one of its own rows asks to leave.
+    """
     route = ["shard", "target", "lot"]
     hot = find_hot_keys(memberships, ["row"], ["group"])
-    state, full, cuts = LoopState("wishes"), [], []
+    state, full = LoopState("wishes"), []
     for number in range(max_rounds):
         wishes, measured = state.save(
             _wishes(placed, memberships, hot, full, number),
-            cut=F.sum("cut"),
             restless=F.count_if(F.col("target") != F.col("shard")),
         )
         placed = wishes.select("row", "size", "shard")
-        cuts.append(measured["cut"])
         if not measured["restless"]:
             break
-        if number > 1 and cuts[-1] > cuts[-3] * (1 - _LEAST_IMPROVEMENT):
-            break
         asked = wishes.where("lot IS NOT NULL").groupBy(*route).sum("size", "gain").collect()
-        granted, full = _grant(asked, loads, capacity)
+        granted, refusing = _grant(asked, loads, capacity)
+        full = sorted({*full} - {lot.shard for lot in asked} | {*refusing})
         moves = pa.table(list(np.array(granted, np.int64).reshape(-1, 3).T), route)
         moves = wishes.sparkSession.createDataFrame(moves).withColumn("moved", F.lit(True))
         placed = wishes.join(F.broadcast(moves), route, "left").selectExpr(
@@ -143,7 +157,7 @@ def _propagate(
 def _wishes(
     placed: DataFrame, memberships: DataFrame, hot: list[HotKeys], full: list[int], number: int
 ) -> DataFrame:
-    """Each row's ``cut`` links, its ``target`` shard, its ``gain`` there and, if it asks, ``lot``.
+    """Each row's ``target`` shard, its ``gain`` there and, if it asks, ``lot``.
 
     A row counts itself among its neighbours and breaks ties by a hash of its groups, so all members
     of a group choose alike instead of changing places. Shards that were ``full`` take nobody in
@@ -166,7 +180,6 @@ def _wishes(
     best = options.groupBy("row", "size", "shard").agg(
         F.max_by("target", appeal).alias("target"),
         (F.max_by("neighbours", appeal) - kept).alias("gain"),
-        (F.sum("neighbours") - kept).alias("cut"),
     )
     draw = F.pmod(F.xxhash64("row", F.lit(number)), _LOTS_PER_ROUTE * (5 if number else 4) // 4)
     return best.withColumn("lot", F.when(~at_home & (draw < _LOTS_PER_ROUTE), draw))

@@ -48,6 +48,17 @@ def test_a_third_of_all_rows_as_copies_fill_few_shards_and_overfill_none(spark,
     assert sum(count for _, count in copies.most_common(4)) >= 0.9 * 400
 
 
+def test_small_groups_end_up_whole_beside_one_that_fits_no_shard(spark):
+    texts = ["same"] * 1_200 + [f"{number // 3:4}" for number in range(1_200)]
+    texts += [f"{number:4}" for number in range(1_200, 2_400)]
+    rows = shard_documents(frame(spark, TEXTS, list(enumerate(texts))), 8).collect()
+    homes = defaultdict(set)
+    for row in rows:
+        homes[texts[row.doc_id]].add(row.shard)
+    assert len(rows) == len(texts) and max(loads(rows).values()) <= 1.01 * 12 * len(texts) / 8
+    assert sum(len(shards) > 1 for text, shards in homes.items() if text != "same") == 0
+
+
 def test_propagation_cuts_few_links_between_communities_even_if_all_are_linked(spark):
     random = Random(1)
     links = [(one, one // 20 * 20 + random.randrange(20)) for one in range(800) for _ in range(5)]
