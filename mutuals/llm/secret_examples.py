@@ -31,6 +31,8 @@ _SECRET_NAMES = (
     "access_key access_token api_key apiKey apikey auth auth_token client_secret credentials "
     "db_password passwd password private_key pwd secret secret_key token"
 ).split()
+_PASSWORD_NAMES = "db_pass db_password passphrase passwd password pwd secret".split()
+_KEYWORDS = "0 1 bool false False int nil no none None null off on str string true True yes".split()
 _HARMLESS_NAMES = (
     "build checksum commit digest etag fingerprint guid hash id integrity md5 request_id revision "
     "sha1 sha256 token_hash trace uuid version"
@@ -52,6 +54,7 @@ class _Examples(Random):
     def finding(self) -> dict:
         anywhere = _SETTINGS_PATHS + _ASSET_PATHS + _OTHER_PATHS * 2
         key_slots = [self.secret_name] * 3 + [self.login]
+        named_slots = [self.secret_name, self.password_name]
         is_secret, values, surroundings, paths = self.choice(
             (
                 (True, [self.digest], [self.secret_name], anywhere),
@@ -59,6 +62,8 @@ class _Examples(Random):
                 (True, [self.noise, self.password, self.digest], [self.login], anywhere),
                 (True, [self.formatted_key], [self.prose, self.secret_name, self.name], anywhere),
                 (True, [self.noise], [self.name], _SETTINGS_PATHS),
+                (True, [self.chosen_password, self.pass_phrase], [self.password_name], anywhere),
+                (False, [self.keyword, self.hint], named_slots, anywhere),
                 (False, [self.noise], [self.name, self.prose], _ASSET_PATHS),
                 (False, [self.digest, self.uuid, self.noise], [self.harmless_name], anywhere),
                 (False, [self.digest, self.uuid, self.number], [self.prose], anywhere),
@@ -103,6 +108,23 @@ class _Examples(Random):
     def password(self) -> str:
         return self.drawn(_ALPHANUMERIC + "!#$%*?", self.randint(8, 24))
 
+    def chosen_password(self) -> str:
+        word = self.choice((str.lower, str.title))(self.syllables(1, 3))
+        numbered = word + self.drawn(string.digits, self.randint(1, 4)) + self.choice(("", "", "!"))
+        typed = self.drawn(_ALPHANUMERIC + "!#$%*?&,;@", self.randint(4, 20))
+        return self.choice((numbered, typed))
+
+    def pass_phrase(self) -> str:
+        words = [self.syllables(1, 3) for _ in range(self.randint(2, 6))]
+        return self.choice((str.lower, str.lower, str.capitalize))(" ".join(words))
+
+    def keyword(self) -> str:
+        return self.choice(self.choice((_KEYWORDS, _WORDS))) + self.choice(("", "", "", ",", ")"))
+
+    def hint(self) -> str:
+        words = self.choices(_WORDS, k=self.randint(2, 5))
+        return self.choice((str.lower, str.capitalize))(" ".join(words))
+
     def formatted_key(self) -> str:
         if self.random() < 0.1:
             kind = self.choice(("", "EC ", "OPENSSH ", "RSA ")) + "PRIVATE KEY"
@@ -145,6 +167,9 @@ class _Examples(Random):
     def secret_name(self) -> tuple[str, str]:
         return self.assigned(self.choice(_SECRET_NAMES))
 
+    def password_name(self) -> tuple[str, str]:
+        return self.assigned(self.choice(_PASSWORD_NAMES))
+
     def harmless_name(self) -> tuple[str, str]:
         name = self.choice(_HARMLESS_NAMES)
         return self.choice((self.assigned(name), self.assigned(name), (f"{name} ", "")))

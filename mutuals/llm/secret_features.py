@@ -15,10 +15,24 @@ _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
 _CANDIDATE = re.compile(
     rf"(-----BEGIN {_KEY_LABEL}-----(?:-?[^-]++)*+-----END {_KEY_LABEL}-----)"
     r"|://[^\s/:@]+:([^\s/@]+)@"
-    r"""|[=:][ \t]{0,8}(?:["']([^\s"']{8,})|(?![=:]|//)([^\s"'&,;]{8,}))"""
+    r"""|[=:][ \t]{0,8}(?!["']?-----BEGIN )(?:["']([^\s"']{8,})|(?![=:]|//)([^\s"'&,;]{8,}))"""
     r"""|((?<![\w+/-])[\w+/-]{16,}(?:\.[\w+/-]{8,})*(?:={1,2}(?![^\s"',;]|["'][^\s"']{8}))?)""",
     re.ASCII,
 )
+_PRIVATE_KEY, _URL_PASSWORD = 1, 2
+
+# What is assigned to a name like a credential's is a candidate at any length: up to its closing
+# quote, or else up to white space, the end of an enclosing string or the next such assignment.
+_CREDENTIAL = (
+    r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credentials?)"
+    r"""["']?[ \t]*+(?::=|=>|=(?!=)|:(?!:|//))"""
+)
+_CREDENTIAL_VALUE = re.compile(
+    rf"(?=[AaCcKkPpSsTt])(?>{_CREDENTIAL})[ \t]*+"
+    r"""(?:"((?:\\.|[^"\\\n])*+)"|'((?:\\.|[^'\\\n])*+)'|["']?+"""
+    rf"""((?:(?![,;]["']|["'][,;)]?(?!\S)|[&,;][\w.-]*?{_CREDENTIAL})\S)++))""",
+    re.ASCII,
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|://|@")
 _CONTEXT, _NEIGHBOURS, _PREFIX = 48, 3, 3
 _SHORTEST_WORD, _LONGEST_WORD = 3, 14
@@ -59,9 +73,18 @@ class Candidate(NamedTuple):
 
 
 def candidates_in(text: str, path: str) -> Iterator[tuple[int, int, Candidate]]:
-    """The start, the end and the description of each candidate. They never overlap."""
+    """The start, the end and the description of each candidate, in the order of their starts.
+
+    A credential's whole value may overlap the suspicious strings in it, which are judged as well.
+    """
+    spans, delimited = set(), set()
     for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastindex)
+        spans.add(match.span(match.lastindex))
+        if match.lastindex in (_PRIVATE_KEY, _URL_PASSWORD):
+            delimited.add(match.start(match.lastindex))
+    values = (match.span(match.lastindex) for match in _CREDENTIAL_VALUE.finditer(text))
+    spans.update((start, end) for start, end in values if start < end and start not in delimited)
+    for start, end in sorted(spans):
         before = text[max(start - _CONTEXT, 0) : start].rpartition("\n")[2]
         after = text[end : end + _CONTEXT].partition("\n")[0]
         yield start, end, Candidate(text[start:end], before, after, path)

@@ -4,7 +4,7 @@ Broad patterns propose candidates. The forest is trained by Spark ML from labell
 travels to the tasks as a few arrays, so scanning and redacting a corpus takes no shuffle.
 """
 
-from collections.abc import Mapping, Set
+from collections.abc import Iterable, Mapping, Set
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -118,6 +118,7 @@ def redact_secrets(
     ``start`` (from 0) and exclusive ``end`` in characters of the original text. Texts are scanned
     whole; a null or empty one stays as it is and has no candidates, and a null path is empty. Every
     row is scanned by itself, and its other columns stay unless they have the name of an added one.
+    Secrets that overlap count as one, with the highest of their probabilities.
     """
 
     def scan(texts: pa.Array, paths: pa.Array | None = None) -> tuple[list, list, list]:
@@ -125,7 +126,7 @@ def redact_secrets(
         found = _candidates_by_text(originals, paths)
         votes = iter(model.probabilities([candidate for *_, candidate in chain(*found)]))
         judged = ([(start, end, next(votes)) for start, end, _ in own] for own in found)
-        secrets = [[span for span in own if span[2] >= threshold] for own in judged]
+        secrets = [_merged(span for span in own if span[2] >= threshold) for own in judged]
         return list(map(_redacted, originals, secrets)), list(map(len, found)), secrets
 
     added = f"text STRING, n_candidates BIGINT, secrets {_SECRETS}"
@@ -143,6 +144,16 @@ def _candidates(columns: tuple[pa.Array, ...]) -> list[Candidate]:
     return list(map(Candidate, *(column.to_pylist() for column in columns)))
 
 
+def _merged(spans: Iterable[tuple]) -> list[tuple]:
+    merged = []
+    for start, end, probability in spans:
+        if merged and start < merged[-1][1]:
+            start, reached, highest = merged.pop()
+            end, probability = max(end, reached), max(probability, highest)
+        merged.append((start, end, probability))
+    return merged
+
+
 def _redacted(text: str | None, secrets: list[tuple]) -> str | None:
     if not secrets:
         return text
