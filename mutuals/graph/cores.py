@@ -36,9 +36,9 @@ def core_numbers(links: DataFrame) -> DataFrame:
         found.append(bounds.select("user_id", "bound"))
         if undecided is None:
             break
-        lists = lists.join(undecided, "left_semi").materialized()
+        lists = lists.join(_shuffled(undecided), "left_semi").materialized()
         involved = lists.blocks.selectExpr("explode(array_append(friends, user_id)) AS user_id")
-        bounds = bounds.join(involved.distinct(), "user_id", "left_semi")
+        bounds = bounds.join(_shuffled(involved.distinct()), "user_id", "left_semi")
 
     lowest = F.min("bound").cast("int").alias("core_number")
     return counts.join(reduce(DataFrame.union, found).groupBy("user_id").agg(lowest), "user_id")
@@ -54,12 +54,13 @@ def _lower_until_few_are_undecided(
     """
     state, to_check, is_undecided = LoopState("core-bounds"), lists, F.lit(True)
     while True:
-        supported = _supported_bounds(to_check.fetch(bounds.select("user_id", "bound")))
+        current = _shuffled(bounds.select("user_id", "bound"))
+        supported = _supported_bounds(to_check.fetch(current))
         if next(steps) % _STEPS_PER_CASCADE == 0:
-            both = supported.union(_cascades(lists, bounds.select("user_id", "bound")))
+            both = supported.union(_cascades(lists, current))
             supported = both.groupBy("user_id").agg(F.min("supported").alias("supported"))
         bounds, measured = state.save(
-            bounds.join(supported, "user_id", "left").selectExpr(
+            bounds.join(_shuffled(supported), "user_id", "left").selectExpr(
                 "user_id", "two_way_count", "bound AS earlier", "least(bound, supported) AS bound"
             ),
             highest_left=F.expr("max(IF(bound < earlier, earlier, NULL))"),
@@ -71,8 +72,14 @@ def _lower_until_few_are_undecided(
         is_undecided = F.col("bound").between(measured["lowest_left"], measured["highest_left"])
         if measured["undecided_links"] * _SHRINK_FACTOR <= lists.link_count:
             return bounds, bounds.where(is_undecided)
-        told = lists.send(bounds.where("bound < earlier")).selectExpr("friend_id AS user_id")
-        to_check = lists.join(told.distinct(), "left_semi")
+        moved = _shuffled(bounds.where("bound < earlier"))
+        told = lists.send(moved).selectExpr("friend_id AS user_id")
+        to_check = lists.join(_shuffled(told.distinct()), "left_semi")
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast, which would take the rows through the driver anew in every step."""
+    return rows.hint("merge")
 
 
 def _supported_bounds(friends_bounds: DataFrame) -> DataFrame:
@@ -96,11 +103,11 @@ def _cascades(lists: FriendLists, bounds: DataFrame) -> DataFrame:
     support = lists.join(bounds.toDF("user_id", "level")).fetch(bounds)
     supporters = F.count_if(F.col("bound") >= F.col("level")).alias("supporters")
     tight = support.groupBy("user_id", "level").agg(supporters).where("supporters <= level")
-    tight = materialize(tight, "tight-users")
+    tight = _shuffled(materialize(tight, "tight-users"))
     levels = tight.select("user_id", "level")
     couples = lists.join(levels).fetch(levels.toDF("user_id", "bound"))
     couples = couples.where("level = bound AND user_id < friend_id").select("user_id", "friend_id")
     labels = component_labels(couples.toDF("low_id", "high_id")).toDF("user_id", "label")
     labelled = materialize(tight.join(labels, "user_id"), "tight-groups")
     falling = labelled.where("supporters < level").select("label").distinct()
-    return lookup(labelled, falling, ["label"]).selectExpr("user_id", "level - 1")
+    return lookup(labelled, _shuffled(falling), ["label"]).selectExpr("user_id", "level - 1")
