@@ -4,10 +4,9 @@ The calculation id is simply a further key of every join and grouping, so a thou
 and one huge one cost what their rows cost.
 """
 
-import re
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutuals.operators.links import PAIR, links_of
@@ -28,20 +27,23 @@ _LEDGER_SCHEMA = (
 _PAIR_SCHEMA = f"{ID} STRING, user_id BIGINT, candidate_id BIGINT, rank INT, probability DOUBLE"
 _LAYOUTS = {
     "pairs": ("parquet", f"{_PAIR_SCHEMA}, run STRING"),
+    "results": ("text", "entry STRING, run STRING, bucket INT"),
+    # Earlier versions wrote a folder per calculation. Their results are still read.
     "lines": ("text", f"result_line STRING, run STRING, {ID} STRING"),
 }
 _NO_LIMIT = 2**31 - 1
 
-# Ids that Spark puts into a folder name unescaped, so that the folder is found without a listing.
-_PLAIN_FOLDER_NAME = re.compile(r"[0-9A-Za-z-]+")
+# A run's text is divided by the hash of the ids, and one calculation is read from one bucket.
+_RESULT_BUCKETS = 64
 
 
 class CalculationStore:
     """The results of calculations under ``path``, and the ledger of how each one ended.
 
-    A run writes ``lines/run=<run>/calculate_id=<id>/`` and only then enters its calculations in the
-    ledger. Readers follow the ledger, so the files of a run that stopped halfway are never seen,
-    and its calculations are simply served again.
+    A run writes ``results/run=<run>/bucket=<n>/``, where a line of text is a URL-encoded id, a tab
+    and a result line, and only then enters its calculations in the ledger. Readers follow the
+    ledger, so the files of a run that stopped halfway are never seen, and its calculations are
+    simply served again.
     """
 
     def __init__(self, spark: SparkSession, path: str, reading: Reading | str = Reading.DOCUMENTED):
@@ -100,7 +102,7 @@ class CalculationStore:
         entries = ids.join(self.ledger.read_for(ids), ID, "left").join(known, ID, "left")
         status = F.coalesce("status", "waiting", F.lit("not_found")).alias("status")
         entries = materialize(entries.select(ID, "run", "line_count", status), "wanted-entries")
-        lines = lookup(self._scan("lines"), entries, [ID, "run"])
+        lines = lookup(self._lines(), entries, [ID, "run"])
         empty = entries.where("coalesce(line_count, 0) = 0").selectExpr(ID, "status", "NULL")
         return lines.select(ID, "status", "result_line").union(empty)
 
@@ -114,23 +116,31 @@ class CalculationStore:
         ``fetch`` tells why a calculation has none.
         """
         if calculate_id is None:
-            return self._of_finished_runs(self._scan("lines")).select(ID, "result_line")
+            return self._of_finished_runs(self._lines()).select(ID, "result_line")
         wanted = self._spark.range(1).select(F.lit(calculate_id).alias(ID))
-        entry = self.ledger.read_for(wanted).join(wanted, ID).where("line_count > 0").first()
+        entries = self.ledger.read_for(wanted).join(wanted, ID).where("line_count > 0")
+        entry = entries.select("run", _bucket()).first()
         if entry is None:
             return no_rows(self._spark, f"{ID} STRING, result_line STRING")
-        own = f"/{ID}={calculate_id}" if _PLAIN_FOLDER_NAME.fullmatch(calculate_id) else ""
-        lines = self._scan("lines", f"/run={entry.run}{own}")
+        lines = self._lines(f"/run={entry.run}", f"/bucket={entry.bucket}")
         return lines.where(F.col(ID) == calculate_id).select(ID, "result_line")
 
+    def _lines(self, run: str = "", bucket: str = "") -> DataFrame:
+        stored = self._scan("results", run + bucket).select(
+            F.substring_index("entry", "\t", -1).alias("result_line"),
+            "run",
+            F.url_decode(F.substring_index("entry", "\t", 1)).alias(ID),
+        )
+        # A folder name cannot tell an empty id from a null one.
+        return stored.unionByName(self._scan("lines", run)).fillna("", [ID])
+
     def _scan(self, kind: str, within: str = "") -> DataFrame:
         """The stored lines or pairs with their ``run``, whether or not it finished."""
         (file_format, schema), root = _LAYOUTS[kind], f"{self._path}/{kind}"
-        if not folders.exists(self._spark, root):
+        if not folders.exists(self._spark, root + within):
             return no_rows(self._spark, schema)
-        # A folder name cannot tell an empty id from a null one.
         rows = self._spark.read.load(root + within, file_format, schema, basePath=root)
-        return rows.fillna("", [ID]) if rows.inputFiles() else no_rows(self._spark, schema)
+        return rows if rows.inputFiles() else no_rows(self._spark, schema)
 
     def _of_finished_runs(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.ledger.read().select("run").distinct(), ["run"], "left_semi")
@@ -139,10 +149,12 @@ class CalculationStore:
         _suggest(lines, self._reading).write.parquet(f"{self._path}/pairs/run={run}")
         pairs = self._spark.read.schema(_PAIR_SCHEMA).parquet(f"{self._path}/pairs/run={run}")
         huge, table = find_hot_keys(pairs, [ID], [])
-        sliced = huge.with_one_slice(pairs, [ID], PAIR)
-        by_file = spread_by(sliced, ID, "_slice", row_count=table.row_count)
-        writer = text.format_results(by_file).select(ID, "line_text").write.partitionBy(ID)
-        writer.text(f"{self._path}/lines/run={run}")
+        sliced = huge.with_one_slice(pairs, [ID], PAIR).select("*", _bucket())
+        by_file = spread_by(sliced, "bucket", "_slice", row_count=table.row_count)
+        in_order = by_file.sortWithinPartitions("bucket", ID, "user_id", "rank")
+        entry = F.concat_ws("\t", F.url_encode(ID), "line_text").alias("entry")
+        writer = text.format_results(in_order).select("bucket", entry).write.partitionBy("bucket")
+        writer.text(f"{self._path}/results/run={run}")
         return pairs
 
 
@@ -157,6 +169,10 @@ def calculate_from_folder(
     return store
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(ID), _RESULT_BUCKETS).alias("bucket")
+
+
 def _parse_uploads(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     lines = uploads.select(ID, "file_role", "line_no", "line_text").dropna(subset="line_text")
     lines = materialize(lookup(lines, requests, [ID]), "requested-lines")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from mutuals.functions.lines import is_blank
 from mutuals.operators.ordered import Ordered
-from mutuals.operators.skew import lookup
+from mutuals.operators.skew import lookup, shuffle_partitions
 from mutuals.sources import folders, text
 from mutuals.sources.dataset import SCHEMAS
+from mutuals.sources.scratch import materialize
 from mutuals.sources.stored import StoredTable, no_rows
 
 ID = "calculate_id"
@@ -97,7 +98,9 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS place_in_block",
     )
-    in_order = Ordered.in_slices(_named(placed), ["file"], ["file_block_start", "place_in_block"])
+    # Slicing reads its input twice, and Spark would start a task for every few small files.
+    placed = materialize(_named(placed).coalesce(shuffle_partitions(spark)), "uploaded-lines")
+    in_order = Ordered.in_slices(placed, ["file"], ["file_block_start", "place_in_block"])
     numbered = in_order.running_sum(line_no=F.lit(1)).result()
     numbered = numbered.select("file", "line_no", "line_text")
 
