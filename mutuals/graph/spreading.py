@@ -15,8 +15,9 @@ from mutuals.operators.lists import FriendLists, two_way_lists
 from mutuals.operators.skew import find_hot_keys, lookup, skew_join
 from mutuals.sources.scratch import GrowingTable, LoopState, materialize, materialize_counted
 
-# Most people are reached within this many rounds, so shortcuts are made only among the rest.
-_ROUNDS_BEFORE_SHORTCUTS = 4
+# Shortcuts are dear in the thick of a network, so they wait until plain rounds stall: after this
+# many, once a round has neither outgrown the last nor reached a fair share of those who are left.
+_ROUNDS_BEFORE_SHORTCUTS, _GROWTH, _FAIR_SHARE = 4, 1.25, 0.125
 
 # Only somebody with so few links, shortcuts or inputs is jumped over, which keeps that work linear.
 _THIN = 24
@@ -67,31 +68,48 @@ def _distances(lists: FriendLists, seeds: DataFrame) -> DataFrame:
     """The ``hops`` from the nearest seed, for everybody who can be reached.
 
     Whoever has come nearer tells their friends, until nobody has. A shortcut is the length of a
-    real path, so telling along shortcuts too can only bring that end sooner.
+    real path, so telling along shortcuts too can only bring that end sooner. After r rounds all
+    distances up to r are final. Whenever half of the people have passed on a final distance, they
+    and their lists are left out of the further rounds.
     """
     state, shortcuts = LoopState("distances"), GrowingTable("shortcuts")
     hops = materialize(seeds.selectExpr("user_id", "0 AS hops", "true AS is_news"), "seeds")
-    stride = stride_count = None
-    for number in count(-_ROUNDS_BEFORE_SHORTCUTS):
+    settled, stride, stride_count, unsettled = [], None, None, None
+    people_count, news_count, has_stalled, span = lists.blocks.count(), 0, False, 1
+    for number in count(1):
         news = hops.where("is_news")
         told = [lists.send(news).selectExpr("friend_id", "hops + 1")]
-        if number == 0:
-            stride, stride_count = shortcuts.add(_thin_links(lists, hops))
-        if number > 0:
+        if stride is not None:
             told.append(_along(shortcuts.read(), news))
+        elif has_stalled:
+            stride, stride_count = shortcuts.add(_thin_links(lists, hops))
         if stride_count:
-            stride, stride_count = shortcuts.add(_doubled(stride, 2**number, shortcuts.read()))
+            stride, stride_count = shortcuts.add(_doubled(stride, span, shortcuts.read()))
+            span *= 2
             told.append(_along(stride, hops))
 
         heard = reduce(DataFrame.union, told).withColumn("is_news", F.lit(True))
         nearest = hops.withColumn("is_news", F.lit(False)).union(heard).groupBy("user_id")
         is_news = F.min(2 * F.col("hops") + F.col("is_news").cast("int")) % 2 == 1
+        hops = nearest.agg(F.min("hops").alias("hops"), is_news.alias("is_news"))
+        is_settled = F.expr(f"NOT is_news AND hops <= {number}")
         hops, measured = state.save(
-            nearest.agg(F.min("hops").alias("hops"), is_news.alias("is_news")),
+            hops.join(unsettled, "user_id", "left_semi") if settled else hops,
             news=F.count_if("is_news"),
+            settled=F.count_if(is_settled),
+            reached=F.count("*"),
         )
         if not measured["news"]:
-            return hops.drop("is_news")
+            return reduce(DataFrame.union, settled, hops).drop("is_news")
+        brisk = min(_GROWTH * news_count, _FAIR_SHARE * (people_count - measured["reached"]))
+        news_count = measured["news"]
+        has_stalled = number >= _ROUNDS_BEFORE_SHORTCUTS and news_count < brisk
+        if 2 * measured["settled"] >= people_count:
+            settled.append(materialize(hops.where(is_settled), "settled"))
+            hops = hops.where(~is_settled)
+            lists = lists.join(settled[-1], "left_anti").materialized()
+            owners = lists.blocks.select("user_id").distinct()
+            unsettled, people_count = materialize_counted(owners, "unsettled")
 
 
 def _along(shortcuts: DataFrame, hops: DataFrame) -> DataFrame:
