@@ -39,3 +39,13 @@ def test_results_in_a_folder_per_calculation_are_still_read(spark, tmp_path):
     entry = ("c", False, "completed", None, None, 1, "old")
     store.ledger.append(frame(spark, store.ledger.schema, [entry]))
     assert rows_of(store.result_lines()) == rows_of(store.result_lines("c")) == [("c", "0 2")]
+
+
+def test_each_batch_adds_few_files_and_repeats_no_result(spark, tmp_path):
+    ids = [f"c{n:03}" for n in range(300)]
+    requests, uploads = calculations(spark, ids)
+    CalculationStore(spark, str(tmp_path)).serve(requests.where("calculate_id < 'c150'"), uploads)
+    restarted = CalculationStore(spark, str(tmp_path))
+    assert restarted.serve(requests, uploads) == 150
+    assert len(list(tmp_path.rglob("*.txt"))) <= 2 * 64
+    assert rows_of(restarted.result_lines()) == [(name, f"0 {n + 2}") for n, name in enumerate(ids)]
