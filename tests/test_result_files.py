@@ -49,3 +49,14 @@ def test_each_batch_adds_few_files_and_repeats_no_result(spark, tmp_path):
     assert restarted.serve(requests, uploads) == 150
     assert len(list(tmp_path.rglob("*.txt"))) <= 2 * 64
     assert rows_of(restarted.result_lines()) == [(name, f"0 {n + 2}") for n, name in enumerate(ids)]
+
+
+def test_fetching_reads_few_files_and_tells_odd_ids_apart(spark, tmp_path):
+    ids = [*ODD_IDS, *map(str, range(300))]
+    requests, uploads = calculations(spark, ids)
+    store = CalculationStore(spark, str(tmp_path))
+    store.serve(requests, uploads)
+    fetched = store.fetch(requests)
+    assert sum(file.endswith(".txt") for file in fetched.inputFiles()) <= 64
+    expected = [(name, "completed", f"0 {n + 2}") for n, name in enumerate(ids)]
+    assert rows_of(fetched) == sorted(expected)
