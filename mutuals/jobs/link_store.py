@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from mutuals.operators import link_events
 from mutuals.operators.links import LINK, links_of, usable_links
+from mutuals.operators.lists import FriendLists, friend_lists
 from mutuals.operators.skew import lookup
 from mutuals.sources import text
 from mutuals.sources.dataset import SCHEMAS
-from mutuals.sources.scratch import materialize
+from mutuals.sources.scratch import materialize, scratch_block, tightly_packed
 from mutuals.sources.stored import StoredTable
 
 # A change from a file comes just after the last event that was known for its row.
@@ -25,7 +26,7 @@ class LinkStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        pairs = SCHEMAS["friendships"]
+        self._spark, pairs = spark, SCHEMAS["friendships"]
         self.states = StoredTable(
             spark, f"{path}/links", f"{pairs}, {STATE_COLUMNS}", LINK, bucket_by="user_id"
         )
@@ -38,14 +39,17 @@ class LinkStore:
     def initialize(self, links: DataFrame) -> "LinkStore":
         """Store the links as they were before all events, unless the store already has content."""
         if not self.states.exists():
-            edges = usable_links(links).distinct()
-            self.states.replace(edges.selectExpr(*LINK, *BEFORE_ALL_EVENTS, "true AS present"))
+            with scratch_block(self._spark), tightly_packed(self._spark):
+                # Links that lie list by list take less space, on disk and in every later shuffle.
+                edges = friend_lists(links).edges()
+                self.states.replace(edges.selectExpr(*LINK, *BEFORE_ALL_EVENTS, "true AS present"))
         return self
 
     def index_followers(self) -> "LinkStore":
         """From now on, keep every link that has been present a second time, by ``friend_id``."""
         if not self.followers.exists():
-            self.followers.replace(self.edges())
+            with tightly_packed(self._spark):
+                self.followers.replace(self.edges())
         return self
 
     def edges(self) -> DataFrame:
@@ -53,6 +57,16 @@ class LinkStore:
         present = self.states.read().where("present")
         return present.selectExpr(*LINK, "IF(from_file, NULL, event_time) AS last_added_at")
 
+    def lists(self) -> FriendLists:
+        """Everybody's present list. One shuffle both settles each link and gathers the lists."""
+
+        def present(rows: DataFrame) -> DataFrame:
+            latest = rows.groupBy(*LINK).agg(F.max_by("present", "_write").alias("present"))
+            return latest.where("present").select(*LINK)
+
+        versions = self.states.versions().select(*LINK, "present", "_write")
+        return FriendLists.pack(versions, settle=present)
+
     def links_from(self, users: DataFrame) -> DataFrame:
         """The present links of the buckets that hold these users' lists."""
         return self.states.read_for(users).where("present").select(*LINK)

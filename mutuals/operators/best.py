@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mutuals.operators.candidates import find_candidates
+from mutuals.operators.candidates import find_candidates, top_by_parts
 from mutuals.operators.lists import FriendLists
 from mutuals.operators.ordered import Limit, top_per_group
 from mutuals.operators.pools import draw_strangers
@@ -30,11 +30,17 @@ def best_candidates(
     excluded: Sequence[FriendLists] = (),
     sums: Mapping[str, Column] | None = None,
     by: str = "mutual_count",
+    by_parts: bool = False,
 ) -> DataFrame:
-    """The same rows as ``find_candidates(...).top(n, by)``, for ``by`` one of its tallies."""
+    """The same rows as ``find_candidates(...).top(n, by)``, for ``by`` one of its tallies.
+
+    ``by_parts`` lets a plain count in a single network send its lists compressed.
+    """
     second, sums = second or first, dict(sums or {})
     hubs = None if n is None else _dominant_hubs(first, second)
     if hubs is None:
+        if by_parts and isinstance(n, int) and not (first.scope or excluded or sums):
+            return top_by_parts(first, second, n)
         return find_candidates(first, second, excluded=excluded, sums=sums).top(n, by)
 
     owner, pool, tallies = first.owner, [*first.scope, "pool"], ["mutual_count", *sums]

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mutuals.operators.gathering import gather_candidates
 from mutuals.operators.links import PAIR
 from mutuals.operators.lists import FriendLists
 from mutuals.operators.ordered import Limit, rank_in_place, top_per_group
@@ -112,6 +113,11 @@ class Lanes:
         together = reduce(DataFrame.union, (rows.select(*owner, "load") for rows in loads))
         return cls(owner, *find_hot_keys(together, owner, weight=F.col("load")), first.link_count)
 
+    def of_wide_users(self, lists: FriendLists) -> FriendLists:
+        """Only the lists that wide users own."""
+        sized = self.wide.with_size(lists.blocks, self.owner, "_load")
+        return replace(lists, blocks=sized.where("_load > 0").drop("_load"))
+
     def tally(self, offers: DataFrame, *aggregates: Column) -> Candidates:
         """Aggregate rows that offer a user an array ``friends``, per user and entry.
 
@@ -168,6 +174,15 @@ def find_candidates(
     )
 
 
+def top_by_parts(first: FriendLists, second: FriendLists, n: int) -> DataFrame:
+    """``find_candidates(first, second).top(n)`` in a single network, with fewer bytes shuffled."""
+    lanes = Lanes.of(first, second)
+    ordinary = gather_candidates(first, second, lanes.wide, n)
+    if not lanes.wide:
+        return ordinary
+    return ordinary.unionByName(find_candidates(lanes.of_wide_users(first), second).top(n))
+
+
 def described_candidates(lists: FriendLists, people: DataFrame) -> Candidates:
     """Candidates with each further column of ``people`` as ``user_*`` and as ``candidate_*``.
 

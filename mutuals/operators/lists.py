@@ -46,17 +46,24 @@ class FriendLists:
 
     @classmethod
     def pack(
-        cls, links: DataFrame, scope: Sequence[str] = (), count_copies: bool = False
+        cls,
+        links: DataFrame,
+        scope: Sequence[str] = (),
+        count_copies: bool = False,
+        settle: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "FriendLists":
         """Pack links, which are read twice: once to find the hubs and once to group them.
 
         Further columns stay on the blocks, so a list is divided by their values. ``count_copies``
         adds such a column, ``copies``: how many times each link of the block was given.
+        ``settle`` reduces the rows of each link to at most one, where they are not mere copies.
         """
         owner = [*scope, "user_id"]
         long, popular, table = find_hot_keys(links, owner, [*scope, "friend_id"], [])
 
         def merged(rows: DataFrame) -> DataFrame:
+            if settle:
+                return settle(rows)
             if count_copies:
                 return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
             return rows.distinct()

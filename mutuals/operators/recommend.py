@@ -42,21 +42,26 @@ def recommend(
     n: Limit = 1,
     reading: Reading | str = Reading.DOCUMENTED,
     scope: Sequence[str] = (),
+    by_parts: bool = False,
 ) -> DataFrame:
     """Suggest to each user the ``n`` people with whom they share the most friends.
 
     Returns ``user_id``, ``candidate_id``, ``mutual_count`` and ``rank``. The legacy reading ranks
     by a further column, ``mutual_id_sum``. Rows that differ in the ``scope`` columns belong to
-    separate networks, all of which are served by the same job.
+    separate networks, all of which are served by the same job. ``by_parts`` gives the same rows
+    with fewer bytes shuffled, at the price of running Python in the tasks.
     """
     if Reading(reading) is Reading.AS_CODED:
         return best_candidates(n=n, by="mutual_id_sum", **legacy_paths(links, scope))
-    return best_candidates(friend_lists(links, scope), n)
+    return best_candidates(friend_lists(links, scope), n, by_parts=by_parts)
 
 
-def recommend_for(users: DataFrame, lists: FriendLists, n: int | None) -> DataFrame:
-    """What ``recommend`` gives the distinct ``users``, without doing the work for anybody else."""
-    return best_candidates(lists.join(users, "left_semi"), n, lists)
+def recommend_for(
+    users: DataFrame | None, lists: FriendLists, n: int | None, by_parts: bool = False
+) -> DataFrame:
+    """What ``recommend`` gives the distinct ``users`` (None: all), with no work for others."""
+    first = lists if users is None else lists.join(users, "left_semi")
+    return best_candidates(first, n, lists, by_parts=by_parts)
 
 
 def by_probability(links: DataFrame, profiles: DataFrame, n: int | None) -> DataFrame:

@@ -12,7 +12,7 @@ Everything goes into a uniquely named folder that this process creates under
 import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
@@ -25,6 +25,7 @@ from mutuals.sources.folders import MARK_COMPLETE, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 _run_folders: dict[str, str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -85,14 +86,23 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark would keep a finished query's shuffle files until some later garbage collection."""
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+def _with_setting(spark: SparkSession, name: str, value: str | bool) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        spark.conf.set(name, before)
+
+
+def tightly_packed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write the block's Parquet with zstd. Spark's default codec hardly shrinks sparse ids."""
+    return _with_setting(spark, _CODEC_SETTING, "zstd")
+
+
+def _releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would keep a finished query's shuffle files until some later garbage collection."""
+    return _with_setting(spark, _SHUFFLE_CLEANUP_SETTING, True)
 
 
 def _write(

@@ -99,6 +99,18 @@ class StoredTable:
         hashes = values.select(F.pmod(F.xxhash64(typed), _MAX_BUCKETS)).distinct()
         return self._content(writes, set(hashes.toArrow()[0].to_pylist()))
 
+    def versions(self) -> DataFrame:
+        """The rows of a keyed table as they are written, replaced ones too, without any shuffle.
+
+        A key's rows with the highest ``_write`` count, unless they are ``_deleted``.
+        """
+        rows = self._scan(self._live_writes(), f"{self.schema}, _write BIGINT, _deleted BOOLEAN")
+        return rows.fillna({"_write": 0, "_deleted": False})
+
+    def byte_count(self) -> int:
+        """The size of the files that make up the present content."""
+        return sum(folders.byte_count(self.spark, folder) for folder in self.live_folders())
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows the table's whole content."""
         self._commit("full", label, lambda number: self._conform(rows))
