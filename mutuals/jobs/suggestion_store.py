@@ -1,12 +1,13 @@
 """The stored suggestion table, refreshed only for the users whom a change can affect."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mutuals.jobs.link_store import LinkStore
 from mutuals.operators.links import PAIR, usable_links
 from mutuals.operators.lists import FriendLists, friend_lists
 from mutuals.operators.recommend import recommend, recommend_for
-from mutuals.operators.skew import lookup
+from mutuals.operators.skew import lookup, rows_per_slice
 from mutuals.sources.scratch import materialize, materialize_counted, scratch_block, tightly_packed
 from mutuals.sources.stored import StoredTable
 
@@ -34,7 +35,8 @@ class SuggestionStore:
     def initialize(self, links: DataFrame) -> "SuggestionStore":
         """Store a full run over the links, unless the store already has content."""
         if not self.suggestions.exists():
-            self.suggestions.replace(recommend(links, self.n))
+            with scratch_block(self._spark), tightly_packed(self._spark):
+                self.suggestions.replace(recommend(links, self.n, by_parts=True))
         return self
 
     def refresh(self, links: DataFrame | LinkStore, changed: DataFrame, load: str) -> None:
@@ -51,7 +53,7 @@ class SuggestionStore:
         with scratch_block(self._spark), tightly_packed(self._spark):
             affected, lists = _affected(links, changed)
             new = recommend_for(affected, lists, self.n, by_parts=True)
-            self.last_changes.replace(_differences(self._stored_for(affected), new))
+            self.last_changes.replace(_differences(self._stored_for(affected), new, self.n))
             changes = self.last_changes.read()
             self.suggestions.upsert(
                 changes.where("outcome <> 'left'").selectExpr(
@@ -63,8 +65,9 @@ class SuggestionStore:
 
     def _stored_for(self, users: DataFrame | None) -> DataFrame:
         if users is None:
-            return self.suggestions.read()
-        return self.suggestions.read_for(users).join(users, "user_id", "left_semi")
+            return self.suggestions.versions()
+        rows = self.suggestions.read_for(users).join(users, "user_id", "left_semi")
+        return rows.withColumn("_write", F.lit(0))
 
 
 def _affected(
@@ -93,14 +96,22 @@ def _people(ids: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counted(ids.selectExpr("bigint(user_id) AS user_id").distinct(), "people")
 
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    old, new = (
-        rows.selectExpr(*PAIR, f"rank AS {side}_rank", f"mutual_count AS {side}_mutual_count")
-        for side, rows in (("old", old), ("new", new))
+def _differences(old: DataFrame, new: DataFrame, n: int | None) -> DataFrame:
+    """One shuffle both picks the last ``_write`` of each old pair and compares it with the new."""
+    both = old.unionByName(new, allowMissingColumns=True)
+    if n is not None and n <= rows_per_slice(both.sparkSession):
+        # A user's rows compress well if they travel together.
+        both = both.repartition("user_id")
+    sides = {"old": "max_by({}, _write)", "new": "max({}) FILTER (WHERE _write IS NULL)"}
+    values = (
+        F.expr(value.format(name)).alias(f"{side}_{name}")
+        for side, value in sides.items()
+        for name in ("rank", "mutual_count")
     )
     outcome = "IF(old_rank IS NULL, 'entered', IF(new_rank IS NULL, 'left', 'changed'))"
     return (
-        old.join(new, PAIR, "full")
+        both.groupBy(*PAIR)
+        .agg(*values)
         .where("NOT (old_rank <=> new_rank AND old_mutual_count <=> new_mutual_count)")
         .selectExpr("*", f"{outcome} AS outcome")
     )
