@@ -100,6 +100,6 @@ def recommend_by_acceptance(
     model.save(showings.sparkSession, f"{output_path}/model")
 
     predicted = model.chance(features).alias("predicted")
-    described = described_candidates(lists, people)
+    described = described_candidates(lists, people, by_parts=True)
     weighed = described.transform(lambda pairs: pairs.select(*PAIR, predicted))
     return publish(weighed.top(n, "predicted"), f"{output_path}/suggestions")

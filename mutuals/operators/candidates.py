@@ -183,24 +183,40 @@ def top_by_parts(first: FriendLists, second: FriendLists, n: int) -> DataFrame:
     return ordinary.unionByName(find_candidates(lanes.of_wide_users(first), second).top(n))
 
 
-def described_candidates(lists: FriendLists, people: DataFrame) -> Candidates:
+def described_candidates(
+    lists: FriendLists, people: DataFrame, by_parts: bool = False
+) -> Candidates:
     """Candidates with each further column of ``people`` as ``user_*`` and as ``candidate_*``.
 
     ``people`` has one row per ``user_id``. It is joined to the links and travels inside the lists,
     so the far more numerous pairs are never shuffled by candidate, a key on which they pile up.
+    ``by_parts`` lets the lists travel compressed, if all the columns are 64-bit integers. Ranking
+    then shuffles the pairs that it keeps.
     """
+    if not by_parts or {kind for _, kind in people.dtypes} != {"bigint"}:
+        return _described(lists, lists, people)
+    lanes = Lanes.of(lists, lists)
+    ordinary = gather_candidates(lists, lists, lanes.wide, people=people)
+    if not lanes.wide:
+        return Candidates(lists.owner, ordinary)
+    wide = lanes.of_wide_users(lists)
+    onward = lists.join(wide.follower_counts().select(*lists.owner), "left_semi")
+    return Candidates(lists.owner, ordinary, _described(wide, onward, people).pairs())
+
+
+def _described(first: FriendLists, second: FriendLists, people: DataFrame) -> Candidates:
     names = people.drop("user_id").columns
     blocks = (
-        lists.transform(lambda rows: rows.withColumn("block", F.get("friends", 0)))
+        second.transform(lambda rows: rows.withColumn("block", F.get("friends", 0)))
         .fetch(people, "left")
         .groupBy("user_id", "block")
         .agg(F.collect_list(F.struct("friend_id", *names)).alias("entries"))
         .selectExpr("user_id", "entries.friend_id AS friends", *(f"entries.{n}" for n in names))
     )
-    first = lists.join(people.withColumnsRenamed({name: f"user_{name}" for name in names}), "left")
+    first = first.join(people.withColumnsRenamed({name: f"user_{name}" for name in names}), "left")
     facts = {f"user_{name}": F.col(f"user_{name}") for name in names}
     facts |= {f"candidate_{name}": F.get(name, "position") for name in names}
-    return find_candidates(first, replace(lists, blocks=blocks).materialized(), facts=facts)
+    return find_candidates(first, replace(second, blocks=blocks).materialized(), facts=facts)
 
 
 def candidate_counts(lists: FriendLists, enough: int) -> DataFrame:

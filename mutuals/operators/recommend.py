@@ -87,7 +87,7 @@ def by_adamic_adar(links: DataFrame, n: int | None) -> DataFrame:
 def by_jaccard(links: DataFrame, n: int | None) -> DataFrame:
     """Rank by ``overlap`` between the user's friends and the candidate's followers."""
     lists = friend_lists(links)
-    described = described_candidates(lists, materialize(lists.degrees(), "degrees"))
+    described = described_candidates(lists, materialize(lists.degrees(), "degrees"), by_parts=True)
     either = "user_friend_count + candidate_follower_count - mutual_count"
     overlap = F.expr(f"mutual_count / ({either}) AS overlap")
     measured = described.transform(lambda pairs: pairs.select(*PAIR, "mutual_count", overlap))
