@@ -1,14 +1,65 @@
-"""The standing of every account in the directed graph."""
+"""The standing of every account in the directed graph.
 
-from pyspark.sql import DataFrame
+The links are dealt into parts once, and each part learns in which order the others will name its
+people. From then on a step shuffles bare numbers: one per part and person whom that part lists.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mutuals.operators.lists import friend_lists
-from mutuals.sources.scratch import LoopState
+from mutuals.operators.lists import FriendLists, friend_lists
+from mutuals.operators.parts import (
+    KEPT,
+    MESSAGES,
+    addressed,
+    by_part,
+    deliver,
+    divided,
+    home_part,
+    home_parts,
+    opened,
+    pack,
+    posted,
+    unpack,
+)
+from mutuals.operators.skew import rows_per_task, task_count
+from mutuals.sources.scratch import LoopState, materialize
+from mutuals.sources.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Even, so that a value that swings between two islanders is compared with itself in step.
 _STEPS_PER_CHECKPOINT = 6
 
+# A part holds its links in arrays, so it can take this many times more of them than of rows.
+_LINKS_PER_ROW = 10
+
+
+class _Layout(NamedTuple):
+    """What stays the same for a part from step to step.
+
+    Attributes:
+        is_home: Per person, 0 if the part holds only a further share of their long list.
+        friend_counts: Per person, the length of their whole list.
+        walkers: Per link, in order of friend, the place of the person who lists that friend.
+        link_counts: Per friend, the number of those links.
+        sent_gaps: Per value sent, how far its friend's place is from that of the value before.
+        sent_counts: Per part, the number of values that are sent there.
+        received_gaps: Per value received, how far its person's place is from the one before.
+    """
+
+    is_home: np.ndarray
+    friend_counts: np.ndarray
+    walkers: np.ndarray
+    link_counts: np.ndarray
+    sent_gaps: np.ndarray
+    sent_counts: np.ndarray
+    received_gaps: np.ndarray
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
     """The share of time that a random walker spends at each id (Page et al., 1999).
@@ -20,24 +71,134 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.004)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    lists = friend_lists(links).with_friend_counts()
+    spark, lists = links.sparkSession, friend_lists(links).with_friend_counts()
+    needed = lists.link_count // (_LINKS_PER_ROW * rows_per_task(spark))
+    parts = max(needed, task_count(spark, lists.link_count // _LINKS_PER_ROW))
+    laid_out = _lay_out(lists, parts, even_start=1 / (1 - damping))
+    layouts, saved = laid_out.select("part", "layout"), laid_out
+
+    def set_out(part: int, own: pa.Table, mail: pa.Table) -> pa.Table:
+        return _moved(part, _layout(own), _values(mail)[0], damping)
+
+    def move_on(part: int, own: pa.Table, mail: pa.Table) -> pa.Table:
+        layout = _layout(own)
+        return _moved(part, layout, _arrived(layout, _values(mail)), damping)
+
     state = LoopState("pagerank")
-    even_start = F.lit(1 / (1 - damping)).alias("visits")
-    saved, _ = state.save(lists.degrees().select("user_id", even_start))
     shrink = damping**_STEPS_PER_CHECKPOINT
     while True:
-        current, starters = saved, saved.selectExpr("user_id", "1D AS visits", "visits AS earlier")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            moved = lists.send(current).selectExpr(
-                "friend_id", f"{damping}D * visits / friend_count", "NULL"
-            )
-            current = (
-                starters.union(moved)
-                .groupBy("user_id")
-                .agg(F.sum("visits").alias("visits"), F.max("earlier").alias("earlier"))
-            )
-        saved, measured = state.save(
-            current, total=F.sum("visits"), change=F.expr("max(abs(visits - earlier) / visits)")
-        )
+        earlier = saved.selectExpr("part", f"{KEPT} AS sender", "visits AS contents")
+        mail = deliver(layouts, earlier, parts, set_out)
+        for _ in range(_STEPS_PER_CHECKPOINT - 1):
+            mail = deliver(layouts, mail, parts, move_on)
+        schema = "part INT, visits BINARY, total DOUBLE, change DOUBLE"
+        current = deliver(layouts, mail.union(earlier), parts, _settle, schema)
+        saved, measured = state.save(current, total=F.sum("total"), change=F.max("change"))
         if (measured["change"] or 0) * shrink / (1 - shrink) <= tolerance:
-            return saved.select("user_id", (F.col("visits") / measured["total"]).alias("pagerank"))
+            people = laid_out.select("part", "people")
+            rows = deliver(people, saved, parts, _unpacked, "user_id BIGINT, visits DOUBLE")
+            return rows.select("user_id", (F.col("visits") / measured["total"]).alias("pagerank"))
+
+
+def _lay_out(lists: FriendLists, parts: int, even_start: float) -> DataFrame:
+    """One row per part, with its packed ``people``, ``layout`` and first ``visits``.
+
+    A long list is shared among consecutive parts, each of which receives all that its owner does.
+    """
+    per_task = rows_per_task(lists.blocks.sparkSession)
+
+    def shares(length: str) -> Column:
+        return F.expr(f"least({length} div {per_task} + 1, {parts})")
+
+    def announce(key, rows):
+        part, users, listed = key[0].as_py(), rows["user_id"].to_numpy(), rows["friend_id"]
+        owners, a_link, walkers = np.unique(users, return_index=True, return_inverse=True)
+        guests = owners[home_parts(owners, parts) != part]
+        friends, places = addressed(np.append(listed.to_numpy(), guests), parts)
+        places, copies = places[: len(users)], np.ones(len(friends), np.int64)
+        copies[places] = rows["copies"].to_numpy()
+        sent = np.repeat(np.arange(len(friends)), copies)
+        further = np.arange(len(sent)) - np.searchsorted(sent, sent)
+        receivers = (home_parts(friends[sent], parts) + further) % parts
+        order = np.argsort(receivers, kind="stable")
+        kept = [
+            owners,
+            rows["friend_count"].to_numpy()[a_link],
+            walkers[np.lexsort((walkers, places))],
+            np.bincount(places, minlength=len(friends)),
+            np.diff(sent[order], prepend=0),
+            np.bincount(receivers),
+        ]
+        runs = divided(friends[sent[order]], receivers[order])
+        names = posted(part, ((to, [np.diff(ids, prepend=0)]) for to, ids in runs))
+        return pa.concat_tables([posted(KEPT, [(part, kept)]), names])
+
+    def arrange(key, mail):
+        part, messages, nobody = key[0].as_py(), dict(opened(mail)), np.zeros(0, np.int64)
+        owners, lengths, walkers, *sending = messages.pop(KEPT, [nobody] * 6)
+        named = [gaps.cumsum() for (gaps,) in messages.values()]
+        ids, places = np.unique(np.concatenate([owners, *named]), return_inverse=True)
+        is_home = (home_parts(ids, parts) == part).astype(np.int64)
+        friend_counts = np.zeros_like(ids)
+        friend_counts[places[: len(owners)]] = lengths
+        received_gaps = np.diff(places[len(owners) :], prepend=0)
+        return _row(
+            part,
+            people=pack([ids, is_home]),
+            layout=pack(_Layout(is_home, friend_counts, places[walkers], *sending, received_gaps)),
+            visits=pack([np.full(len(ids), even_start).view(np.int64)]),
+        )
+
+    edges = lists.long.with_size(lists.edges(), ["user_id"], "own_length")
+    share = F.pmod(F.xxhash64("friend_id"), shares("own_length"))
+    dealt = lists.long.with_size(edges, ["friend_id"], "onward_length").select(
+        ((home_part("user_id", parts) + share) % parts).cast("int").alias("part"),
+        "user_id",
+        "friend_id",
+        "friend_count",
+        shares("onward_length").alias("copies"),
+    )
+    announced = by_part(dealt, parts).applyInArrow(announce, MESSAGES)
+    schema = "part INT, people BINARY, layout BINARY, visits BINARY"
+    return materialize(by_part(announced, parts).applyInArrow(arrange, schema), "pagerank-layout")
+
+
+def _moved(part: int, layout: _Layout, visits: np.ndarray, damping: float) -> pa.Table:
+    """The messages that take a part's walkers along its links."""
+    shares = damping * visits / np.maximum(layout.friend_counts, 1)
+    friends = np.repeat(np.arange(len(layout.link_counts)), layout.link_counts)
+    sums = np.bincount(friends, shares[layout.walkers], len(layout.link_counts))
+    receivers = np.repeat(np.arange(len(layout.sent_counts)), layout.sent_counts)
+    runs = divided(sums[layout.sent_gaps.cumsum()].view(np.int64), receivers)
+    return posted(part, ((to, [values]) for to, values in runs))
+
+
+def _arrived(layout: _Layout, values: list[np.ndarray]) -> np.ndarray:
+    """The visits of a part's people: a new walker each, and those who came along links."""
+    walkers = np.concatenate([np.zeros(0), *values])
+    return 1.0 + np.bincount(layout.received_gaps.cumsum(), walkers, len(layout.is_home))
+
+
+def _settle(part: int, own: pa.Table, mail: pa.Table) -> pa.Table:
+    layout, (earlier, *values) = _layout(own), _values(mail)
+    visits = _arrived(layout, values)
+    total, change = visits[layout.is_home == 1].sum(), (abs(visits - earlier) / visits).max()
+    return _row(part, visits=pack([visits.view(np.int64)]), total=total, change=change)
+
+
+def _unpacked(part: int, own: pa.Table, saved: pa.Table) -> pa.Table:
+    (ids, is_home), (visits,) = unpack(own["people"][0].as_py()), unpack(saved["visits"][0].as_py())
+    return pa.table({"user_id": ids, "visits": visits.view(np.float64)}).filter(is_home == 1)
+
+
+def _layout(own: pa.Table) -> _Layout:
+    return _Layout(*unpack(own["layout"][0].as_py()))
+
+
+def _values(mail: pa.Table) -> list[np.ndarray]:
+    return [values.view(np.float64) for _, (values,) in opened(mail)]
+
+
+def _row(part: int, **values: bytes | float) -> pa.Table:
+    columns = {name: [value] for name, value in values.items()}
+    return pa.table({"part": pa.array([part], pa.int32()), **columns})
